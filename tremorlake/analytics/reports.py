@@ -8,26 +8,34 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import is_located
 from tremorlake.functions.times import HOUR_COLUMNS, day_text
 from tremorlake.functions.values import nan_to_null
+from tremorlake.session import local_frame
 from tremorlake.sources.request import MIN_MAGNITUDE
 
-_GRAINS = ("year", "month", "day", "hour")
+_GRAINS = ("all", "year", "month", "day", "hour")
 
 
 def totals_by_calendar(stored: DataFrame) -> DataFrame:
     """Rows, ids, magnitudes and the last extraction of every hour, day, month and year folder, and overall."""
-    totals = (
-        F.count("*").alias("n_rows"),
-        F.count_distinct("id").alias("n_ids"),
-        F.max(nan_to_null("mag")).alias("max_mag"),
-        F.avg(nan_to_null("mag")).alias("mean_mag"),
+    levels = [HOUR_COLUMNS[:depth] for depth in range(len(_GRAINS))]
+    grain = F.get(F.lit(list(_GRAINS)), len(HOUR_COLUMNS) - F.bit_count(F.grouping_id())).alias("grain")
+    mag = nan_to_null("mag")
+    # Most figures add up from small hourly totals. Only the distinct ids need every row at every level.
+    hourly = stored.groupBy(*HOUR_COLUMNS, "extracted_at").agg(
+        F.count("*").alias("n_rows"), F.max(mag).alias("max_mag"), F.sum(mag).alias("sum_mag"), F.count(mag).alias("n_mag")
+    )
+    sums = hourly.groupingSets(levels, *HOUR_COLUMNS).agg(
+        grain,
+        F.sum("n_rows").alias("n_rows"),
+        F.max("max_mag").alias("max_mag"),
+        F.try_divide(F.sum("sum_mag"), F.sum("n_mag")).alias("mean_mag"),
         F.max("extracted_at").alias("last_extracted_at"),
     )
-    levels = [HOUR_COLUMNS[: depth + 1] for depth in range(len(_GRAINS))]
-    grain = F.element_at(F.lit(list(_GRAINS)), len(_GRAINS) - F.bit_count(F.grouping_id()))
-    folders = stored.groupingSets(levels, *HOUR_COLUMNS).agg(grain.alias("grain"), *totals)
-    # Apart from the grouping sets, so that an empty table has its overall row too.
-    overall = stored.agg(F.lit("all").alias("grain"), *totals)
-    return folders.unionByName(overall, allowMissingColumns=True).select("grain", *HOUR_COLUMNS, *overall.columns[1:])
+    ids = stored.groupingSets(levels, *HOUR_COLUMNS).agg(grain, F.count_distinct("id").alias("n_ids"))
+    # Grouping sets give no row for an empty table, which still has an overall total.
+    nothing = local_frame(stored.sparkSession, [("all", 0, 0)], "grain string, n_rows bigint, n_ids bigint")
+    parts = sums.unionByName(ids, allowMissingColumns=True).unionByName(nothing, allowMissingColumns=True)
+    figures = ("n_rows", "n_ids", "max_mag", "mean_mag", "last_extracted_at")
+    return parts.groupBy("grain", *HOUR_COLUMNS).agg(*[F.max(name).alias(name) for name in figures])
 
 
 def strongest_per_day(events: DataFrame, top: int = 3) -> DataFrame:

@@ -1,9 +1,13 @@
 """Stored geometry text, which is JSON or, from older loaders, a printed Python dictionary."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from tremorlake.functions.json_values import as_number, with_json_object
+from tremorlake.functions.json_values import as_type, with_json_object
 
 COORDINATES = ("longitude", "latitude", "depth_km")
 
@@ -32,7 +36,7 @@ def with_parsed_geometry(rows: DataFrame) -> DataFrame:
     )
     readable = F.col("document").isNotNull()
     state = F.when(text.isNull() | (text == "None"), "missing").when(readable, "ok").otherwise("broken")
-    coordinates = {name: as_number(F.get("document.coordinates", at)) for at, name in enumerate(COORDINATES)}
+    coordinates = {name: as_type(f"get(document.coordinates, {at})", DoubleType()) for at, name in enumerate(COORDINATES)}
     return parsed.withColumns(
         {"geometry_state": state, "geometry_json": F.when(readable, F.col("geometry_json")), **coordinates}
     ).drop("well_formed", "document")
@@ -41,7 +45,8 @@ def with_parsed_geometry(rows: DataFrame) -> DataFrame:
 def python_text_as_json(text: Column) -> Column:
     """Respell a printed Python value as JSON. JSON passes unchanged, and broken text stays broken."""
     pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
-    needs_care = text.rlike(r"\\|None|True|False|nan|inf") | (text.contains("'") & text.contains('"'))
+    mixes_quotes = text.contains("'") & text.contains('"')
+    needs_care = reduce(or_, map(text.contains, ("\\", "None", "True", "False", "nan", "inf")), mixes_quotes)
     return F.when(needs_care, F.array_join(F.transform(pieces, _respell), "")).otherwise(
         F.replace(text, F.lit("'"), F.lit('"'))
     )

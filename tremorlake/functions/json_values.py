@@ -2,6 +2,9 @@
 
 Values are held as variants, which remember their JSON type. That tells `12` from `"12"` and from `12.0`,
 and lets one value of the wrong type turn into null without harming the rest of its document.
+
+The accessors are applied to every property of every feature. They take the `value` as SQL text, usually just a
+column name, because that builds a wide projection in a few calls to the JVM instead of thousands.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,80 +24,72 @@ def with_json_object(frame: DataFrame, text: Column, members: str) -> DataFrame:
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value, but inside an array it has to read on.
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    complete = f"try_variant_get(_parsed, '$[1]', 'string') <=> '{_END_MARK}'"
+    document = f"if({complete}, try_variant_get(_parsed, '$[0]', '{members}'), NULL)"
+    # Filters are not pushed through a generator, so each step runs once however the result is used.
+    parsed = frame.select("*", F.explode(F.array(wrapped)).alias("_parsed"))
+    return parsed.selectExpr("*", f"inline(array(struct({complete} AS well_formed, {document} AS document)))").drop("_parsed")
 
-    def unwrap(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK)
-        document = F.when(complete, F.try_variant_get(parsed, "$[0]", members))
-        return F.struct(complete.alias("well_formed"), document.alias("document"))
-
-    # Filters are not pushed through a generator, so the text is parsed once however the result is used.
-    return frame.select("*", F.inline(F.transform(F.array(wrapped), unwrap)))
 
-
-def json_kind(value: Column) -> Column:
+def json_kind(value: str) -> Column:
     """One of null, integer, fraction, string, boolean, array or object; SQL null for an absent value.
 
     An integer is a number written without fraction or exponent.
     """
-    stored_as = F.schema_of_variant(value)
-    beyond_64_bits = stored_as.endswith(",0)") & _cast(value, "bigint").isNull()
-    return (
-        F.when(stored_as == "STRING", "string")
-        .when(stored_as == "BIGINT", "integer")
-        .when(stored_as == "VOID", "null")
-        .when(stored_as == "BOOLEAN", "boolean")
-        .when(stored_as.startswith("ARRAY"), "array")
-        .when(stored_as.startswith("OBJECT"), "object")
-        .when(beyond_64_bits, "integer")
-        .when(stored_as.isNotNull(), "fraction")
+    return F.expr(
+        f"""CASE substring({_stored_as(value)}, 1, 3)
+            WHEN 'STR' THEN 'string' WHEN 'BIG' THEN 'integer' WHEN 'VOI' THEN 'null' WHEN 'BOO' THEN 'boolean'
+            WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' WHEN 'DOU' THEN 'fraction'
+            WHEN 'DEC' THEN if({_is_whole_decimal(value)} AND try_cast({value} AS bigint) IS NULL, 'integer', 'fraction')
+            END"""
     )
 
 
-def has_value(value: Column) -> Column:
-    """Whether a value is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def has_value(value: str) -> str:
+    """SQL text for whether a value is neither absent nor JSON null."""
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: str) -> Column:
     """A 64-bit number written without fraction or exponent; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", _cast(value, "bigint"))
-
-
-def as_number(value: Column) -> Column:
-    """Any JSON number as a double; otherwise null."""
-    # The stored types of numbers are BIGINT, DOUBLE and DECIMAL(p,s).
-    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DOUBLE", "DECIMAL")
-    return F.when(is_number, _cast(value, "double"))
-
-
-def as_whole_number(value: Column) -> Column:
-    """A number that 64 bits hold without loss, such as 14 or 14.0; otherwise null."""
-    stored_as, number = F.schema_of_variant(value), _cast(value, "double")
-    whole_double = (stored_as == "DOUBLE") & (number == F.rint(number)) & (number < 2.0**63)
-    return F.when((stored_as == "BIGINT") | stored_as.endswith(",0)") | whole_double, _cast(value, "bigint"))
+    return _cast_if(f"{_stored_as(value)} = 'BIGINT'", value, "bigint")
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> Column:
     """A string as it is and any other value as JSON text; null for JSON null."""
-    return _cast(value, "string")
+    return F.expr(f"try_cast({value} AS string)")
 
 
-def as_json_text(value: Column) -> Column:
+def as_json_text(value: str) -> Column:
     """Any value as JSON text; null for JSON null."""
-    return F.when(has_value(value), F.to_json(value))
+    return F.expr(f"nullif(to_json({value}), 'null')")
 
 
-def as_type(value: Column, data_type: DataType) -> Column:
-    """A value as a column of `data_type`, or null if its JSON type does not belong there."""
+def as_type(value: str, data_type: DataType) -> Column:
+    """A value as a column of `data_type`, or null if its JSON type does not belong there.
+
+    An integer column takes the numbers that it holds without loss, such as 14 and 14.0.
+    """
+    stored_as, type_name = _stored_as(value), data_type.simpleString()
     if isinstance(data_type, IntegralType):
-        return as_whole_number(value).try_cast(data_type.simpleString())
+        number = f"try_cast({value} AS double)"
+        whole_double = f"{stored_as} = 'DOUBLE' AND {number} = rint({number}) AND {number} < {2.0**63}"
+        return _cast_if(f"{stored_as} = 'BIGINT' OR {_is_whole_decimal(value)} OR {whole_double}", value, type_name)
     if isinstance(data_type, FractionalType):
-        return as_number(value).try_cast(data_type.simpleString())
+        return _cast_if(f"substring_index({stored_as}, '(', 1) IN ('BIGINT', 'DOUBLE', 'DECIMAL')", value, type_name)
     if isinstance(data_type, StringType | BooleanType):
-        name = data_type.simpleString()
-        return F.when(F.schema_of_variant(value) == name.upper(), _cast(value, name))
-    return value.try_cast(data_type)
+        return _cast_if(f"{stored_as} = '{type_name.upper()}'", value, type_name)
+    return F.expr(value).try_cast(data_type)
+
+
+def _stored_as(value: str) -> str:
+    """A variant's own type: VOID, BOOLEAN, STRING, BIGINT, DECIMAL(p,s), DOUBLE, ARRAY<...> or OBJECT<...>."""
+    return f"schema_of_variant({value})"
+
+
+def _is_whole_decimal(value: str) -> str:
+    return f"endswith({_stored_as(value)}, ',0)')"
 
 
-def _cast(value: Column, type_name: str) -> Column:
-    return F.try_variant_get(value, "$", type_name)
+def _cast_if(condition: str, value: str, type_name: str) -> Column:
+    return F.expr(f"if({condition}, try_cast({value} AS {type_name}), NULL)")

@@ -4,12 +4,13 @@ The column expressions use arithmetic and dates only, so the session's time zone
 """
 
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-from tremorlake.functions.values import ColumnOrName, as_column
+from tremorlake.functions.values import ColumnOrName, as_column, quoted
 
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
@@ -53,38 +54,27 @@ def floor_to(millis: ColumnOrName, step_ms: int) -> Column:
     return millis - F.pmod(millis, F.lit(step_ms))
 
 
-def utc_date(millis: ColumnOrName) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(F.floor(as_column(millis) / DAY_MS).try_cast("int"))
+def day_text(name: str) -> Column:
+    """The UTC day of the instants in a column, as `YYYY-MM-DD`."""
+    return F.expr(f"string({_date(name)})")
 
 
-def day_text(millis: ColumnOrName) -> Column:
-    """The UTC day of an instant as `YYYY-MM-DD`."""
-    return utc_date(millis).cast("string")
+def stamp_text(name: str) -> Column:
+    """The instants in a column as UTC `YYYY-MM-DDTHH:MM:SS`, without their fraction."""
+    hour, minute, second = (_clock_field(name, *units) for units in pairwise((DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS)))
+    return F.expr(f"concat(string({_date(name)}), 'T', {hour}, ':', {minute}, ':', {second})")
 
 
-def stamp_text(millis: ColumnOrName) -> Column:
-    """An instant as UTC `YYYY-MM-DDTHH:MM:SS`, without its fraction."""
-    clock = F.concat_ws(
-        ":",
-        _clock_field(millis, DAY_MS, HOUR_MS),
-        _clock_field(millis, HOUR_MS, MINUTE_MS),
-        _clock_field(millis, MINUTE_MS, SECOND_MS),
-    )
-    return F.concat(day_text(millis), F.lit("T"), clock)
-
-
-def hour_columns(millis: ColumnOrName) -> dict[str, Column]:
-    """The four partition values of an instant: its UTC year, month, day and hour as zero-padded text."""
-    date = utc_date(millis)
-    year = F.year(date)
+def hour_columns(name: str) -> dict[str, Column]:
+    """The partition values of the instants in a column: UTC year, month, day and hour as zero-padded text."""
+    date = _date(name)
     values = (
-        F.when(year.between(0, 999), _padded(year, 4)).otherwise(year.cast("string")),
-        _padded(F.month(date), 2),
-        _padded(F.dayofmonth(date), 2),
-        _clock_field(millis, DAY_MS, HOUR_MS),
+        f"if(year({date}) BETWEEN 0 AND 999, lpad(string(year({date})), 4, '0'), string(year({date})))",
+        f"lpad(string(month({date})), 2, '0')",
+        f"lpad(string(day({date})), 2, '0')",
+        _clock_field(name, DAY_MS, HOUR_MS),
     )
-    return dict(zip(HOUR_COLUMNS, values, strict=True))
+    return dict(zip(HOUR_COLUMNS, map(F.expr, values), strict=True))
 
 
 def filed_by_hour(rows: DataFrame, run_at: int | None = None) -> DataFrame:
@@ -108,9 +98,9 @@ def epoch_millis(frame: DataFrame, name: str) -> Column:
     return value.try_cast("bigint")
 
 
-def _clock_field(millis: ColumnOrName, period_ms: int, unit_ms: int) -> Column:
-    return _padded(F.floor(F.pmod(as_column(millis), F.lit(period_ms)) / unit_ms), 2)
+def _date(name: str) -> str:
+    return f"date_from_unix_date(try_cast(floor({quoted(name)} / {DAY_MS}) AS int))"
 
 
-def _padded(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def _clock_field(name: str, period_ms: int, unit_ms: int) -> str:
+    return f"lpad(string(pmod({quoted(name)}, {period_ms}) div {unit_ms}), 2, '0')"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 ColumnOrName = Column | str
 
@@ -14,7 +14,7 @@ def quoted(name: str) -> str:
 
 def as_column(value: ColumnOrName) -> Column:
     """An expression as it is, or the top-level column with exactly that name."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
@@ -29,14 +29,18 @@ def finite_or_null(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def missing_as_null(value: ColumnOrName, data_type: DataType) -> Column:
-    """A value of any type, with null for NaN if the type has one."""
-    return nan_to_null(value) if isinstance(data_type, DoubleType | FloatType) else as_column(value)
+def missing_as_null(field: StructField, parent: str | None = None) -> str:
+    """SQL text for a column, or a field of the struct `parent`, with null for NaN if its type has one.
+
+    Expressions over every column of a wide frame are built as text, which saves thousands of calls to the JVM.
+    """
+    value = quoted(field.name) if parent is None else f"{quoted(parent)}.{quoted(field.name)}"
+    return f"nanvl({value}, NULL)" if isinstance(field.dataType, DoubleType | FloatType) else value
 
 
 def without_nan(frame: DataFrame) -> DataFrame:
     """Replace NaN by null in every top-level column."""
-    return frame.select([missing_as_null(field.name, field.dataType).alias(field.name) for field in frame.schema])
+    return frame.selectExpr([f"{missing_as_null(field)} AS {quoted(field.name)}" for field in frame.schema])
 
 
 def is_true(condition: Column) -> Column:

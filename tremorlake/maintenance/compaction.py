@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.scratch import materialize
-from tremorlake.tables.partitions import partition_values, partitions_of
+from tremorlake.tables.partitions import partition_key, partitions_of
 from tremorlake.tables.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -31,7 +31,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     tasks = max(table.spark.sparkContext.defaultParallelism, 2 * n_bytes // target_bytes)
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
-        partition = partition_values(columns).alias("_partition")
+        partition = partition_key(columns).alias("_partition")
         numbered = rows.select("*", partition, F.monotonically_increasing_id().alias("_row"))
         planned = numbered.join(fragmented.select(partition, "_files_wanted"), "_partition")
         file_no = F.pmod(F.xxhash64("_row"), F.col("_files_wanted"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geometry_text import COORDINATES
-from tremorlake.functions.times import DAY_MS, HOUR_COLUMNS, filed_by_hour, instant, utc_date
+from tremorlake.functions.times import DAY_MS, HOUR_COLUMNS, day_text, filed_by_hour, instant
 from tremorlake.functions.values import without_nan
 from tremorlake.inputs import read_input, read_versions, working_lake
 from tremorlake.maintenance.compaction import compact, files_per_partition
@@ -80,7 +80,7 @@ def hour_partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     before = compact(table).select(*hour, F.col("n_files").alias("files_before"))
     after = files_per_partition(table).select(*hour, F.col("n_files").alias("files_after"))
     content = table.read().groupBy(*hour).agg(
-        F.count_distinct(utc_date("published_at")).cast("int").alias("n_appends"),
+        F.count_distinct(day_text("published_at")).cast("int").alias("n_appends"),
         F.count("*").alias("n_rows"),
         F.count_distinct("message_id").alias("n_messages"),
     )

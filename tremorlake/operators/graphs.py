@@ -1,12 +1,12 @@
 """Following links between rows, in a number of passes that grows with the logarithm of the longest chain."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tremorlake.scratch import materialize, materialize_counted
 
+_HUB_DEGREE = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of undirected links `(a, b)`: `node`s share a `component` if a chain joins them.
@@ -18,11 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     plain aggregate, so its neighbours are never gathered in one task.
     """
     links, n_links = materialize_counted(_distinct_links(links))
-    merges = []
-    for seed in count():
-        if n_links == 0:
-            break
-        merges.append(materialize(_lowest_neighbours(links, seed)))
+    merges, has_hubs = [], False
+    while n_links:
+        seen = Observation()
+        offers = _lowest_neighbours(links, len(merges), has_hubs).observe(seen, F.max("degree").alias("degree"))
+        merges.append(materialize(offers.drop("degree")))
+        has_hubs = seen.get["degree"] > _HUB_DEGREE
         for end in ("a", "b"):
             links = links.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         links, n_links = materialize_counted(_distinct_links(links))
@@ -52,10 +53,13 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _lowest_neighbours(links: DataFrame, seed: int, leaves_yield: bool) -> DataFrame:
+    """The node into which each node merges. A hub takes in only the leaves that it outranks, unless they yield."""
+    ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    own, offered = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ends.columns)
+    nodes = ends.groupBy("node").agg(F.min(offered).alias("offer"), F.count("*").alias("degree"))
+    choice = F.when((F.col("degree") == 1) & leaves_yield, F.col("offer")).otherwise(F.least("offer", own))
+    return nodes.select("node", choice["id"].alias("component"), "degree")
 
 
 def _first_steps(links: DataFrame) -> DataFrame:

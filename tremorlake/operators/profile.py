@@ -8,7 +8,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.values import as_column, missing_as_null
+from tremorlake.functions.values import missing_as_null
 
 # Kept even in a batch where it is empty, so that every events table has the column.
 ALWAYS_KEPT = ("geometry",)
@@ -16,7 +16,7 @@ ALWAYS_KEPT = ("geometry",)
 
 def filled_counts(batch: DataFrame) -> Column:
     """An aggregate: the number of values in each column of `batch`, as an array in column order."""
-    return F.array(*[F.count(missing_as_null(field.name, field.dataType)) for field in batch.schema])
+    return F.array(*[F.expr(f"count({missing_as_null(field)})") for field in batch.schema])
 
 
 def profile_columns(batch: DataFrame) -> tuple[int, dict[str, int]]:
@@ -31,11 +31,10 @@ def drop_empty_columns(
     """Drop the columns without any value. Pass `filled` if the batch has been profiled already."""
     if filled is None:
         _, filled = profile_columns(batch)
-    return batch.select([as_column(name) for name in batch.columns if filled[name] or name in keep])
+    return batch.drop(*[name for name in batch.columns if not filled[name] and name not in keep])
 
 
 def drop_empty_rows(batch: DataFrame, payload: Sequence[str]) -> DataFrame:
     """Drop the rows without any value in the `payload` columns; `n_filled` counts the others' values."""
-    present = [missing_as_null(name, batch.schema[name].dataType).isNotNull() for name in payload]
-    n_filled = F.size(F.array_remove(F.array(*present), False))
-    return batch.withColumn("n_filled", n_filled).where(F.col("n_filled") > 0)
+    n_filled = " + ".join(f"int({missing_as_null(batch.schema[name])} IS NOT NULL)" for name in payload)
+    return batch.withColumn("n_filled", F.expr(n_filled)).where(F.col("n_filled") > 0)

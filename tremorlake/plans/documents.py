@@ -1,13 +1,13 @@
 """One-off loads of GeoJSON documents that do not form scheduled runs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorlake.functions.times import hour_columns
+from tremorlake.functions.times import HOUR_COLUMNS, hour_columns
 from tremorlake.operators.latest import latest_per_key
-from tremorlake.plans.quarantine import FAILED_DOCUMENTS, REJECTED_FEATURES, set_aside
-from tremorlake.scratch import materialize, staged
+from tremorlake.plans.quarantine import set_aside
+from tremorlake.scratch import materialize
 from tremorlake.sources.extract import extract_documents, extract_events
 from tremorlake.sources.features import EVENT_PROPERTIES
 from tremorlake.sources.feed import reaches
@@ -17,6 +17,8 @@ from tremorlake.tables.lake import EVENTS, Lake
 
 BY_EVENT_TIME, BY_RUN_TIME, REJECTED = "event_time", "fallback", "rejected"
 
+_BATCH_FACTS = ("_timeless", "_last_value")
+
 
 def load_newest_versions(
     lake: Lake, responses: DataFrame, min_magnitude: float = MIN_MAGNITUDE, schema: StructType = EVENT_PROPERTIES
@@ -50,43 +52,31 @@ def load_payload_files(lake: Lake, folder: str, run_at: int, schema: StructType
         )
 
 
-def load_with_time_fallback(lake: Lake, responses: DataFrame) -> DataFrame:
+def load_with_time_fallback(lake: Lake, responses: DataFrame, schema: StructType = EVENT_PROPERTIES) -> DataFrame:
     """Load responses of which some may have no `time` property at all, and return each feature's `route`.
 
     Such a response is filed under the hour of its run. Its rows are appended, because replacing that hour would
     wipe the real events in it, and they do not move the cursor. In other responses a missing time is a reject.
     """
     table = lake.hourly_table()
-    with extract_events(responses, stored=table.schema()) as extraction, staged(_routed(extraction.rows)) as routed:
-        rows = {
-            route: routed.where(F.col("_route") == route).drop("_route", "_last_value")
-            for route in (BY_EVENT_TIME, BY_RUN_TIME, REJECTED)
-        }
-        lake.quarantine(FAILED_DOCUMENTS).append_new(extraction.failures(), ["response_id"])
-        lake.quarantine(REJECTED_FEATURES).append_new(extraction.rejects(rows[REJECTED]), ["response_id"])
-        table.replace_partitions(extraction.events(rows[BY_EVENT_TIME]))
-        table.append_new(extraction.events(rows[BY_RUN_TIME]), ["response_id"])
-        if extraction.last_value is not None:
-            lake.cursors.advance(EVENTS, "time", extraction.last_value)
-        return materialize(
-            routed.select(
-                "response_id",
-                "feature_index",
-                F.col("_route").alias("route"),
-                *table.definition().partition_by,
-                F.col("_last_value").alias("batch_last_value"),
-            )
+    with extract_events(responses, schema) as extraction:
+        summary = ~F.bool_or("has_time_key"), F.max("time")
+        batches = materialize(extraction.rows.groupBy("response_id").agg(*summary).toDF("response_id", *_BATCH_FACTS))
+        route = F.when(F.col("_timeless"), BY_RUN_TIME).when(F.col("time").isNull(), REJECTED).otherwise(BY_EVENT_TIME)
+        routed = (
+            extraction.rows.dropna(subset="feature_index")
+            .join(batches, "response_id")
+            .withColumns({"_route": route, "_filed_at": F.expr("if(_timeless, run_at, time)")})
+            .withColumns(hour_columns("_filed_at"))
         )
 
+        def taking(name: str) -> DataFrame:
+            return routed.where(F.col("_route") == name).drop("_route", "_filed_at", *_BATCH_FACTS)
 
-def _routed(rows: DataFrame) -> DataFrame:
-    # The features of one response came out of one value, so they fit in one task.
-    response = Window.partitionBy("response_id")
-    timeless = ~F.bool_or("has_time_key").over(response)
-    route = F.when(timeless, BY_RUN_TIME).when(F.col("time").isNotNull(), BY_EVENT_TIME).otherwise(REJECTED)
-    filed_at = F.when(F.col("_route") == BY_RUN_TIME, F.col("run_at")).otherwise(F.col("time"))
-    return (
-        rows.where(F.col("feature_index").isNotNull())
-        .withColumns({"_route": route, "_last_value": F.max("time").over(response)})
-        .withColumns(hour_columns(filed_at))
-    )
+        set_aside(lake, extraction, rejected=taking(REJECTED))
+        table.replace_partitions(extraction.events())
+        table.append_new(extraction.events(taking(BY_RUN_TIME)), ["response_id", "feature_index"])
+        if extraction.last_value is not None:
+            lake.cursors.advance(EVENTS, "time", extraction.last_value)
+        report = routed.select("response_id", "feature_index", "_route", *HOUR_COLUMNS, "_last_value")
+        return materialize(report.withColumnsRenamed({"_route": "route", "_last_value": "batch_last_value"}))

@@ -102,29 +102,21 @@ class IncrementalLoad:
     def _extract(self, window: TimeWindow, run_at: int) -> Iterator[_Batch]:
         """Compute the batch once, and profile it in the same pass."""
         rows = self.source(window, run_at)
-        if self.time_column in rows.columns:
-            millis = epoch_millis(rows, self.time_column)
-            time = filed_at = F.when(is_instant(millis), millis)
-        else:
-            time, filed_at = F.lit(None).cast("bigint"), F.lit(run_at)
-        filed = rows.withColumns({**hour_columns(filed_at), "extracted_at": F.lit(stamp(run_at))})
-        is_filed = F.col("partition_hour").isNotNull()
-        seen = Observation()
-        profiled = filed.observe(
-            seen,
-            F.count_if(is_filed).alias("n_rows"),
-            F.count_if(~is_filed).alias("n_rejects"),
-            F.max(time).alias("last_value"),
-            filled_counts(filed).alias("filled"),
+        dated = self.time_column in rows.columns
+        time = epoch_millis(rows, self.time_column) if dated else F.lit(run_at)
+        filed = rows.withColumn("_filed_at", F.when(is_instant(time), time)).withColumns(
+            {**hour_columns("_filed_at"), "extracted_at": F.lit(stamp(run_at))}
         )
-        with staged(profiled) as stored:
+        seen = Observation()
+        figures = F.count("*").alias("n_rows"), F.max("_filed_at").alias("latest"), filled_counts(filed).alias("filled")
+        with staged(filed.observe(seen, *figures).drop("_filed_at")) as stored:
             profile = seen.get
             filled = dict(zip(filed.columns, profile["filled"], strict=True))
             yield _Batch(
-                rows=drop_empty_columns(stored.where(is_filed), filled),
-                n_rows=profile["n_rows"],
-                rejects=stored.where(~is_filed) if profile["n_rejects"] else None,
-                last_value=profile["last_value"],
+                rows=drop_empty_columns(stored.where("partition_hour IS NOT NULL"), filled),
+                n_rows=filled["_filed_at"],
+                rejects=stored.where("partition_hour IS NULL") if filled["_filed_at"] < profile["n_rows"] else None,
+                last_value=profile["latest"] if dated else None,
             )
 
     def _store(self, batch: _Batch, run_at: int, cursor: int | None) -> tuple[Outcome, frozenset[Partition]]:

@@ -12,7 +12,7 @@ from tremorlake.plans.lookups import replace_lookup
 from tremorlake.plans.report import RunReport
 from tremorlake.plans.windows import ResumePolicy
 from tremorlake.session import local_frame
-from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, unnest_features
+from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, has_time_key, unnest_features
 from tremorlake.sources.properties import discover_schema
 from tremorlake.sources.request import TimeWindow
 from tremorlake.sources.responses import NAME_LISTS, NameList, decode_event_responses, decode_responses, is_cut_short
@@ -42,17 +42,18 @@ class ServiceSource:
     def __call__(self, window: TimeWindow, run_at: int) -> DataFrame:
         with self.service.fetch_window(self.lake.spark, window, run_at) as responses:
             decoded = decode_event_responses(_land(self.lake, responses, f"events-from-{window.start}"))
-        has_time_key = F.exists("features", lambda item: F.try_variant_get(item, "$.properties.time", "variant").isNotNull())
-        n_failed, n_cut, dated = decoded.agg(F.count("reason"), F.count_if(is_cut_short()), F.bool_or(has_time_key)).first()
+        checks = F.count("reason"), F.count_if(is_cut_short()), F.bool_or(F.exists("features", has_time_key))
+        n_failed, n_cut, dated = decoded.agg(*checks).first()
         if n_failed or n_cut:
             raise IncompleteWindow(f"{n_failed} requests failed and {n_cut} were cut short in {window}.")
 
         features = unnest_features(decoded, ["window_end"])
+        stored = self.lake.hourly_table().schema()
+        schema = discover_schema(features, stored, EVENT_PROPERTIES)
+        rows = flatten_features(features, schema, ["window_end"], stored.names)
         # An event at the instant where two slices meet comes back twice, and belongs to the later slice.
         in_slice = (F.col("time") < F.col("window_end")) & window.holds("time")
-        features = features.where(F.col("time").isNull() | in_slice)
-        stored = self.lake.hourly_table().schema()
-        rows = flatten_features(features, discover_schema(features, stored, EVENT_PROPERTIES), [], stored.names)
+        rows = rows.where(F.col("time").isNull() | in_slice).drop("window_end")
         return rows if dated else rows.drop("time")
 
 

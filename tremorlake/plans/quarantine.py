@@ -1,5 +1,7 @@
 """Keeping what an extraction could not use, so that nothing disappears without a trace."""
 
+from pyspark.sql import DataFrame
+
 from tremorlake.sources.extract import Extraction
 from tremorlake.tables.lake import Lake
 
@@ -7,9 +9,10 @@ FAILED_DOCUMENTS = "failed_documents"
 REJECTED_FEATURES = "rejected_features"
 
 
-def set_aside(lake: Lake, extraction: Extraction) -> None:
-    """Quarantine the unusable documents, and the features without a usable time, unless they are there already."""
+def set_aside(lake: Lake, extraction: Extraction, rejected: DataFrame | None = None) -> None:
+    """Quarantine, once each, the unusable documents and the `rejected` rows: by default those without a usable time."""
     if extraction.n_failures:
         lake.quarantine(FAILED_DOCUMENTS).append_new(extraction.failures(), extraction.origin)
     if extraction.n_rejects:
-        lake.quarantine(REJECTED_FEATURES).append_new(extraction.rejects(), [*extraction.origin, "feature_index"])
+        position = [*extraction.origin, "feature_index"]
+        lake.quarantine(REJECTED_FEATURES).append_new(extraction.rejects(rejected), position)

@@ -1,24 +1,27 @@
 """Planning time slices in advance, so that no request reaches the service's row limit."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import DAY_MS, SECOND_MS, floor_to
-from tremorlake.sources.service import slice_midpoint
+from tremorlake.session import ship_with_tasks
 
-_SLICE = ["slice_start", "slice_end", "split_depth"]
-_MAX_DEPTH = math.ceil(math.log2(DAY_MS / SECOND_MS))
+ship_with_tasks(__name__)
+
+_PLAN_SCHEMA = "row_limit int, slice_start bigint, slice_end bigint, split_depth int, n_events bigint"
+_DAY_SECONDS = DAY_MS // SECOND_MS
 
 
 def plan_slices(events: DataFrame, first_day: int, n_days: int, row_limits: Sequence[int]) -> DataFrame:
     """For each row limit, cover `n_days` UTC days with slices that hold fewer events than the limit.
 
-    A full slice is halved until it is one second long, and is `still_full` if that does not help. Rather than
-    one pass per level, every second adds its events to all the slices that could contain it. A full slice has
-    a full parent, so the plan is simply the days and the halves of full slices, less the full slices.
+    A full slice is halved at a whole second until it is one second long, and is `still_full` if even that does
+    not help. The events are counted per second first, so planning a day takes at most 86,400 rows.
     """
     end = first_day + n_days * DAY_MS
     seconds = (
@@ -26,46 +29,27 @@ def plan_slices(events: DataFrame, first_day: int, n_days: int, row_limits: Sequ
         .groupBy(floor_to("time", SECOND_MS).alias("second"))
         .count()
     )
-    limits = F.explode(F.lit(list(row_limits))).alias("row_limit")
-    counted = (
-        seconds.select("count", F.inline(_enclosing_slices(F.col("second"))))
-        .groupBy(*_SLICE)
-        .agg(F.sum("count").alias("n_events"))
-        .select("*", limits)
-    )
-    start, stop, deeper = F.col("slice_start"), F.col("slice_end"), F.col("split_depth") + 1
-    middle = slice_midpoint(start, stop)
-    is_full = F.col("n_events") >= F.col("row_limit")
-    splits = is_full & (stop - start > SECOND_MS)
-    halves = counted.where(splits).select(
-        F.inline(F.array(_slice(start, middle, deeper), _slice(middle, stop, deeper))), "row_limit"
-    )
-    days = events.sparkSession.range(first_day, end, DAY_MS).select(_day_slice(F.col("id")).alias("day"))
-    return (
-        days.select("day.*", limits)
-        .unionByName(halves)
-        .join(counted, ["row_limit", *_SLICE], "left")
-        .fillna({"n_events": 0})
-        .where(~splits)
-        .withColumn("still_full", is_full)
-    )
-
-
-def _slice(start: Column, end: Column, depth: Column) -> Column:
-    return F.struct(*[value.alias(name) for value, name in zip((start, end, depth), _SLICE, strict=True)])
-
-
-def _day_slice(start: Column) -> Column:
-    return _slice(start, start + DAY_MS, F.lit(0))
-
-
-def _enclosing_slices(second: Column) -> Column:
-    """The day of a second, the half of it that holds the second, the half of that, and so on."""
-
-    def descend(path: Column, depth: Column) -> Column:
-        start, end = F.get(path, depth - 1)["slice_start"], F.get(path, depth - 1)["slice_end"]
-        middle = slice_midpoint(start, end)
-        half = F.when(second < middle, _slice(start, middle, depth)).otherwise(_slice(middle, end, depth))
-        return F.concat(path, F.array(half))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_DEPTH)), F.array(_day_slice(floor_to(second, DAY_MS))), descend)
+    # A count of zero at each midnight gives days without events their slice too.
+    midnights = events.sparkSession.range(first_day, end, DAY_MS, numPartitions=1).select("id", F.lit(0))
+
+    def plan_day(day: tuple, counts: pd.DataFrame) -> pd.DataFrame:
+        offsets = (counts["second"] - day[0]) // SECOND_MS
+        events_before = np.bincount(offsets + 1, counts["count"], _DAY_SECONDS + 1).cumsum().astype(np.int64)
+        return pd.concat(level for limit in row_limits for level in _final_slices(day[0], events_before, limit))
+
+    days = seconds.union(midnights).withColumn("day", floor_to("second", DAY_MS)).groupBy("day")
+    return days.applyInPandas(plan_day, _PLAN_SCHEMA).withColumn("still_full", F.col("n_events") >= F.col("row_limit"))
+
+
+def _final_slices(day: int, events_before: np.ndarray, limit: int) -> Iterator[pd.DataFrame]:
+    """The slices of one day that need no further cut, one level of depth at a time."""
+    starts, ends = np.array([0]), np.array([_DAY_SECONDS])
+    for depth in count():
+        n_events = events_before[ends] - events_before[starts]
+        splits = (n_events >= limit) & (ends - starts > 1)
+        level = {"slice_start": day + starts * SECOND_MS, "slice_end": day + ends * SECOND_MS, "n_events": n_events}
+        yield pd.DataFrame({**level, "row_limit": limit, "split_depth": depth})[~splits]
+        if not splits.any():
+            return
+        middles = (starts[splits] + ends[splits]) // 2
+        starts, ends = np.concatenate([starts[splits], middles]), np.concatenate([middles, ends[splits]])

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tremorlake.functions.times import hour_columns, stamp_text
 from tremorlake.scratch import ScratchFolder
-from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, property_value, unnest_features
+from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, has_time_key, unnest_features
 from tremorlake.sources.properties import discover_schema
 from tremorlake.sources.responses import decode_event_responses
 
@@ -74,15 +74,15 @@ def extract_documents(
     features = unnest_features(documents, [*origin, "run_at", "failure_reason"], outer=True)
     if schema is None:
         schema = discover_schema(features, stored, EVENT_PROPERTIES)
-    features = features.withColumns(
-        {
-            "rejected_feature": F.when(F.col("time").isNull(), F.to_json("feature")),
-            "has_time_key": property_value("time").isNotNull(),
-        }
-    )
-    flat = flatten_features(features, schema, [*origin, "feature_index", *_BOOKKEEPING], stored.names)
+    flat = flatten_features(features, schema, features.columns, stored.names)
+    derived = {
+        "rejected_feature": F.when(F.col("time").isNull(), F.to_json("feature")),
+        "has_time_key": has_time_key(F.col("feature")),
+        **hour_columns("time"),
+        "extracted_at": stamp_text("run_at"),
+    }
     seen = Observation()
-    rows = flat.withColumns({**hour_columns("time"), "extracted_at": stamp_text("run_at")}).observe(
+    rows = flat.withColumns(derived).drop("feature").observe(
         seen,
         F.count("time").alias("row_count"),
         F.max("time").alias("last_value"),

@@ -5,13 +5,11 @@ from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from tremorlake.functions.json_values import as_integer, as_json_text, as_text, as_type, has_value
 from tremorlake.functions.times import HOUR_COLUMNS, is_instant
-from tremorlake.functions.values import as_column
-
-FEATURE = "struct<id: string, geometry: variant, properties: map<string, variant>>"
+from tremorlake.functions.values import quoted
 
 # The properties that the service is known to send, with the types in which they are stored.
 EVENT_PROPERTIES = StructType(
@@ -34,81 +32,82 @@ ANY_JSON = {"any_json": True}
 # The column that keeps, as a JSON object, the values that do not fit the type of their own column.
 MISFITS = "misfit_properties"
 
-_INSTANT_KEYS = ("time", "updated")
-
-
-def property_value(key: str) -> Column:
-    """One property of an unnested feature, as a variant; SQL null if the key is absent."""
-    return F.try_element_at("properties", F.lit(key))
-
 
 def unnest_features(documents: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
-    """One row per item of `features`, beside the `keep` columns of its document.
+    """One row per item of `features`: the `keep` columns of its document, `feature_index` and `feature`.
 
-    The rows have `feature_index`, the whole `feature`, its own `feature_id` and `feature_geometry`, the
-    `properties` as a map of variants, and `time`, which is null unless that property is a usable instant.
-    With `outer`, a document without features leaves one row whose `feature_index` is null.
+    With `outer`, a document without features leaves one row in which the last two are null.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    items = documents.select(*keep, explode("features").alias("feature_index", "feature"))
-    # A generator, so that filters on the members do not take the feature apart a second time.
-    members = F.inline_outer(F.array(F.try_variant_get("feature", "$", FEATURE)))
-    time = as_integer(property_value("time"))
-    return items.select("*", members.alias("feature_id", "feature_geometry", "properties")).withColumn(
-        "time", F.when(is_instant(time), time)
-    )
+    return documents.select(*keep, explode("features").alias("feature_index", "feature"))
+
+
+def all_properties() -> Column:
+    """The properties of an unnested `feature` as a map of variants; null unless they are an object."""
+    return F.try_variant_get("feature", "$.properties", "map<string, variant>")
+
+
+def has_time_key(feature: Column) -> Column:
+    """Whether a feature's properties have the key `time`, even with a null value."""
+    return F.try_variant_get(feature, "$.properties.time", "variant").isNotNull()
+
 
+def take_apart(features: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Add `id`, `geometry` as JSON text, and one variant column per property key, whose names are returned.
 
-def identity_columns() -> tuple[Column, Column]:
-    """`id` and `geometry` as text. A property of either name overrides the feature's own, even when null."""
-    property_id = property_value("id")
-    return (
-        F.when(property_id.isNotNull(), as_text(property_id)).otherwise(F.col("feature_id")).alias("id"),
-        as_json_text(F.coalesce(property_value("geometry"), "feature_geometry")).alias("geometry"),
-    )
+    A property named `id` or `geometry` overrides the feature's own, even when it is null.
+    """
+    columns = {key: f"_value_{number}" for number, key in enumerate(dict.fromkeys(["id", "geometry", *keys]))}
+    wanted = StructType([StructField(key, VariantType()) for key in columns])
+    # A generator, so that the feature is searched once however often its values are used.
+    values = F.inline_outer(F.array(F.try_variant_get("feature", "$.properties", wanted.json())))
+    identity = {
+        "id": as_text(f"coalesce({columns['id']}, try_variant_get(feature, '$.id'))"),
+        "geometry": as_json_text(f"coalesce({columns['geometry']}, try_variant_get(feature, '$.geometry'))"),
+    }
+    return features.select("*", values.alias(*columns.values())).withColumns(identity), columns
 
 
 def flatten_features(
     features: DataFrame, schema: StructType, keep: Sequence[str], stored_columns: Collection[str] = ()
 ) -> DataFrame:
-    """The `keep` columns, `id`, `geometry` as JSON text, `time`, and one column per key of `schema`.
+    """The `keep` columns, `id`, `geometry`, `time`, and one column per key of `schema`.
 
-    A value of the wrong JSON type is null in its column and is kept in `misfit_properties`.
+    `time` is null unless it is an integer that can be placed on the calendar. Any value that does not fit its
+    column is null there and is kept in `misfit_properties`.
     """
     fields = [field for field in schema if field.name not in (*RESERVED_KEYS, "time")]
-    names = column_names([field.name for field in fields], [*keep, *RESERVED_KEYS, "time", MISFITS], stored_columns)
-    flat = features.select(
-        *keep,
-        *identity_columns(),
-        "time",
-        *[_typed(field).alias(names[field.name], metadata=field.metadata) for field in fields],
-        F.col("properties").alias(MISFITS),
-    )
-    return flat.withColumn(MISFITS, _misfits(F.col(MISFITS), names))
+    keys = [field.name for field in fields]
+    names = {"time": "time", **column_names(keys, [*keep, *RESERVED_KEYS, "time", MISFITS], stored_columns)}
+    parts, raw = take_apart(features, names)
+
+    time = as_integer(raw["time"])
+    typed = [_typed(field, raw[field.name]).alias(names[field.name], metadata=field.metadata) for field in fields]
+    flat = parts.select(*keep, "id", "geometry", F.when(is_instant(time), time).alias("time"), *typed, *raw.values())
+
+    lost = {key: f"{quoted(name)} IS NULL AND {has_value(raw[key])}" for key, name in names.items()}
+    misfits = ", ".join(f"if({condition}, {raw[key]}, NULL) AS {quoted(names[key])}" for key, condition in lost.items())
+    kept = F.expr(f"if({' OR '.join(lost.values())}, to_json(struct({misfits})), NULL)")
+    return flat.withColumn(MISFITS, kept).drop(*raw.values())
 
 
 def column_names(keys: Iterable[str], reserved: Collection[str], stored: Collection[str] = ()) -> dict[str, str]:
     """The column of each property key.
 
-    It is the key itself, unless that is empty, reserved, or differs only in case from another column, which
-    Spark could not tell apart. Then a checksum of the key is added, so every batch picks the same name.
+    It is the key itself, unless Spark could not tell that from another column or would read it as a variable.
+    Then a checksum of the key is added, so that every batch picks the same name.
     """
     owners = {name.lower(): name for name in stored} | dict.fromkeys(["", *map(str.lower, reserved)])
-    return {
-        key: key if owners.setdefault(key.lower(), key) == key else f"{key}_{zlib.crc32(key.encode()):08x}"
-        for key in keys
-    }
 
+    def name_of(key: str) -> str:
+        if owners.setdefault(key.lower(), key) == key and "${" not in key and not key.startswith("_"):
+            return key
+        return f"{key.replace('${', '{')}_{zlib.crc32(key.encode()):08x}"
 
-def _typed(field: StructField) -> Column:
-    value = property_value(field.name)
-    if field.metadata == ANY_JSON:
-        return as_text(value)
-    return as_integer(value) if field.name in _INSTANT_KEYS else as_type(value, field.dataType)
+    return {key: name_of(key) for key in keys}
 
 
-def _misfits(properties: Column, names: dict[str, str]) -> Column:
-    unfilled = F.array(*[F.when(as_column(name).isNull(), key) for key, name in names.items()]).cast("array<string>")
-    keys = F.filter(unfilled, lambda key: key.isNotNull() & has_value(F.try_element_at(properties, key)))
-    entries = F.transform(keys, lambda key: F.struct(key, F.try_element_at(properties, key)))
-    return F.when(F.array_size(keys) > 0, F.to_json(F.map_from_entries(entries)))
+def _typed(field: StructField, value: str) -> Column:
+    if field.metadata == ANY_JSON:
+        return as_text(value)
+    return as_integer(value) if field.name == "updated" else as_type(value, field.dataType)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geometry_text import COORDINATES
-from tremorlake.functions.values import as_column, is_true, missing_as_null, nan_to_null
+from tremorlake.functions.values import is_true, missing_as_null, quoted
 from tremorlake.sources.request import MIN_MAGNITUDE, TimeWindow
 
 # Of two versions of an event, the one with the greater values here is the newer. Null is lowest.
@@ -24,13 +24,16 @@ def payload_columns(feed: DataFrame) -> list[str]:
 
 def event_versions(feed: DataFrame) -> DataFrame:
     """Flatten the feed: properties become columns, geometry becomes JSON text and coordinates, NaN becomes null."""
-    properties = [
-        missing_as_null(F.col("properties")[field.name], field.dataType).alias(field.name)
-        for field in feed.schema["properties"].dataType
-    ]
-    coordinates = [nan_to_null(F.get("geometry.coordinates", at)).alias(name) for at, name in enumerate(COORDINATES)]
-    geometry = F.to_json("geometry", {"ignoreNullFields": "false"}).alias("geometry")
-    return feed.select("message_id", "catalog_name", "published_at", "id", geometry, *properties, *coordinates)
+    properties = feed.schema["properties"].dataType
+    return feed.selectExpr(
+        "message_id",
+        "catalog_name",
+        "published_at",
+        "id",
+        "to_json(geometry, map('ignoreNullFields', 'false')) AS geometry",
+        *[f"{missing_as_null(field, 'properties')} AS {quoted(field.name)}" for field in properties],
+        *[f"nanvl(get(geometry.coordinates, {at}), NULL) AS {name}" for at, name in enumerate(COORDINATES)],
+    )
 
 
 def reaches(magnitude: float = MIN_MAGNITUDE) -> Column:
@@ -48,7 +51,7 @@ def current_events(versions: DataFrame, columns: Sequence[str], where: Column |
 
     An older version never stands in for a newest one that fails the condition.
     """
-    kept = F.struct(*[as_column(name) for name in columns if name != "id"])
+    kept = F.struct(*[quoted(name) for name in columns if name != "id"])
     # A version that fails the condition can only outrank others, so it goes through the shuffle without values.
     event = kept if where is None else F.when(where, kept)
     return _newest(versions.select("id", *VERSION_ORDER, event.alias("event")))
@@ -73,7 +76,7 @@ class FeedSource:
     def __call__(self, window: TimeWindow, run_at: int) -> DataFrame:
         versions = event_versions(self.feed).where(F.col("published_at") <= run_at)
         wanted = window.holds("time") & reaches(self.min_magnitude)
-        event = F.struct(*[as_column(name) for name in payload_columns(self.feed) if name != "id"])
+        event = F.struct(*[quoted(name) for name in payload_columns(self.feed) if name != "id"])
         # Two scans: all columns of the window, which the time filter prunes, and a few of everything else.
         candidates = versions.where(wanted).select("id", *VERSION_ORDER, event.alias("event"))
         rivals = versions.where(~is_true(wanted)).select("id", *VERSION_ORDER)

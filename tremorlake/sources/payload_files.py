@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.json_values import with_json_object
+from tremorlake.session import shuffle_partitions
 from tremorlake.sources.responses import FEATURE_COLLECTION
 from tremorlake.storage import make_folder, qualified_uri
 
@@ -39,6 +40,8 @@ def write_payload_files(payloads: DataFrame, folder: str) -> int:
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """One decoded document per non-empty file: its `source_file`, its `features`, and a `reason` if corrupt."""
     files = spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("source_file"), "value")
+    # Spark packs only a few dozen small files into a task, which would leave as many small files downstream.
+    files = files.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
     reason = F.when(~F.col("well_formed"), "parse_error").when(F.col("document").isNull(), "wrong_format")
     parsed = with_json_object(files, F.col("value"), FEATURE_COLLECTION)
     return parsed.select("source_file", reason.alias("reason"), "document.features")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
 from tremorlake.functions.json_values import as_type, has_value, json_kind
-from tremorlake.sources.features import ANY_JSON, RESERVED_KEYS, identity_columns, property_value
+from tremorlake.sources.features import ANY_JSON, RESERVED_KEYS, all_properties, take_apart
 
 # Keys become columns, and a table with more of them than this is a fault of the source.
 MAX_PROPERTY_KEYS = 10_000
@@ -23,78 +23,74 @@ _COUNTED_KINDS = {
 }
 
 
-def profile_properties(features: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per top-level key, with its occurrences by JSON type and the `column_type` that holds them all.
-
-    Further `aggregates` may use the features' columns and the key's `value` and `kind`.
-    """
-    values = features.select("*", F.explode("properties").alias("property_name", "value"))
+def count_properties(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per top-level key and value of the `by` columns, the occurrences by JSON type and the largest integer."""
+    values = features.select(*by, F.explode(all_properties()).alias("property_name", "value"))
     counts = [F.count_if(F.col("kind").isin(kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()]
-    profile = values.withColumn("kind", json_kind(F.col("value"))).groupBy("property_name").agg(*counts, *aggregates)
-    numbers = F.col("n_integer") + F.col("n_fraction")
-    filled = numbers + F.col("n_string") + F.col("n_boolean") + F.col("n_nested")
+    largest = F.expr("max(if(kind = 'integer', abs(try_cast(value AS double)), NULL))").alias("largest_integer")
+    return values.withColumn("kind", json_kind("value")).groupBy(*by, "property_name").agg(*counts, largest)
+
+
+def resolve_types(counts: DataFrame, *aggregates: Column) -> DataFrame:
+    """Total `count_properties` per key, with the `column_type` that holds all its values and any more `aggregates`."""
+    n = {name: F.sum(name) for name in _COUNTED_KINDS}
+    numbers = n["n_integer"] + n["n_fraction"]
+    filled = F.sum("n_filled")
     column_type = (
         F.when(filled == 0, None)
-        .when(filled == F.col("n_integer"), "bigint")
+        .when(filled == n["n_integer"], "bigint")
         .when(filled == numbers, "double")
-        .when(filled == F.col("n_boolean"), "boolean")
-        .when(filled == F.col("n_nested"), "nested")
+        .when(filled == n["n_boolean"], "boolean")
+        .when(filled == n["n_nested"], "nested")
         .otherwise("string")
     )
-    return profile.withColumn("column_type", column_type)
+    totals = [total.alias(name) for name, total in n.items()]
+    return _with_filled(counts).groupBy("property_name").agg(*totals, column_type.alias("column_type"), *aggregates)
 
 
-def discover_schema(features: DataFrame, *declared: StructType) -> StructType:
-    """One field per key that has a value somewhere in the batch, so columns of nothing but nulls are dropped.
+def resolve_schema(counts: DataFrame, *declared: StructType) -> StructType:
+    """One field per key that has a value somewhere, so columns of nothing but nulls are dropped.
 
     The first of the `declared` schemas that knows a key decides its type. Other numbers are stored as
     doubles where that loses nothing, so that 4 in one batch and 4.5 in the next fit the same column.
     """
-    magnitude = F.abs(F.try_variant_get("value", "$", "double"))
-    largest = F.max(F.when(F.col("kind") == "integer", magnitude)).alias("largest_integer")
-    keys = profile_properties(features, largest).where(F.col("column_type").isNotNull()).take(MAX_PROPERTY_KEYS + 1)
-    if len(keys) > MAX_PROPERTY_KEYS:
+    typed = resolve_types(counts, F.max("largest_integer").alias("largest_integer")).dropna(subset="column_type")
+    found = {key["property_name"]: key for key in typed.take(MAX_PROPERTY_KEYS + 1)}
+    if len(found) > MAX_PROPERTY_KEYS:
         raise ValueError(f"The features have more than {MAX_PROPERTY_KEYS} property keys; declare a schema.")
-    found = {key["property_name"]: key for key in keys}
     fields: dict[str, StructField] = {}
     for field in (field for schema in declared for field in schema if field.name in found):
         fields.setdefault(field.name, field)
     return StructType([*fields.values(), *(_new_field(found[name]) for name in sorted(found.keys() - fields.keys()))])
 
 
-def schema_drift(features: DataFrame, schema: StructType) -> DataFrame:
-    """How each `run_at` changes the columns of a table that takes the runs in order and ends with `schema`.
+def discover_schema(features: DataFrame, *declared: StructType) -> StructType:
+    """The `resolve_schema` of some features."""
+    return resolve_schema(count_properties(features), *declared)
+
+
+def schema_drift(counts: DataFrame, batch_sizes: DataFrame, schema: StructType) -> DataFrame:
+    """How each run changes the columns of a table that takes the runs in order and ends with `schema`.
 
-    A key with values is `added` the first time and `kept` later. Without values it is `null_filled` once the
-    table has the column, and before that `dropped`.
+    `counts` are `count_properties` by `run_at`, and `batch_sizes` has each run's `n_rows`. A key with values is
+    `added` the first time and `kept` later. Without values it is `null_filled` once the table has the column,
+    and before that `dropped`.
     """
-    filled = F.transform_values("properties", lambda _, value: has_value(value))
-    occurring = (
-        features.select("run_at", F.explode(filled).alias("column_name", "filled"))
-        .groupBy("run_at", "column_name")
-        .agg(F.count_if("filled").alias("n_filled"))
-    )
-    runs = features.groupBy("run_at").agg(F.count("*").alias("n_rows"))
+    occurring = _with_filled(counts).select("run_at", F.col("property_name").alias("column_name"), "n_filled")
     table_columns = F.lit(schema.names).cast("array<string>")
-    cells = runs.select("run_at", F.explode(table_columns).alias("column_name")).join(
-        occurring, ["run_at", "column_name"], "full"
-    )
+    cells = batch_sizes.select("run_at", F.explode(table_columns).alias("column_name"))
     has_values = F.col("n_filled") > 0
     added_at = F.min(F.when(has_values, F.col("run_at"))).over(Window.partitionBy("column_name"))
     in_table = F.col("added_at") < F.col("run_at")
     drift = F.when(has_values & in_table, "kept").when(has_values, "added").when(in_table, "null_filled")
     return (
-        cells.where(~F.col("column_name").isin(*RESERVED_KEYS))
+        cells.join(occurring, ["run_at", "column_name"], "full")
+        .where(~F.col("column_name").isin(*RESERVED_KEYS))
         .withColumn("added_at", added_at)
         .where(F.col("n_filled").isNotNull() | in_table)
-        .join(runs, "run_at")
-        .select(
-            "run_at",
-            "column_name",
-            "n_rows",
-            F.coalesce("n_filled", F.lit(0)).alias("n_filled"),
-            drift.otherwise("dropped").alias("drift"),
-        )
+        .join(batch_sizes, "run_at")
+        .select("run_at", "column_name", "n_rows", "n_filled", drift.otherwise("dropped").alias("drift"))
+        .fillna({"n_filled": 0})
     )
 
 
@@ -104,15 +100,19 @@ def check_types(features: DataFrame, declared: StructType, keep: Sequence[str])
     A violation is `lossy` for a number that an integer column cannot hold, and otherwise `wrong_type`.
     `feature` has the whole content, as JSON text, of exactly those features that have a violation.
     """
-    typed = F.struct(*[as_type(property_value(field.name), field.dataType).alias(field.name) for field in declared])
-    violations = F.array_compact(F.array(*map(_violation, declared)))
+    parts, raw = take_apart(features, declared.names)
+    typed = F.struct(*[as_type(raw[field.name], field.dataType).alias(field.name) for field in declared])
+    violations = F.array_compact(F.array(*[_violation(field, raw[field.name]) for field in declared]))
     content = F.when(F.array_size("violations") > 0, F.to_json("feature")).alias("feature")
-    checked = features.withColumn("typed", typed).withColumn("violations", violations)
-    return checked.select(*keep, *identity_columns(), "typed", "violations", content)
+    checked = parts.withColumn("typed", typed).withColumn("violations", violations)
+    return checked.select(*keep, "id", "geometry", "typed", "violations", content)
+
+
+def _with_filled(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("n_filled", F.expr(" + ".join(name for name in _COUNTED_KINDS if name != "n_null")))
 
 
-def _violation(field: StructField) -> Column:
-    value = property_value(field.name)
+def _violation(field: StructField, value: str) -> Column:
     kind = json_kind(value)
     is_number = kind.isin("integer", "fraction")
     description = F.struct(
@@ -121,7 +121,7 @@ def _violation(field: StructField) -> Column:
         F.when(is_number, "number").otherwise(kind).alias("found_type"),
         F.when(is_number & isinstance(field.dataType, IntegralType), "lossy").otherwise("wrong_type").alias("reason"),
     )
-    return F.when(F.col("typed")[field.name].isNull() & has_value(value), description)
+    return F.when(F.col("typed")[field.name].isNull() & F.expr(has_value(value)), description)
 
 
 def _new_field(key: Row) -> StructField:

@@ -9,12 +9,12 @@ from tremorlake.functions.times import HOUR_COLUMNS, instant
 from tremorlake.inputs import read_input, read_responses, read_versions
 from tremorlake.operators.profile import drop_empty_columns, drop_empty_rows, profile_columns
 from tremorlake.plans.quarantine import set_aside
-from tremorlake.scratch import staged
+from tremorlake.scratch import materialize, staged
 from tremorlake.session import as_schema, local_frame
 from tremorlake.sources.extract import extract_events
 from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, unnest_features
 from tremorlake.sources.feed import current_events, event_versions, newest_events, payload_columns, reaches
-from tremorlake.sources.properties import check_types, discover_schema, profile_properties, schema_drift
+from tremorlake.sources.properties import check_types, count_properties, resolve_schema, resolve_types, schema_drift
 from tremorlake.sources.request import ROW_LIMIT, TimeWindow
 from tremorlake.sources.responses import decode_event_responses, decode_responses, succeeded
 from tremorlake.sources.service import REQUEST_COLUMNS, Service
@@ -75,17 +75,17 @@ def newest_events_request(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property key of the responses, its JSON types, its column type, and the runs in which it occurs."""
     seen = (F.min("run_at").alias("first_run_at"), F.max("run_at").alias("last_run_at"))
-    profile = profile_properties(_features(spark, data_dir), *seen)
-    counts = [name for name in profile.columns if name.startswith("n_")]
-    return profile.select("property_name", *counts, "column_type", "first_run_at", "last_run_at")
+    return resolve_types(count_properties(_features(spark, data_dir), by=["run_at"]), *seen)
 
 
 def schema_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the features of all runs into one table, and report how each run changes its columns."""
     features = _features(spark, data_dir)
-    schema = discover_schema(features, EVENT_PROPERTIES)
-    Lake.in_scratch(spark).table(EVENTS).append(flatten_features(features, schema, ["response_id", "run_at"]))
-    return schema_drift(features, schema)
+    counts = materialize(count_properties(features, by=["run_at"]))
+    schema = resolve_schema(counts, EVENT_PROPERTIES)
+    table = Lake.in_scratch(spark).table(EVENTS)
+    table.append(flatten_features(features, schema, ["response_id", "run_at"]))
+    return schema_drift(counts, table.read().groupBy("run_at").agg(F.count("*").alias("n_rows")), schema)
 
 
 def lossy_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

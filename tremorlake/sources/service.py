@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,11 +28,6 @@ RESPONSE_SCHEMA = (
 _FLUSH_CHARACTERS = 16 * 1024 * 1024
 
 
-def slice_midpoint(start: Column, end: Column) -> Column:
-    """Where a slice is cut in two: the service takes whole seconds."""
-    return floor_to(start + F.shiftright(end - start, 1), SECOND_MS)
-
-
 @dataclass(frozen=True)
 class Service:
     """How to ask the service. `max_parallel` caps the requests in flight; by default it is one per core."""
@@ -117,5 +112,5 @@ def _cut_slices(responses: DataFrame) -> DataFrame:
 
 def _halves(slices: DataFrame) -> DataFrame:
     start, end = F.col("window_start"), F.col("window_end")
-    middle = slice_midpoint(start, end)
+    middle = floor_to(start + F.shiftright(end - start, 1), SECOND_MS)
     return slices.select(F.stack(F.lit(2), start, middle, middle, end).alias("window_start", "window_end"))

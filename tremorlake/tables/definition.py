@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from tremorlake.functions.values import as_column
+from tremorlake.functions.values import as_column, quoted
 from tremorlake.session import session_settings
 from tremorlake.storage import child_names
 
@@ -74,10 +74,10 @@ def infer_definition(spark: SparkSession, path: str) -> Definition | None:
     return Definition(rows.schema, tuple(name for name in folders if name in rows.columns), {})
 
 
-def _as_stored(field: StructField, stored: StructField) -> Column:
-    value = as_column(field.name)
+def _as_stored(field: StructField, stored: StructField) -> Column | str:
     if field.dataType.simpleString() == stored.dataType.simpleString():
-        return value if field.name == stored.name else value.alias(stored.name)
+        return quoted(stored.name)
+    value = as_column(field.name)
     converted = value.try_cast(stored.dataType)
     if isinstance(field.dataType, NullType):
         return converted.alias(stored.name)

@@ -20,7 +20,7 @@ def export_geojson(events: DataFrame, path: str, page_size: int = PAGE_SIZE) ->
     The files go into year, month, day and hour folders under `path`, which must not exist yet.
     """
     properties = [
-        missing_as_null(field.name, field.dataType).alias(field.name)
+        F.expr(missing_as_null(field)).alias(field.name)
         for field in events.schema
         if field.name not in _NOT_PROPERTIES
     ]

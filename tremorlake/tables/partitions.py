@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.values import as_column
+from tremorlake.functions.values import quoted
 from tremorlake.storage import child_names
 
 Partition = tuple[str, ...]
@@ -30,20 +30,20 @@ class Folder(NamedTuple):
     prefix: Partition
 
 
-def partition_values(columns: Sequence[str]) -> Column:
-    """A row's partition, as an array of the values that name its folders."""
-    texts = [as_column(name).cast("string") for name in columns]
-    return F.array(*[F.when(text != "", text).otherwise(_NO_VALUE) for text in texts]).cast("array<string>")
+def partition_key(columns: Sequence[str]) -> Column:
+    """A row's partition as one string, which is cheaper to gather than a tuple."""
+    values = [f"coalesce(string({quoted(name)}), ''), char(0)" for name in columns]
+    return F.expr(f"concat({', '.join(values)})")
 
 
-def as_partitions(values: Iterable[Sequence[str]]) -> frozenset[Partition]:
-    """Turn collected `partition_values` into a set of partitions."""
-    return frozenset(tuple(partition) for partition in values)
+def as_partitions(keys: Iterable[str]) -> frozenset[Partition]:
+    """Turn collected values of `partition_key` into a set of partitions."""
+    return frozenset(tuple(value or _NO_VALUE for value in key.split("\0")[:-1]) for key in keys)
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> frozenset[Partition]:
     """The partitions that `rows` touch."""
-    found = rows.select(*columns).distinct().select(partition_values(columns)).take(MAX_PARTITIONS + 1)
+    found = rows.select(*columns).distinct().select(partition_key(columns)).take(MAX_PARTITIONS + 1)
     if len(found) > MAX_PARTITIONS:
         raise ValueError(f"The rows touch more than {MAX_PARTITIONS} partitions of {', '.join(columns)}.")
     return as_partitions(row[0] for row in found)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import stamp_text
 from tremorlake.outcomes import OUTCOME_SCHEMA, Outcome
-from tremorlake.session import local_frame
+from tremorlake.session import as_schema, local_frame
 from tremorlake.tables.table import Table
 
 CURSOR_SCHEMA = "entity string, incremental_column string, last_value bigint"
@@ -77,16 +77,10 @@ class RunLog:
     def record_all(self, outcomes: DataFrame) -> None:
         """Append a frame with the fields of `Outcome`: one row per run and dataset, hence one small file."""
         in_order = outcomes.coalesce(1).sortWithinPartitions("run_at", "entity")
-        self.table.append(
-            in_order.select(
-                (F.lit(time.time_ns()) + F.monotonically_increasing_id()).alias("audit_id"),
-                F.lit(self.collector_id).cast("bigint").alias("collector_id"),
-                "entity",
-                F.col("run_at").alias("run_seq"),
-                "operation",
-                "status",
-                "row_count",
-                "last_value",
-                stamp_text("run_at").alias("run_time"),
-            )
-        )
+        derived = {
+            "audit_id": F.expr(f"{time.time_ns()} + monotonically_increasing_id()"),
+            "collector_id": F.expr(f"bigint({self.collector_id:d})"),
+            "run_seq": F.expr("run_at"),
+            "run_time": stamp_text("run_at"),
+        }
+        self.table.append(in_order.withColumns(derived).select(as_schema(RUN_LOG_SCHEMA).names))

@@ -29,7 +29,7 @@ from tremorlake.tables.partitions import (
     as_partitions,
     folders_between,
     folders_of,
-    partition_values,
+    partition_key,
     partitions_of,
 )
 
@@ -191,48 +191,38 @@ class Table:
     def delete_then_insert(self, predicate: Column | str, batch: DataFrame) -> None:
         """Delete the rows for which `predicate` is true, and add the batch. A missing table is created."""
         predicate = F.expr(predicate) if isinstance(predicate, str) else predicate
-        self._exchange_rows(batch, lambda rows: rows.where(predicate), lambda rows: rows.where(~is_true(predicate)))
+        with staged(batch) as incoming:
+            self._exchange(incoming, lambda rows: rows.where(~is_true(predicate)), lambda rows: rows.where(predicate))
 
     def replace_keys(self, keys: DataFrame, batch: DataFrame, within: Collection[Partition] | None = None) -> None:
-        """Delete the rows that match a row of `keys`, and add the batch. A missing table is created.
+        """Delete the rows that match a row of `keys`, and add the batch. Both frames are read more than once.
 
-        A caller who knows that all matches lie `within` some partitions spares the search of the others.
+        A caller who knows that the matches and the batch lie `within` some partitions spares a search of the table.
         """
-        self._exchange_rows(
-            batch,
-            lambda rows: rows.join(keys, keys.columns, "left_semi"),
-            lambda rows: rows.join(keys, keys.columns, "left_anti"),
-            within,
-        )
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by `keys`, in a table where a key's partition never changes."""
-        self.recover()
-        definition = self.definition()
-        if definition is None:
-            self.append(batch)
-            return
+        def joined(how: str) -> Transform:
+            return lambda rows: rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], how)
 
-        def merge(rows: DataFrame) -> DataFrame:
-            others = rows.join(batch, [rows[key].eqNullSafe(batch[key]) for key in keys], "left_anti")
-            return others.unionByName(definition.conform(batch), allowMissingColumns=True)
+        self._exchange(batch, joined("left_anti"), joined("left_semi"), within)
 
-        self.rewrite_partitions(partitions_of(batch, definition.partition_by), merge)
+    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or replace rows by `keys`, in a table where a key never changes its partition."""
+        definition = self.definition()
+        self.replace_keys(batch.select(*keys), batch, definition and partitions_of(batch, definition.partition_by))
 
-    def _exchange_rows(
-        self, batch: DataFrame, leaving: Transform, staying: Transform, within: Collection[Partition] | None = None
+    def _exchange(
+        self, batch: DataFrame, staying: Transform, leaving: Transform, touched: Collection[Partition] | None = None
     ) -> None:
-        """Rewrite only the partitions that lose or gain rows."""
+        """Swap the `leaving` rows for the batch, rewriting only the partitions that lose or gain rows."""
         self.recover()
         definition = self.definition()
         if definition is None:
             self.append(batch)
             return
-        columns = definition.partition_by
-        searched = self.read() if within is None else self.read_partitions(within)
-        with staged(definition.conform(batch)) as incoming:
-            touched = partitions_of(leaving(searched).select(*columns).union(incoming.select(*columns)), columns)
-            self.rewrite_partitions(touched, lambda rows: staying(rows).unionByName(incoming, allowMissingColumns=True))
+        batch, columns = definition.conform(batch), definition.partition_by
+        if touched is None:
+            touched = partitions_of(leaving(self.read()).select(*columns).union(batch.select(*columns)), columns)
+        self.rewrite_partitions(touched, lambda rows: staying(rows).unionByName(batch, allowMissingColumns=True))
 
     def _blank_definition(self) -> Definition:
         return Definition(StructType(), tuple(self._partition_by or ()), self._properties)
@@ -273,7 +263,7 @@ class Table:
             # Each partition gathers in one task, except that Spark splits a hot one over many.
             rows = rows.hint("rebalance", *columns)
         seen = Observation()
-        rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(partition_values(columns)).alias("touched"))
+        rows = rows.observe(seen, F.count("*").alias("rows"), F.collect_set(partition_key(columns)).alias("touched"))
         # Opening files dominates a small write, so it too is spread over all cores.
         with session_settings(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
@@ -307,7 +297,7 @@ class Table:
         arrange: Transform | None = None,
     ) -> Written:
         written = self._write(rows, definition, "overwrite", "static" if partitions is None else "dynamic", arrange)
-        if emptied := as_partitions(partitions or ()) - written.partitions:
+        if emptied := set(map(tuple, partitions or ())) - written.partitions:
             for folder in folders_of(self.spark, self.path, definition.partition_by, emptied):
                 self._overwrite_with_no_rows(folder, definition.partition_by)
         write_text(self.spark, self._journal_file, "")
