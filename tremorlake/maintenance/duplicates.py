@@ -18,14 +18,15 @@ def remove_duplicates(table: Table) -> DataFrame:
 
     Returns `id` and `n_removed` for the ids that had more than one.
     """
-    place = ["id", *HOUR_COLUMNS]
+    stored, place = table.read_for_update(), ["id", *HOUR_COLUMNS]
+    # Loads drop columns that have never had a value.
+    preference = [name for name in PREFERENCE if name in stored.columns]
     # After the aggregate an id has at most one row per hour, however often it was stored.
     event = Window.partitionBy("id")
     copies = materialize(
-        table.read_for_update()
-        .where(F.col("id").isNotNull())
+        stored.where(F.col("id").isNotNull())
         .groupBy(*place)
-        .agg(F.count("*").alias("n_rows"), F.max(F.struct(*PREFERENCE)).alias("best"))
+        .agg(F.count("*").alias("n_rows"), F.max(F.struct(*preference)).alias("best"))
         .withColumns({"n_removed": F.sum("n_rows").over(event) - 1, "wins": F.col("best") == F.max("best").over(event)})
         .where(F.col("n_removed") > 0)
         .drop("best")
@@ -33,7 +34,7 @@ def remove_duplicates(table: Table) -> DataFrame:
     losing = copies.where(~F.col("wins") | (F.col("n_rows") > 1))
 
     def clean(rows: DataFrame) -> DataFrame:
-        winners = latest_per_key(rows.join(losing.where("wins"), place, "left_semi"), ["id"], PREFERENCE)
+        winners = latest_per_key(rows.join(losing.where("wins"), place, "left_semi"), ["id"], preference)
         return rows.join(losing, place, "left_anti").unionByName(winners)
 
     table.rewrite_partitions(partitions_of(losing, HOUR_COLUMNS), clean)

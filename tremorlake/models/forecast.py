@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import HOUR_MS
+from tremorlake.scratch import materialize
 from tremorlake.session import ship_with_tasks, shuffle_partitions
 from tremorlake.sources.feed import STRONG_MAGNITUDE, reaches
 
@@ -24,10 +25,12 @@ _EXPONENTS = np.linspace(0.75, 1.95, 13)
 _USUAL_EXPONENT, _EXPONENT_SPREAD = 1.1, 0.25
 _DELAY_HOURS = 0.1
 _EM_STEPS = 60
+# Many events of the latest hour are not published yet, so its count would drag the rates down.
+_UNSETTLED_HOURS = 1
 
 _FIT_SCHEMA = (
     "region_lon int, region_lat int, n_events bigint, n_main_shocks int, decay_p double, "
-    "expected_background double, expected_aftershocks double"
+    "expected_background double, expected_aftershocks double, fresh_aftershocks double"
 )
 
 
@@ -41,11 +44,13 @@ def region_columns() -> list[Column]:
 def forecast_events(events: DataFrame, origin: int, history_hours: int, horizon_hours: int = 24) -> DataFrame:
     """Per region, the events to expect in the `horizon_hours` after `origin`, from the `history_hours` before it.
 
+    The expectation adds the background, the aftershocks of known main shocks, and those of main shocks yet to
+    come. Main shocks are too rare to rate by region, so the last part is shared out in step with the background.
     `upper_events` is about the 95th percentile of a Poisson count with that expectation.
     """
     hours = (F.col("time") - origin) / HOUR_MS
     series = (
-        events.where((hours >= -history_hours) & (hours < 0))
+        events.where((hours >= -history_hours) & (hours < -_UNSETTLED_HOURS))
         .groupBy(*region_columns(), F.floor(hours).alias("hour"))
         .agg(F.count("*").alias("n_events"), F.min(F.when(reaches(STRONG_MAGNITUDE), hours)).alias("main_shock"))
     )
@@ -55,31 +60,47 @@ def forecast_events(events: DataFrame, origin: int, history_hours: int, horizon_
 
     # A fixed number of tasks, because fitting costs far more than the few bytes of a series suggest.
     regions = series.repartition(shuffle_partitions(events.sparkSession), *REGION).groupBy(*REGION)
-    expected = F.col("expected_background") + F.col("expected_aftershocks")
-    return regions.applyInPandas(fit, _FIT_SCHEMA).withColumns(
-        {"expected_events": expected, "upper_events": F.ceil(expected + 1.645 * F.sqrt(expected))}
+    fitted = materialize(regions.applyInPandas(fit, _FIT_SCHEMA))
+    fresh_share = fitted.agg(F.try_divide(F.sum("fresh_aftershocks"), F.sum("expected_background"))).first()[0] or 0.0
+    new_sequences = F.col("expected_background") * fresh_share
+    expected = F.col("expected_background") + F.col("expected_aftershocks") + new_sequences
+    return fitted.drop("fresh_aftershocks").withColumns(
+        {
+            "expected_new_sequences": new_sequences,
+            "expected_events": expected,
+            "upper_events": F.ceil(expected + 1.645 * F.sqrt(expected)),
+        }
     )
 
 
 def _fit_region(counts: pd.DataFrame, history_hours: int, horizon_hours: int) -> tuple:
     """Poisson maximum likelihood by expectation-maximisation, for all exponents at once."""
     observed, starts = counts["n_events"].to_numpy(float), counts["hour"].to_numpy(float)
-    shocks, n_events = counts["main_shock"].dropna().to_numpy(), int(observed.sum())
+    has_shock = counts["main_shock"].notna().to_numpy()
+    shocks, n_events = counts["main_shock"].to_numpy()[has_shock], int(observed.sum())
+    settled_hours = history_hours - _UNSETTLED_HOURS
     if len(shocks) == 0:
-        return n_events, 0, None, n_events * horizon_hours / history_hours, 0.0
+        return n_events, 0, None, n_events * horizon_hours / settled_hours, 0.0, 0.0
 
-    # Axes: exponent, cause, hour. Each cause is scaled to explain one event over the whole history.
-    totals = _exposure(shocks, np.array([-history_hours]), np.array([0]))
+    # Axes: exponent, cause, hour. A cause is the background or a shock, and is measured by the events it explains.
+    totals = _exposure(shocks, np.array([-history_hours]), np.array([-_UNSETTLED_HOURS]))
     shapes = _exposure(shocks, starts, starts + 1) / totals
-    causes = np.full(totals.shape, n_events / totals.shape[1])
+    causes = np.full(totals.shape, 1.0)
     for _ in range(_EM_STEPS):
         rates = (causes * shapes).sum(axis=1, keepdims=True)
+        # A shock's own hour may hold a swarm on top of the law, which says nothing about later hours.
+        rates = np.where(has_shock, np.maximum(rates, observed), rates)
         causes = causes * (shapes * observed / rates).sum(axis=2, keepdims=True)
 
-    likelihood = (observed * np.log((causes * shapes).sum(axis=1))).sum(axis=1)
+    swarms = np.maximum(observed - (causes * shapes).sum(axis=1), 0) @ has_shock
+    likelihood = np.log(rates[:, 0]) @ observed - causes.sum(axis=(1, 2)) - swarms
     best = np.argmax(likelihood - ((_EXPONENTS - _USUAL_EXPONENT) / _EXPONENT_SPREAD) ** 2 / 2)
-    ahead = (causes * _exposure(shocks, np.array([0]), np.array([horizon_hours])) / totals)[best, :, 0]
-    return n_events, len(shocks), float(_EXPONENTS[best]), float(ahead[0]), float(ahead[1:].sum())
+    strengths = (causes / totals)[best, :, 0]
+    ahead = strengths * _exposure(shocks, np.array([0]), np.array([horizon_hours]))[best, :, 0]
+    # What shocks as frequent and as strong as these would yield if they fell anywhere within the horizon.
+    fresh = _exposure(np.arange(horizon_hours) + 0.5, np.array([0]), np.array([horizon_hours]))[best, 1:].sum()
+    figures = _EXPONENTS[best], ahead[0], ahead[1:].sum(), fresh * strengths[1:].sum() / settled_hours
+    return n_events, len(shocks), *map(float, figures)
 
 
 def _exposure(shocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
