@@ -20,8 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
             # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
-            # With so few rows, compiling and optimising code costs more than it saves.
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            # With so few rows, optimising compiled code costs more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
         },

@@ -1,7 +1,10 @@
 """The input tables of the ready-made queries. A data folder holds each of them as `<name>.parquet`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.session import concurrently
 from tremorlake.sources.feed import event_versions
 from tremorlake.sources.responses import CATALOGS, CONTRIBUTORS
 from tremorlake.tables.lake import Lake
@@ -34,6 +37,9 @@ def working_lake(spark: SparkSession, data_dir: str, *names: str) -> Lake:
         "ingest_cursors": lake.cursors.table,
         "run_audit": lake.run_log.table,
     }
-    for name in names:
+
+    def copy(name: str) -> None:
         homes[name].append(read_input(spark, data_dir, name))
+
+    concurrently(spark, *[partial(copy, name) for name in names])
     return lake

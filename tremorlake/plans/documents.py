@@ -1,5 +1,7 @@
 """One-off loads of GeoJSON documents that do not form scheduled runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +10,7 @@ from tremorlake.functions.times import HOUR_COLUMNS, hour_columns
 from tremorlake.operators.latest import latest_per_key
 from tremorlake.plans.quarantine import set_aside
 from tremorlake.scratch import materialize
+from tremorlake.session import concurrently
 from tremorlake.sources.extract import extract_documents, extract_events
 from tremorlake.sources.features import EVENT_PROPERTIES
 from tremorlake.sources.feed import reaches
@@ -25,31 +28,34 @@ def load_newest_versions(
 ) -> None:
     """Store each event of the responses once, in its newest version, if that reaches `min_magnitude`."""
     with extract_events(responses, schema) as extraction:
-        set_aside(lake, extraction)
         identified = extraction.events().where(F.col("id").isNotNull())
         newest = latest_per_key(identified, ["id"], ["updated", "response_id", "feature_index"])
-        lake.hourly_table().replace_partitions(newest.where(reaches(min_magnitude)))
+        write = partial(lake.hourly_table().replace_partitions, newest.where(reaches(min_magnitude)))
+        concurrently(lake.spark, write, partial(set_aside, lake, extraction))
 
 
 def load_payload_files(lake: Lake, folder: str, run_at: int, schema: StructType = EVENT_PROPERTIES) -> DataFrame:
     """Append the features of every file in `folder` to the events table, and account for each file.
 
-    A corrupt file is quarantined as a whole and has no figures.
+    A corrupt file is quarantined as a whole and has no figures. Loading a file again adds nothing.
     """
     documents = read_payload_files(lake.spark, folder).withColumn("run_at", F.lit(run_at).cast("bigint"))
     with extract_documents(documents, ["source_file"], schema) as extraction:
-        set_aside(lake, extraction)
-        lake.hourly_table().append(extraction.events())
         corrupt = F.count("failure_reason") > 0
-        return materialize(
-            extraction.rows.groupBy("source_file").agg(
-                corrupt.alias("corrupt"),
-                F.when(~corrupt, F.count("feature_index")).alias("n_features"),
-                F.when(~corrupt, F.count("time")).alias("n_loaded"),
-                F.min("time").alias("first_time"),
-                F.max("time").alias("last_time"),
-            )
+        files = extraction.rows.groupBy("source_file").agg(
+            corrupt.alias("corrupt"),
+            F.when(~corrupt, F.count("feature_index")).alias("n_features"),
+            F.when(~corrupt, F.count("time")).alias("n_loaded"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
+        account, *_ = concurrently(
+            lake.spark,
+            partial(materialize, files),
+            partial(lake.hourly_table().append_new, extraction.events(), extraction.position),
+            partial(set_aside, lake, extraction),
         )
+    return account
 
 
 def load_with_time_fallback(lake: Lake, responses: DataFrame, schema: StructType = EVENT_PROPERTIES) -> DataFrame:
@@ -73,10 +79,14 @@ def load_with_time_fallback(lake: Lake, responses: DataFrame, schema: StructType
         def taking(name: str) -> DataFrame:
             return routed.where(F.col("_route") == name).drop("_route", "_filed_at", *_BATCH_FACTS)
 
-        set_aside(lake, extraction, rejected=taking(REJECTED))
-        table.replace_partitions(extraction.events())
-        table.append_new(extraction.events(taking(BY_RUN_TIME)), ["response_id", "feature_index"])
-        if extraction.last_value is not None:
-            lake.cursors.advance(EVENTS, "time", extraction.last_value)
-        report = routed.select("response_id", "feature_index", "_route", *HOUR_COLUMNS, "_last_value")
-        return materialize(report.withColumnsRenamed({"_route": "route", "_last_value": "batch_last_value"}))
+        def write() -> None:
+            table.replace_partitions(extraction.events())
+            table.append_new(extraction.events(taking(BY_RUN_TIME)), extraction.position)
+
+        report = routed.selectExpr(*extraction.position, "_route route", *HOUR_COLUMNS, "_last_value batch_last_value")
+        routes, *_ = concurrently(
+            lake.spark, partial(materialize, report), write, partial(set_aside, lake, extraction, taking(REJECTED))
+        )
+    if extraction.last_value is not None:
+        lake.cursors.advance(EVENTS, "time", extraction.last_value)
+    return routes

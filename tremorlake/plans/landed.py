@@ -18,7 +18,7 @@ from tremorlake.plans.lookups import replace_lookup
 from tremorlake.plans.quarantine import set_aside
 from tremorlake.plans.report import RunReport
 from tremorlake.scratch import materialize
-from tremorlake.session import local_frame
+from tremorlake.session import concurrently, local_frame
 from tremorlake.sources.extract import Extraction, extract_events
 from tremorlake.sources.responses import NAME_LISTS, NameList, decode_responses
 from tremorlake.tables.lake import EVENTS, Lake
@@ -37,13 +37,21 @@ def ingest_landed_runs(lake: Lake, responses: DataFrame) -> RunReport:
     a partial batch would wipe the rest of its hours. A dataset that fails does not stop the others.
     The report also has `table_rows`, the size of the table after each run, and `all_ok` per run.
     """
-    loads = {names.entity: (OVERWRITE, partial(_refresh_lookup, lake, names, responses)) for names in NAME_LISTS}
-    loads[EVENTS] = (REPLACE_PARTITIONS, partial(_load_events, lake, responses))
     runs = responses.select("run_at").distinct()
-    outcomes = [
-        _outcomes(entity, operation, _attempt(lake, entity, load).join(runs, "run_at", "full"))
-        for entity, (operation, load) in loads.items()
-    ]
+
+    def attempt(entity: str, operation: str, load: Callable[[], DataFrame]) -> DataFrame:
+        try:
+            steps = load()
+        except Exception:
+            log.exception("Loading %s failed", entity)
+            steps = local_frame(lake.spark, [], _STEP_SCHEMA)
+        return _outcomes(entity, operation, steps.join(runs, "run_at", "full"))
+
+    def refresh(names: NameList) -> DataFrame:
+        return attempt(names.entity, OVERWRITE, partial(_refresh_lookup, lake, names, responses))
+
+    outcomes = concurrently(lake.spark, *[partial(refresh, names) for names in NAME_LISTS])
+    outcomes.append(attempt(EVENTS, REPLACE_PARTITIONS, partial(_load_events, lake, responses)))
     all_ok = F.bool_and(F.col("status") == OK).over(Window.partitionBy("run_at"))
     report = materialize(reduce(DataFrame.unionByName, outcomes).withColumn("all_ok", all_ok))
     lake.run_log.record_all(report)
@@ -63,14 +71,6 @@ def rebuild_events(lake: Lake, responses: DataFrame) -> DataFrame:
     return skipped.read()
 
 
-def _attempt(lake: Lake, entity: str, load: Callable[[], DataFrame]) -> DataFrame:
-    try:
-        return load()
-    except Exception:
-        log.exception("Loading %s failed", entity)
-        return local_frame(lake.spark, [], _STEP_SCHEMA)
-
-
 def _outcomes(entity: str, operation: str, steps: DataFrame) -> DataFrame:
     """Accumulate a dataset's steps, of which there is one per run. A run without a step has failed."""
     so_far = Window.partitionBy("entity").orderBy("run_at")
@@ -112,9 +112,14 @@ def _refresh_lookup(lake: Lake, names: NameList, responses: DataFrame) -> DataFr
 def _load_events(lake: Lake, responses: DataFrame) -> DataFrame:
     table = lake.hourly_table()
     table.recover()
-    cursor = lake.cursors.last_value(EVENTS)
-    stored_hours = materialize(table.read_as(HOUR_SCHEMA).groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("n_rows")))
-    with extract_events(responses, stored=table.schema()) as extraction:
+    sizes = table.read_as(HOUR_SCHEMA).groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("n_rows"))
+    extraction, stored_hours, cursor = concurrently(
+        lake.spark,
+        partial(extract_events, responses, stored=table.schema()),
+        partial(materialize, sizes),
+        partial(lake.cursors.last_value, EVENTS),
+    )
+    with extraction:
         hours = _hours_by_run(extraction)
         _store_events(lake, extraction, hours, table.replace_partitions)
 
@@ -135,21 +140,25 @@ def _load_events(lake: Lake, responses: DataFrame) -> DataFrame:
 
 
 def _hours_by_run(extraction: Extraction) -> DataFrame:
-    """One row per run and hour: its rows, whether the run `failed`, and whether the hour is to be `loaded`."""
+    """Per run and hour: its rows, whether the run `failed`, whether they are `loaded`, and whether they are `final`."""
     hours = extraction.rows.groupBy("run_at", *HOUR_COLUMNS).agg(
         F.count("time").alias("n_rows"), F.max("time").alias("last_value"), F.count("failure_reason").alias("failed")
     )
     failed = F.sum("failed").over(Window.partitionBy("run_at")) > 0
-    return materialize(hours.withColumns({"failed": failed, "loaded": ~failed & (F.col("n_rows") > 0)}))
+    judged = hours.withColumns({"failed": failed, "loaded": ~failed & (F.col("n_rows") > 0)})
+    last_run = F.max(F.when(F.col("loaded"), F.col("run_at"))).over(Window.partitionBy(*HOUR_COLUMNS))
+    return materialize(judged.withColumn("final", F.col("run_at") == last_run))
 
 
 def _store_events(
     lake: Lake, extraction: Extraction, hours: DataFrame, write: Callable[[DataFrame], Written]
 ) -> None:
-    set_aside(lake, extraction)
-    last_value = hours.where("loaded").agg(F.max("last_value")).first()[0]
-    if last_value is None:
-        return
-    last_runs = materialize(hours.where("loaded").groupBy(*HOUR_COLUMNS).agg(F.max("run_at").alias("run_at")))
-    write(extraction.events(extraction.rows.join(last_runs, ["run_at", *HOUR_COLUMNS], "left_semi")))
-    lake.cursors.advance(EVENTS, "time", last_value)
+    def write_last_runs() -> int | None:
+        last_value = hours.where("loaded").agg(F.max("last_value")).first()[0]
+        if last_value is not None:
+            write(extraction.events(extraction.rows.join(hours.where("final"), ["run_at", *HOUR_COLUMNS], "left_semi")))
+        return last_value
+
+    last_value, _ = concurrently(lake.spark, write_last_runs, partial(set_aside, lake, extraction))
+    if last_value is not None:
+        lake.cursors.advance(EVENTS, "time", last_value)

@@ -14,5 +14,4 @@ def set_aside(lake: Lake, extraction: Extraction, rejected: DataFrame | None = N
     if extraction.n_failures:
         lake.quarantine(FAILED_DOCUMENTS).append_new(extraction.failures(), extraction.origin)
     if extraction.n_rejects:
-        position = [*extraction.origin, "feature_index"]
-        lake.quarantine(REJECTED_FEATURES).append_new(extraction.rejects(rejected), position)
+        lake.quarantine(REJECTED_FEATURES).append_new(extraction.rejects(rejected), extraction.position)

@@ -32,6 +32,11 @@ class Extraction:
     n_failures: int
     _folder: ScratchFolder
 
+    @property
+    def position(self) -> list[str]:
+        """The columns that tell one feature from all others."""
+        return [*self.origin, "feature_index"]
+
     def events(self, rows: DataFrame | None = None) -> DataFrame:
         """The features with a usable time, or those of `rows`, in the columns in which they are stored."""
         return (self.rows.where(F.col("time").isNotNull()) if rows is None else rows).drop(*_BOOKKEEPING)

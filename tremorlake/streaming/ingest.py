@@ -1,6 +1,7 @@
 """Streaming jobs that keep the bronze tables current."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql.types import StructType
 from tremorlake.functions.times import HOUR_COLUMNS, HOUR_MS, filed_by_hour, floor_to, is_instant, now, stamp_text
 from tremorlake.outcomes import OK
 from tremorlake.plans.quarantine import set_aside
+from tremorlake.session import concurrently
 from tremorlake.sources.extract import extract_events
 from tremorlake.sources.features import EVENT_PROPERTIES
 from tremorlake.sources.feed import VERSION_ORDER, reaches
 from tremorlake.sources.request import EVENTS_ENDPOINT, MIN_MAGNITUDE
-from tremorlake.sources.responses import NAME_LISTS, decode_list_responses
+from tremorlake.sources.responses import NAME_LISTS, NameList, decode_list_responses
 from tremorlake.streaming.repeats import drop_repeats
 from tremorlake.streaming.runner import Job, append_exactly_once, each_batch
 from tremorlake.tables.lake import Lake
@@ -63,8 +65,8 @@ def ingest_responses(responses: DataFrame, lake: Lake, schema: StructType | None
 
     def apply(batch: DataFrame) -> None:
         with extract_events(batch, schema, table.schema()) as extraction:
-            set_aside(lake, extraction)
-            table.append_new(extraction.events(), ["response_id", "feature_index"])
+            write = partial(table.append_new, extraction.events(), extraction.position)
+            concurrently(lake.spark, write, partial(set_aside, lake, extraction))
 
     return {"events": each_batch(responses.where(F.col("endpoint") == EVENTS_ENDPOINT), apply)}
 
@@ -77,16 +79,18 @@ def refresh_lookups(responses: DataFrame, lake: Lake) -> Job:
     age = ["run_at", "response_id"]
     good = decode_list_responses(responses).where(F.col("status") == OK).select("endpoint", *age, "entries")
 
+    def refresh(names: NameList, batch: DataFrame) -> None:
+        table = lake.table(names.entity)
+        table.recover()
+        offered = batch.where(F.col("endpoint") == names.entity).agg(F.max(F.struct(*age))).first()[0]
+        held = table.read_as(batch.select(*age).schema).dropna().first()
+        if offered is not None and (held is None or held < offered):
+            newest = batch.where(F.col("response_id") == offered["response_id"]).limit(1)
+            entries = newest.select(F.posexplode("entries").alias("entry_no", names.column), *age)
+            stamp = {"extracted_at": stamp_text("run_at")} if names.stamped else {}
+            table.overwrite(entries.withColumns({"entry_no": F.col("entry_no") + 1, **stamp}))
+
     def apply(batch: DataFrame) -> None:
-        offers = [F.max(F.when(F.col("endpoint") == names.entity, F.struct(*age))) for names in NAME_LISTS]
-        for names, offered in zip(NAME_LISTS, batch.agg(*offers).first(), strict=True):
-            table = lake.table(names.entity)
-            stored = table.read_for_update()
-            held = stored.select(*age).first() if stored is not None and "run_at" in stored.columns else None
-            if offered is not None and (held is None or held < offered):
-                newest = batch.where(F.col("response_id") == offered["response_id"])
-                entries = newest.select(F.posexplode("entries").alias("entry_no", names.column), *age)
-                stamp = {"extracted_at": stamp_text("run_at")} if names.stamped else {}
-                table.overwrite(entries.withColumns({"entry_no": F.col("entry_no") + 1, **stamp}))
+        concurrently(lake.spark, *[partial(refresh, names, batch) for names in NAME_LISTS])
 
     return {"lookups": each_batch(good, apply)}

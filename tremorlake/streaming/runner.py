@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tremorlake.scratch import staged
-from tremorlake.session import session_settings
+from tremorlake.session import is_local, session_settings, shuffle_partitions
 from tremorlake.tables.table import Table
 
 Job = Mapping[str, DataStreamWriter]
@@ -43,7 +43,11 @@ def append_exactly_once(stream: DataFrame, table: Table) -> DataStreamWriter:
 
 def start(spark: SparkSession, job: Job, checkpoint: str, **trigger) -> list[StreamingQuery]:
     """Start a job, or restart it from the folder `checkpoint`. `trigger` is as for `DataStreamWriter.trigger`."""
-    with session_settings(spark, STREAM_SETTINGS):
+    settings = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition becomes a state store, and one machine gains nothing from more stores than cores.
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    with session_settings(spark, settings):
         return [
             (sink.trigger(**trigger) if trigger else sink).option("checkpointLocation", f"{checkpoint}/{name}").start()
             for name, sink in job.items()
