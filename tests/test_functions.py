@@ -102,7 +102,7 @@ def test_values_keep_their_json_type(spark):
     }
     values = numbered(spark, expected, "string").withColumn("value", F.parse_json("value"))
     typed = [as_type("value", field.dataType) for field in as_schema("a bigint, b double, c string")]
-    assert results(values, json_kind("value"), as_integer("value"), *typed) == list(expected.values())
+    assert results(values, *map(F.expr, [json_kind("value"), as_integer("value"), *typed])) == list(expected.values())
 
 
 def test_xml_entries_are_found_at_any_depth_and_kept_verbatim(spark):

@@ -52,7 +52,7 @@ def test_the_first_definition_stays(lake, events):
     assert not lake.table("events", partition_by=[]).create_if_absent("other string")
     table = Table(lake.spark, f"{lake.root}/bronze/seismic_api/events")
     assert table.read().dtypes == events.dtypes and table.read().isEmpty()
-    assert table.definition().partition_by == HOUR_COLUMNS
+    assert table.definition().partition_by == HOUR_COLUMNS and table.files().isEmpty()
     assert set(table.definition().properties.values()) == {"interval 7 days"}
 
 
@@ -117,6 +117,18 @@ def test_a_batch_that_cannot_be_computed_leaves_the_table_intact(table, events,
     assert (data_files(table), table.definition()) == before
 
 
+def test_an_unwritable_overwrite_does_not_block_later_writes(table, events):
+    with pytest.raises(ValueError, match="partition_year"):
+        table.overwrite(events.select("id"))
+    table.append(events)
+    assert table.read().count() == 8
+
+
+def test_an_empty_batch_still_brings_its_columns(table, events):
+    table.delete_then_insert("false", events.withColumn("alert", F.lit("red")).limit(0))
+    assert values_of(table.read(), "alert") == [None] * 4
+
+
 def test_rows_survive_a_predicate_that_is_unknown_for_them(table, events):
     before = data_files(table)
     table.delete_then_insert("felt > 0", events.limit(0))

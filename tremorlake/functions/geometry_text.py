@@ -36,7 +36,9 @@ def with_parsed_geometry(rows: DataFrame) -> DataFrame:
     )
     readable = F.col("document").isNotNull()
     state = F.when(text.isNull() | (text == "None"), "missing").when(readable, "ok").otherwise("broken")
-    coordinates = {name: as_type(f"get(document.coordinates, {at})", DoubleType()) for at, name in enumerate(COORDINATES)}
+    coordinates = {
+        name: F.expr(as_type(f"get(document.coordinates, {at})", DoubleType())) for at, name in enumerate(COORDINATES)
+    }
     return parsed.withColumns(
         {"geometry_state": state, "geometry_json": F.when(readable, F.col("geometry_json")), **coordinates}
     ).drop("well_formed", "document")

@@ -3,8 +3,8 @@
 Values are held as variants, which remember their JSON type. That tells `12` from `"12"` and from `12.0`,
 and lets one value of the wrong type turn into null without harming the rest of its document.
 
-The accessors are applied to every property of every feature. They take the `value` as SQL text, usually just a
-column name, because that builds a wide projection in a few calls to the JVM instead of thousands.
+The accessors take and return SQL text. They are applied to every property of a feature, and as text a wide
+projection is built in a few calls to the JVM instead of thousands.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,44 +31,42 @@ def with_json_object(frame: DataFrame, text: Column, members: str) -> DataFrame:
     return parsed.selectExpr("*", f"inline(array(struct({complete} AS well_formed, {document} AS document)))").drop("_parsed")
 
 
-def json_kind(value: str) -> Column:
+def json_kind(value: str) -> str:
     """One of null, integer, fraction, string, boolean, array or object; SQL null for an absent value.
 
     An integer is a number written without fraction or exponent.
     """
-    return F.expr(
-        f"""CASE substring({_stored_as(value)}, 1, 3)
-            WHEN 'STR' THEN 'string' WHEN 'BIG' THEN 'integer' WHEN 'VOI' THEN 'null' WHEN 'BOO' THEN 'boolean'
-            WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' WHEN 'DOU' THEN 'fraction'
-            WHEN 'DEC' THEN if({_is_whole_decimal(value)} AND try_cast({value} AS bigint) IS NULL, 'integer', 'fraction')
-            END"""
-    )
+    beyond_64_bits = f"{_is_whole_decimal(value)} AND try_cast({value} AS bigint) IS NULL"
+    return f"""CASE substring({_stored_as(value)}, 1, 3)
+        WHEN 'STR' THEN 'string' WHEN 'BIG' THEN 'integer' WHEN 'VOI' THEN 'null'
+        WHEN 'DEC' THEN if({beyond_64_bits}, 'integer', 'fraction') WHEN 'DOU' THEN 'fraction'
+        WHEN 'BOO' THEN 'boolean' WHEN 'ARR' THEN 'array' WHEN 'OBJ' THEN 'object' END"""
 
 
 def has_value(value: str) -> str:
-    """SQL text for whether a value is neither absent nor JSON null."""
+    """Whether a value is neither absent nor JSON null."""
     return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
 
 
-def as_integer(value: str) -> Column:
+def as_integer(value: str) -> str:
     """A 64-bit number written without fraction or exponent; otherwise null."""
     return _cast_if(f"{_stored_as(value)} = 'BIGINT'", value, "bigint")
 
 
-def as_text(value: str) -> Column:
+def as_text(value: str) -> str:
     """A string as it is and any other value as JSON text; null for JSON null."""
-    return F.expr(f"try_cast({value} AS string)")
+    return f"try_cast({value} AS string)"
 
 
-def as_json_text(value: str) -> Column:
+def as_json_text(value: str) -> str:
     """Any value as JSON text; null for JSON null."""
-    return F.expr(f"nullif(to_json({value}), 'null')")
+    return f"if(is_variant_null({value}), NULL, to_json({value}))"
 
 
-def as_type(value: str, data_type: DataType) -> Column:
-    """A value as a column of `data_type`, or null if its JSON type does not belong there.
+def as_type(value: str, data_type: DataType) -> str:
+    """A value as `data_type`, or null if its JSON type does not belong there.
 
-    An integer column takes the numbers that it holds without loss, such as 14 and 14.0.
+    An integer type takes the numbers that it holds without loss, such as 14 and 14.0.
     """
     stored_as, type_name = _stored_as(value), data_type.simpleString()
     if isinstance(data_type, IntegralType):
@@ -79,7 +77,7 @@ def as_type(value: str, data_type: DataType) -> Column:
         return _cast_if(f"substring_index({stored_as}, '(', 1) IN ('BIGINT', 'DOUBLE', 'DECIMAL')", value, type_name)
     if isinstance(data_type, StringType | BooleanType):
         return _cast_if(f"{stored_as} = '{type_name.upper()}'", value, type_name)
-    return F.expr(value).try_cast(data_type)
+    return f"try_cast({value} AS {type_name})"
 
 
 def _stored_as(value: str) -> str:
@@ -91,5 +89,5 @@ def _is_whole_decimal(value: str) -> str:
     return f"endswith({_stored_as(value)}, ',0)')"
 
 
-def _cast_if(condition: str, value: str, type_name: str) -> Column:
-    return F.expr(f"if({condition}, try_cast({value} AS {type_name}), NULL)")
+def _cast_if(condition: str, value: str, type_name: str) -> str:
+    return f"if({condition}, try_cast({value} AS {type_name}), NULL)"

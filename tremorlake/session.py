@@ -19,8 +19,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Wide projections compile to methods that the JVM would only interpret; Spark splits them instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Scheduled runs build and compile the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

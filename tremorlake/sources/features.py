@@ -1,15 +1,14 @@
 """From decoded GeoJSON documents to flat event rows."""
 
 import zlib
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from tremorlake.functions.json_values import as_integer, as_json_text, as_text, as_type, has_value
-from tremorlake.functions.times import HOUR_COLUMNS, is_instant
-from tremorlake.functions.values import quoted
+from tremorlake.functions.times import HOUR_COLUMNS, LATEST_INSTANT_MS
 
 # The properties that the service is known to send, with the types in which they are stored.
 EVENT_PROPERTIES = StructType(
@@ -61,11 +60,9 @@ def take_apart(features: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, dic
     wanted = StructType([StructField(key, VariantType()) for key in columns])
     # A generator, so that the feature is searched once however often its values are used.
     values = F.inline_outer(F.array(F.try_variant_get("feature", "$.properties", wanted.json())))
-    identity = {
-        "id": as_text(f"coalesce({columns['id']}, try_variant_get(feature, '$.id'))"),
-        "geometry": as_json_text(f"coalesce({columns['geometry']}, try_variant_get(feature, '$.geometry'))"),
-    }
-    return features.select("*", values.alias(*columns.values())).withColumns(identity), columns
+    own = {name: f"coalesce({columns[name]}, try_variant_get(feature, '$.{name}'))" for name in ("id", "geometry")}
+    identity = f"{as_text(own['id'])} AS id", f"{as_json_text(own['geometry'])} AS geometry"
+    return features.select("*", values.alias(*columns.values())).selectExpr("*", *identity), columns
 
 
 def flatten_features(
@@ -82,13 +79,11 @@ def flatten_features(
     parts, raw = take_apart(features, names)
 
     time = as_integer(raw["time"])
-    typed = [_typed(field, raw[field.name]).alias(names[field.name], metadata=field.metadata) for field in fields]
-    flat = parts.select(*keep, "id", "geometry", F.when(is_instant(time), time).alias("time"), *typed, *raw.values())
-
-    lost = {key: f"{quoted(name)} IS NULL AND {has_value(raw[key])}" for key, name in names.items()}
-    misfits = ", ".join(f"if({condition}, {raw[key]}, NULL) AS {quoted(names[key])}" for key, condition in lost.items())
-    kept = F.expr(f"if({' OR '.join(lost.values())}, to_json(struct({misfits})), NULL)")
-    return flat.withColumn(MISFITS, kept).drop(*raw.values())
+    typed = {"time": f"if({time} BETWEEN {-LATEST_INSTANT_MS} AND {LATEST_INSTANT_MS}, {time}, NULL)"}
+    typed |= {field.name: _typed(field, raw[field.name]) for field in fields}
+    metadata = {field.name: field.metadata for field in fields}
+    columns = [F.expr(value).alias(names[key], metadata=metadata.get(key)) for key, value in typed.items()]
+    return parts.select(*keep, "id", "geometry", *columns, _misfits(typed, raw).alias(MISFITS))
 
 
 def column_names(keys: Iterable[str], reserved: Collection[str], stored: Collection[str] = ()) -> dict[str, str]:
@@ -107,7 +102,16 @@ def column_names(keys: Iterable[str], reserved: Collection[str], stored: Collect
     return {key: name_of(key) for key in keys}
 
 
-def _typed(field: StructField, value: str) -> Column:
+def _misfits(typed: Mapping[str, str], raw: Mapping[str, str]) -> Column:
+    any_misfit = " OR ".join(f"{value} IS NULL AND {has_value(raw[key])}" for key, value in typed.items())
+    unconverted = ", ".join(f"if({value} IS NULL, {raw[key]}, NULL)" for key, value in typed.items())
+    values = F.map_from_arrays(F.lit(list(typed)), F.expr(f"array({unconverted})"))
+    # The lambda also keeps this wide projection out of whole-stage code generation, which would make of it one
+    # method too large for the JVM to compile.
+    return F.when(F.expr(any_misfit), F.to_json(F.map_filter(values, lambda _, v: F.to_json(v) != "null")))
+
+
+def _typed(field: StructField, value: str) -> str:
     if field.metadata == ANY_JSON:
         return as_text(value)
     return as_integer(value) if field.name == "updated" else as_type(value, field.dataType)

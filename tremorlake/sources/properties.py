@@ -28,7 +28,7 @@ def count_properties(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     values = features.select(*by, F.explode(all_properties()).alias("property_name", "value"))
     counts = [F.count_if(F.col("kind").isin(kinds)).alias(name) for name, kinds in _COUNTED_KINDS.items()]
     largest = F.expr("max(if(kind = 'integer', abs(try_cast(value AS double)), NULL))").alias("largest_integer")
-    return values.withColumn("kind", json_kind("value")).groupBy(*by, "property_name").agg(*counts, largest)
+    return values.withColumn("kind", F.expr(json_kind("value"))).groupBy(*by, "property_name").agg(*counts, largest)
 
 
 def resolve_types(counts: DataFrame, *aggregates: Column) -> DataFrame:
@@ -98,13 +98,15 @@ def check_types(features: DataFrame, declared: StructType, keep: Sequence[str])
     """The `keep` columns, `id`, `geometry`, the `declared` properties as `typed`, and the `violations`.
 
     A violation is `lossy` for a number that an integer column cannot hold, and otherwise `wrong_type`.
-    `feature` has the whole content, as JSON text, of exactly those features that have a violation.
+    For a feature with violations `feature` has its whole content as JSON text; for any other both are null.
     """
     parts, raw = take_apart(features, declared.names)
-    typed = F.struct(*[as_type(raw[field.name], field.dataType).alias(field.name) for field in declared])
-    violations = F.array_compact(F.array(*[_violation(field, raw[field.name]) for field in declared]))
-    content = F.when(F.array_size("violations") > 0, F.to_json("feature")).alias("feature")
-    checked = parts.withColumn("typed", typed).withColumn("violations", violations)
+    typed = F.struct(*[F.expr(as_type(raw[field.name], field.dataType)).alias(field.name) for field in declared])
+    faults = {field.name: _is_fault(field, raw[field.name]) for field in declared}
+    described = [F.when(F.expr(faults[field.name]), _violation(field, raw[field.name])) for field in declared]
+    violations = F.when(F.expr(" OR ".join(faults.values())), F.array_compact(F.array(*described)))
+    content = F.when(F.col("violations").isNotNull(), F.to_json("feature")).alias("feature")
+    checked = parts.withColumns({"typed": typed, "violations": violations})
     return checked.select(*keep, "id", "geometry", "typed", "violations", content)
 
 
@@ -112,16 +114,19 @@ def _with_filled(counts: DataFrame) -> DataFrame:
     return counts.withColumn("n_filled", F.expr(" + ".join(name for name in _COUNTED_KINDS if name != "n_null")))
 
 
+def _is_fault(field: StructField, value: str) -> str:
+    return f"{as_type(value, field.dataType)} IS NULL AND {has_value(value)}"
+
+
 def _violation(field: StructField, value: str) -> Column:
-    kind = json_kind(value)
-    is_number = kind.isin("integer", "fraction")
-    description = F.struct(
+    found_type = f"if({json_kind(value)} IN ('integer', 'fraction'), 'number', {json_kind(value)})"
+    is_lossy = f"{isinstance(field.dataType, IntegralType)} AND {found_type} = 'number'"
+    return F.struct(
         F.lit(field.name).alias("property_name"),
         F.lit(field.dataType.simpleString()).alias("declared_type"),
-        F.when(is_number, "number").otherwise(kind).alias("found_type"),
-        F.when(is_number & isinstance(field.dataType, IntegralType), "lossy").otherwise("wrong_type").alias("reason"),
+        F.expr(found_type).alias("found_type"),
+        F.expr(f"if({is_lossy}, 'lossy', 'wrong_type')").alias("reason"),
     )
-    return F.when(F.col("typed")[field.name].isNull() & F.expr(has_value(value)), description)
 
 
 def _new_field(key: Row) -> StructField:

@@ -29,6 +29,11 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has anything but the hidden and bookkeeping entries that Spark skips."""
+    return not all(name.startswith(("_", ".")) and "=" not in name for name in child_names(spark, path))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file; empty if it is missing."""
     file_system, location = hadoop_path(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql.types import NullType, StructField, StructType
 
 from tremorlake.functions.values import as_column, quoted
 from tremorlake.session import session_settings
-from tremorlake.storage import child_names
+from tremorlake.storage import holds_data
 
 # How long a table's history is to be kept. Parquet keeps no deleted files, so only the run log acts on it.
 DEFAULT_PROPERTIES = {"logRetentionDuration": "interval 7 days", "deletedFileRetentionDuration": "interval 7 days"}
@@ -61,7 +61,7 @@ def infer_definition(spark: SparkSession, path: str) -> Definition | None:
 
     A location with other files raises, so that it is never mistaken for a free one and overwritten.
     """
-    if all(name.startswith(("_", ".")) for name in child_names(spark, path)):
+    if not holds_data(spark, path):
         return None
     try:
         with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tremorlake.functions.values import as_column, is_true, quoted
 from tremorlake.scratch import ScratchFolder, staged
 from tremorlake.session import as_schema, local_frame, session_settings
-from tremorlake.storage import read_text, write_text
+from tremorlake.storage import holds_data, read_text, write_text
 from tremorlake.tables.definition import DEFAULT_PROPERTIES, Definition, infer_definition
 from tremorlake.tables.partitions import (
     Folder,
@@ -117,7 +117,9 @@ class Table:
             return None
         listing = as_schema("path string, modificationTime timestamp, length bigint, content binary")
         schema = StructType([*listing, *(definition.schema[name] for name in definition.partition_by)])
-        return self.spark.read.format("binaryFile").schema(schema).load(self.path).drop("modificationTime", "content")
+        reader = self.spark.read.format("binaryFile").schema(schema)
+        files = reader.load(self.path) if holds_data(self.spark, self.path) else local_frame(self.spark, [], schema)
+        return files.drop("modificationTime", "content")
 
     def read_for_update(self) -> DataFrame | None:
         """Like `read`, for the table's writer: an interrupted change is finished first."""
@@ -222,7 +224,10 @@ class Table:
         batch, columns = definition.conform(batch), definition.partition_by
         if touched is None:
             touched = partitions_of(leaving(self.read()).select(*columns).union(batch.select(*columns)), columns)
-        self.rewrite_partitions(touched, lambda rows: staying(rows).unionByName(batch, allowMissingColumns=True))
+        if touched:
+            self.rewrite_partitions(touched, lambda rows: staying(rows).unionByName(batch, allowMissingColumns=True))
+        else:
+            self._save(definition.merged_with(batch.schema))
 
     def _blank_definition(self) -> Definition:
         return Definition(StructType(), tuple(self._partition_by or ()), self._properties)
@@ -281,6 +286,9 @@ class Table:
         arrange: Transform | None = None,
     ) -> Written:
         """Make `rows` the content of `partitions`, or of the whole table for None, by way of the journal."""
+        # A change that can never be written must not reach the journal, where it would block all later ones.
+        if not set(definition.partition_by) < set(rows.columns):
+            raise ValueError(f"Rows for {self.path} need the columns {definition.partition_by} and at least one more.")
         folder = ScratchFolder(self.spark, "change")
         rows = folder.store(rows)
         entry = {"rows": folder.path, "definition": definition.to_json(), "partitions": partitions}
