@@ -22,7 +22,10 @@ FEED_SCHEMA = (
     "message_id bigint, catalog_name string, published_at bigint, id string, "
     f"geometry struct<type: string, coordinates: array<double>>, properties {EVENT_PROPERTIES.simpleString()}"
 )
-STORED_SCHEMA = f"id string, geometry string, time bigint, updated bigint, mag double, felt bigint, {HOUR_SCHEMA}, extracted_at string"
+STORED_SCHEMA = (
+    "id string, geometry string, time bigint, updated bigint, mag double, felt bigint, "
+    f"{HOUR_SCHEMA}, extracted_at string"
+)
 
 NAN = float("nan")
 

@@ -52,7 +52,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, json_columns:
     with duckdb_over(data_dir) as connection:
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(name), str(name).lower()) for name in result.types]
-        assert frame.dtypes == list(zip(result.columns, types, strict=True)), f"{frame.dtypes} but {result.columns} {types}"
+        columns = list(zip(result.columns, types, strict=True))
+        assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
         expected = result.fetchall()
     is_json = [name in json_columns for name in frame.columns]
 
@@ -67,7 +68,10 @@ def _plain(value: object) -> object:
 
 
 def _canonical(text: str | None) -> str | None:
-    return text and json.dumps(json.loads(text, parse_int=lambda n: float(n) + 0, parse_float=lambda n: float(n) + 0), sort_keys=True)
+    def number(digits: str) -> float:
+        return float(digits) or 0.0
+
+    return text and json.dumps(json.loads(text, parse_int=number, parse_float=number), sort_keys=True)
 
 
 def _alike(got: object, wanted: object) -> bool:

@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -23,6 +23,14 @@ def spark(tmp_path_factory) -> SparkSession:
             # With so few rows, optimising compiled code costs more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
+            # Without its native library, Hadoop starts a process for every local file and checksum that it writes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

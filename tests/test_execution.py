@@ -54,7 +54,13 @@ def test_the_daily_top_reads_few_fields_and_trims_before_each_shuffle(spark, dat
 
 @pytest.mark.parametrize(
     "name",
-    ["newest_events_request", "approx_busiest_cells", "hourly_volume_anomalies", "cross_catalog_duplicates", "table_summary"],
+    [
+        "newest_events_request",
+        "approx_busiest_cells",
+        "hourly_volume_anomalies",
+        "cross_catalog_duplicates",
+        "table_summary",
+    ],
 )
 def test_totals_grids_and_neighbours_need_no_join_of_all_pairs(spark, data_dir, plan_of, name):
     plan = plan_of(ready_made_queries()[name](spark, data_dir))

@@ -59,7 +59,8 @@ def test_nan_becomes_null_whatever_the_column_is_called(spark):
 
 
 def test_null_is_the_lowest_version(spark):
-    pairs = local_frame(spark, [(1, 2, 1), (2, 1, 1), (3, 1, None), (4, None, 1), (5, None, None)], "n int, a int, b int")
+    versions = [(1, 2, 1), (2, 1, 1), (3, 1, None), (4, None, 1), (5, None, None)]
+    pairs = local_frame(spark, versions, "n int, a int, b int")
     assert results(pairs, is_newer("a", "b")) == [True, False, True, False, False]
 
 
@@ -116,7 +117,8 @@ def test_xml_entries_are_found_at_any_depth_and_kept_verbatim(spark):
         "": None,
         None: None,
     }
-    assert results(numbered(spark, expected, "string"), xml_entries(F.col("value"), F.lit("C"))) == list(expected.values())
+    entries = xml_entries(F.col("value"), F.lit("C"))
+    assert results(numbered(spark, expected, "string"), entries) == list(expected.values())
 
 
 def test_geometry_text_is_read_in_both_styles(spark):
@@ -140,7 +142,8 @@ def test_geometry_text_is_read_in_both_styles(spark):
 def test_words_and_quotes_inside_geometry_strings_survive(spark):
     objects = [
         {"name": "None of True", "note": None, "closed": False},
-        {"name": "O'Higgins", "quote": 'a "b"', "both": "'\"", "path": "a\\'b\\", "control": "\x01\n", "place": "Ñuñoa"},
+        {"name": "O'Higgins", "quote": 'a "b"', "both": "'\""},
+        {"path": "a\\'b\\", "control": "\x01\n", "place": "Ñuñoa"},
     ]
     texts = [spell(item) for spell in (repr, json.dumps) for item in objects]
     parsed = with_parsed_geometry(numbered(spark, texts, "string").withColumnRenamed("value", "geometry"))
@@ -148,6 +151,7 @@ def test_words_and_quotes_inside_geometry_strings_survive(spark):
 
 
 def test_distance_holds_across_the_date_line_and_the_pole(spark):
-    pairs = local_frame(spark, [(179.5, 0.0, -179.5, 0.0), (0.0, 89.5, 180.0, 89.5)], "a double, b double, c double, d double")
+    positions = [(179.5, 0.0, -179.5, 0.0), (0.0, 89.5, 180.0, 89.5)]
+    pairs = local_frame(spark, positions, "a double, b double, c double, d double")
     distances = values_of(pairs.select(distance_km("a", "b", "c", "d").alias("km")), "km")
     assert distances == pytest.approx([111.195, 111.195], abs=0.001)

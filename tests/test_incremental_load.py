@@ -154,7 +154,11 @@ def test_a_stopped_backfill_goes_on_without_loading_a_day_twice(spark, lake):
 
 
 def test_each_catalog_advances_by_its_own_cursor_and_column(spark):
-    cursors = [("ahead", "properties.time", at("23:00")), ("revised", "properties.updated", at("02:30")), ("idle", None, 0)]
+    cursors = [
+        ("ahead", "properties.time", at("23:00")),
+        ("revised", "properties.updated", at("02:30")),
+        ("idle", None, 0),
+    ]
     versions = versions_of(
         spark,
         *[message(1, "a", catalog="revised", time=1, updated=at("02:45"), mag=3.0)] * 2,

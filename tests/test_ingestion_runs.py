@@ -140,6 +140,7 @@ def test_the_command_line_ingests_backfills_rebuilds_and_maintains(lake, monkeyp
     assert str(at("01:50")) in capsys.readouterr().out
 
     assert cli.main(["rebuild", f"--lake={lake.root}"]) == 0
+    assert rows_of(events.read(), "id", "mag", "tsunami") == complete
     assert cli.main(["maintain", f"--lake={lake.root}", "--repair"]) == 0
     assert rows_of(events.read(), "id", "mag", "tsunami") == complete
     assert lake.cursors.last_value("events") == at("01:50")
@@ -148,4 +149,5 @@ def test_the_command_line_ingests_backfills_rebuilds_and_maintains(lake, monkeyp
 def test_the_exit_code_tells_that_a_dataset_was_empty(lake, monkeypatch):
     monkeypatch.setattr(cli, "HttpTransport", lambda base_url: CannedTransport(()))
     assert cli.main(["ingest", f"--lake={lake.root}", "--base-url=https://quakes.example", "--max-parallel=2"]) == 1
-    assert rows_of(lake.run_log.read(), "entity", "status") == [("catalogs", "ok"), ("contributors", "ok"), ("events", "empty")]
+    statuses = dict(rows_of(lake.run_log.read(), "entity", "status"))
+    assert statuses == {"catalogs": "ok", "contributors": "ok", "events": "empty"}

@@ -78,8 +78,10 @@ def test_reconciliation_names_the_first_finding(spark):
     stored = stored_of(
         spark,
         *[stored_row("doubled", 1, mag=9.0), stored_row("unknown", 1)] * 2,
-        *(stored_row("stale", 1, mag=3.0, updated=0), stored_row("fine", 1, mag=3.0)),
-        *(stored_row("unmeasured", 1, mag=None), stored_row(None, 1)),
+        stored_row("stale", 1, mag=3.0, updated=0),
+        stored_row("fine", 1, mag=3.0),
+        stored_row("unmeasured", 1, mag=None),
+        stored_row(None, 1),
     )
     assert rows_of(reconcile(versions, stored, F.col("mag") >= 2.5), "id", "finding") == [
         ("doubled", "duplicated"),
@@ -90,7 +92,8 @@ def test_reconciliation_names_the_first_finding(spark):
 
 
 def test_a_second_repair_of_lost_hours_finds_nothing(spark, lake):
-    table = table_of(lake, stored_row("a", at("01:00")), stored_row("b", at("02:00")), stored_row("surplus", at("02:10")))
+    stored = {"a": "01:00", "b": "02:00", "surplus": "02:10"}
+    table = table_of(lake, *[stored_row(id, at(clock)) for id, clock in stored.items()])
     times = {"a": "01:00", "b": "02:00", "lost": "02:30", "whole hour": "03:00"}
     expected = local_frame(spark, [(id, at(clock)) for id, clock in times.items()], "id string, time bigint")
     before = data_files(table)

@@ -16,18 +16,23 @@ REPORTS = (
     "time bigint, longitude double, latitude double, depth_km double, mag double, nst bigint, gap double, rms double, "
     "mag_type string, catalog_name string, first_mag double, final_mag double, is_blast boolean"
 )
-ODD_REPORTS = [{"first_mag": 3.0}, {"first_mag": 3.0, "rms": NAN, "gap": math.inf, "nst": -5, "longitude": math.inf, "time": 1}]
+ODD_REPORTS = [
+    {"first_mag": 3.0},
+    {"first_mag": 3.0, "rms": NAN, "gap": math.inf, "nst": -5, "longitude": math.inf, "time": 1},
+]
 
 
 def unit_vectors(longitude, latitude):
     longitude, latitude = np.radians(longitude), np.radians(latitude)
-    return np.column_stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+    from_axis = np.cos(latitude)
+    return np.column_stack([from_axis * np.cos(longitude), from_axis * np.sin(longitude), np.sin(latitude)])
 
 
 def test_blasts_rank_above_earthquakes_in_later_events(spark, data_dir):
     scored = queries.blast_classifier(spark, data_dir).toPandas()
     n_blasts, n_quakes = scored.is_blast.sum(), (~scored.is_blast).sum()
-    area_under_curve = (scored.score.rank()[scored.is_blast].sum() - n_blasts * (n_blasts + 1) / 2) / (n_blasts * n_quakes)
+    rank_sum = scored.score.rank()[scored.is_blast].sum()
+    area_under_curve = (rank_sum - n_blasts * (n_blasts + 1) / 2) / (n_blasts * n_quakes)
     assert scored.id.is_unique and scored.score.between(0, 1).all()
     assert area_under_curve >= 0.9
 
@@ -35,7 +40,8 @@ def test_blasts_rank_above_earthquakes_in_later_events(spark, data_dir):
 def test_predicted_magnitudes_beat_the_first_report_in_later_events(spark, data_dir):
     events = queries.magnitude_revision_model(spark, data_dir).toPandas()
     assert events.id.is_unique and np.isfinite(events.predicted_mag).all()
-    assert (events.predicted_mag - events.final_mag).abs().mean() <= 0.75 * (events.first_mag - events.final_mag).abs().mean()
+    errors = events[["predicted_mag", "first_mag"]].sub(events.final_mag, axis=0).abs().mean()
+    assert errors.predicted_mag <= 0.75 * errors.first_mag
 
 
 def test_models_without_examples_stay_neutral_on_odd_inputs(spark, tmp_path):
@@ -79,13 +85,16 @@ def test_the_forecast_recovers_a_known_background_and_decay(spark):
     delays = 0.1 * (chance.uniform(size=6000) ** (1 / (1 - exponent)) - 1)
     hours = np.concatenate([chance.uniform(-200, 24, 2240), shock + delays[delays < 44]])
     rows = [(int(hour * HOUR_MS), 3.0, 180.0, 90.0) for hour in hours] + [(int(shock * HOUR_MS), 6.0, 180.0, 90.0)]
-    events = local_frame(spark, [*rows, (-2 * HOUR_MS, 3.0, 0.0, 0.0)], "time bigint, mag double, longitude double, latitude double")
+    rows.append((-1, 3.0, 0.0, 0.0))
+    events = local_frame(spark, rows, "time bigint, mag double, longitude double, latitude double")
     active, quiet = forecast.forecast_events(events, origin=0, history_hours=200).orderBy("region_lon").collect()
     assert (active.region_lon, active.region_lat, active.n_main_shocks) == (-180, 85, 1)
     assert active.decay_p == pytest.approx(exponent, abs=0.06)
     assert active.expected_background == pytest.approx(240, rel=0.1)
-    assert active.expected_events == pytest.approx((hours >= 0).sum(), rel=0.15)
-    assert (quiet.decay_p, quiet.expected_events) == (None, pytest.approx(24 / 199))
+    assert active.expected_events - active.expected_new_sequences == pytest.approx((hours >= 0).sum(), rel=0.15)
+    # One such sequence in 200 hours, which may start at any time of the day.
+    assert active.expected_new_sequences == pytest.approx(np.maximum(24 - delays, 0).sum() / 200, rel=0.15)
+    assert (quiet.decay_p, quiet.expected_background) == (None, pytest.approx(24 / 200))
 
 
 def test_the_forecast_beats_the_average_day_on_the_day_held_out(spark, data_dir):

@@ -87,7 +87,8 @@ def test_roots_are_found_however_deep_the_tree(spark):
 
 def great_circle_km(a, b):
     (lon_a, lat_a), (lon_b, lat_b) = (map(math.radians, point[2:4]) for point in (a, b))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6371 * math.asin(math.sqrt(haversine))
 
 
@@ -99,7 +100,7 @@ def great_circle_km(a, b):
 def test_nearest_neighbours_match_a_search_of_all_pairs(spark, monkeypatch, search):
     monkeypatch.setattr(neighbours, "SMALL_SLOT", 4)
     chance = random.Random(2)
-    swarm = [(chance.randrange(5_000), (chance.gauss(180, 0.3) + 180) % 360 - 180, chance.gauss(11, 0.3)) for _ in range(250)]
+    swarm = [(chance.randrange(5_000), chance.gauss(360, 0.3) % 360 - 180, chance.gauss(11, 0.3)) for _ in range(250)]
     pole = [(chance.randrange(-90_000, 90_000), chance.uniform(-180, 180), chance.uniform(89.5, 90)) for _ in range(80)]
     copies = [(500_000, 20.0, 20.0)] * 30 + [(510_000, 20.0, 20.0), (520_001, 20.0, 20.0)]
     at_once = [(900_000, chance.gauss(-40, 0.2), chance.gauss(-5, 0.2)) for _ in range(60)] + [(900_007, -40.0, -5.0)]

@@ -62,13 +62,17 @@ def status_of(items):
     return "failed" if items is None else "ok" if items else "empty"
 
 
+def size_of(items):
+    return None if items is None else len(items)
+
+
 def newest_list(responses, endpoint):
     return [response for response in responses if response["endpoint"] == endpoint and response["items"]][-1]
 
 
 def test_response_classification(spark, data_dir, responses):
     expected = [
-        (r["response_id"], r["endpoint"], r["format"], status_of(r["items"]), r["reason"], None if r["reason"] else len(r["items"]))
+        (r["response_id"], r["endpoint"], r["format"], status_of(r["items"]), r["reason"], size_of(r["items"]))
         for r in responses
     ]
     assert_same_rows(rows_of(sources.response_classification(spark, data_dir)), expected)
@@ -83,7 +87,7 @@ def test_full_refresh_of_both_lookup_tables(spark, data_dir, responses):
 
 def test_stream_lookup_refresh(spark, data_dir, responses):
     newest = [newest_list(responses, endpoint) for endpoint in LISTS]
-    expected = [(r["endpoint"], n, name, r["response_id"]) for r in newest for n, name in enumerate(r["items"], start=1)]
+    expected = [(r["endpoint"], n, name, r["response_id"]) for r in newest for n, name in enumerate(r["items"], 1)]
     assert_same_rows(rows_of(streaming.stream_lookup_refresh(spark, data_dir)), expected)
 
 
@@ -150,7 +154,8 @@ def test_approx_lag_quantiles(spark, data_dir, messages):
         if m["time"] is not None:
             lags[m["catalog_name"]].append(m["published_at"] - m["time"])
     quantiles = rows_of(monitoring.approx_lag_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in quantiles], [(name, pct, len(lags[name])) for name in lags for pct in (50, 90, 95, 99)])
+    groups = [(name, pct, len(lags[name])) for name in lags for pct in (50, 90, 95, 99)]
+    assert_same_rows([row[:3] for row in quantiles], groups)
     for catalog, pct, n, lag in quantiles:
         ordered, slack = sorted(lags[catalog]), 0.002 * n + 1
         first, last = bisect_left(ordered, lag) + 1, bisect_right(ordered, lag)

@@ -10,7 +10,11 @@ from tremorlake.query_index import ready_made_queries
 
 QUERIES = ready_made_queries()
 STATEMENT_NAMES = {"lookup_reference_check": "LOOKUP_NAME_USAGE", "approx_busiest_cells": "BUSIEST_CELLS"}
-JSON_COLUMNS = {"events_extract": ["geometry"], "events_first_load": ["geometry"], "legacy_geometry_migration": ["geometry_json"]}
+JSON_COLUMNS = {
+    "events_extract": ["geometry"],
+    "events_first_load": ["geometry"],
+    "legacy_geometry_migration": ["geometry_json"],
+}
 
 
 def statement_of(name):

@@ -29,10 +29,16 @@ def test_gaps_lie_between_complete_windows(spark):
     responses = responses_of(
         spark,
         window(0, 10, http_status=None),
-        *(window(10, 20), window(20, 50), window(25, 30)),
-        *(window(45, 55, feature("a"), row_limit=1), window(56, 58, http_status=500)),
-        *(window(60, 70), window(60, 70, feature("a"), row_limit=1), window(75, 80, body="[]")),
-        *(window(90, 90), window(None, 200)),
+        window(10, 20),
+        window(20, 50),
+        window(25, 30),
+        window(45, 55, feature("a"), row_limit=1),
+        window(56, 58, http_status=500),
+        window(60, 70),
+        window(60, 70, feature("a"), row_limit=1),
+        window(75, 80, body="[]"),
+        window(90, 90),
+        window(None, 200),
     )
     assert rows_of(requests.coverage_gaps(responses)) == [(1, 0, 10, False), (1, 50, 60, True), (1, 70, 80, False)]
 
@@ -50,11 +56,13 @@ def test_retries_win_and_skipped_runs_do_not_end_a_streak(spark):
         (2, 4, 2, "2000-01-02", "2000-01-05"),
         (6, 6, 1, "2000-01-06", None),
     ]
-    assert rows_of(runs.run_verdicts(entries))[0] == (1, 1, "missing", "missing", "ok", False, "catalogs,contributors", 0)
+    retried = rows_of(runs.run_verdicts(entries))[0]
+    assert retried == (1, 1, "missing", "missing", "ok", False, "catalogs,contributors", 0)
 
 
 def test_cursor_faults_compare_with_the_highest_earlier_value(spark):
-    entries = run_log(spark, (1, "failed", 5), (2, "ok", 9), (3, "ok", 0), (4, "ok", 7), (5, "empty", 9), (6, "ok", None))
+    saves = [(1, "failed", 5), (2, "ok", 9), (3, "ok", 0), (4, "ok", 7), (5, "empty", 9), (6, "ok", None)]
+    entries = run_log(spark, *saves)
     assert rows_of(runs.cursor_faults(entries), "run_seq", "fault", "shift_ms") == [
         (1, "saved_without_write", None),
         (3, "reset", -9),
@@ -99,8 +107,10 @@ def test_history_follows_updated_and_not_the_order_of_publication(spark):
     versions = versions_of(
         spark,
         message(1, "a", updated=30, time=0, mag=NAN),
-        *(message(2, "a", updated=10, time=0, mag=9.0), message(3, "a", updated=10, time=-1, mag=3.0)),
-        *(message(4, "a", updated=20, time=0, mag=3.5), message(5, "a", time=0)),
+        message(2, "a", updated=10, time=0, mag=9.0),
+        message(3, "a", updated=10, time=-1, mag=3.0),
+        message(4, "a", updated=20, time=0, mag=3.5),
+        message(5, "a", time=0),
     )
     history = curated.revision_history(versions)
     assert rows_of(history, "version_no", "valid_from", "valid_to", "mag_change", "hour_moved") == [
@@ -112,7 +122,8 @@ def test_history_follows_updated_and_not_the_order_of_publication(spark):
 
 
 def test_an_empty_table_still_has_its_overall_total(spark):
-    assert rows_of(reports.totals_by_calendar(stored_of(spark)), "grain", "n_rows", "n_ids", "max_mag") == [("all", 0, 0, None)]
+    totals = reports.totals_by_calendar(stored_of(spark))
+    assert rows_of(totals, "grain", "n_rows", "n_ids", "max_mag") == [("all", 0, 0, None)]
 
 
 def test_the_b_value_needs_a_magnitude_above_the_threshold(spark):
@@ -125,7 +136,8 @@ def test_the_b_value_needs_a_magnitude_above_the_threshold(spark):
 def test_the_grid_closes_at_the_date_line_and_the_pole(spark):
     positions = [(180, 90), (-180, 89.5), (-0.5, -90)]
     events = versions_of(spark, *[message(1, "a", position=position, mag=3.0) for position in positions])
-    assert rows_of(reports.activity_by_degree(events), "cell_lon", "cell_lat", "n_events") == [(-180, 89, 2), (-1, -90, 1)]
+    cells = reports.activity_by_degree(events)
+    assert rows_of(cells, "cell_lon", "cell_lat", "n_events") == [(-180, 89, 2), (-1, -90, 1)]
 
 
 def test_aliases_without_rows_join_groups_but_do_not_name_them(spark):

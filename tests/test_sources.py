@@ -20,7 +20,7 @@ from tests.builders import (
     versions_of,
 )
 from tests.comparing import rows_of, values_of
-from tremorlake.session import as_schema, local_frame
+from tremorlake.session import local_frame
 from tremorlake.sources import properties, transport
 from tremorlake.sources.extract import extract_events
 from tremorlake.sources.features import MISFITS, column_names
@@ -60,7 +60,7 @@ def test_responses_are_classified_by_the_first_fault(spark):
 def test_extraction_accounts_for_every_feature_and_response(spark):
     point = {"type": "Point", "coordinates": [1.5, 2, 0.0001]}
     items = [
-        {"id": "a", "geometry": point, "properties": {"time": -1, "mag": 4, "extracted_at": "x", "partition_hour": "x"}},
+        feature("a", time=-1, mag=4, extracted_at="x", partition_hour="x") | {"geometry": point},
         {"id": "b", "geometry": point, "properties": {"time": at("05:00"), "id": None, "geometry": None, "mag": "n/a"}},
         {"id": "c", "properties": {"time": at("05:00"), "id": "own", "tz": None}},
         {"id": "no properties", "properties": None},
@@ -70,9 +70,11 @@ def test_extraction_accounts_for_every_feature_and_response(spark):
         None,
         7,
     ]
-    with extract_events(responses_of(spark, events_reply(*items), events_reply(http_status=503), events_reply())) as got:
+    responses = responses_of(spark, events_reply(*items), events_reply(http_status=503), events_reply())
+    with extract_events(responses) as got:
         events = got.events()
-        assert rows_of(events, "feature_index", "id", "mag", "partition_year", "partition_hour", "extracted_at", MISFITS) == [
+        columns = ("feature_index", "id", "mag", "partition_year", "partition_hour", "extracted_at", MISFITS)
+        assert rows_of(events, *columns) == [
             (0, "a", 4.0, "1969", "23", "2024-01-01T12:00:00", None),
             (1, None, None, "2024", "05", "2024-01-01T12:00:00", '{"mag":"n/a"}'),
             (2, "own", None, "2024", "05", "2024-01-01T12:00:00", None),
@@ -114,9 +116,14 @@ def test_discovery_refuses_an_unbounded_set_of_keys(spark, monkeypatch):
 def test_an_older_version_never_stands_in_for_the_current_one(spark):
     versions = versions_of(
         spark,
-        *(message(1, "weakened", updated=1, mag=5.0), message(2, "weakened", updated=2, mag=1.0)),
-        *(message(3, "tied", updated=1, mag=3.0), message(4, "tied", updated=1, mag=4.0), message(5, "tied", mag=9.0)),
-        *(message(6, "unmeasured", mag=NAN), message(7, None, mag=3.0), message(8, "blank")),
+        message(1, "weakened", updated=1, mag=5.0),
+        message(2, "weakened", updated=2, mag=1.0),
+        message(3, "tied", updated=1, mag=3.0),
+        message(4, "tied", updated=1, mag=4.0),
+        message(5, "tied", mag=9.0),
+        message(6, "unmeasured", mag=NAN),
+        message(7, None, mag=3.0),
+        message(8, "blank"),
     )
     assert rows_of(current_events(versions, ["mag"], reaches())) == [("tied", 4.0)]
 
@@ -124,8 +131,11 @@ def test_an_older_version_never_stands_in_for_the_current_one(spark):
 def test_the_feed_answers_as_of_the_run_and_includes_both_ends(spark):
     feed = feed_of(
         spark,
-        *(message(1, "first", time=10, mag=2.5), message(2, "last", time=20, mag=3.0), message(3, "later", time=21, mag=3.0)),
-        *(message(4, "moved", time=15, mag=3.0, updated=1), message(5, "moved", time=None, mag=3.0, updated=2)),
+        message(1, "first", time=10, mag=2.5),
+        message(2, "last", time=20, mag=3.0),
+        message(3, "later", time=21, mag=3.0),
+        message(4, "moved", time=15, mag=3.0, updated=1),
+        message(5, "moved", time=None, mag=3.0, updated=2),
         message(6, "first", published_at=101, time=10, mag=1.0, updated=9),
     )
     assert values_of(FeedSource(feed)(TimeWindow(10, 20), run_at=100), "id") == ["first", "last"]
@@ -203,4 +213,8 @@ def test_payload_files_round_trip(spark, tmp_path):
     assert write_payload_files(local_frame(spark, bodies.items(), "file_name string, body string"), folder) == 3
     assert {path.name: path.read_text("utf-8") for path in Path(folder).iterdir()} == bodies
     documents = read_payload_files(spark, folder).selectExpr("source_file", "reason", "array_size(features)")
-    assert rows_of(documents) == [("1.json", None, 2), ("2.json", "parse_error", None), ("3.json", "wrong_format", None)]
+    assert rows_of(documents) == [
+        ("1.json", None, 2),
+        ("2.json", "parse_error", None),
+        ("3.json", "wrong_format", None),
+    ]

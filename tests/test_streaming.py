@@ -40,8 +40,12 @@ class Inbox:
 def test_revisions_move_and_remove_events_and_old_versions_stay_out(lake):
     inbox, table = Inbox(lake, versions_of), lake.hourly_table()
     job = ingest.upsert_events(inbox.stream, lake, ["time", "mag"])
-    first = [message(1, "moved", time=at("01:00"), updated=1, mag=3.0), message(2, "weakened", time=at("02:00"), mag=3.0)]
-    inbox.deliver(job, *first, message(3, "neighbour", time=at("01:30"), mag=3.0), message(4, "far", time=at("09:00"), mag=3.0))
+    first = [
+        message(1, "moved", time=at("01:00"), updated=1, mag=3.0),
+        message(2, "weakened", time=at("02:00"), mag=3.0),
+    ]
+    others = [message(3, "neighbour", time=at("01:30"), mag=3.0), message(4, "far", time=at("09:00"), mag=3.0)]
+    inbox.deliver(job, *first, *others)
     untouched = data_files(table)["2024/01/01/09"]
     inbox.deliver(
         job,
@@ -50,7 +54,11 @@ def test_revisions_move_and_remove_events_and_old_versions_stay_out(lake):
         message(7, "moved", updated=3, mag=9.0),
     )
     inbox.deliver(job, *first)
-    assert rows_of(table.read(), "id", "mag", "partition_hour") == [("far", 3.0, "09"), ("moved", 4.0, "03"), ("neighbour", 3.0, "01")]
+    assert rows_of(table.read(), "id", "mag", "partition_hour") == [
+        ("far", 3.0, "09"),
+        ("moved", 4.0, "03"),
+        ("neighbour", 3.0, "01"),
+    ]
     assert data_files(table)["2024/01/01/09"] == untouched and "2024/01/01/02" not in data_files(table)
     assert values_of(lake.quarantine(ingest.REJECTED_MESSAGES).read(), "message_id") == [7]
 
@@ -73,9 +81,10 @@ def test_a_batch_replayed_after_a_crash_is_not_loaded_twice(lake, monkeypatch):
     assert [lake.quarantine(name).read().count() for name in (FAILED_DOCUMENTS, REJECTED_FEATURES)] == [1, 1]
 
 
-def test_each_version_passes_once_however_late_it_is_repeated(lake):
+@pytest.mark.parametrize("remember", [None, "1 hour"])
+def test_each_version_passes_once_however_old_it_is(lake, remember):
     inbox, table = Inbox(lake, versions_of), lake.table("versions")
-    job = ingest.emit_versions_once(inbox.stream, table)
+    job = ingest.emit_versions_once(inbox.stream, table, remember)
     inbox.deliver(job, *[message(1, "a", updated=10**12)] * 50, message(2, "a"), message(3, None))
     inbox.deliver(job, message(4, "a"), message(5, "a", updated=1))
     assert values_of(table.read(), "message_id") == [1, 2, 5]

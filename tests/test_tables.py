@@ -188,7 +188,8 @@ def test_the_next_writer_finishes_a_change_that_was_cut_off(spark, monkeypatch,
         if whole_table:
             table.overwrite(table.read().where("id <> 'b'"))
         else:
-            table.rewrite_partitions([tuple(hour.split("/")) for hour in data_files(table)], lambda r: r.where("id <> 'b'"))
+            hours = [tuple(hour.split("/")) for hour in data_files(table)]
+            table.rewrite_partitions(hours, lambda rows: rows.where("id <> 'b'"))
     assert data_files(table) == {}
 
     Table(spark, table.path).append(stored_of(spark, stored_row("f", at("00:20"))))
@@ -197,7 +198,8 @@ def test_the_next_writer_finishes_a_change_that_was_cut_off(spark, monkeypatch,
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, lake):
     table = lake.table("skewed", ["part"])
-    rows = spark.range(60_000, numPartitions=8).selectExpr("md5(string(id)) AS text", "if(id % 100 = 0, 'cold', 'hot') AS part")
+    columns = "md5(string(id)) AS text", "if(id % 100 = 0, 'cold', 'hot') AS part"
+    rows = spark.range(60_000, numPartitions=8).selectExpr(*columns)
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k"}):
         table.append(rows)
     assert len(data_files(table)["hot"]) > 2
@@ -219,7 +221,8 @@ def test_cursors_never_fall_and_do_not_disturb_each_other(lake):
 def test_the_summary_counts_only_successful_runs(lake, table):
     assert summarize_lake(lake, ["catalogs"]) is None
     lake.run_log.record(Outcome("events", 1, "append", OK, 4, 50), Outcome("events", 2, "overwrite", FAILED, 0, 99))
-    assert rows_of(summarize_lake(lake, ["events", "catalogs"])) == [("events", 4, ",".join(HOUR_COLUMNS), 3, 1, "append", 50)]
+    summary = summarize_lake(lake, ["events", "catalogs"])
+    assert rows_of(summary) == [("events", 4, ",".join(HOUR_COLUMNS), 3, 1, "append", 50)]
 
 
 def test_an_export_is_paged_newest_first_and_loads_again(spark, lake, tmp_path):
@@ -234,7 +237,8 @@ def test_an_export_is_paged_newest_first_and_loads_again(spark, lake, tmp_path):
 
     documents = [json.loads(path.read_bytes()) for path in folder.rglob("partition_hour=00/part-*")]
     pages = {document["metadata"]["page"]: document["features"] for document in documents}
-    assert {page: [item["id"] for item in items] for page, items in pages.items()} == {1: ["né", None, "old"], 2: ["undated"]}
+    ids = {page: [item["id"] for item in items] for page, items in pages.items()}
+    assert ids == {1: ["né", None, "old"], 2: ["undated"]}
     assert [item["geometry"] for item in pages[1]] == [None, None, {"type": "Point", "coordinates": [1.5, None]}]
     assert pages[1][2]["properties"] == {"time": at("00:10"), "updated": None, "mag": None, "felt": None}
 

@@ -27,7 +27,8 @@ def alias_groups(versions: DataFrame) -> DataFrame:
     ids = identified.select("id").distinct()
     members = materialize(ids.join(components, "id", "left"))
     linked = members.where(F.col("component").isNotNull())
-    groups = materialize(linked.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size")))
+    name_and_size = F.min("id").alias("group_id"), F.count("*").alias("group_size")
+    groups = materialize(linked.groupBy("component").agg(*name_and_size))
     loners = members.where(F.col("component").isNull()).select("id", F.col("id").alias("group_id"), F.lit(1))
     return linked.join(groups, "component").select("id", "group_id", "group_size").union(loners)
 

@@ -31,7 +31,7 @@ def event_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_as_of_new_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events as they stood when 2024 began, and whether each has been revised since."""
     state = curated.events_as_of(curated.revision_history(read_versions(spark, data_dir)), instant("2024-01-01"))
-    return state.select("id", "version_no", "time", "mag", "status", F.col("valid_to").isNotNull().alias("revised_since"))
+    return state.selectExpr("id", "version_no", "time", "mag", "status", "valid_to IS NOT NULL AS revised_since")
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def strongest_events_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog's three strongest events of every UTC day."""
     standing = F.col("time").isNotNull() & reaches() & ~is_withdrawn()
     events = current_events(read_versions(spark, data_dir), ["catalog_name", "mag", "time", "place"], standing)
-    return reports.strongest_per_day(events).select("id", "catalog_name", "event_day", "rank_no", "mag", "time", "place")
+    strongest = reports.strongest_per_day(events)
+    return strongest.select("id", "catalog_name", "event_day", "rank_no", "mag", "time", "place")
 
 
 def magnitude_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ distinct_versions AS (
     SELECT *, {floor_hour("time")} AS hour_start FROM versions WHERE id IS NOT NULL AND updated IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, updated ORDER BY message_id DESC) = 1),
 history AS (
-    SELECT id, (row_number() OVER life)::INTEGER AS version_no, updated AS valid_from, lead(updated) OVER life AS valid_to,
-           time, mag, status, mag - lag(mag) OVER life AS mag_change, hour_start <> lag(hour_start) OVER life AS hour_moved
+    SELECT id, (row_number() OVER life)::INTEGER AS version_no,
+           updated AS valid_from, lead(updated) OVER life AS valid_to, time, mag, status,
+           mag - lag(mag) OVER life AS mag_change, hour_start <> lag(hour_start) OVER life AS hour_moved
     FROM distinct_versions WINDOW life AS (PARTITION BY id ORDER BY updated))"""
 
 EVENT_REVISION_HISTORY = f"WITH {_HISTORY} SELECT * FROM history"
@@ -33,7 +34,8 @@ QUALIFY version_no = max(version_no) OVER (PARTITION BY id)
 
 CALENDAR_ROLLUP = f"""
 SELECT ['hour', 'day', 'month', 'year', 'all'][1 + bit_count(grouping({HOURS}))] AS grain, {HOURS},
-       count(*) AS n_rows, count(DISTINCT id) AS n_ids, max({no_nan("mag")}) AS max_mag, avg({no_nan("mag")}) AS mean_mag,
+       count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+       max({no_nan("mag")}) AS max_mag, avg({no_nan("mag")}) AS mean_mag,
        max(extracted_at) AS last_extracted_at
 FROM stored_events GROUP BY ROLLUP ({HOURS})
 """
@@ -75,7 +77,8 @@ QUALIFY approx_rows >= 0.0015::DOUBLE * n_total
 """
 
 _DISTANCE = """2 * 6371 * asin(sqrt(least(1, pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
-    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2))))"""
+    + cos(radians(a.latitude)) * cos(radians(b.latitude))
+      * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2))))"""
 
 CROSS_CATALOG_DUPLICATES = f"""
 WITH {CURRENT_EVENTS},

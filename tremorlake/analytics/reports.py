@@ -21,7 +21,10 @@ def totals_by_calendar(stored: DataFrame) -> DataFrame:
     mag = nan_to_null("mag")
     # Most figures add up from small hourly totals. Only the distinct ids need every row at every level.
     hourly = stored.groupBy(*HOUR_COLUMNS, "extracted_at").agg(
-        F.count("*").alias("n_rows"), F.max(mag).alias("max_mag"), F.sum(mag).alias("sum_mag"), F.count(mag).alias("n_mag")
+        F.count("*").alias("n_rows"),
+        F.max(mag).alias("max_mag"),
+        F.sum(mag).alias("sum_mag"),
+        F.count(mag).alias("n_mag"),
     )
     sums = hourly.groupingSets(levels, *HOUR_COLUMNS).agg(
         grain,

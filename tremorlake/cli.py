@@ -74,7 +74,7 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
     if responses is None:
         log.error("No responses have landed in %s", lake.root)
         return 1
-    log.info("Skipped %d incomplete runs", rebuild_events(lake, responses).count())
+    log.info("Skipped %d incomplete runs", rebuild_events(lake, responses, sliced=not options.responses).count())
     return 0
 
 

@@ -28,7 +28,8 @@ def with_json_object(frame: DataFrame, text: Column, members: str) -> DataFrame:
     document = f"if({complete}, try_variant_get(_parsed, '$[0]', '{members}'), NULL)"
     # Filters are not pushed through a generator, so each step runs once however the result is used.
     parsed = frame.select("*", F.explode(F.array(wrapped)).alias("_parsed"))
-    return parsed.selectExpr("*", f"inline(array(struct({complete} AS well_formed, {document} AS document)))").drop("_parsed")
+    unwrapped = f"inline(array(struct({complete} AS well_formed, {document} AS document)))"
+    return parsed.selectExpr("*", unwrapped).drop("_parsed")
 
 
 def json_kind(value: str) -> str:

@@ -1,5 +1,7 @@
 """Merging the small files that appends leave behind."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     tasks = max(table.spark.sparkContext.defaultParallelism, 2 * n_bytes // target_bytes)
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
+        if not columns:
+            return rows.repartition(math.ceil(n_bytes / target_bytes))
         partition = partition_key(columns).alias("_partition")
         numbered = rows.select("*", partition, F.monotonically_increasing_id().alias("_row"))
         planned = numbered.join(fragmented.select(partition, "_files_wanted"), "_partition")

@@ -24,7 +24,8 @@ QUALIFY id IS NULL OR 1 = row_number() OVER (
 SOURCE_TABLE_RECONCILIATION = f"""
 WITH {CURRENT_EVENTS},
 kept AS (
-    SELECT id, count(*) AS n, max(updated) AS stored_updated, max(time) AS stored_time, max({no_nan("mag")}) AS stored_mag
+    SELECT id, count(*) AS n, max(updated) AS stored_updated, max(time) AS stored_time,
+           max({no_nan("mag")}) AS stored_mag
     FROM stored_events WHERE id IS NOT NULL GROUP BY id)
 SELECT id,
        CASE WHEN n IS NULL THEN 'missing' WHEN message_id IS NULL THEN 'unknown' WHEN n > 1 THEN 'duplicated'
@@ -41,14 +42,16 @@ WITH {CURRENT_EVENTS},
 expected AS (
     SELECT id, {hours_of("time")} FROM current_events
     WHERE mag >= 2.5 AND time >= {ms("2023-12-27")} AND time < {ms("2024-01-04 10:00:00")}),
-damaged AS (SELECT {HOURS}, count(*) AS n_missing FROM expected ANTI JOIN stored_events USING (id, {HOURS}) GROUP BY ALL),
+damaged AS (
+    SELECT {HOURS}, count(*) AS n_missing FROM expected ANTI JOIN stored_events USING (id, {HOURS}) GROUP BY ALL),
 old AS (SELECT {HOURS}, count(*) AS n_old FROM stored_events GROUP BY ALL)
 SELECT {HOURS}, n_missing, coalesce(n_old, 0) AS rows_before, count(*) AS rows_after
 FROM damaged JOIN expected USING ({HOURS}) LEFT JOIN old USING ({HOURS}) GROUP BY ALL
 """
 
 LEGACY_GEOMETRY_MIGRATION = f"""
-SELECT id, time, CASE WHEN geometry = 'None' THEN 'missing' WHEN props IS NULL THEN 'broken' ELSE 'ok' END AS geometry_state,
+SELECT id, time,
+       CASE WHEN geometry = 'None' THEN 'missing' WHEN props IS NULL THEN 'broken' ELSE 'ok' END AS geometry_state,
        props AS geometry_json, {json_number("coordinates[0]")} AS longitude,
        {json_number("coordinates[1]")} AS latitude, {json_number("coordinates[2]")} AS depth_km
 FROM (SELECT *, replace(replace(geometry, '''', '"'), 'None', 'null') AS respelt,
@@ -58,7 +61,8 @@ FROM (SELECT *, replace(replace(geometry, '''', '"'), 'None', 'null') AS respelt
 
 MISFILED_ROWS_REPAIR = f"""
 WITH placed AS (
-    SELECT [{HOURS}] AS here, CASE WHEN time IS NULL THEN here ELSE (SELECT [{HOURS}] FROM (SELECT {hours_of("time")})) END AS due
+    SELECT [{HOURS}] AS here,
+           CASE WHEN time IS NULL THEN here ELSE (SELECT [{HOURS}] FROM (SELECT {hours_of("time")})) END AS due
     FROM stored_events),
 entries AS (
     SELECT here AS hour, 1 AS stood, (here <> due)::INTEGER AS went, 0 AS came FROM placed

@@ -25,8 +25,6 @@ _EXPONENTS = np.linspace(0.75, 1.95, 13)
 _USUAL_EXPONENT, _EXPONENT_SPREAD = 1.1, 0.25
 _DELAY_HOURS = 0.1
 _EM_STEPS = 60
-# Many events of the latest hour are not published yet, so its count would drag the rates down.
-_UNSETTLED_HOURS = 1
 
 _FIT_SCHEMA = (
     "region_lon int, region_lat int, n_events bigint, n_main_shocks int, decay_p double, "
@@ -41,22 +39,37 @@ def region_columns() -> list[Column]:
     return [corner.cast("int").alias(name) for corner, name in zip((west, south), REGION, strict=True)]
 
 
-def forecast_events(events: DataFrame, origin: int, history_hours: int, horizon_hours: int = 24) -> DataFrame:
+def reported_shares(versions: DataFrame, history_hours: int) -> np.ndarray:
+    """The share of an hour's events that has been published by now, for the latest hour, the one before, and so on."""
+    lags = versions.dropna(subset=["id", "time"]).groupBy("id").agg(F.expr("min(published_at - time) AS lag"))
+    # On average, the events of the latest hour have had half an hour to appear.
+    age = F.least(F.greatest(F.ceil(F.col("lag") / HOUR_MS - 0.5), F.lit(0)), F.lit(history_hours))
+    histogram = dict(lags.groupBy(age).count().collect())
+    published = 1 + np.cumsum([histogram.get(hour, 0) for hour in range(history_hours + 1)])
+    return published[:-1] / published[-1]
+
+
+def forecast_events(
+    events: DataFrame, origin: int, history_hours: int, horizon_hours: int = 24, reported: np.ndarray | None = None
+) -> DataFrame:
     """Per region, the events to expect in the `horizon_hours` after `origin`, from the `history_hours` before it.
 
     The expectation adds the background, the aftershocks of known main shocks, and those of main shocks yet to
     come. Main shocks are too rare to rate by region, so the last part is shared out in step with the background.
     `upper_events` is about the 95th percentile of a Poisson count with that expectation.
+
+    Pass `reported_shares` as `reported`, or the incomplete latest hours will drag the rates down.
     """
+    reported = np.ones(history_hours) if reported is None else reported
     hours = (F.col("time") - origin) / HOUR_MS
     series = (
-        events.where((hours >= -history_hours) & (hours < -_UNSETTLED_HOURS))
+        events.where((hours >= -history_hours) & (hours < 0))
         .groupBy(*region_columns(), F.floor(hours).alias("hour"))
         .agg(F.count("*").alias("n_events"), F.min(F.when(reaches(STRONG_MAGNITUDE), hours)).alias("main_shock"))
     )
 
     def fit(region: tuple, counts: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*region, *_fit_region(counts, history_hours, horizon_hours))])
+        return pd.DataFrame([(*region, *_fit_region(counts, reported, horizon_hours))])
 
     # A fixed number of tasks, because fitting costs far more than the few bytes of a series suggest.
     regions = series.repartition(shuffle_partitions(events.sparkSession), *REGION).groupBy(*REGION)
@@ -73,18 +86,19 @@ def forecast_events(events: DataFrame, origin: int, history_hours: int, horizon_
     )
 
 
-def _fit_region(counts: pd.DataFrame, history_hours: int, horizon_hours: int) -> tuple:
+def _fit_region(counts: pd.DataFrame, reported: np.ndarray, horizon_hours: int) -> tuple:
     """Poisson maximum likelihood by expectation-maximisation, for all exponents at once."""
-    observed, starts = counts["n_events"].to_numpy(float), counts["hour"].to_numpy(float)
+    observed, ages = counts["n_events"].to_numpy(float), -1 - counts["hour"].to_numpy()
     has_shock = counts["main_shock"].notna().to_numpy()
     shocks, n_events = counts["main_shock"].to_numpy()[has_shock], int(observed.sum())
-    settled_hours = history_hours - _UNSETTLED_HOURS
     if len(shocks) == 0:
-        return n_events, 0, None, n_events * horizon_hours / settled_hours, 0.0, 0.0
+        return n_events, 0, None, n_events * horizon_hours / reported.sum(), 0.0, 0.0
 
     # Axes: exponent, cause, hour. A cause is the background or a shock, and is measured by the events it explains.
-    totals = _exposure(shocks, np.array([-history_hours]), np.array([-_UNSETTLED_HOURS]))
-    shapes = _exposure(shocks, starts, starts + 1) / totals
+    hour_ends = -np.arange(len(reported))
+    exposure = _exposure(shocks, hour_ends - 1, hour_ends) * reported
+    totals = exposure.sum(axis=2, keepdims=True)
+    shapes = exposure[:, :, ages] / totals
     causes = np.full(totals.shape, 1.0)
     for _ in range(_EM_STEPS):
         rates = (causes * shapes).sum(axis=1, keepdims=True)
@@ -99,7 +113,7 @@ def _fit_region(counts: pd.DataFrame, history_hours: int, horizon_hours: int) ->
     ahead = strengths * _exposure(shocks, np.array([0]), np.array([horizon_hours]))[best, :, 0]
     # What shocks as frequent and as strong as these would yield if they fell anywhere within the horizon.
     fresh = _exposure(np.arange(horizon_hours) + 0.5, np.array([0]), np.array([horizon_hours]))[best, 1:].sum()
-    figures = _EXPONENTS[best], ahead[0], ahead[1:].sum(), fresh * strengths[1:].sum() / settled_hours
+    figures = _EXPONENTS[best], ahead[0], ahead[1:].sum(), fresh * strengths[1:].sum() / reported.sum()
     return n_events, len(shocks), *map(float, figures)
 
 

@@ -44,8 +44,12 @@ def aftershock_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each region's events of 5 January from what was published before, beside what then happened."""
     origin, versions = instant("2024-01-05"), read_versions(spark, data_dir)
     columns, loaded = ["time", "mag", "longitude", "latitude"], reaches() & is_located()
-    known = current_events(versions.where(F.col("published_at") < origin), columns, loaded)
+    published, history_hours = versions.where(F.col("published_at") < origin), 9 * 24
+    reported = forecast.reported_shares(published.where(loaded), history_hours)
+    known = current_events(published, columns, loaded)
+    expected = forecast.forecast_events(known, origin, history_hours, reported=reported)
+
     happened = current_events(versions, columns, loaded & TimeWindow(origin, origin + DAY_MS - 1).holds("time"))
     observed = happened.groupBy(*forecast.region_columns()).agg(F.count("*").alias("observed_events"))
-    regions = forecast.forecast_events(known, origin, history_hours=9 * 24).join(observed, forecast.REGION, "full")
+    regions = expected.join(observed, forecast.REGION, "full")
     return regions.fillna(0, [name for name in regions.columns if name != "decay_p"])

@@ -60,4 +60,6 @@ def _with_features(events: DataFrame) -> DataFrame:
     hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=list(CATEGORIES), outputCol="categories")
     assembler = VectorAssembler(inputCols=["numbers", "categories"], outputCol="features")
     measured = events.withColumn("numbers", array_to_vector(F.array(*numbers)))
-    return assembler.transform(hasher.transform(measured.withMetadata("numbers", {"ml_attr": {"num_attrs": len(numbers)}})))
+    # With the size declared, the assembler need not run a job to find it out.
+    measured = measured.withMetadata("numbers", {"ml_attr": {"num_attrs": len(numbers)}})
+    return assembler.transform(hasher.transform(measured))

@@ -43,7 +43,8 @@ SELECT collector_id, run_seq,
        coalesce(max(status) FILTER (entity = 'contributors'), 'missing') AS contributors_status,
        coalesce(max(status) FILTER (entity = 'events'), 'missing') AS events_status,
        catalogs_status = 'ok' AND contributors_status = 'ok' AND events_status = 'ok' AS all_ok,
-       concat_ws(',', if(catalogs_status = 'ok', NULL, 'catalogs'), if(contributors_status = 'ok', NULL, 'contributors'),
+       concat_ws(',', if(catalogs_status = 'ok', NULL, 'catalogs'),
+                 if(contributors_status = 'ok', NULL, 'contributors'),
                  if(events_status = 'ok', NULL, 'events')) AS not_ok,
        coalesce(sum(row_count) FILTER (status = 'ok' AND entity IN ('catalogs', 'contributors', 'events')), 0)::BIGINT
            AS rows_written
@@ -54,7 +55,8 @@ FAILURE_STREAKS = f"""
 WITH {_LAST_ATTEMPTS},
 islands AS (
     SELECT *, lead(run_time) OVER series AS next_time,
-           row_number() OVER series - row_number() OVER (PARTITION BY collector_id, entity, status ORDER BY run_seq) AS island
+           row_number() OVER series
+               - row_number() OVER (PARTITION BY collector_id, entity, status ORDER BY run_seq) AS island
     FROM attempts WINDOW series AS (PARTITION BY collector_id, entity ORDER BY run_seq))
 SELECT collector_id, entity, min(run_seq) AS first_run_seq, max(run_seq) AS last_run_seq, count(*) AS n_runs,
        first(run_time ORDER BY run_seq) AS failed_since, last(next_time ORDER BY run_seq) AS recovered_at

@@ -58,7 +58,7 @@ def streaks_of_failure(entries: DataFrame) -> DataFrame:
 
 def cursor_faults(entries: DataFrame) -> DataFrame:
     """The entries whose cursor was `reset`, `moved_back`, or raised by a run that did not write."""
-    saves = entries.where(F.col("last_value").isNotNull()).select("audit_id", *_SERIES, "run_seq", "status", "last_value")
+    saves = entries.dropna(subset="last_value").select("audit_id", *_SERIES, "run_seq", "status", "last_value")
     compared = with_running(saves.distinct(), _SERIES, ["run_seq", "audit_id"], previous_high=max_before("last_value"))
     saved, high = F.col("last_value"), F.col("previous_high")
     fault = (
@@ -67,5 +67,11 @@ def cursor_faults(entries: DataFrame) -> DataFrame:
         .when((F.col("status") != OK) & is_newer(saved, high), "saved_without_write")
     )
     return compared.select(
-        "audit_id", *_SERIES, "run_seq", fault.alias("fault"), saved, high, F.try_subtract(saved, high).alias("shift_ms")
+        "audit_id",
+        *_SERIES,
+        "run_seq",
+        fault.alias("fault"),
+        "last_value",
+        "previous_high",
+        F.try_subtract(saved, high).alias("shift_ms"),
     ).where(F.col("fault").isNotNull())

@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
         later = labels.toDF("component", "final")
-        labels = merge.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        labels = merge.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
@@ -56,7 +56,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _lowest_neighbours(links: DataFrame, seed: int, leaves_yield: bool) -> DataFrame:
     """The node into which each node merges. A hub takes in only the leaves that it outranks, unless they yield."""
     ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    own, offered = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ends.columns)
+    own, offered = (F.expr(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)") for end in ends.columns)
     nodes = ends.groupBy("node").agg(F.min(offered).alias("offer"), F.count("*").alias("degree"))
     choice = F.when((F.col("degree") == 1) & leaves_yield, F.col("offer")).otherwise(F.least("offer", own))
     return nodes.select("node", choice["id"].alias("component"), "degree")

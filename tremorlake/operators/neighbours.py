@@ -5,7 +5,7 @@ starts with a reach in time short enough for the fullest slot to be small, and w
 that found nothing. A match within a short reach is the nearest overall, so the result is exact.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -48,12 +48,12 @@ class NeighbourSearch:
         candidates = self._points(candidates).groupBy(*_FIELDS, *_AXES).agg(F.min("id").alias("id"))
         candidates = materialize(candidates.toDF(*[f"match_{name}" for name in candidates.columns]))
 
-        *narrow, full = self._reaches(candidates)
+        full_reach = max(abs(self.earliest_ms), abs(self.latest_ms))
         matches = []
-        for reach in narrow:
-            matches.append(materialize(self._search(events, candidates, reach)))
-            events = events.join(matches[-1], "id", "left_anti")
-        return reduce(DataFrame.union, matches, self._search(events, candidates, full))
+        for reach, offered in reversed(list(self._narrower_searches(candidates, full_reach))):
+            matches.append(materialize(self._search(events, offered, reach)))
+            events = materialize(events.join(matches[-1], "id", "left_anti"))
+        return reduce(DataFrame.union, matches, self._search(events, candidates, full_reach))
 
     @property
     def _chord(self) -> float:
@@ -77,14 +77,19 @@ class NeighbourSearch:
         indices = [F.floor(F.col(f"match_{name}") / size) for name, (_, _, size) in self._grid(reach).items()]
         return F.xxhash64(*indices)
 
-    def _reaches(self, candidates: DataFrame) -> list[int]:
-        reaches = [max(abs(self.earliest_ms), abs(self.latest_ms))]
-        while reaches[0] > 1:
-            slots = candidates.groupBy(self._own_slot(reaches[0])).count()
-            if slots.where(F.col("count") > SMALL_SLOT).isEmpty():
-                break
-            reaches.insert(0, max(reaches[0] // WIDENING, 1))
-        return reaches
+    def _narrower_searches(self, candidates: DataFrame, reach: int) -> Iterator[tuple[int, DataFrame]]:
+        """Ever narrower pairs of a reach and the candidates to offer, until no slot is crowded."""
+        while not candidates.groupBy(self._own_slot(reach)).count().where(F.col("count") > SMALL_SLOT).isEmpty():
+            if reach > 1:
+                reach = max(reach // WIDENING, 1)
+            elif self.earliest_ms <= 0 <= self.latest_ms:
+                # The crowd shares one instant. Among simultaneous candidates the smallest ids are the nearest.
+                sample = candidates.select("match_id").orderBy(F.xxhash64("match_id")).take(WIDENING**2)
+                (highest,) = sorted(sample)[len(sample) // WIDENING]
+                reach, candidates = 0, candidates.where(F.col("match_id") < highest)
+            else:
+                return
+            yield reach, candidates
 
     def _search(self, events: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
         grid, (earliest, latest) = self._grid(reach), self._offsets(reach)

@@ -7,6 +7,7 @@ lookup table with the last good list, so nothing else needs to be written.
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -58,13 +59,16 @@ def ingest_landed_runs(lake: Lake, responses: DataFrame) -> RunReport:
     return RunReport(report)
 
 
-def rebuild_events(lake: Lake, responses: DataFrame) -> DataFrame:
+def rebuild_events(lake: Lake, responses: DataFrame, sliced: bool = False) -> DataFrame:
     """Replace the whole events table by what the complete runs loaded, and restore the cursor.
 
+    Pass `sliced` for this library's own responses, where an event at the end of one slice is also in the next.
     Returns the runs that were skipped because one of their responses failed; the quarantine lists them too.
     """
     with extract_events(responses) as extraction:
-        _store_events(lake, extraction, _hours_by_run(extraction), lake.hourly_table().overwrite)
+        ends = responses.selectExpr("response_id", "window_end AS time")
+        kept = replace(extraction, rows=extraction.rows.join(ends, ends.columns, "left_anti")) if sliced else extraction
+        _store_events(lake, kept, _hours_by_run(kept), lake.hourly_table().overwrite)
         reasons = F.sort_array(F.collect_set("reason")).alias("reasons")
         skipped = lake.quarantine("skipped_runs")
         skipped.overwrite(extraction.failures().groupBy("run_at").agg(F.count("*").alias("n_failed"), reasons))
@@ -150,9 +154,9 @@ def _hours_by_run(extraction: Extraction) -> DataFrame:
     return materialize(judged.withColumn("final", F.col("run_at") == last_run))
 
 
-def _store_events(
-    lake: Lake, extraction: Extraction, hours: DataFrame, write: Callable[[DataFrame], Written]
-) -> None:
+def _store_events(lake: Lake, extraction: Extraction, hours: DataFrame, write: Callable[[DataFrame], Written]) -> None:
+    """Write the final rows of each hour and fill the quarantine. The cursor moves only once both are done."""
+
     def write_last_runs() -> int | None:
         last_value = hours.where("loaded").agg(F.max("last_value")).first()[0]
         if last_value is not None:

@@ -90,7 +90,8 @@ FROM batch_4
 
 def _daily_run(number: int) -> str:
     run_at = f"({ms('2023-12-27 00:30:00')} + {number} * 86400000::BIGINT)"
-    return f"""{_batch(f"batch_{number}", f"(SELECT {_window_start('saved', run_at)} FROM cursor_{number - 1})", run_at)},
+    start = f"(SELECT {_window_start('saved', run_at)} FROM cursor_{number - 1})"
+    return f"""{_batch(f"batch_{number}", start, run_at)},
 cursor_{number} AS MATERIALIZED (SELECT greatest((FROM cursor_{number - 1}), max(time)) AS saved FROM batch_{number}),
 {_replaced(f"table_{number}", f"table_{number - 1}", f"batch_{number}")}"""
 
@@ -121,7 +122,8 @@ QUALIFY run_at = max(run_at) OVER (PARTITION BY {floor_hour("time")})
 PAYLOAD_FILES_LOAD = f"""
 WITH {FEATURES},
 loaded AS (
-    SELECT response_id, count(time) AS n, min(time) AS first_time, max(time) AS last_time FROM all_features GROUP BY ALL)
+    SELECT response_id, count(time) AS n, min(time) AS first_time, max(time) AS last_time
+    FROM all_features GROUP BY ALL)
 SELECT response_id, document IS NULL AS corrupt, CASE WHEN NOT corrupt THEN len(items) END AS n_features,
        CASE WHEN NOT corrupt THEN coalesce(n, 0) END AS n_loaded, first_time, last_time
 FROM documents LEFT JOIN loaded USING (response_id)

@@ -85,7 +85,8 @@ SELECT response_id, feature_index, property_name, declared_type, found_type,
        CASE WHEN declared_type = 'bigint' AND found_type = 'number' THEN 'lossy' ELSE 'wrong_type' END AS reason
 FROM checked
 WHERE CASE declared_type WHEN 'string' THEN found_type <> 'string' WHEN 'double' THEN found_type <> 'number'
-      WHEN 'bigint' THEN found_type <> 'number' OR number <> floor(number) OR try_cast(content::VARCHAR AS BIGINT) IS NULL
+      WHEN 'bigint' THEN found_type <> 'number' OR number <> floor(number)
+                         OR try_cast(content::VARCHAR AS BIGINT) IS NULL
       END
 """
 

@@ -45,7 +45,8 @@ def current(name: str = "current_events", among: str = "true") -> str:
 
 
 def json_integer(key: str) -> str:
-    return f"CASE WHEN json_type(props, '$.{key}') IN ('BIGINT', 'UBIGINT') THEN try_cast(props ->> '$.{key}' AS BIGINT) END"
+    is_integer = f"json_type(props, '$.{key}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN try_cast(props ->> '$.{key}' AS BIGINT) END"
 
 
 def json_number(key: str) -> str:

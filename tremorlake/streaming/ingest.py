@@ -50,9 +50,10 @@ def upsert_events(versions: DataFrame, lake: Lake, columns: Sequence[str], min_m
     }
 
 
-def emit_versions_once(versions: DataFrame, table: Table) -> Job:
-    """Append one row per id and `updated` to `table`, and never revise it."""
-    return {"versions": append_exactly_once(drop_repeats(versions.dropna(subset="id"), ["id", "updated"]), table)}
+def emit_versions_once(versions: DataFrame, table: Table, remember: str | None = None) -> Job:
+    """Append one row per id and `updated` to `table`, and never revise it. See `drop_repeats` for `remember`."""
+    first_arrivals = drop_repeats(versions.dropna(subset="id"), ["id", "updated"], remember)
+    return {"versions": append_exactly_once(first_arrivals, table)}
 
 
 def ingest_responses(responses: DataFrame, lake: Lake, schema: StructType | None = EVENT_PROPERTIES) -> Job:

@@ -29,4 +29,5 @@ def poll_service(lake: Lake, service: Service, policy: ResumePolicy = ResumePoli
 
     lake.spark.dataSource.register(PollClock)
     options = {} if clock is None else {"clock": str(clock)}
-    return {"polls": lake.spark.readStream.format(PollClock.name()).options(**options).load().writeStream.foreachBatch(poll)}
+    ticks = lake.spark.readStream.format(PollClock.name()).options(**options).load()
+    return {"polls": ticks.writeStream.foreachBatch(poll)}

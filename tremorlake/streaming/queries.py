@@ -55,7 +55,7 @@ def stream_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = [
         lake.table(names.entity)
         .read_as(f"entry_no int, {names.column} string, response_id bigint")
-        .select(F.lit(names.entity).alias("endpoint"), "entry_no", F.col(names.column).alias("entry_name"), "response_id")
+        .selectExpr(f"'{names.entity}' AS endpoint", "entry_no", f"{names.column} AS entry_name", "response_id")
         for names in NAME_LISTS
     ]
     return reduce(DataFrame.union, lists)
@@ -65,7 +65,8 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final live figures per catalog and hour of event time."""
     lake = Lake.in_scratch(spark)
     replay = Replay(lake)
-    replay.run(monitors.track_hourly_activity(_version_stream(replay, spark, data_dir, "catalog_name", "time", "mag"), lake))
+    versions = _version_stream(replay, spark, data_dir, "catalog_name", "time", "mag")
+    replay.run(monitors.track_hourly_activity(versions, lake))
     columns = "catalog_name string, hour_start bigint, n_messages bigint, n_late bigint, max_mag double"
     return monitors.live_table(lake, "hourly_activity").read_as(columns)
 
@@ -97,7 +98,8 @@ def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final bursts of activity per catalog."""
     lake = Lake.in_scratch(spark)
     replay = Replay(lake)
-    replay.run(monitors.track_bursts(_version_stream(replay, spark, data_dir, "id", "catalog_name", "time", "mag"), lake))
+    versions = _version_stream(replay, spark, data_dir, "id", "catalog_name", "time", "mag")
+    replay.run(monitors.track_bursts(versions, lake))
     return monitors.read_bursts(lake)
 
 

@@ -46,7 +46,8 @@ marked AS (
            coalesce(time - lag(time) OVER (PARTITION BY catalog_name ORDER BY time) > 1800000, true) AS opens
     FROM versions WHERE id IS NOT NULL AND catalog_name IS NOT NULL AND time IS NOT NULL AND mag >= 2.5),
 numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY catalog_name ORDER BY time) AS burst FROM marked)
-SELECT catalog_name, min(time) AS first_time, max(time) AS last_time, count(DISTINCT id) AS n_events, max(mag) AS max_mag
+SELECT catalog_name, min(time) AS first_time, max(time) AS last_time,
+       count(DISTINCT id) AS n_events, max(mag) AS max_mag
 FROM numbered GROUP BY catalog_name, burst HAVING n_events >= 5
 """
 

@@ -5,11 +5,15 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_repeats(stream: DataFrame, keys: Sequence[str], remember: str | None = None) -> DataFrame:
     """Pass on one row per key, however late its repeats arrive. Null counts as a value.
 
+    To bound the state, `remember` keys only for an interval such as `7 days` after they are processed. A repeat
+    that comes later than that passes again, but a new key is never dropped for being late.
+
     A streaming `dropDuplicates` sends every copy to the task that owns the key. Thinning the copies where they
     are read keeps a flood of one message from all landing on that task.
     """
@@ -21,4 +25,8 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             first_rows = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
             yield batch.take(first_rows.combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    thinned = stream.mapInArrow(thin, stream.schema)
+    if remember is None:
+        return thinned.dropDuplicates(keys)
+    arrived = thinned.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
+    return arrived.dropDuplicatesWithinWatermark(keys).drop("_arrived")

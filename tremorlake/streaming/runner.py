@@ -46,7 +46,8 @@ def start(spark: SparkSession, job: Job, checkpoint: str, **trigger) -> list[Str
     settings = dict(STREAM_SETTINGS)
     if is_local(spark):
         # Each shuffle partition becomes a state store, and one machine gains nothing from more stores than cores.
-        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(stores)
     with session_settings(spark, settings):
         return [
             (sink.trigger(**trigger) if trigger else sink).option("checkpointLocation", f"{checkpoint}/{name}").start()

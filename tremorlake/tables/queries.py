@@ -90,7 +90,7 @@ def partition_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, layout, version, last operation and cursor of the three bronze tables."""
-    tables = {entity: read_input(spark, data_dir, f"stored_{entity}") for entity in (EVENTS, "catalogs", "contributors")}
+    tables = {name: read_input(spark, data_dir, f"stored_{name}") for name in (EVENTS, "catalogs", "contributors")}
     return summarize_tables(tables, {EVENTS: HOUR_COLUMNS}, read_input(spark, data_dir, "run_audit"))
 
 
