@@ -1,6 +1,7 @@
 """Properties of the physical plans and of the scratch folder that matter on a cluster."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -80,6 +81,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_root(cluster)
 
 
+def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with ExitStack() as first:
+        first.enter_context(session_settings(spark, {name: "7"}))
+        with session_settings(spark, {name: "7"}):
+            first.close()
+            assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
+
+
 def test_session_settings_are_put_back(spark):
     names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
     before = [spark.conf.get(name, None) for name in names]

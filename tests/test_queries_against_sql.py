@@ -1,5 +1,6 @@
 """Every ready-made query that SQL can state, against DuckDB on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -22,10 +23,23 @@ def statement_of(name):
     return find_spec(module) and getattr(import_module(module), STATEMENT_NAMES.get(name, name.upper()), None)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(spark, data_dir, name):
+def compare(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     if "files_before" in result.columns:
         assert result.where("files_before < n_appends").isEmpty()
         result = result.drop("files_before")
     assert_matches_sql(result, statement_of(name), data_dir, JSON_COLUMNS.get(name, ()))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, running side by side, because each spends most of its time between small jobs."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(compare, spark, data_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

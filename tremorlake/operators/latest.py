@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.values import as_column
+from tremorlake.functions.values import quoted
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -13,6 +13,6 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     This is an aggregate, so every task sends on one row per key and a hot key costs no more than another.
     """
-    others = [as_column(name) for name in frame.columns if name not in keys]
+    others = [quoted(name) for name in frame.columns if name not in keys]
     latest = frame.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
     return latest.select(*keys, "_latest.*")

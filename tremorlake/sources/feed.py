@@ -46,14 +46,18 @@ def is_withdrawn() -> Column:
     return F.col("status").eqNullSafe("deleted")
 
 
+def event_struct(columns: Sequence[str]) -> Column:
+    """The `columns` other than `id` as one value, so that they come together from the same version."""
+    return F.expr(f"struct({', '.join(quoted(name) for name in columns if name != 'id')})")
+
+
 def current_events(versions: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
     """`id` and `columns` of each event's newest version, if that version satisfies `where`.
 
     An older version never stands in for a newest one that fails the condition.
     """
-    kept = F.struct(*[quoted(name) for name in columns if name != "id"])
     # A version that fails the condition can only outrank others, so it goes through the shuffle without values.
-    event = kept if where is None else F.when(where, kept)
+    event = event_struct(columns) if where is None else F.when(where, event_struct(columns))
     return _newest(versions.select("id", *VERSION_ORDER, event.alias("event")))
 
 
@@ -76,7 +80,7 @@ class FeedSource:
     def __call__(self, window: TimeWindow, run_at: int) -> DataFrame:
         versions = event_versions(self.feed).where(F.col("published_at") <= run_at)
         wanted = window.holds("time") & reaches(self.min_magnitude)
-        event = F.struct(*[quoted(name) for name in payload_columns(self.feed) if name != "id"])
+        event = event_struct(payload_columns(self.feed))
         # Two scans: all columns of the window, which the time filter prunes, and a few of everything else.
         candidates = versions.where(wanted).select("id", *VERSION_ORDER, event.alias("event"))
         rivals = versions.where(~is_true(wanted)).select("id", *VERSION_ORDER)

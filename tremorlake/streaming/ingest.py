@@ -13,7 +13,7 @@ from tremorlake.plans.quarantine import set_aside
 from tremorlake.session import concurrently
 from tremorlake.sources.extract import extract_events
 from tremorlake.sources.features import EVENT_PROPERTIES
-from tremorlake.sources.feed import VERSION_ORDER, reaches
+from tremorlake.sources.feed import VERSION_ORDER, event_struct, reaches
 from tremorlake.sources.request import EVENTS_ENDPOINT, MIN_MAGNITUDE
 from tremorlake.sources.responses import NAME_LISTS, NameList, decode_list_responses
 from tremorlake.streaming.repeats import drop_repeats
@@ -33,7 +33,7 @@ def upsert_events(versions: DataFrame, lake: Lake, columns: Sequence[str], min_m
     """
     usable = F.col("id").isNotNull() & is_instant("time")
     qualifies = reaches(min_magnitude)
-    event = F.when(qualifies, F.struct(*[name for name in columns if name != "id"]))
+    event = F.when(qualifies, event_struct(columns))
     winners = versions.where(usable).groupBy("id").agg(
         F.max_by(event, F.struct(*VERSION_ORDER)).alias("event"),
         F.collect_set(F.when(qualifies, floor_to("time", HOUR_MS))).alias("hours"),

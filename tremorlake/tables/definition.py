@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from tremorlake.functions.values import as_column, quoted
+from tremorlake.functions.values import as_column
 from tremorlake.session import session_settings
 from tremorlake.storage import holds_data
 
@@ -47,13 +47,14 @@ class Definition:
         A new column of nothing but untyped nulls is left out, as it would fix a useless type.
         """
         stored = {field.name.lower(): field for field in self.schema}
-        return batch.select(
-            [
-                _as_stored(field, stored.get(field.name.lower(), field))
-                for field in batch.schema
-                if field.name.lower() in stored or not isinstance(field.dataType, NullType)
-            ]
-        )
+        targets = {field.name: stored.get(field.name.lower(), field) for field in batch.schema}
+        blank = [name for name, target in targets.items() if isinstance(target.dataType, NullType)]
+        changes = {
+            targets[field.name].name: _converted(field, targets[field.name])
+            for field in batch.schema
+            if field.simpleString() != targets[field.name].simpleString()
+        }
+        return batch.withColumns(changes).drop(*blank) if changes or blank else batch
 
 
 def infer_definition(spark: SparkSession, path: str) -> Definition | None:
@@ -74,16 +75,11 @@ def infer_definition(spark: SparkSession, path: str) -> Definition | None:
     return Definition(rows.schema, tuple(name for name in folders if name in rows.columns), {})
 
 
-def _as_stored(field: StructField, stored: StructField) -> Column | str:
-    if field.dataType.simpleString() == stored.dataType.simpleString():
-        return quoted(stored.name)
+def _converted(field: StructField, stored: StructField) -> Column:
     value = as_column(field.name)
     converted = value.try_cast(stored.dataType)
-    if isinstance(field.dataType, NullType):
-        return converted.alias(stored.name)
+    if isinstance(field.dataType, NullType) or field.dataType.simpleString() == stored.dataType.simpleString():
+        return converted
     complaint = F.lit(f"Column {stored.name} is {stored.dataType.simpleString()} and cannot hold ")
-    return (
-        F.when(converted.try_cast(field.dataType).eqNullSafe(value), converted)
-        .otherwise(F.raise_error(F.concat(complaint, value.cast("string"))))
-        .alias(stored.name)
-    )
+    lossless = converted.try_cast(field.dataType).eqNullSafe(value)
+    return F.when(lossless, converted).otherwise(F.raise_error(F.concat(complaint, value.cast("string"))))
