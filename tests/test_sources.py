@@ -146,6 +146,13 @@ def test_newest_events_shows_that_it_was_cut(spark):
     assert rows_of(newest_events(events, 3), "row_no", "id", "n_matching") == [(1, "c", 4), (2, "a", 4), (3, "b", 4)]
 
 
+@pytest.mark.parametrize("limit", [1, 10, 100, 1000])
+def test_narrowing_to_the_latest_times_never_loses_a_top_event(spark, limit):
+    events = spark.range(20_000, numPartitions=8).selectExpr("string(id) AS id", "id div 7 AS time")
+    expected = sorted(((-(n // 7), str(n)) for n in range(20_000)))[:limit]
+    assert rows_of(newest_events(events, limit), "row_no", "id") == [(n, id) for n, (_, id) in enumerate(expected, 1)]
+
+
 def test_request_targets_floor_to_seconds_and_leave_out_missing_bounds(spark):
     planned = responses_of(spark, {"endpoint": "query", "window_end": -1}, {"endpoint": "catalogs", "row_limit": 5})
     assert values_of(planned.select(request_target().alias("target")), "target") == [

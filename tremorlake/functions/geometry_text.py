@@ -11,6 +11,10 @@ from tremorlake.functions.json_values import as_type, with_json_object
 
 COORDINATES = ("longitude", "latitude", "depth_km")
 
+# Nearly every geometry is a plain point. Matching that is many times cheaper than starting a JSON parser per row.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_PLAIN_POINT = rf'\A\{{"type": ?"Point", ?"coordinates": ?\[({_NUMBER}(?:, ?{_NUMBER}){{0,2}})\]\}}\z'
+
 # A quoted string of either style, a stretch between strings, or a quote that is never closed.
 _PIECE = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++|['"]"""
 
@@ -29,19 +33,21 @@ def with_parsed_geometry(rows: DataFrame) -> DataFrame:
     otherwise `broken`. A coordinate that is absent or not a number is null.
     """
     text = F.col("geometry")
-    parsed = with_json_object(
-        rows.withColumn("geometry_json", python_text_as_json(text)),
-        F.col("geometry_json"),
-        "struct<coordinates: array<variant>>",
-    )
-    readable = F.col("document").isNotNull()
+    respelt = rows.withColumn("geometry_json", python_text_as_json(text))
+    matched = respelt.withColumn("_numbers", F.regexp_extract("geometry_json", _PLAIN_POINT, 1))
+    is_plain = F.col("_numbers") != ""
+    parsed = with_json_object(matched, F.when(~is_plain, F.col("geometry_json")), "struct<coordinates: array<variant>>")
+
+    def coordinate(at: int) -> Column:
+        from_document = F.expr(as_type(f"get(document.coordinates, {at})", DoubleType()))
+        return F.when(is_plain, F.get(F.split("_numbers", ","), at).cast("double")).otherwise(from_document)
+
+    readable = is_plain | F.col("document").isNotNull()
     state = F.when(text.isNull() | (text == "None"), "missing").when(readable, "ok").otherwise("broken")
-    coordinates = {
-        name: F.expr(as_type(f"get(document.coordinates, {at})", DoubleType())) for at, name in enumerate(COORDINATES)
-    }
+    coordinates = {name: coordinate(at) for at, name in enumerate(COORDINATES)}
     return parsed.withColumns(
         {"geometry_state": state, "geometry_json": F.when(readable, F.col("geometry_json")), **coordinates}
-    ).drop("well_formed", "document")
+    ).drop("_numbers", "well_formed", "document")
 
 
 def python_text_as_json(text: Column) -> Column:

@@ -16,6 +16,9 @@ VERSION_ORDER = ("updated", "message_id")
 # From this magnitude on, an event raises an alert and is expected to have aftershocks.
 STRONG_MAGNITUDE = 5.0
 
+_TAIL_SHARES = (0.001, 0.01, 0.1)
+_QUANTILE_ACCURACY = 4_000
+
 
 def payload_columns(feed: DataFrame) -> list[str]:
     """The columns that describe an event, as opposed to the message that carried it."""
@@ -63,11 +66,16 @@ def current_events(versions: DataFrame, columns: Sequence[str], where: Column |
 
 def newest_events(events: DataFrame, limit: int) -> DataFrame:
     """The `limit` latest events, numbered in `row_no`. `n_matching` above `limit` shows that some were cut."""
-    total = events.agg(F.count("time")).scalar()
+    # Every task would otherwise send its own top `limit` rows to the last one. A quantile that certainly has enough
+    # events above it, even allowing for its error, rules out most of them first.
+    quantiles = F.percentile_approx("time", [1 - share for share in _TAIL_SHARES], _QUANTILE_ACCURACY)
+    safe = [F.when(F.count("time") * share >= 2 * limit, quantiles[at]) for at, share in enumerate(_TAIL_SHARES)]
+    summary = events.agg(F.struct(F.count("time").alias("total"), F.coalesce(*safe, F.min("time")).alias("floor")))
+
     order = (F.desc("time"), F.asc("id"))
-    # Each task keeps its own top rows, so the last task receives a bounded number, already in order.
-    top = events.orderBy(*order).limit(limit)
-    return top.withColumns({"row_no": F.row_number().over(Window.orderBy(*order)), "n_matching": total})
+    top = events.where(F.col("time") >= summary.scalar()["floor"]).orderBy(*order).limit(limit)
+    row_no = F.row_number().over(Window.orderBy(*order))
+    return top.withColumns({"row_no": row_no, "n_matching": summary.scalar()["total"]})
 
 
 @dataclass(frozen=True)

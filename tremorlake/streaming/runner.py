@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tremorlake.scratch import staged
 from tremorlake.session import is_local, session_settings, shuffle_partitions
+from tremorlake.storage import qualified_uri
 from tremorlake.tables.table import Table
 
 Job = Mapping[str, DataStreamWriter]
@@ -22,6 +23,13 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On local files Spark's default checkpoint writer starts several processes for every rename; this one does not.
+LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append") -> DataStreamWriter:
     """A sink that gives each batch to `handle`, which must be safe to repeat, as a restart replays a batch.
@@ -48,6 +56,8 @@ def start(spark: SparkSession, job: Job, checkpoint: str, **trigger) -> list[Str
         # Each shuffle partition becomes a state store, and one machine gains nothing from more stores than cores.
         stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(stores)
+    if qualified_uri(spark, checkpoint).startswith("file:"):
+        settings |= LOCAL_CHECKPOINT_SETTINGS
     with session_settings(spark, settings):
         return [
             (sink.trigger(**trigger) if trigger else sink).option("checkpointLocation", f"{checkpoint}/{name}").start()

@@ -39,10 +39,11 @@ def export_geojson(events: DataFrame, path: str, page_size: int = PAGE_SIZE) ->
     # A fixed number of tasks, as building documents and opening files cost more than the bytes suggest.
     paged = paged.repartition(shuffle_partitions(events.sparkSession), *page)
 
-    feature = F.struct(
-        F.lit("Feature").alias("type"), "id", F.parse_json("geometry_json").alias("geometry"), "properties"
-    )
-    item = F.struct("position", F.to_json(feature, {"ignoreNullFields": "false"}).alias("text"))
+    members = F.to_json(F.struct("id", "properties"), {"ignoreNullFields": "false"})
+    # The geometry is valid JSON text already, and only has to fit on the document's one line.
+    geometry = F.coalesce(F.regexp_replace("geometry_json", r"[\r\n]", " "), F.lit("null"))
+    feature = F.concat(F.lit('{"type":"Feature","geometry":'), geometry, F.lit(","), F.substr(members, F.lit(2)))
+    item = F.struct("position", feature.alias("text"))
     pages = with_parsed_geometry(paged).groupBy(*page).agg(F.sort_array(F.collect_list(item)).alias("items"))
     document = F.format_string(
         '{"type":"FeatureCollection","metadata":{"page":%d,"count":%d},"features":[%s]}',
