@@ -6,11 +6,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tremorlake.analytics import queries as analytics
 from tremorlake.inputs import read_input
+from tremorlake.plans.incremental import TableSource
 from tremorlake.query_index import ready_made_queries
-from tremorlake.scratch import scratch_root, staged
+from tremorlake.scratch import materialize, scratch_root, staged
 from tremorlake.session import session_settings
 from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, unnest_features
 from tremorlake.sources.feed import FeedSource
@@ -42,9 +44,9 @@ def test_a_filter_on_decoded_lists_does_not_parse_them_again(spark, data_dir, pl
 
 def test_a_load_reads_wide_rows_only_within_its_window(spark, data_dir, plan_of):
     plan = plan_of(FeedSource(read_input(spark, data_dir, "event_feed"))(TimeWindow(1000, 2000), 3000))
-    wide, narrow = re.findall(r"PushedFilters: .*\nReadSchema: .*", plan)
+    wide, *narrow = re.findall(r"PushedFilters: .*\nReadSchema: .*", plan)
     assert "GreaterThanOrEqual(properties.time,1000)" in wide and "remark" in wide
-    assert "remark" not in narrow and "geometry" not in narrow
+    assert narrow and not any("remark" in scan or "geometry" in scan for scan in narrow)
 
 
 def test_the_daily_top_reads_few_fields_and_trims_before_each_shuffle(spark, data_dir, plan_of):
@@ -68,6 +70,26 @@ def test_totals_grids_and_neighbours_need_no_join_of_all_pairs(spark, data_dir,
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_a_window_over_timestamps_reaches_the_scan(spark, data_dir, plan_of):
+    plan = plan_of(TableSource(read_input(spark, data_dir, "events"), "ts")(TimeWindow(0, 999), 0))
+    assert "GreaterThanOrEqual(ts,1970-01-01T00:00)" in plan and "LessThan(ts,1970-01-01T00:00:01)" in plan
+
+
+def test_a_join_with_a_stored_aggregate_splits_a_hot_key(spark, plan_of):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    as_on_a_large_table = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
+    }
+    with session_settings(spark, as_on_a_large_table):
+        joined = rows.join(materialize(rows.groupBy("key").count()), "key").agg(F.max("text"), F.max("count"))
+        joined.collect()
+        assert "skew=true" in plan_of(joined)
+
+
 def test_staged_rows_live_in_the_shared_folder_and_are_removed_afterwards(spark):
     with staged(spark.range(3)) as rows:
         folder = Path(rows.inputFiles()[0].removeprefix("file://")).parent

@@ -146,6 +146,12 @@ def test_the_command_line_ingests_backfills_rebuilds_and_maintains(lake, monkeyp
     assert lake.cursors.last_value("events") == at("01:50")
 
 
+def test_the_command_line_writes_a_ready_made_query(spark, data_dir, tmp_path):
+    output = str(tmp_path / "summary")
+    assert cli.main(["query", "table_summary", data_dir, f"--output={output}"]) == 0
+    assert values_of(spark.read.parquet(output), "entity") == ["catalogs", "contributors", "events"]
+
+
 def test_the_exit_code_tells_that_a_dataset_was_empty(lake, monkeypatch):
     monkeypatch.setattr(cli, "HttpTransport", lambda base_url: CannedTransport(()))
     assert cli.main(["ingest", f"--lake={lake.root}", "--base-url=https://quakes.example", "--max-parallel=2"]) == 1

@@ -75,7 +75,7 @@ def test_retention_keeps_an_old_last_write_and_cursor(spark):
     assert rows_of(retained_entries(entries, at("00:00")), "run_seq", "kept_for") == [(2, "cursor"), (3, "last_write")]
 
 
-def test_silence_and_bursts_are_judged_by_the_median_of_the_day_before(spark):
+def test_silence_and_bursts_are_measured_against_the_median_of_the_day_before(spark):
     volumes = [2] * 23 + [500, 0, 11]
     times = [("aa", hour * HOUR_MS) for hour, volume in enumerate(volumes) for _ in range(volume)]
     events = local_frame(spark, [*times, ("dormant", None)], "catalog_name string, time bigint")

@@ -128,7 +128,9 @@ def test_an_older_version_never_stands_in_for_the_current_one(spark):
     assert rows_of(current_events(versions, ["mag"], reaches())) == [("tied", 4.0)]
 
 
-def test_the_feed_answers_as_of_the_run_and_includes_both_ends(spark):
+@pytest.mark.parametrize("max_broadcast_ids", [100, 0], ids=["small window", "large window"])
+def test_the_feed_answers_as_of_the_run_and_includes_both_ends(spark, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr("tremorlake.sources.feed.MAX_BROADCAST_IDS", max_broadcast_ids)
     feed = feed_of(
         spark,
         message(1, "first", time=10, mag=2.5),

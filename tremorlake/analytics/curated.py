@@ -1,5 +1,7 @@
 """Typed, checked tables derived from the raw feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tremorlake.functions.times import HOUR_MS, floor_to, is_instant
 from tremorlake.operators.latest import latest_per_key
 from tremorlake.operators.ordered import following, previous, rows_before, with_running
 from tremorlake.scratch import staged
+from tremorlake.session import concurrently
 from tremorlake.sources.feed import current_events, is_withdrawn
 from tremorlake.tables.table import Table
 
@@ -38,8 +41,11 @@ def check_events(versions: DataFrame) -> DataFrame:
 def publish_validated_events(versions: DataFrame, valid: Table, quarantine: Table) -> None:
     """Overwrite both tables, so that each current event is in exactly one of them."""
     with staged(check_events(versions)) as events:
-        valid.overwrite(events.where(F.col("reject_reason").isNull()).drop("reject_reason"))
-        quarantine.overwrite(events.where(F.col("reject_reason").isNotNull()))
+        concurrently(
+            events.sparkSession,
+            partial(valid.overwrite, events.where(F.col("reject_reason").isNull()).drop("reject_reason")),
+            partial(quarantine.overwrite, events.where(F.col("reject_reason").isNotNull())),
+        )
 
 
 def revision_history(versions: DataFrame) -> DataFrame:

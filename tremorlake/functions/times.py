@@ -8,7 +8,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from tremorlake.functions.values import ColumnOrName, as_column, quoted
 
@@ -98,6 +98,15 @@ def epoch_millis(frame: DataFrame, name: str) -> Column:
     return value.try_cast("bigint")
 
 
+def time_literal(millis: int, data_type: DataType) -> Column:
+    """An instant as a constant to compare with a time column of that type, in a filter that reaches the scan."""
+    if isinstance(data_type, TimestampType):
+        return F.timestamp_millis(F.lit(millis))
+    if isinstance(data_type, TimestampNTZType):
+        return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL {millis:d} MILLISECONDS")
+    return F.lit(millis)
+
+
 def _date(name: str) -> str:
     return f"date_from_unix_date(try_cast(floor({quoted(name)} / {DAY_MS}) AS int))"
 

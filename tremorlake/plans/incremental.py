@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import epoch_millis, hour_columns, is_instant, stamp
+from tremorlake.functions.times import epoch_millis, hour_columns, is_instant, stamp, time_literal
+from tremorlake.functions.values import as_column
 from tremorlake.operators.profile import drop_empty_columns, filled_counts
 from tremorlake.outcomes import APPEND, EMPTY, FAILED, OK, REPLACE_PARTITIONS, Outcome
 from tremorlake.plans.windows import ResumePolicy
@@ -32,8 +33,11 @@ class TableSource:
     time_column: str = "time"
 
     def __call__(self, window: TimeWindow, run_at: int) -> DataFrame:
-        time = epoch_millis(self.rows, self.time_column)
-        return self.rows.where(window.holds(time) | time.isNull() if window.start is None else window.holds(time))
+        time, data_type = as_column(self.time_column), self.rows.schema[self.time_column].dataType
+        in_time = time < time_literal(window.end + 1, data_type)
+        if window.start is None:
+            return self.rows.where(in_time | time.isNull())
+        return self.rows.where(in_time & (time >= time_literal(window.start, data_type)))
 
 
 class LoadResult(NamedTuple):

@@ -149,9 +149,9 @@ def _hours_by_run(extraction: Extraction) -> DataFrame:
         F.count("time").alias("n_rows"), F.max("time").alias("last_value"), F.count("failure_reason").alias("failed")
     )
     failed = F.sum("failed").over(Window.partitionBy("run_at")) > 0
-    judged = hours.withColumns({"failed": failed, "loaded": ~failed & (F.col("n_rows") > 0)})
+    marked = hours.withColumns({"failed": failed, "loaded": ~failed & (F.col("n_rows") > 0)})
     last_run = F.max(F.when(F.col("loaded"), F.col("run_at"))).over(Window.partitionBy(*HOUR_COLUMNS))
-    return materialize(judged.withColumn("final", F.col("run_at") == last_run))
+    return materialize(marked.withColumn("final", F.col("run_at") == last_run))
 
 
 def _store_events(lake: Lake, extraction: Extraction, hours: DataFrame, write: Callable[[DataFrame], Written]) -> None:

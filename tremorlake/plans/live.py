@@ -2,16 +2,18 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.functions.times import day_text
 from tremorlake.outcomes import FAILED, OUTCOME_SCHEMA, OVERWRITE, Outcome
 from tremorlake.plans.incremental import IncrementalLoad, LoadFailed
 from tremorlake.plans.lookups import replace_lookup
 from tremorlake.plans.report import RunReport
 from tremorlake.plans.windows import ResumePolicy
-from tremorlake.session import local_frame
+from tremorlake.session import concurrently, local_frame
 from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, has_time_key, unnest_features
 from tremorlake.sources.properties import discover_schema
 from tremorlake.sources.request import TimeWindow
@@ -29,7 +31,7 @@ class IncompleteWindow(RuntimeError):
 
 def landing_table(lake: Lake) -> Table:
     """The raw responses of all live runs. A fetch that is repeated replaces its earlier responses."""
-    return lake.table("responses", ["run_at", "fetch"], layer="landing")
+    return lake.table("responses", ["run_day", "run_at", "fetch"], layer="landing")
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class ServiceSource:
 
 def run_ingestion(lake: Lake, service: Service, run_at: int, policy: ResumePolicy = ResumePolicy()) -> RunReport:
     """Refresh both lookup tables and load the new events. A dataset that fails does not stop the others."""
-    outcomes = [_refresh(lake, service, names, run_at) for names in NAME_LISTS]
+    outcomes = concurrently(lake.spark, *[partial(_refresh, lake, service, names, run_at) for names in NAME_LISTS])
     lake.run_log.record(*outcomes)
     try:
         outcomes.append(IncrementalLoad(lake, ServiceSource(lake, service), policy=policy).run(run_at).outcome)
@@ -80,4 +82,5 @@ def _refresh(lake: Lake, service: Service, names: NameList, run_at: int) -> Outc
 
 def _land(lake: Lake, responses: DataFrame, fetch: str) -> DataFrame:
     table = landing_table(lake)
-    return table.read_partitions(table.replace_partitions(responses.withColumn("fetch", F.lit(fetch))).partitions)
+    written = table.replace_partitions(responses.withColumns({"run_day": day_text("run_at"), "fetch": F.lit(fetch)}))
+    return table.read_partitions(written.partitions)

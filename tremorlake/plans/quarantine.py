@@ -1,7 +1,10 @@
 """Keeping what an extraction could not use, so that nothing disappears without a trace."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tremorlake.functions.times import day_text
 from tremorlake.sources.extract import Extraction
 from tremorlake.tables.lake import Lake
 
@@ -12,6 +15,11 @@ REJECTED_FEATURES = "rejected_features"
 def set_aside(lake: Lake, extraction: Extraction, rejected: DataFrame | None = None) -> None:
     """Quarantine, once each, the unusable documents and the `rejected` rows: by default those without a usable time."""
     if extraction.n_failures:
-        lake.quarantine(FAILED_DOCUMENTS).append_new(extraction.failures(), extraction.origin)
+        _quarantine(lake, FAILED_DOCUMENTS, extraction.failures(), extraction.origin)
     if extraction.n_rejects:
-        lake.quarantine(REJECTED_FEATURES).append_new(extraction.rejects(rejected), extraction.position)
+        _quarantine(lake, REJECTED_FEATURES, extraction.rejects(rejected), extraction.position)
+
+
+def _quarantine(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    # By day, so that looking for rows that are there already does not read the whole history.
+    lake.quarantine(name, ["run_day"]).append_new(rows.withColumn("run_day", day_text("run_at")), keys)

@@ -2,7 +2,8 @@
 
 Lineage is cut by writing Parquet under `spark.checkpoint.dir`. Unlike a cache this survives the loss
 of executors, later passes read only the columns they need, and Spark knows the size of the result
-when it chooses a join strategy.
+when it chooses a join strategy. It also lets Spark split a hot key in a join with an aggregate, which
+it cannot do while the join would reuse the aggregate's own shuffle.
 """
 
 import tempfile

@@ -16,6 +16,9 @@ VERSION_ORDER = ("updated", "message_id")
 # From this magnitude on, an event raises an alert and is expected to have aftershocks.
 STRONG_MAGNITUDE = 5.0
 
+# Eight bytes each.
+MAX_BROADCAST_IDS = 2_000_000
+
 _TAIL_SHARES = (0.001, 0.01, 0.1)
 _QUANTILE_ACCURACY = 4_000
 
@@ -92,6 +95,10 @@ class FeedSource:
         # Two scans: all columns of the window, which the time filter prunes, and a few of everything else.
         candidates = versions.where(wanted).select("id", *VERSION_ORDER, event.alias("event"))
         rivals = versions.where(~is_true(wanted)).select("id", *VERSION_ORDER)
+        if candidates.count() <= MAX_BROADCAST_IDS:
+            # The usual case, a short window of a long feed: only other versions of its own events are shuffled.
+            in_window = F.broadcast(candidates.select(F.xxhash64("id").alias("id_hash")))
+            rivals = rivals.join(in_window, F.expr("xxhash64(id) = id_hash"), "left_semi")
         return _newest(candidates.unionByName(rivals, allowMissingColumns=True))
 
 

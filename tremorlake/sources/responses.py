@@ -52,7 +52,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """Decode responses of any endpoint."""
     tag = F.when(F.col("endpoint") == CATALOGS.entity, CATALOGS.tag).otherwise(CONTRIBUTORS.tag)
     entries = xml_entries(F.when(F.col("body_format") == "xml", F.col("body")), tag)
-    return _judged(_with_format(responses).withColumn("entries", entries), F.col("entries").isNotNull())
+    return _with_verdict(_with_format(responses).withColumn("entries", entries), F.col("entries").isNotNull())
 
 
 def decode_list_responses(responses: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def decode_event_responses(responses: DataFrame) -> DataFrame:
     """
     events = _with_format(responses.where(F.col("endpoint") == EVENTS_ENDPOINT))
     no_entries = F.lit(None).cast("array<string>")
-    return _judged(events.withColumn("entries", no_entries), F.col("body").isNotNull()).drop("entries")
+    return _with_verdict(events.withColumn("entries", no_entries), F.col("body").isNotNull()).drop("entries")
 
 
 def _with_format(responses: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def _with_format(responses: DataFrame) -> DataFrame:
     return responses.withColumn("body_format", F.when(succeeded(), detected))
 
 
-def _judged(responses: DataFrame, well_formed_xml: Column) -> DataFrame:
+def _with_verdict(responses: DataFrame, well_formed_xml: Column) -> DataFrame:
     is_json, wants_events = F.col("body_format") == "json", F.col("endpoint") == EVENTS_ENDPOINT
     parsed = with_json_object(responses, F.when(is_json, F.col("body")), FEATURE_COLLECTION)
     reason = (
