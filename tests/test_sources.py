@@ -221,7 +221,8 @@ def test_payload_files_round_trip(spark, tmp_path):
     folder = str(tmp_path / "with space")
     assert write_payload_files(local_frame(spark, bodies.items(), "file_name string, body string"), folder) == 3
     assert {path.name: path.read_text("utf-8") for path in Path(folder).iterdir()} == bodies
-    documents = read_payload_files(spark, folder).selectExpr("source_file", "reason", "array_size(features)")
+    file_name = "substring_index(source_file, '/', -1)"
+    documents = read_payload_files(spark, folder).selectExpr(file_name, "reason", "array_size(features)")
     assert rows_of(documents) == [
         ("1.json", None, 2),
         ("2.json", "parse_error", None),

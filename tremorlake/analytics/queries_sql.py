@@ -84,8 +84,9 @@ CROSS_CATALOG_DUPLICATES = f"""
 WITH {CURRENT_EVENTS},
 located AS (SELECT id, catalog_name, time, longitude, latitude FROM current_events WHERE {LOCATED})
 SELECT a.id, b.id AS match_id, b.time - a.time AS time_diff_ms, {_DISTANCE} AS distance_km
-FROM located AS a JOIN located AS b ON b.time BETWEEN a.time - 10000 AND a.time + 10000
-WHERE a.catalog_name <> b.catalog_name AND distance_km <= 30
+FROM (SELECT *, time // 10000 + unnest([-1, 0, 1]) AS step FROM located) AS a
+JOIN located AS b ON b.time // 10000 = a.step
+WHERE abs(time_diff_ms) <= 10000 AND a.catalog_name <> b.catalog_name AND distance_km <= 30
 QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY abs(b.time - a.time), b.id) = 1
 """
 

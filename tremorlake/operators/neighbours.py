@@ -16,7 +16,7 @@ from tremorlake.functions.geo import chord_length, distance_km, unit_vector
 from tremorlake.scratch import materialize
 
 # The first pass is narrowed until no slot has more candidates than this; each later pass is this much wider.
-SMALL_SLOT = 64
+SMALL_SLOT = 256
 WIDENING = 16
 
 _AXES = ("x", "y", "z")
@@ -70,8 +70,9 @@ class NeighbourSearch:
     def _grid(self, reach: int) -> dict[str, tuple[float, float, float]]:
         """For each dimension: how far an event looks down and up, and the size of a slot."""
         earliest, latest = self._offsets(reach)
-        space = dict.fromkeys(_AXES, (-self._chord, self._chord, 4 * self._chord))
-        return {**space, "time": (earliest, latest, latest - earliest + 1)}
+        # Slots are larger than the search, so that an event visits about three of them instead of sixteen.
+        space = dict.fromkeys(_AXES, (-self._chord, self._chord, 8 * self._chord))
+        return {**space, "time": (earliest, latest, 2 * (latest - earliest) + 1)}
 
     def _own_slot(self, reach: int) -> Column:
         indices = [F.floor(F.col(f"match_{name}") / size) for name, (_, _, size) in self._grid(reach).items()]

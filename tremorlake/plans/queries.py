@@ -146,7 +146,7 @@ def payload_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = read_responses(spark, data_dir).where(has_payload)
     write_payload_files(payloads.withColumn("file_name", F.format_string("%d.json", "response_id")), folder)
     files = load_payload_files(lake, folder, now())
-    response_id = F.substring_index("source_file", ".", 1).cast("bigint").alias("response_id")
+    response_id = F.regexp_extract("source_file", r"/(-?\d+)\.json$", 1).cast("bigint").alias("response_id")
     return files.select(response_id, "corrupt", "n_features", "n_loaded", "first_time", "last_time")
 
 

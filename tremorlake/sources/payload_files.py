@@ -38,8 +38,10 @@ def write_payload_files(payloads: DataFrame, folder: str) -> int:
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One decoded document per non-empty file: its `source_file`, its `features`, and a `reason` if corrupt."""
-    files = spark.read.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("source_file"), "value")
+    """One decoded document per non-empty file: its URI as `source_file`, its `features`, and a `reason` if corrupt."""
+    # The binary reader costs far less per file than the text reader.
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load(folder).selectExpr("path AS source_file", "string(content) AS value")
     # Spark packs only a few dozen small files into a task, which would leave as many small files downstream.
     files = files.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
     reason = F.when(~F.col("well_formed"), "parse_error").when(F.col("document").isNull(), "wrong_format")
