@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 
 def documents_of(spark: SparkSession, texts: Iterable[str | None], n_sources: int = 3) -> DataFrame:
     """Texts numbered from 0 and dealt over three partitions."""
-    rows = [(number, text, "en", f"src{number % n_sources}", text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [(n, text, "en", f"src{n % n_sources}", len(text or "")) for n, text in enumerate(texts)]
     return local_frame(spark, rows, DOCUMENTS).repartition(3, "doc_id")
 
 

@@ -36,7 +36,8 @@ def both(name):
 def test_ids_and_texts_equal_those_of_the_library(spark, name):
     chance, (_, library) = random.Random(0), both(name)
     long = [" ".join(prose(50_000, 1)), "".join(prose(2_000, 2)), "a" * 5_001, "!" * SHORT_WORD, "<|startoftext|>" * 3]
-    texts = [None, "", " ", "ΟΔΟΣ", "same", "same", *long, *("".join(chance.choices(AWKWARD, k=30)) for _ in range(500))]
+    texts = [None, "", " ", "ΟΔΟΣ", "same", "same", *long]
+    texts += ["".join(chance.choices(AWKWARD, k=30)) for _ in range(500)]
     encoded = encode(with_extras(documents_of(spark, texts), "token_ids", "n_tokens", "a.b"), path_of(name))
     assert encoded.columns == ["doc_id", "lang", "source", "n_chars", "a.b", "token_ids", "n_tokens"]
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -88,8 +89,8 @@ def test_a_tokenizer_that_would_give_other_ids_is_refused(tmp_path):
 def test_the_query_gives_the_digests_of_the_library(spark, data_dir):
     _, library = both(FILES[0])
     doc_ids, texts = zip(*rows_of(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text"))
-    expected = []
-    for doc_id, encoding in zip(doc_ids, library.encode_batch([text or "" for text in texts], add_special_tokens=False)):
+    encodings, expected = library.encode_batch([text or "" for text in texts], add_special_tokens=False), []
+    for doc_id, encoding in zip(doc_ids, encodings):
         contents = np.array(encoding.ids, "<u4").tobytes(), library.decode(encoding.ids, False).encode()
         expected.append((doc_id, len(encoding.ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
     assert rows_of(queries.bpe_round_trip(spark, data_dir)) == expected

@@ -23,7 +23,8 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, folder):
     good = [" ".join([*prose(90, n), KEY[:-3] + f"{n:03}"]) for n in range(40, 240)]
     copies = [" ".join(edited(text.split(), n % 2, n)) for n, text in enumerate(good[:50])]
     documents_of(spark, [*junk, *good, *copies, None, "too short"]).write.parquet(f"{folder}/documents.parquet")
-    rows, library = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "n_chars", "token_ids"), Tokenizer.from_file(default_tokenizer())
+    rows = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "n_chars", "token_ids")
+    library = Tokenizer.from_file(default_tokenizer())
     doc_ids = [doc_id for doc_id, _, _ in rows]
     assert set(doc_ids) < set(range(40, 240)) and len(set(doc_ids)) < len(doc_ids) == pytest.approx(200, rel=0.25)
     for doc_id, n_chars, token_ids in rows:
@@ -34,9 +35,10 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, folder):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     text, long = " ".join(prose(80, 1)), " ".join(prose(100_000, 2))
-    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), *[(3, text, "en", "a", 1)] * 2, (4, long, None, "b", None)]
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), *[(3, text, "en", "a", 1)] * 2]
+    rows += [(4, long, None, "b", None), (None, text[9:], "en", "a", 1)]
     extras = "row", "place", "kept", "copy_index", "shuffle_key", "secrets", "component_id", "quality", "a.b"
-    documents = with_extras(local_frame(spark, [*rows, (None, text[9:], "en", "a", 1)], DOCUMENTS), *extras)
+    documents = with_extras(local_frame(spark, rows, DOCUMENTS), *extras)
     result, everything = stage(spark, documents, folder), [None, 1, 2, 3, 3, 4]
     if name == "source_mixing":
         assert set(rows_of(result)) <= set(rows_of(documents))

@@ -16,8 +16,8 @@ def commented(text, marker):
 
 
 def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
-    british = MIT.replace("sublicense", "sub-licence").replace("noninfringement", "NON-INFRINGEMENT").replace(" and ", " & ")
-    bulleted = BSD.replace("1.", " *").replace("2.", " (b)").replace("3.", " -").replace("copyright holder", "copyright\nowner")
+    british = MIT.replace("sublicense", "sub-licence").replace("noninf", "NON-INF").replace(" and ", " & ")
+    bulleted = BSD.replace("1.", " *").replace("2.", " (b)").replace("3.", " -").replace(" holder", "\nowner")
     header = commented(HEADERS["MPL-2.0"].replace("https", "http"), "// ")
     # The names in the copyright lines are made up for the test.
     cases = {
@@ -30,7 +30,7 @@ def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
         ),
         MIT.replace("free of charge", "for a fee"): (None, []),
         f"{MIT} It shall be used for good.": (None, []),
-        f"{header}\n\nint main() {{}}\n# SPDX-License-Identifier: GPL-3.0-or-later": (None, ["GPL-3.0-or-later", "MPL-2.0"]),
+        f"{header}\n\nx = 1\n# SPDX-License-Identifier: GPL-3.0-or-later": (None, ["GPL-3.0-or-later", "MPL-2.0"]),
         "\n".join([*prose(60_000, 1), "Licenced under CC BY-NC 4.0."]): (None, ["CC-BY-NC-4.0"]),
         "This is not released under the MIT License.": (None, []),
     }

@@ -4,7 +4,15 @@ from collections import Counter
 import numpy as np
 
 from tests.comparing import rows_of, values_of
-from tests.llm.corpora import DOCUMENTS, assert_runs_no_python, documents_of, physical_plan, prose, with_extras, words_of
+from tests.llm.corpora import (
+    DOCUMENTS,
+    assert_runs_no_python,
+    documents_of,
+    physical_plan,
+    prose,
+    with_extras,
+    words_of,
+)
 from tremorlake.llm import queries
 from tremorlake.llm.decision_lists import Condition, learn_rules
 from tremorlake.llm.quality import judge_quality, keep_good_documents, learn_quality_rules
@@ -33,7 +41,8 @@ def test_statistics_equal_plain_counts(spark):
 
 
 def test_the_first_rule_that_applies_is_named_and_judging_is_one_scan(spark):
-    rules = [(Condition("digit_share", True, 0.5), Condition("n_words", False, 60)), (Condition("digit_share", True, 0.1),)]
+    short_numbers = Condition("digit_share", True, 0.5), Condition("n_words", False, 60)
+    rules = [short_numbers, (Condition("digit_share", True, 0.1),)]
     texts = ["1", " ".join(map(str, range(60))), " ".join(map(str, range(61))), " ".join(prose(60, 1))]
     documents = local_frame(spark, [*enumerate(texts), (3, texts[3]), (None, None)], "doc_id bigint, text string")
     reasons = [(None, "base"), (0, "base"), (1, "digit_share > 0.5 AND n_words <= 60"), (2, "digit_share > 0.1")]

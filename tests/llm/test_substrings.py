@@ -22,7 +22,8 @@ def by_all_windows(rows, width):
         starts = range(len(words) - width + 1)
         repeats = [at for at in starts if earliest.setdefault(tuple(words[at : at + width]), doc_id) < doc_id]
         removed = {at + step for at in repeats for step in range(width)}
-        result.append((doc_id, len(words), len(removed), " ".join(w for at, w in enumerate(words) if at not in removed)))
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        result.append((doc_id, len(words), len(removed), " ".join(kept)))
     return in_order(result)
 
 
@@ -30,7 +31,7 @@ def by_all_windows(rows, width):
 def test_the_result_equals_a_comparison_of_all_windows(spark, width):
     passage, long = prose(70, 1), prose(40_000, 2)
     lists = [
-        *([*prose(seed % 9, 10 + seed), *passage[seed : seed + 10 + seed % 6], *prose(5, 90 + seed)] for seed in range(50)),
+        *([*prose(n % 9, 10 + n), *passage[n : n + 10 + n % 6], *prose(5, 90 + n)] for n in range(50)),
         *([*prose(30, 200 + seed), *passage] for seed in range(5)),
         *(prose(150, seed, vocabulary=2) for seed in range(30)),
         *(["x"] * n + ["y"] * (n % 8) for n in (12, 7, 13, 14, 300, 9, 70)),
@@ -80,4 +81,5 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_the_query_matches_its_statement(spark, data_dir):
-    assert_matches_sql(queries.substring_dedup(spark, data_dir), queries_sql.WORDS_LEFT_AFTER_REPEATED_WINDOWS, data_dir)
+    result = queries.substring_dedup(spark, data_dir)
+    assert_matches_sql(result, queries_sql.WORDS_LEFT_AFTER_REPEATED_WINDOWS, data_dir)

@@ -25,7 +25,8 @@ def by_all_products(rows, k):
 
 def test_many_shards_and_blocks_give_the_result_of_all_products(spark):
     vectors = [*np.random.default_rng(0).normal(size=(300, 3)).round(1).tolist(), *[[2.0, 2.0, 2.0]] * 150]
-    vectors += [None, [1.0, None, 1.0], [math.nan, 0.0, 0.0], [math.inf, 0.0, 0.0], [], [0.0] * 3, [-9.0], [0.0] * 3 + [7.0]]
+    vectors += [None, [1.0, None, 1.0], [math.nan, 0.0, 0.0], [math.inf, 0.0, 0.0]]
+    vectors += [[], [0.0] * 3, [-9.0], [0.0] * 3 + [7.0]]
     rows = [*enumerate(vectors), (3, vectors[3]), (4, [50.0] * 3), (None, [99.0] * 3)]
     table = with_extras(local_frame(spark, rows, SCHEMA), "score", "shard", "vector")
     found = top_k_by_inner_product(table, table, k=4, shard_rows=20, block_rows=200)

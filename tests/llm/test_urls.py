@@ -26,7 +26,8 @@ def test_the_longest_rule_that_fits_decides(spark):
         **dict.fromkeys([None, "", "example.net/en/"], ("", "", None, "block")),
     }
     model = train_url_model(local_frame(spark, [("a", True), ("a", False), (None, False), ("b", None)], LABELLED))
-    pages = with_extras(local_frame(spark, enumerate(cases), "page_id int, url string"), "host", "row", "features", "a.b")
+    pages = local_frame(spark, enumerate(cases), "page_id int, url string")
+    pages = with_extras(pages, "host", "row", "features", "a.b")
     judged = filter_urls(pages.union(pages), model, [*queries.URL_RULES, UrlRule("block", "org", "/fr/")])
     expected = [(n, *case) for n, case in enumerate(cases.values()) for _ in range(2)]
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == expected

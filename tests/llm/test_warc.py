@@ -44,7 +44,11 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert rows_of(page_captures(archived(spark, local_frame(spark, [], PAGES), tmp_path))) == []
 
 
-@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda data: gzip.compress(data[:99]) + gzip.compress(data[99:])])
+def in_two_streams(data: bytes) -> bytes:
+    return gzip.compress(data[:99]) + gzip.compress(data[99:])
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, in_two_streams])
 def test_each_record_becomes_one_member_at_its_indexed_offset(tmp_path, pack):
     records = [resource(b""), resource(random.Random(0).randbytes(3_000_000)), resource(resource(b"nested"))]
     (tmp_path / "in").write_bytes(pack(b"".join(records)))
@@ -69,7 +73,8 @@ def test_damaged_files_keep_their_whole_records_and_are_reported(spark, tmp_path
         (tmp_path / "in" / name).write_bytes(content)
     report = normalize_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert [(n, bool(damage)) for n, damage in rows_of(report, "n_records", "damage")] == [(1, True)] * 5
-    assert rows_of(read_records(read_index(spark, f"{tmp_path}/out")), "record_type", "payload") == [("resource", b"good")] * 5
+    records = read_records(read_index(spark, f"{tmp_path}/out"))
+    assert rows_of(records, "record_type", "payload") == [("resource", b"good")] * 5
     with pytest.raises(FileExistsError):
         normalize_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 
