@@ -104,6 +104,7 @@ class CannedTransport:
 
     features: tuple[dict, ...]
     failing: tuple[str, ...] = ()
+    takes_offsets: bool = True
 
     def __call__(self, request: Mapping, timeout: float) -> Reply:
         if any(part in request["request"] for part in self.failing):
@@ -118,4 +119,5 @@ class CannedTransport:
             if start <= item["properties"].get("time", start) <= end
             and item["properties"]["mag"] >= float(asked["minmagnitude"])
         ]
-        return Reply(200, "application/json", json.dumps({"features": matching[: int(asked["limit"])]}))
+        skipped = int(asked.get("offset", 1)) - 1 if self.takes_offsets else 0
+        return Reply(200, "application/json", json.dumps({"features": matching[skipped:][: int(asked["limit"])]}))

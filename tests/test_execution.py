@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tremorlake.analytics import queries as analytics
+from tremorlake.functions.times import DAY_MS
 from tremorlake.inputs import read_input
+from tremorlake.plans.backfill import source_by_day
 from tremorlake.plans.incremental import TableSource
 from tremorlake.query_index import ready_made_queries
-from tremorlake.scratch import materialize, scratch_root, staged
+from tremorlake.scratch import Succession, materialize, scratch_root, staged
 from tremorlake.session import session_settings
 from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, unnest_features
 from tremorlake.sources.feed import FeedSource
@@ -29,11 +31,11 @@ def plan_of(capsys):
     return explain
 
 
-def test_events_are_decoded_in_the_jvm_with_one_parse_and_no_shuffle(spark, data_dir, plan_of):
+def test_events_are_decoded_with_one_split_one_parse_and_no_shuffle(spark, data_dir, plan_of):
     decoded = decode_event_responses(read_input(spark, data_dir, "api_responses")).where("status = 'ok'")
     plan = plan_of(flatten_features(unnest_features(decoded, []), EVENT_PROPERTIES, []).where("time > 0 AND mag > 3"))
     assert plan.count("parseJson") == 1
-    assert "Python" not in plan and "Exchange" not in plan
+    assert len(re.findall(r"^\(\d+\) \w+Python", plan, re.MULTILINE)) == 1 and "Exchange" not in plan
     assert "EqualTo(endpoint,query)" in plan
 
 
@@ -75,6 +77,20 @@ def test_a_window_over_timestamps_reaches_the_scan(spark, data_dir, plan_of):
     assert "GreaterThanOrEqual(ts,1970-01-01T00:00)" in plan and "LessThan(ts,1970-01-01T00:00:01)" in plan
 
 
+def test_a_backfill_step_reads_only_its_days(spark, plan_of):
+    with source_by_day(spark.range(-3 * DAY_MS, 9 * DAY_MS, DAY_MS // 2).toDF("time")) as source:
+        step = source(TimeWindow(0, 2 * DAY_MS - 1), 0)
+        assert re.search(r"PartitionFilters: .*day_start#\d+L >= 0.*day_start#\d+L <= 172799999", plan_of(step))
+        assert step.count() == 4
+
+
+def test_a_loop_keeps_only_its_latest_result(spark):
+    passes = Succession()
+    first = passes.store(spark.range(3))
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert passes.store_counted(first.where("id > 0"))[1] == 2 and not folder.exists()
+
+
 def test_a_join_with_a_stored_aggregate_splits_a_hot_key(spark, plan_of):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     as_on_a_large_table = {

@@ -11,6 +11,7 @@ from tests.comparing import rows_of, values_of
 from tremorlake.functions import times
 from tremorlake.functions.geo import distance_km
 from tremorlake.functions.geometry_text import with_parsed_geometry
+from tremorlake.functions.json_features import split_features
 from tremorlake.functions.json_values import as_integer, as_type, json_kind, with_json_object
 from tremorlake.functions.values import is_newer, without_nan
 from tremorlake.functions.xml_lists import xml_entries
@@ -36,6 +37,21 @@ def test_calendar_fields_agree_with_python_in_any_session_zone(spark, instants):
     ]
 
 
+def test_every_64_bit_number_has_an_hour(spark):
+    extremes = numbered(spark, [2**63 - 1, -(2**63), 1_704_067_200 * 10**9], "bigint")
+    stamps = ["292278994-08-17T07:12:55", "-292275055-05-16T16:47:04"]
+    assert results(extremes, times.stamp_text("value"))[:2] == stamps
+    assert all(None not in hour for hour in results(extremes, *times.hour_columns("value").values()))
+    moved = results(extremes.limit(2), times.floor_to("value", 1000), times.shifted("value", 5))
+    assert moved == [(2**63 - 808, 2**63 - 1), (-(2**63), 5 - 2**63)]
+
+
+def test_only_exact_utc_text_is_read_as_a_time(spark):
+    wrong = ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:00", "2024-01-01T00:00:00Z\n", "", None]
+    texts = numbered(spark, ["1969-12-31T23:59:59Z", *wrong], "string")
+    assert results(texts, times.millis_of_text(F.col("value"))) == [-1000, *[None] * len(wrong)]
+
+
 def test_a_null_time_has_no_partition_and_no_stamp(spark):
     columns = [times.stamp_text("value"), *times.hour_columns("value").values()]
     assert results(numbered(spark, [None], "bigint"), *columns) == [(None,) * 5]
@@ -68,13 +84,18 @@ def test_only_one_complete_json_value_is_well_formed(spark):
     # The broken texts are made up for the test.
     verdicts = {
         ' {"a": 1}\n': (True, 1),
-        '{"a": 1, "a": 2}': (True, 2),
         "[]": (True, None),
         "null": (True, None),
         '{"a": 1} trailing': (False, None),
         '{"a": 1}{"a": 2}': (False, None),
         '{"a": 1},{"a": 2}': (False, None),
         '{"a": 1}]': (False, None),
+        '{"a": 1},"end of document"]': (False, None),
+        '{"a": 1,}': (False, None),
+        '{"a" 1}': (False, None),
+        "{1: 1}": (False, None),
+        '{"features": [1,]}': (False, None),
+        '{"features": [1 2]}': (False, None),
         '{"a": 1': (False, None),
         "{'a': 1}": (False, None),
         '{"a": NaN}': (False, None),
@@ -83,6 +104,17 @@ def test_only_one_complete_json_value_is_well_formed(spark):
     }
     parsed = with_json_object(numbered(spark, verdicts, "string"), F.col("value"), "struct<a: int>")
     assert results(parsed, "well_formed", "document.a") == list(verdicts.values())
+    assert results(parsed, split_features(F.col("value")).isNotNull()) == [valid for valid, _ in verdicts.values()]
+
+
+def test_features_are_cut_out_as_written_and_the_last_of_repeated_keys_counts(spark):
+    expected = {
+        '{"a": {"features": [0]}, "feat\\u0075res" : [ 1.0 , "],", {"b": [ ]} ]}': (["1.0", '"],"', '{"b": [ ]}'], []),
+        '{"features": [1], "features": [2, {"a": 1, "a": 2.0}]}': (["2", '{"a": 1, "a": 2.0}'], [None, '{"a":2.0}']),
+        '{"features": [1], "features": null}': ([], []),
+        '[{"features": [1]}]': (None, []),
+    }
+    assert results(numbered(spark, expected, "string"), split_features(F.col("value"))) == list(expected.values())
 
 
 def test_values_keep_their_json_type(spark):

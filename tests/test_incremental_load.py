@@ -181,3 +181,10 @@ def test_a_slice_plan_covers_the_range_and_admits_a_second_that_stays_full(spark
     starts, ends, *_ = zip(*plan, strict=True)
     assert [*starts, at("00:00") + 2 * DAY_MS] == [at("00:00"), *ends]
     assert [row for row in plan if row[2] or row[3]] == [(at("07:00:01"), at("07:00:02"), 3, True)]
+
+
+def test_a_load_can_drop_rows_without_any_value(spark, lake):
+    rows = local_frame(spark, [("a", 1), (None, None), ("undated", None)], "id string, time bigint")
+    IncrementalLoad(lake, TableSource(rows), policy=ResumePolicy(lookback_hours=None), drop_empty=True).run(5)
+    assert stored_ids(lake) == ["a"]
+    assert values_of(lake.quarantine("events_without_time").read(), "id") == ["undated"]

@@ -1,18 +1,25 @@
+from contextlib import nullcontext
+
 import pytest
 
 from tests.builders import CannedTransport, at, data_files, events_reply, feature, list_reply, responses_of
 from tests.comparing import rows_of, values_of
 from tremorlake import cli
+from tremorlake.functions.times import instant
+from tremorlake.maintenance.replay import replay_quarantine
 from tremorlake.plans import landed
 from tremorlake.plans.documents import load_with_time_fallback
+from tremorlake.plans.incremental import IncrementalLoad, LoadFailed
 from tremorlake.plans.landed import ingest_landed_runs, rebuild_events
-from tremorlake.plans.live import landing_table, run_ingestion
+from tremorlake.plans.live import ServiceSource, landing_table, run_ingestion
 from tremorlake.plans.lookups import refresh_lookup
 from tremorlake.plans.quarantine import FAILED_DOCUMENTS, REJECTED_FEATURES
 from tremorlake.plans.windows import ResumePolicy
+from tremorlake.sources.request import TimeWindow
 from tremorlake.sources.responses import CONTRIBUTORS
 from tremorlake.sources.service import Service
 from tremorlake.tables.lake import Lake
+from tremorlake.tables.table import Table
 
 FIRST, SECOND, THIRD = at("06:00"), at("12:00"), at("18:00")
 
@@ -79,6 +86,7 @@ def test_a_dataset_that_cannot_be_written_does_not_stop_the_others(lake, three_r
     monkeypatch.setattr(landed, "replace_lookup", refuse)
     report = ingest_landed_runs(lake, three_runs.where(f"run_at = {FIRST}"))
     assert report.not_ok == ["catalogs", "contributors"]
+    assert values_of(report.outcomes, "table_rows") == [0, 0, 2]
     assert values_of(lake.hourly_table().read(), "id") == ["a", "b"]
 
 
@@ -103,7 +111,7 @@ def test_a_lookup_table_outlives_empty_and_failed_lists(spark, lake):
 
 
 def test_timeless_batches_neither_wipe_an_hour_nor_move_the_cursor(spark, lake):
-    dated = events_reply(feature("real", time=at("12:05")), feature("null time", time=None))
+    dated = events_reply(feature("real", time=at("12:05")), feature("null time", time=None), run_at=at("12:30"))
     timeless = events_reply(feature("timeless", mag=3.0), response_id=9, run_at=at("12:30"))
     routes = load_with_time_fallback(lake, responses_of(spark, dated, timeless))
     assert rows_of(routes, "route", "partition_hour", "batch_last_value") == [
@@ -126,6 +134,59 @@ def test_a_live_run_loads_nothing_from_a_window_with_a_failed_slice(lake):
     assert values_of(landing_table(lake).read().where("error IS NOT NULL"), "error") == ["timeout", "timeout"]
 
 
+def test_a_first_landing_that_stops_after_its_data_does_not_harm_the_next_run(lake, monkeypatch):
+    service, save = Service(CannedTransport(LIVE_EVENTS), max_parallel=2), Table._save
+
+    def stop_after_the_data(table, definition):
+        if data_files(table):
+            raise KeyboardInterrupt
+        save(table, definition)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_save", stop_after_the_data)
+        run_ingestion(lake, service, at("01:55"))
+    assert run_ingestion(lake, service, at("02:00")).all_ok
+    assert dict(landing_table(lake).read().dtypes)["run_at"] == "bigint"
+
+
+@pytest.mark.parametrize("takes_offsets", [True, False])
+def test_a_second_with_more_events_than_a_reply_holds_is_loaded_whole_or_not_at_all(lake, takes_offsets):
+    crowd = tuple(feature(str(n), time=at("01:00") + 1 + n, mag=3.0) for n in range(5))
+    service = Service(CannedTransport(crowd, takes_offsets=takes_offsets), row_limit=2, max_parallel=1)
+    with nullcontext() if takes_offsets else pytest.raises(LoadFailed):
+        IncrementalLoad(lake, ServiceSource(lake, service)).run_window(TimeWindow(at("01:00"), at("01:00:02")), FIRST)
+    skipped = rebuild_events(lake, landing_table(lake).read(), sliced=True)
+    assert values_of(lake.hourly_table().read_as("id string"), "id") == (list("01234") if takes_offsets else [])
+    assert values_of(skipped, "reasons") == ([] if takes_offsets else [["cut_short"]])
+
+
+def test_a_retry_and_a_rebuild_double_nothing(lake):
+    load = IncrementalLoad(lake, ServiceSource(lake, Service(CannedTransport(LIVE_EVENTS), max_parallel=1)))
+    assert load.run(at("02:00")).window != load.run(at("02:00")).window
+    rebuild_events(lake, landing_table(lake).read(), sliced=True)
+    assert values_of(lake.hourly_table().read(), "id") == ["early", "later", "on the hour"]
+
+
+@pytest.mark.parametrize("load", [rebuild_events, load_with_time_fallback])
+def test_an_event_from_the_future_is_stored_but_does_not_move_the_cursor(spark, lake, load):
+    times = [-(2**63), at("01:00"), instant("2030-01-01"), at("01:00") * 10**6]
+    load(lake, responses_of(spark, events_reply(*[feature("a", time=time) for time in times])))
+    assert values_of(lake.hourly_table().read(), "time") == times
+    assert lake.cursors.last_value("events") == at("01:00")
+
+
+def test_a_replay_that_stops_after_its_append_doubles_nothing(spark, lake, monkeypatch):
+    texts = [feature("a", time="2024-01-01T03:00:00Z", mag=mag) for mag in (3.0, 4.0)]
+    rebuild_events(lake, responses_of(spark, events_reply(feature("b", time=1), *texts, feature("c", time="soon"))))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "replace_keys", None)
+        replay_quarantine(lake)
+    assert values_of(replay_quarantine(lake), "outcome") == ["already_stored", "already_stored", "unresolved"]
+    stored = rows_of(lake.hourly_table().read(), "id", "time", "mag", "partition_hour")
+    assert stored == [("a", at("03:00"), 4.0, "03"), ("b", 1, None, "00")]
+    assert values_of(lake.quarantine(REJECTED_FEATURES).read(), "feature_index") == [3]
+
+
 def test_the_command_line_ingests_backfills_rebuilds_and_maintains(lake, monkeypatch, tmp_path, capsys):
     monkeypatch.setattr(cli, "HttpTransport", lambda base_url: CannedTransport(LIVE_EVENTS))
     settings = tmp_path / "settings.txt"
@@ -144,6 +205,17 @@ def test_the_command_line_ingests_backfills_rebuilds_and_maintains(lake, monkeyp
     assert cli.main(["maintain", f"--lake={lake.root}", "--repair"]) == 0
     assert rows_of(events.read(), "id", "mag", "tsunami") == complete
     assert lake.cursors.last_value("events") == at("01:50")
+    assert cli.main(["describe", f"--lake={lake.root}"]) == 0 and "compact" in capsys.readouterr().out
+
+
+def test_the_command_line_takes_other_names_and_survives_a_failed_summary(spark, lake, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", lambda base_url: CannedTransport(LIVE_EVENTS, failing=("query",)))
+    monkeypatch.setattr(cli, "summarize_lake", None)
+    names = ["--endpoint=query=search", "--endpoint=catalogs=v2/names", "--folder=bronze=raw", "--folder=events=quakes"]
+    assert cli.main(["ingest", f"--lake={lake.root}", "--base-url=u", "--run-at=2024-01-01T02:00", *names]) == 0
+    assert Table(spark, f"{lake.root}/raw/seismic_api/quakes").read().count() == 3
+    paths = {request.partition("?")[0] for request in values_of(landing_table(lake).read(), "request")}
+    assert paths == {"search", "v2/names", "contributors"}
 
 
 def test_the_command_line_writes_a_ready_made_query(spark, data_dir, tmp_path):

@@ -104,7 +104,8 @@ def test_nearest_neighbours_match_a_search_of_all_pairs(spark, monkeypatch, sear
     pole = [(chance.randrange(-90_000, 90_000), chance.uniform(-180, 180), chance.uniform(89.5, 90)) for _ in range(80)]
     copies = [(500_000, 20.0, 20.0)] * 30 + [(510_000, 20.0, 20.0), (520_001, 20.0, 20.0)]
     at_once = [(900_000, chance.gauss(-40, 0.2), chance.gauss(-5, 0.2)) for _ in range(60)] + [(900_007, -40.0, -5.0)]
-    places = [*swarm, *pole, *copies, *at_once]
+    extremes = [(end - step * n, 0.0, 0.0) for end, step in ((2**63 - 1, 1), (-(2**63), -1)) for n in range(12)]
+    places = [*swarm, *pole, *copies, *at_once, *extremes]
     points = [(f"e{n}", *place, chance.choice([0, 0, 0, 0, 0, 0, 1, 2])) for n, place in enumerate(places)]
 
     expected = []
@@ -121,3 +122,12 @@ def test_nearest_neighbours_match_a_search_of_all_pairs(spark, monkeypatch, sear
     events = local_frame(spark, points, POINTS)
     assert len(expected) > 200
     assert_same_rows(rows_of(search.nearest(events, events)), expected)
+
+
+def test_a_crowd_at_one_millisecond_is_not_paired_with_all_who_seek_it(spark):
+    # Ids rise from west to east over 550 km, so most events' matches lie deep inside the crowd.
+    line = spark.range(50_000).selectExpr("lpad(id, 5, '0') AS id", "id / 10000 AS longitude", "0D AS latitude")
+    crowd, later = (line.selectExpr("*", f"{time}L AS time", f"{-time} AS kind") for time in (0, 1_000))
+    matches = NeighbourSearch(50, -10_000, -1, "kind", operator.lt).nearest(later, crowd)
+    within_50_km = int(math.degrees(50 / 6371) * 10_000)
+    assert rows_of(matches, "id", "match_id") == [(f"{n:05}", f"{max(n - within_50_km, 0):05}") for n in range(50_000)]

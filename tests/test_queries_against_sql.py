@@ -38,6 +38,7 @@ STATEMENTS = {
     tables.overwrite_with_new_schema: tables_sql.OVERWRITE_WITH_NEW_SCHEMA,
     tables.partition_range_read: tables_sql.PARTITION_RANGE_READ,
     tables.table_summary: tables_sql.TABLE_SUMMARY,
+    tables.table_write_history: tables_sql.SIZES_AFTER_EACH_WRITE,
     plans.events_backfill: plans_sql.EVENTS_BACKFILL,
     plans.events_first_load: plans_sql.EVENTS_FIRST_LOAD,
     plans.events_incremental_load: plans_sql.EVENTS_INCREMENTAL_LOAD,
@@ -56,6 +57,7 @@ STATEMENTS = {
     maintenance.legacy_geometry_migration: maintenance_sql.LEGACY_GEOMETRY_MIGRATION,
     maintenance.lost_hours_repair: maintenance_sql.LOST_HOURS_REPAIR,
     maintenance.misfiled_rows_repair: maintenance_sql.MISFILED_ROWS_REPAIR,
+    maintenance.quarantine_replay: maintenance_sql.OUTCOMES_OF_QUARANTINED_FEATURES,
     maintenance.run_audit_retention: maintenance_sql.RUN_AUDIT_RETENTION,
     maintenance.source_table_reconciliation: maintenance_sql.SOURCE_TABLE_RECONCILIATION,
     maintenance.stored_duplicate_cleanup: maintenance_sql.STORED_DUPLICATE_CLEANUP,

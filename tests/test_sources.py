@@ -20,12 +20,13 @@ from tests.builders import (
     versions_of,
 )
 from tests.comparing import rows_of, values_of
-from tremorlake.session import local_frame
-from tremorlake.sources import properties, transport
+from tremorlake.session import as_schema, local_frame
+from tremorlake.sources import transport
 from tremorlake.sources.extract import extract_events
-from tremorlake.sources.features import MISFITS, column_names
+from tremorlake.sources.features import MISFITS, column_names, unnest_features
 from tremorlake.sources.feed import FeedSource, current_events, newest_events, reaches
 from tremorlake.sources.payload_files import read_payload_files, write_payload_files
+from tremorlake.sources.properties import check_types
 from tremorlake.sources.request import TimeWindow, request_target
 from tremorlake.sources.responses import decode_event_responses, decode_responses, is_cut_short
 from tremorlake.sources.service import Service
@@ -44,6 +45,8 @@ def test_responses_are_classified_by_the_first_fault(spark):
         (events | {"content_type": "Application/JSON"}, (None, "failed", "unknown_format", None)),
         (events | {"body": None}, ("json", "failed", "parse_error", None)),
         (events | {"body": "[]"}, ("json", "failed", "wrong_format", None)),
+        (events | {"body": '{"features":[1]},"end of document"'}, ("json", "failed", "parse_error", None)),
+        (names | {"endpoint": "query", "body": "<a><b>"}, ("xml", "failed", "parse_error", None)),
         (names | {"endpoint": "query"}, ("xml", "failed", "wrong_format", None)),
         (names, ("xml", "ok", None, 2)),
         (names | {"content_type": None, "body": "\n" + names["body"]}, ("xml", "ok", None, 2)),
@@ -66,7 +69,7 @@ def test_extraction_accounts_for_every_feature_and_response(spark):
         {"id": "no properties", "properties": None},
         feature("text time", time="2024-01-01"),
         feature("fraction time", time=1.0),
-        feature("absurd time", time=2**63 - 1),
+        feature("beyond 64 bits", time=2**63),
         None,
         7,
     ]
@@ -107,10 +110,34 @@ def test_a_key_keeps_its_column_when_its_namesake_is_absent_from_a_batch():
     assert column_names(["Mag"], reserved=[], stored=list(together.values())) == {"Mag": together["Mag"]}
 
 
-def test_discovery_refuses_an_unbounded_set_of_keys(spark, monkeypatch):
-    monkeypatch.setattr(properties, "MAX_PROPERTY_KEYS", 2)
-    with pytest.raises(ValueError, match="declare a schema"):
-        extract_events(responses_of(spark, events_reply(feature("a", time=1, b=1, c=1))))
+def test_keys_beyond_the_room_for_columns_are_kept_as_json(spark):
+    many = {f"key{number}": number for number in range(10_001)}
+    replies = events_reply(feature("wide", time=1, common=1, **many), feature("plain", time=2, common=2))
+    with extract_events(responses_of(spark, replies)) as extraction:
+        plain, wide = rows_of(extraction.events(), "id", "common", MISFITS)
+    assert plain == ("plain", 2.0, None) and wide[1] == 1.0 and json.loads(wide[2]) == many
+
+
+def test_a_body_too_large_for_one_variant_is_decoded(spark):
+    item = """concat('{"properties":{"time":1,"remark":"', repeat('x', 100000), '"}},')"""
+    body = f"""concat('{{"features":[', repeat({item}, int(1500 + id)), 'null]}}') AS body"""
+    fields = "'query' AS endpoint", "200 AS http_status", "'application/json' AS content_type"
+    features = unnest_features(decode_event_responses(spark.range(1).selectExpr(*fields, body)), [])
+    assert features.selectExpr("count(feature)").first()[0] == 1_501
+
+
+def test_quarantined_features_keep_their_spelling_and_a_repeated_key_its_last_value(spark):
+    digits = "1234567" * 6 + "8"
+    lossy = '{ "properties": {"time": 1, "nst": 14.0, "tz": 1e400, "felt": ' + digits + '}, "id": "\\u00e9"}'
+    undated, repeated = '{"properties":{"time":1704067200000.0}}', '{"properties":{"time":1.0,"time":7,"mag":2.50}}'
+    responses = responses_of(spark, events_reply() | {"body": f'{{"features": [{lossy} ,{undated},{repeated}]}}'})
+    features = unnest_features(decode_event_responses(responses), [])
+    checked = check_types(features, as_schema("time bigint, nst bigint, tz bigint, felt bigint"), [])
+    assert values_of(checked, "feature") == [None, None, lossy]
+    with extract_events(responses) as extraction:
+        assert values_of(extraction.rejects(), "feature") == [undated]
+        assert rows_of(extraction.events(), "time", "mag") == [(1, None), (7, 2.5)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_an_older_version_never_stands_in_for_the_current_one(spark):

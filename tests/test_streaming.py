@@ -7,6 +7,7 @@ from tests.builders import (
     data_files,
     events_reply,
     feature,
+    frame,
     list_reply,
     message,
     responses_of,
@@ -14,20 +15,24 @@ from tests.builders import (
 )
 from tests.comparing import rows_of, values_of
 from tremorlake.functions.times import MINUTE_MS
+from tremorlake.plans.incremental import IncrementalLoad
+from tremorlake.plans.live import ServiceSource
 from tremorlake.plans.quarantine import FAILED_DOCUMENTS, REJECTED_FEATURES
 from tremorlake.session import local_frame
 from tremorlake.sources.service import Service
 from tremorlake.streaming import ingest, monitors
 from tremorlake.streaming.polling import poll_service
 from tremorlake.streaming.runner import drain
+from tremorlake.tables.keyed import KeyedTable
+from tremorlake.tables.state import RUN_LOG_SCHEMA
 from tremorlake.tables.table import Table
 
 
 class Inbox:
     """A folder that a job reads as a stream. Every delivery restarts the job from its checkpoint."""
 
-    def __init__(self, lake, build):
-        self._lake, self._build, self._folder = lake, build, lake.path("landing", "inbox")
+    def __init__(self, lake, build, name="inbox"):
+        self._lake, self._build, self._folder = lake, build, lake.path("landing", name)
         nothing = build(lake.spark)
         nothing.write.parquet(self._folder)
         self.stream = lake.spark.readStream.schema(nothing.schema).parquet(self._folder)
@@ -116,7 +121,7 @@ def test_an_alert_is_withdrawn_by_a_revision_that_arrived_before_it(spark, lake)
     job = monitors.raise_alerts(inbox.stream, lake)
     inbox.deliver(job, message(2, "a", updated=2, mag=4.0), message(4, "b", updated=2, mag=6.0, published_at=9))
     inbox.deliver(job, message(1, "a", updated=1, mag=5.0), message(3, "b", catalog=None, updated=1, mag=5.5))
-    alerts = monitors.live_table(lake, "alerts").read()
+    alerts = monitors.alert_table(lake).read()
     assert rows_of(alerts, "id", "raised_mag", "catalog_listed", "current_mag", "withdrawn") == [
         ("a", 5.0, True, 4.0, True),
         ("b", 5.5, False, 6.0, False),
@@ -135,18 +140,46 @@ def test_a_late_row_joins_two_bursts(lake):
     assert rows_of(monitors.read_bursts(lake)) == [("aa", -40 * MINUTE_MS, 40 * MINUTE_MS, 5, 3.0)]
 
 
-def test_polling_starts_at_the_cursor_and_repeats_a_failed_poll(spark, lake):
-    clocks = ("00:30", "01:10", "01:50", "02:40")
-    features = tuple(feature(clock, time=at(clock), mag=3.0) for clock in clocks)
+def test_cursors_are_tracked_in_any_order_and_a_batch_writes_only_what_it_changes(lake):
+    def entry(audit_id, collector_id, status, last_value):
+        fields = {"entity": "events", "run_seq": audit_id, "status": status, "row_count": 1, "last_value": last_value}
+        return {"audit_id": audit_id, "collector_id": collector_id, **fields}
+
+    inbox = Inbox(lake, lambda spark, *rows: frame(spark, RUN_LOG_SCHEMA, rows))
+    job, cursors = monitors.track_cursors(inbox.stream, lake), monitors.collector_cursors(lake)
+    inbox.deliver(job, entry(3, 0, "failed", 99), entry(2, 0, "ok", 10), *[entry(n, n, "ok", 1) for n in range(9, 99)])
+    inbox.deliver(job, entry(1, 0, "ok", 20), entry(2, 0, "ok", 10))
+    assert cursors.table.read().where("change_no = 2").count() == 1
+    assert rows_of(cursors.read().where("collector_id = 0")) == [(0, "events", 20, 2, 3, "failed", 2)]
+
+
+def test_a_keyed_table_folds_replaced_rows(spark, lake):
+    keyed = KeyedTable(lake.table("keyed"), ["key"], "key string, value int", compact_every=3)
+    for rows in ([("a", 1), (None, 1)], [(None, 2)], [("a", 2)], [("a", 3)]):
+        keyed.update(local_frame(spark, rows, keyed.schema))
+    assert rows_of(keyed.read()) == [(None, 2), ("a", 3)] and keyed.table.read().count() == 3
+
+
+def test_a_landing_may_arrive_before_its_publication(lake):
+    feed, replies = Inbox(lake, versions_of), Inbox(lake, responses_of, "replies")
+    job = monitors.track_landings(feed.stream, replies.stream, lake)
+    replies.deliver(job, events_reply(feature("a"), run_at=50))
+    feed.deliver(job, message(1, "a", mag=3.0, published_at=10), message(2, "b", mag=3.0, published_at=5))
+    replies.deliver(job, events_reply(feature("a"), run_at=30))
+    assert rows_of(monitors.read_latencies(lake)) == [("a", 10, 30, 20), ("b", 5, None, None)]
+
+
+def test_every_poll_resumes_from_the_cursor_as_a_batch_run_does(spark, lake):
+    published = {"00:30": "00:31", "01:10": "01:11", "01:58": "02:03", "02:40": "02:41"}
     lake.cursors.advance("events", "time", at("01:20"))
 
     def poll(clock, failing=()):
-        service = Service(CannedTransport(features, failing), max_parallel=1)
-        drain(spark, poll_service(lake, service, clock=at(clock)), lake.path("state", "checkpoints"))
+        known = tuple(feature(time, time=at(time), mag=3.0) for time in published if published[time] <= clock)
+        load = IncrementalLoad(lake, ServiceSource(lake, Service(CannedTransport(known, failing), max_parallel=1)))
+        drain(spark, poll_service(spark, load, at(clock)), lake.path("state", "checkpoints"))
         return values_of(lake.hourly_table().read(), "id")
 
-    assert poll("01:30") == ["01:10"]
-    with pytest.raises(StreamingQueryException, match="IncompleteWindow"):
-        poll("03:00", failing=("query",))
-    assert poll("03:00") == ["01:10", "01:50", "02:40"]
+    assert poll("02:01") == poll("02:05", failing=("query",)) == ["01:10"]
+    assert poll("03:00") == ["01:10", "01:58", "02:40"]
     assert lake.cursors.last_value("events") == at("02:40")
+    assert values_of(lake.run_log.read(), "status") == ["failed", "ok", "ok"]

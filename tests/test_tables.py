@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tests.builders import NAN, at, data_files, stored_of, stored_row
 from tests.comparing import rows_of, values_of
 from tremorlake.functions.times import HOUR_COLUMNS, instant
-from tremorlake.outcomes import FAILED, OK, Outcome
 from tremorlake.plans.documents import load_payload_files
 from tremorlake.session import local_frame, session_settings
+from tremorlake.storage import write_text
 from tremorlake.tables.export import export_geojson
 from tremorlake.tables.summary import summarize_lake
 from tremorlake.tables.table import Table
@@ -191,6 +191,8 @@ def test_the_next_writer_finishes_a_change_that_was_cut_off(spark, monkeypatch,
             hours = [tuple(hour.split("/")) for hour in data_files(table)]
             table.rewrite_partitions(hours, lambda rows: rows.where("id <> 'b'"))
     assert data_files(table) == {}
+    journal = Path(table.path).parent / "_journal"
+    assert Path(json.loads((journal / "events.json").read_text())["rows"]).parent == journal
 
     Table(spark, table.path).append(stored_of(spark, stored_row("f", at("00:20"))))
     assert values_of(table.read(), "id") == ["a", "c", "e", "f"]
@@ -218,11 +220,23 @@ def test_cursors_never_fall_and_do_not_disturb_each_other(lake):
     assert rows_of(cursors.table.read()) == expected
 
 
-def test_the_summary_counts_only_successful_runs(lake, table):
-    assert summarize_lake(lake, ["catalogs"]) is None
-    lake.run_log.record(Outcome("events", 1, "append", OK, 4, 50), Outcome("events", 2, "overwrite", FAILED, 0, 99))
-    summary = summarize_lake(lake, ["events", "catalogs"])
-    assert rows_of(summary) == [("events", 4, ",".join(HOUR_COLUMNS), 3, 1, "append", 50)]
+def test_the_summary_shows_every_successful_write_and_never_fails(lake, table, events):
+    lake.cursors.advance("events", "time", 50)
+    table.upsert(events.limit(1), ["id"])
+    with pytest.raises(Exception, match="cannot be computed"):
+        table.overwrite(failing(events))
+    write_text(lake.spark, f"{lake.table('contributors').path}/_table.json", "damaged on purpose")
+    missing, damaged, summary = rows_of(summarize_lake(lake, ["events", "catalogs", "contributors"]))
+    assert summary == ("events", 4, ",".join(HOUR_COLUMNS), 3, 2, "merge", None, 50)
+    assert "does not exist" in missing[6] and "JSONDecodeError" in damaged[6]
+
+
+def test_an_absurd_number_of_partitions_is_refused_before_anything_changes(table, events, monkeypatch):
+    before = data_files(table), table.definition()
+    monkeypatch.setattr("tremorlake.tables.partitions.MAX_PARTITIONS", 2)
+    with pytest.raises(ValueError, match="more than 2 partitions"):
+        table.delete_then_insert("true", events)
+    assert (data_files(table), table.definition()) == before
 
 
 def test_an_export_is_paged_newest_first_and_loads_again(spark, lake, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import is_located
 from tremorlake.functions.geometry_text import COORDINATES
-from tremorlake.functions.times import HOUR_MS, floor_to, is_instant
+from tremorlake.functions.times import HOUR_MS, floor_to, as_timestamp
 from tremorlake.operators.latest import latest_per_key
 from tremorlake.operators.ordered import following, previous, rows_before, with_running
 from tremorlake.scratch import staged
@@ -30,7 +30,7 @@ def check_events(versions: DataFrame) -> DataFrame:
     )
     return events.select(
         "id",
-        F.when(is_instant("time"), F.timestamp_millis("time")).alias("event_time"),
+        as_timestamp("time").alias("event_time"),
         "mag",
         *COORDINATES,
         F.nullif(region, F.lit("")).alias("region_name"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.analytics import curated, linking, reports
 from tremorlake.functions.geo import is_located
 from tremorlake.functions.geometry_text import COORDINATES
-from tremorlake.functions.times import instant, is_instant
+from tremorlake.functions.times import instant
 from tremorlake.functions.values import finite_or_null
 from tremorlake.inputs import read_input, read_versions
 from tremorlake.sources.feed import current_events, is_withdrawn, reaches
@@ -67,7 +67,7 @@ def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_catalog_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that another catalog probably reported too, each with its closest counterpart."""
-    comparable = is_instant("time") & F.col("catalog_name").isNotNull() & is_located()
+    comparable = F.col("time").isNotNull() & F.col("catalog_name").isNotNull() & is_located()
     columns = ["catalog_name", "time", "longitude", "latitude"]
     return linking.double_reports(current_events(read_versions(spark, data_dir), columns, comparable))
 
@@ -79,6 +79,6 @@ def event_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aftershock_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's parent, main shock and generation, which separate aftershocks from independent events."""
-    usable = is_instant("time") & reaches() & is_located()
+    usable = F.col("time").isNotNull() & reaches() & is_located()
     columns = ["mag", "time", "longitude", "latitude"]
     return linking.aftershock_trees(current_events(read_versions(spark, data_dir), columns, usable))

@@ -41,8 +41,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Refresh both lookup tables and load the new events from the live service."""
     lake = _lake(spark, options)
-    report = run_ingestion(lake, _service(options), options.run_at or now(), _policy(options))
-    describe(spark, options)
+    load = _load(lake, options, _policy(options))
+    report = run_ingestion(lake, _service(options), options.run_at or now(), load=load)
+    try:
+        describe(spark, options)
+    except Exception:
+        log.exception("The run is done, but its summary failed")
     return _exit_code(report)
 
 
@@ -50,14 +54,14 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load past UTC days from the live service, skipping those that an earlier backfill finished."""
     lake, run_at = _lake(spark, options), options.run_at or now()
     days = range(options.since - options.since % DAY_MS, run_at, DAY_MS)
-    load = IncrementalLoad(lake, ServiceSource(lake, _service(options)))
+    load = _load(lake, options, ResumePolicy())
     log.info("%d days are still to do", len(Backfill(load).run(days, run_at, options.max_days)))
 
 
 def poll(spark: SparkSession, options: argparse.Namespace) -> None:
     """Poll the live service for events until stopped."""
     lake = _lake(spark, options)
-    job = poll_service(lake, _service(options), _policy(options))
+    job = poll_service(spark, _load(lake, options, _policy(options)))
     start(spark, job, lake.path("state", "checkpoints"), processingTime=options.every)
     spark.streams.awaitAnyTermination()
 
@@ -92,12 +96,8 @@ def maintain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def describe(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show the rows, partitions, last operation and cursor of each bronze table."""
-    summary = summarize_lake(_lake(spark, options), DATASETS)
-    if summary is None:
-        print("The lake has no tables yet.")
-    else:
-        summary.orderBy("entity").show(truncate=False)
+    """Show the rows, partitions, version, last operation and cursor of each bronze table."""
+    summarize_lake(_lake(spark, options), DATASETS).orderBy("entity").show(truncate=False)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,12 +110,23 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
-    return Lake(spark, options.lake, options.api_name, options.collector_id)
+    return Lake(spark, options.lake, options.api_name, options.collector_id, dict(options.folder))
 
 
 def _service(options: argparse.Namespace) -> Service:
     settings = ("min_magnitude", "order_by", "row_limit", "slice_hours", "max_parallel", "collector_id")
-    return Service(HttpTransport(options.base_url), **{name: getattr(options, name) for name in settings})
+    chosen = {name: getattr(options, name) for name in settings}
+    return Service(HttpTransport(options.base_url), paths=dict(options.endpoint), **chosen)
+
+
+def _load(lake: Lake, options: argparse.Namespace, policy: ResumePolicy) -> IncrementalLoad:
+    source = ServiceSource(lake, _service(options))
+    return IncrementalLoad(lake, source, policy=policy, drop_empty=options.drop_empty_rows)
+
+
+def _renaming(text: str) -> tuple[str, str]:
+    name, replacement = text.split("=", 1)
+    return name, replacement
 
 
 def _policy(options: argparse.Namespace) -> ResumePolicy:
@@ -129,13 +140,17 @@ def _exit_code(report: RunReport) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
+    renamings = {"type": _renaming, "action": "append", "default": [], "metavar": "NAME=OTHER"}
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--api-name", default=Lake.api, help="folder between the layer and the entity")
+    lake.add_argument("--folder", help="another folder for a layer or table, such as bronze=raw", **renamings)
     lake.add_argument("--collector-id", type=int, default=Lake.collector_id, help="who writes the run log")
 
     service = argparse.ArgumentParser(add_help=False)
     service.add_argument("--base-url", required=True, help="URL below which the three endpoints lie")
+    service.add_argument("--endpoint", help="another path for query, catalogs or contributors", **renamings)
+    service.add_argument("--drop-empty-rows", action="store_true", help="do not store features without any value")
     service.add_argument("--min-magnitude", type=float, default=Service.min_magnitude)
     service.add_argument("--order-by", default=Service.order_by)
     service.add_argument("--row-limit", type=int, default=Service.row_limit, help="most events per request")

@@ -11,25 +11,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType
 
-_END_MARK = "end of document"
-
 
 def with_json_object(frame: DataFrame, text: Column, members: str) -> DataFrame:
     """Parse `text` and add two columns.
 
     `well_formed` tells whether it is exactly one JSON value. `document` is that value as the struct or
-    map type `members`, and null unless the value is an object.
+    map type `members`, and null unless the value is an object. This is for small values without repeated keys;
+    `json_features` takes whole documents.
     """
-    # JSON allows a repeated key, and its last value counts. Spark reads this setting when the plan runs.
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser ignores whatever follows the first value, but inside an array it has to read on.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = f"try_variant_get(_parsed, '$[1]', 'string') <=> '{_END_MARK}'"
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), "_end_mark", F.lit('"]')))
+    # The mark is a hash of the text, so a text cannot contain it and pose as complete.
+    marked = frame.withColumn("_end_mark", F.md5(F.coalesce(text, F.lit(""))))
+    complete = "try_variant_get(_parsed, '$[1]', 'string') <=> _end_mark"
     document = f"if({complete}, try_variant_get(_parsed, '$[0]', '{members}'), NULL)"
     # Filters are not pushed through a generator, so each step runs once however the result is used.
-    parsed = frame.select("*", F.explode(F.array(wrapped)).alias("_parsed"))
+    parsed = marked.select("*", F.explode(F.array(wrapped)).alias("_parsed"))
     unwrapped = f"inline(array(struct({complete} AS well_formed, {document} AS document)))"
-    return parsed.selectExpr("*", unwrapped).drop("_parsed")
+    return parsed.selectExpr("*", unwrapped).drop("_parsed", "_end_mark")
 
 
 def json_kind(value: str) -> str:

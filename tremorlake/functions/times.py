@@ -1,6 +1,7 @@
 """Instants as epoch milliseconds, and their UTC calendar fields.
 
-The column expressions use arithmetic and dates only, so the session's time zone never matters.
+The column expressions use arithmetic and dates only, so the session's time zone never matters. They take any 64-bit
+number, including those that no Spark timestamp or date can hold.
 """
 
 from datetime import UTC, datetime, timedelta
@@ -17,14 +18,15 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-# A Spark timestamp counts microseconds in 64 bits.
-LATEST_INSTANT_MS = 9 * 10**15
-
 HOUR_COLUMNS = ("partition_year", "partition_month", "partition_day", "partition_hour")
 HOUR_SCHEMA = ", ".join(f"{name} string" for name in HOUR_COLUMNS)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MILLISECOND = timedelta(milliseconds=1)
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
+# The Gregorian calendar repeats after this many days and years.
+_CYCLE_DAYS, _CYCLE_YEARS = 146_097, 400
+_UTC_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
 
 
 def instant(text: str) -> int:
@@ -43,37 +45,45 @@ def stamp(millis: int) -> str:
     return (_EPOCH + millis * _MILLISECOND).replace(tzinfo=None).isoformat(timespec="seconds")
 
 
-def is_instant(millis: ColumnOrName) -> Column:
-    """Whether a number can be placed on the calendar; false for null."""
-    return F.coalesce(as_column(millis).between(-LATEST_INSTANT_MS, LATEST_INSTANT_MS), F.lit(False))
+def as_timestamp(millis: ColumnOrName) -> Column:
+    """An instant as a timestamp; null beyond the 292,000 years to either side of 1970 that one can hold."""
+    return F.timestamp_micros(F.try_multiply(as_column(millis), F.lit(1_000)))
+
+
+def millis_of_text(text: Column) -> Column:
+    """The instant that a text gives exactly as `YYYY-MM-DDTHH:MM:SSZ`; null for any other text."""
+    day = F.unix_date(text.substr(1, 10).try_cast("date")).cast("bigint") * DAY_MS
+    hour, minute, second = (text.substr(start, 2).try_cast("int") for start in (12, 15, 18))
+    return F.when(text.rlike(_UTC_TEXT), day + hour * HOUR_MS + minute * MINUTE_MS + second * SECOND_MS)
+
+
+def shifted(millis: ColumnOrName, by_ms: int) -> Column:
+    """An instant moved by a duration, but not beyond the ends of the 64-bit range."""
+    millis, end = as_column(millis), _GREATEST if by_ms > 0 else _LEAST
+    return F.when(millis.isNotNull(), F.coalesce(F.try_add(millis, F.lit(by_ms)), F.lit(end)))
 
 
 def floor_to(millis: ColumnOrName, step_ms: int) -> Column:
     """The start of the second, hour or day that holds an instant, also before 1970."""
     millis = as_column(millis)
-    return millis - F.pmod(millis, F.lit(step_ms))
+    return F.when(millis < _LEAST + -_LEAST % step_ms, _LEAST).otherwise(millis - F.pmod(millis, F.lit(step_ms)))
 
 
 def day_text(name: str) -> Column:
     """The UTC day of the instants in a column, as `YYYY-MM-DD`."""
-    return F.expr(f"string({_date(name)})")
+    return F.expr(_day(name))
 
 
 def stamp_text(name: str) -> Column:
     """The instants in a column as UTC `YYYY-MM-DDTHH:MM:SS`, without their fraction."""
     hour, minute, second = (_clock_field(name, *units) for units in pairwise((DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS)))
-    return F.expr(f"concat(string({_date(name)}), 'T', {hour}, ':', {minute}, ':', {second})")
+    return F.expr(f"concat({_day(name)}, 'T', {hour}, ':', {minute}, ':', {second})")
 
 
 def hour_columns(name: str) -> dict[str, Column]:
     """The partition values of the instants in a column: UTC year, month, day and hour as zero-padded text."""
-    date = _date(name)
-    values = (
-        f"if(year({date}) BETWEEN 0 AND 999, lpad(string(year({date})), 4, '0'), string(year({date})))",
-        f"lpad(string(month({date})), 2, '0')",
-        f"lpad(string(day({date})), 2, '0')",
-        _clock_field(name, DAY_MS, HOUR_MS),
-    )
+    month, day = (f"lpad(string({field}({_date_in_cycle(name)})), 2, '0')" for field in ("month", "day"))
+    values = _year(name), month, day, _clock_field(name, DAY_MS, HOUR_MS)
     return dict(zip(HOUR_COLUMNS, map(F.expr, values), strict=True))
 
 
@@ -107,8 +117,24 @@ def time_literal(millis: int, data_type: DataType) -> Column:
     return F.lit(millis)
 
 
-def _date(name: str) -> str:
-    return f"date_from_unix_date(try_cast(floor({quoted(name)} / {DAY_MS}) AS int))"
+def _floor_div(name: str, step: int) -> str:
+    return f"({quoted(name)} div {step} - int({quoted(name)} % {step} < 0))"
+
+
+def _date_in_cycle(name: str) -> str:
+    """The date with the same place in the calendar cycle that starts in 1970."""
+    return f"date_from_unix_date(int(pmod({quoted(name)}, {_CYCLE_DAYS * DAY_MS}) div {DAY_MS}))"
+
+
+def _year(name: str) -> str:
+    year = f"string(year({_date_in_cycle(name)}) + {_CYCLE_YEARS} * {_floor_div(name, _CYCLE_DAYS * DAY_MS)})"
+    year_0, year_1000 = instant("0400-01-01") - _CYCLE_DAYS * DAY_MS, instant("1000-01-01")
+    is_short = f"{quoted(name)} >= {year_0} AND {quoted(name)} < {year_1000}"
+    return f"if({is_short}, lpad({year}, 4, '0'), {year})"
+
+
+def _day(name: str) -> str:
+    return f"concat({_year(name)}, substring(string({_date_in_cycle(name)}), 5))"
 
 
 def _clock_field(name: str, period_ms: int, unit_ms: int) -> str:

@@ -3,10 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake.session import concurrently
 from tremorlake.sources.feed import event_versions
+from tremorlake.sources.recorded import RecordedService
+from tremorlake.sources.request import EVENTS_ENDPOINT
 from tremorlake.sources.responses import CATALOGS, CONTRIBUTORS
+from tremorlake.sources.transport import Reply
 from tremorlake.tables.lake import Lake
 
 
@@ -27,6 +31,25 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.repartition(cores, "response_id") if responses.rdd.getNumPartitions() < cores else responses
 
 
+def recorded_service(spark: SparkSession, data_dir: str, lists_at: int | None = None) -> RecordedService:
+    """A service that answers from `window_replies` and, at the clock `lists_at`, with the last lists sent by then."""
+    renamed = {"area_id": "collector_id", "asked_at": "run_at"}
+    constants = {"endpoint": F.lit(EVENTS_ENDPOINT), "error": F.lit(None).cast("string")}
+    recordings = read_input(spark, data_dir, "window_replies").withColumnsRenamed(renamed).withColumns(constants)
+    if lists_at is not None:
+        lists = read_input(spark, data_dir, "api_responses").where(F.col("endpoint") != EVENTS_ENDPOINT)
+        request = "response_id AS reply_id", f"{lists_at}L AS run_at", "0L AS collector_id", "endpoint"
+        sent = lists.where(F.col("run_at") <= lists_at).selectExpr(*request, *Reply._fields)
+        recordings = recordings.unionByName(sent, allowMissingColumns=True)
+    return RecordedService(recordings=recordings)
+
+
+def recorded_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas of `window_replies`, each with the row limit that its replies were recorded under."""
+    areas = read_input(spark, data_dir, "window_replies").groupBy(F.col("area_id").alias("collector_id"))
+    return areas.agg(F.min("row_limit").alias("row_limit"))
+
+
 def working_lake(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A new lake that starts with copies of the named tables, so that jobs never change their inputs."""
     lake = Lake.in_scratch(spark)

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.outcomes import COMPACT
 from tremorlake.scratch import materialize
 from tremorlake.tables.partitions import partition_key, partitions_of
 from tremorlake.tables.table import Table
@@ -41,5 +42,5 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         file_no = F.pmod(F.xxhash64("_row"), F.col("_files_wanted"))
         return planned.repartition(tasks, "_partition", file_no).drop("_partition", "_row", "_files_wanted")
 
-    table.rewrite_partitions(partitions_of(fragmented, columns), lambda rows: rows, one_task_per_file)
+    table.rewrite_partitions(partitions_of(fragmented, columns), lambda rows: rows, one_task_per_file, COMPACT)
     return before

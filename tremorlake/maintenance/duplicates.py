@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import HOUR_COLUMNS
 from tremorlake.operators.latest import latest_per_key
+from tremorlake.outcomes import DEDUPLICATE
 from tremorlake.scratch import materialize
 from tremorlake.tables.partitions import partitions_of
 from tremorlake.tables.table import Table
@@ -37,5 +38,5 @@ def remove_duplicates(table: Table) -> DataFrame:
         winners = latest_per_key(rows.join(losing.where("wins"), place, "left_semi"), ["id"], preference)
         return rows.join(losing, place, "left_anti").unionByName(winners)
 
-    table.rewrite_partitions(partitions_of(losing, HOUR_COLUMNS), clean)
+    table.rewrite_partitions(partitions_of(losing, HOUR_COLUMNS), clean, operation=DEDUPLICATE)
     return copies.where("wins").select("id", "n_removed")

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geometry_text import COORDINATES
 from tremorlake.functions.times import DAY_MS, HOUR_COLUMNS, day_text, filed_by_hour, instant
 from tremorlake.functions.values import without_nan
-from tremorlake.inputs import read_input, read_versions, working_lake
+from tremorlake.inputs import read_input, read_responses, read_versions, working_lake
 from tremorlake.maintenance.compaction import compact, files_per_partition
 from tremorlake.maintenance.duplicates import remove_duplicates
 from tremorlake.maintenance.geometry import migrate_geometry
 from tremorlake.maintenance.repair import move_misfiled_rows, reconcile, repair_lost_hours
+from tremorlake.maintenance.replay import replay_quarantine
 from tremorlake.maintenance.retention import retained_entries, trim_run_log
 from tremorlake.maintenance.upsert import merge_events
 from tremorlake.plans.backfill import days_with_rows
+from tremorlake.plans.quarantine import set_aside
+from tremorlake.sources.extract import extract_events
 from tremorlake.sources.feed import current_events, event_versions, payload_columns, reaches
 from tremorlake.sources.request import TimeWindow
 from tremorlake.tables.lake import Lake
@@ -93,3 +96,11 @@ def run_audit_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     run_log = working_lake(spark, data_dir, "run_audit").run_log
     trim_run_log(run_log, clock)
     return retained_entries(run_log.read(), clock).drop("operation", "row_count")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the features without an integer time, replay them into the stored table, and report on each."""
+    lake = working_lake(spark, data_dir, "stored_events")
+    with extract_events(read_responses(spark, data_dir)) as extraction:
+        set_aside(lake, extraction)
+    return replay_quarantine(lake)

@@ -1,6 +1,18 @@
 """What the queries of this package return, as DuckDB SQL. JSON text is equal in meaning, not in spelling."""
 
-from tremorlake.sql_fragments import CURRENT_EVENTS, HOURS, VERSIONS, current, day, hours_of, json_number, ms, no_nan
+from tremorlake.sql_fragments import (
+    CURRENT_EVENTS,
+    FEATURES,
+    HOURS,
+    VERSIONS,
+    current,
+    day,
+    hours_of,
+    json_number,
+    json_string,
+    ms,
+    no_nan,
+)
 
 EVENTS_UPSERT_BY_ID = f"""
 WITH {VERSIONS}, {current("changes", "time IS NOT NULL")},
@@ -92,3 +104,22 @@ FROM (SELECT DISTINCT * FROM run_audit)
 WINDOW series AS (PARTITION BY collector_id, entity, status)
 QUALIFY kept_for IS NOT NULL
 """
+
+OUTCOMES_OF_QUARANTINED_FEATURES = f"""
+WITH {FEATURES},
+quarantined AS (
+    SELECT response_id, feature_index, run_at, id, {json_string("time")} AS written,
+           try_strptime(written, '%Y-%m-%dT%H:%M:%SZ') AS moment,
+           CASE WHEN strftime(moment, '%Y-%m-%dT%H:%M:%SZ') = written AND length(written) = 20
+                THEN epoch_ms(moment) END AS millis
+    FROM features WHERE time IS NULL),
+judged AS (
+    SELECT *, CASE WHEN id IS NULL OR millis IS NULL THEN 'unresolved'
+                   WHEN id IN (SELECT id FROM stored_events) THEN 'already_stored'
+                   WHEN row_number() OVER (PARTITION BY id, millis IS NULL
+                                           ORDER BY run_at DESC, response_id DESC, feature_index DESC) > 1
+                   THEN 'superseded' ELSE 'recovered' END AS outcome
+    FROM quarantined)
+SELECT response_id, feature_index, id, millis AS time, outcome, {hours_of("if(outcome = 'recovered', millis, NULL)")}
+FROM judged
+"""

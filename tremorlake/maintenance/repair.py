@@ -5,8 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import HOUR_COLUMNS, HOUR_SCHEMA, filed_by_hour, hour_columns, is_instant
+from tremorlake.functions.times import HOUR_COLUMNS, HOUR_SCHEMA, filed_by_hour, hour_columns
 from tremorlake.functions.values import is_true, nan_to_null
+from tremorlake.outcomes import REPAIR
 from tremorlake.scratch import materialize, staged
 from tremorlake.sources.feed import current_events
 from tremorlake.tables.partitions import Partition, partitions_of
@@ -66,7 +67,7 @@ def move_misfiled_rows(table: Table) -> DataFrame:
 
     Returns, per hour that lost or gained rows, its size before, the rows moved out and in, and its size now.
     """
-    dated = is_instant("time")
+    dated = F.col("time").isNotNull()
     proper = {name: F.when(dated, value).otherwise(F.col(name)) for name, value in hour_columns("time").items()}
     source, target = F.struct(*_HOUR), F.struct(*[value.alias(name) for name, value in proper.items()])
     flows = table.read_for_update().groupBy(source.alias("source"), target.alias("target")).count()
@@ -82,7 +83,7 @@ def move_misfiled_rows(table: Table) -> DataFrame:
         .where(F.col("moved_out") + F.col("moved_in") > 0)
     )
     partitions = partitions_of(affected, _HOUR)
-    table.rewrite_partitions(partitions, lambda rows: rows.withColumns(proper))
+    table.rewrite_partitions(partitions, lambda rows: rows.withColumns(proper), operation=REPAIR)
     return _with_rows_after(affected, table, partitions)
 
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import filed_by_hour
+from tremorlake.functions.times import HOUR_COLUMNS, HOUR_SCHEMA, filed_by_hour
 from tremorlake.functions.values import is_newer
 from tremorlake.scratch import staged
 from tremorlake.sources.feed import current_events, is_withdrawn, reaches
 from tremorlake.sources.request import MIN_MAGNITUDE
+from tremorlake.tables.partitions import partitions_of
 from tremorlake.tables.table import Table
 
 
@@ -22,11 +23,15 @@ def merge_events(
     unless it withdraws the event or falls below `min_magnitude`. Merging the same versions again changes nothing.
     """
     table.recover()
-    stored = table.read_as("id string, updated bigint").groupBy("id")
-    known = stored.agg(F.max("updated").alias("_stored_updated"), F.lit(True).alias("_known"))
+    stored = table.read_as(f"id string, updated bigint, {HOUR_SCHEMA}").dropna(subset="id").groupBy("id")
+    # Noting each id's hours here spares a second search of the whole table.
+    hour = F.struct(*HOUR_COLUMNS)
+    known = stored.agg(F.max("updated").alias("_stored_updated"), F.collect_set(hour).alias("_hours"))
     changes = current_events(versions.where(F.col("time").isNotNull()), columns).join(known, "id", "left")
     stays = reaches(min_magnitude) & ~is_withdrawn()
-    applies = F.when(F.col("_known"), is_newer("updated", "_stored_updated")).otherwise(stays)
+    is_known = F.col("_hours").isNotNull()
+    applies = F.when(is_known, is_newer("updated", "_stored_updated")).otherwise(stays)
     with staged(changes.where(applies).drop("_stored_updated")) as applied:
-        inserts = filed_by_hour(applied.where(stays).drop("_known"), run_at)
-        table.replace_keys(applied.where("_known").select("id"), inserts)
+        inserts = filed_by_hour(applied.where(stays).drop("_hours"), run_at)
+        touched = partitions_of(applied.select(F.inline("_hours")).union(inserts.select(*HOUR_COLUMNS)), HOUR_COLUMNS)
+        table.replace_keys(applied.where(is_known).select("id"), inserts, within=touched)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tremorlake.scratch import materialize, materialize_counted
+from tremorlake.scratch import Succession, materialize
 
 _HUB_DEGREE = 16
 
@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A hub is handled by a
     plain aggregate, so its neighbours are never gathered in one task.
     """
-    links, n_links = materialize_counted(_distinct_links(links))
+    graphs = Succession()
+    links, n_links = graphs.store_counted(_distinct_links(links))
     merges, has_hubs = [], False
     while n_links:
         seen = Observation()
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         has_hubs = seen.get["degree"] > _HUB_DEGREE
         for end in ("a", "b"):
             links = links.join(merges[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        links, n_links = materialize_counted(_distinct_links(links))
+        links, n_links = graphs.store_counted(_distinct_links(links))
 
     labels = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
@@ -40,10 +41,10 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     parents = links.select(F.col("parent_id").alias("id")).distinct()
     # Only parents lie on other rows' paths, so the leaves wait until those paths are known.
     paths = _first_steps(links.join(parents, "id", "left_semi"))
-    unfinished = True
+    unfinished, passes = True, Succession()
     while unfinished:
         seen = Observation()
-        paths = materialize(_extend(paths, paths).observe(seen, F.count_if("extended").alias("n")).drop("extended"))
+        paths = passes.store(_extend(paths, paths).observe(seen, F.count_if("extended").alias("n")).drop("extended"))
         unfinished = seen.get["n"] > 0
     return _extend(_first_steps(links), paths).drop("extended")
 

@@ -1,26 +1,29 @@
 """The nearest neighbour in time among the events close by on the globe.
 
-Events meet only within slots of space and time. A swarm would still put very many in one slot, so the search
-starts with a reach in time short enough for the fullest slot to be small, and widens it only for the events
-that found nothing. A match within a short reach is the nearest overall, so the result is exact.
+Events meet only within slots of space and time. The candidates of a small slot are simply all tried. Those of a crowded
+one are sorted by time, place and label and cut into a tree of boxes, which an event descends one level per pass. It
+tries each box's first and last candidate, and follows only the boxes that could still hold a better one. The result
+is exact, and a swarm costs each event a few boxes per level instead of all its members.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import chord_length, distance_km, unit_vector
-from tremorlake.scratch import materialize
+from tremorlake.functions.times import shifted
+from tremorlake.operators.ordered import rows_before, with_running
+from tremorlake.scratch import Succession, materialize, staged
 
-# The first pass is narrowed until no slot has more candidates than this; each later pass is this much wider.
-SMALL_SLOT = 256
-WIDENING = 16
+# A slot with more candidates than this gets a tree, in which every box has up to so many boxes below it.
+SMALL_SLOT = 512
+FAN_OUT = 16
 
 _AXES = ("x", "y", "z")
 _FIELDS = ("time", "longitude", "latitude", "label")
+_CURVE_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,8 @@ class NeighbourSearch:
     """Which candidates qualify as an event's neighbour.
 
     A candidate lies within `radius_km`, its time minus the event's is from `earliest_ms` to `latest_ms`, and
-    `accepts(event_label, candidate_label)` holds for their values in the column `label`.
+    `accepts(event_label, candidate_label)` holds for their values in the column `label`. If that holds for any of some
+    labels, it must hold for their least or their greatest, as "differs from" and "is less than" do.
     """
 
     radius_km: float
@@ -43,17 +47,18 @@ class NeighbourSearch:
         The match is the neighbour nearest in time, then the one with the smallest id. Both inputs need `id`,
         `time`, `longitude`, `latitude` and the label, and are read several times.
         """
-        events = self._points(events)
         # Of candidates that are alike in everything else, only the smallest id can ever be a match.
-        candidates = self._points(candidates).groupBy(*_FIELDS, *_AXES).agg(F.min("id").alias("id"))
-        candidates = materialize(candidates.toDF(*[f"match_{name}" for name in candidates.columns]))
-
-        full_reach = max(abs(self.earliest_ms), abs(self.latest_ms))
-        matches = []
-        for reach, offered in reversed(list(self._narrower_searches(candidates, full_reach))):
-            matches.append(materialize(self._search(events, offered, reach)))
-            events = materialize(events.join(matches[-1], "id", "left_anti"))
-        return reduce(DataFrame.union, matches, self._search(events, candidates, full_reach))
+        distinct = self._points(candidates).groupBy(*_FIELDS, *_AXES).agg(F.min("id").alias("id"))
+        slot = F.xxhash64(*[F.floor(F.col(name) / size) for name, (_, _, size) in self._grid().items()])
+        candidates = materialize(distinct.select(slot.alias("slot"), F.struct("*").alias("candidate")))
+        sizes, visits = candidates.groupBy("slot").count(), self._visits(self._points(events))
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        if largest <= SMALL_SLOT:
+            return self._best(visits.join(candidates, "slot"))
+        crowded = materialize(sizes.where(F.col("count") > SMALL_SLOT))
+        direct = visits.join(candidates.join(crowded, "slot", "left_anti"), "slot")
+        through_trees = self._descend(visits, candidates.join(crowded, "slot", "left_semi"), largest)
+        return self._best(direct.unionByName(through_trees))
 
     @property
     def _chord(self) -> float:
@@ -64,67 +69,83 @@ class NeighbourSearch:
         points = rows.withColumn("label", F.col(self.label)).select("id", *_FIELDS)
         return points.withColumns(dict(zip(_AXES, unit_vector(), strict=True)))
 
-    def _offsets(self, reach: int) -> tuple[int, int]:
-        return max(self.earliest_ms, -reach), min(self.latest_ms, reach)
-
-    def _grid(self, reach: int) -> dict[str, tuple[float, float, float]]:
-        """For each dimension: how far an event looks down and up, and the size of a slot."""
-        earliest, latest = self._offsets(reach)
+    def _grid(self) -> dict[str, tuple[Column, Column, float]]:
+        """For each dimension: the least and the greatest value that an event looks at, and the size of a slot."""
         # Slots are larger than the search, so that an event visits about three of them instead of sixteen.
-        space = dict.fromkeys(_AXES, (-self._chord, self._chord, 8 * self._chord))
-        return {**space, "time": (earliest, latest, 2 * (latest - earliest) + 1)}
-
-    def _own_slot(self, reach: int) -> Column:
-        indices = [F.floor(F.col(f"match_{name}") / size) for name, (_, _, size) in self._grid(reach).items()]
-        return F.xxhash64(*indices)
-
-    def _narrower_searches(self, candidates: DataFrame, reach: int) -> Iterator[tuple[int, DataFrame]]:
-        """Ever narrower pairs of a reach and the candidates to offer, until no slot is crowded."""
-        while not candidates.groupBy(self._own_slot(reach)).count().where(F.col("count") > SMALL_SLOT).isEmpty():
-            if reach > 1:
-                reach = max(reach // WIDENING, 1)
-            elif self.earliest_ms <= 0 <= self.latest_ms:
-                # The crowd shares one instant. Among simultaneous candidates the smallest ids are the nearest.
-                sample = candidates.select("match_id").orderBy(F.xxhash64("match_id")).take(WIDENING**2)
-                (highest,) = sorted(sample)[len(sample) // WIDENING]
-                reach, candidates = 0, candidates.where(F.col("match_id") < highest)
-            else:
-                return
-            yield reach, candidates
-
-    def _search(self, events: DataFrame, candidates: DataFrame, reach: int) -> DataFrame:
-        grid, (earliest, latest) = self._grid(reach), self._offsets(reach)
-        candidates = candidates.withColumn("slot", self._own_slot(reach))
-        visits = events
-        for name, (down, up, size) in grid.items():
-            indices = F.sequence(F.floor((F.col(name) + down) / size), F.floor((F.col(name) + up) / size))
+        space = {axis: (F.col(axis) - self._chord, F.col(axis) + self._chord, 8 * self._chord) for axis in _AXES}
+        duration = 2 * (self.latest_ms - self.earliest_ms) + 1
+        return {**space, "time": (shifted("time", self.earliest_ms), shifted("time", self.latest_ms), duration)}
+
+    def _visits(self, events: DataFrame) -> DataFrame:
+        visits, grid = events, self._grid()
+        for name, (least, greatest, size) in grid.items():
+            indices = F.sequence(F.floor(least / size), F.floor(greatest / size))
             visits = visits.withColumn(f"slot_{name}", F.explode(indices))
-        visits = visits.select(*events.columns, F.xxhash64(*[f"slot_{name}" for name in grid]).alias("slot"))
-
-        # An event first meets one bounding box per slot and label. So it never meets a crowd that it could not
-        # accept or that is out of range, which is just the case in which it has to look furthest.
-        boxes = candidates.groupBy("slot", "match_label").agg(
-            *[F.min(f"match_{name}").alias(f"min_{name}") for name in grid],
-            *[F.max(f"match_{name}").alias(f"max_{name}") for name in grid],
-        )
+        return visits.select(*events.columns, F.xxhash64(*[f"slot_{name}" for name in grid]).alias("slot"))
+
+    def _match(self, candidate: Column) -> Column:
+        """A candidate as the event's match, which sorts before worse ones; null if it does not qualify."""
+        time_diff = F.try_subtract(candidate["time"], F.col("time"))
+        distance = distance_km("longitude", "latitude", candidate["longitude"], candidate["latitude"])
+        fits = time_diff.between(self.earliest_ms, self.latest_ms) & self.accepts(F.col("label"), candidate["label"])
+        order = F.abs(time_diff).alias("lapse"), candidate["id"].alias("match_id")
+        match = F.struct(*order, time_diff.alias("time_diff_ms"), distance.alias("distance_km"))
+        return F.when(fits & (distance <= self.radius_km), match)
+
+    def _best(self, pairs: DataFrame) -> DataFrame:
+        matches = pairs.select("id", self._match(F.col("candidate")).alias("match")).dropna()
+        best = matches.groupBy("id").agg(F.min("match").alias("match"))
+        return best.select("id", "match.match_id", "match.time_diff_ms", "match.distance_km")
+
+    def _descend(self, visits: DataFrame, crowds: DataFrame, largest: int) -> DataFrame:
+        """Pair the visits with those candidates of crowded slots that can be their match."""
+        order = {name: F.col("candidate")[name] for name in ("time", "label", "id")} | {"curve": _curve_position()}
+        with staged(crowds.withColumns(order)) as keyed:
+            ranked = with_running(keyed, ["slot"], ["time", "curve", "label", "id"], rank=rows_before())
+            ranked = materialize(ranked.select("slot", "rank", "candidate"))
+        spans = [FAN_OUT**level for level in range(largest.bit_length(), 0, -1) if FAN_OUT**level < largest]
+        frontier, levels = visits.withColumn("box", F.lit(0)), Succession()
+        for span in spans:
+            with staged(_boxes(ranked, span)) as boxes:
+                met = frontier.join(boxes, ["slot", "box"]).where(self._may_hold_a_neighbour())
+                tried = F.least(self._match(F.col("first")), self._match(F.col("last")))
+                met = met.withColumn("best", F.min(tried).over(Window.partitionBy("id")))
+                followed = met.where(F.col("best").isNull() | _may_hold_the_best())
+                frontier = levels.store(followed.select(*visits.columns, F.col("inner_box").alias("box")))
+        leaves = ranked.selectExpr("slot", f"rank div {FAN_OUT} AS box", "candidate")
+        return frontier.join(leaves, ["slot", "box"]).drop("box")
+
+    def _may_hold_a_neighbour(self) -> Column:
+        earliest, latest, _ = self._grid()["time"]
         gaps = [F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in _AXES]
-        promising = (
-            self.accepts(F.col("label"), F.col("match_label"))
-            & (F.col("max_time") >= F.col("time") + earliest)
-            & (F.col("min_time") <= F.col("time") + latest)
-            & (sum(gap * gap for gap in gaps) <= self._chord**2)
-        )
-        time_diff = F.col("match_time") - F.col("time")
-        distance = distance_km("longitude", "latitude", "match_longitude", "match_latitude")
-        match = F.struct(
-            F.abs(time_diff).alias("lapse"), "match_id", time_diff.alias("time_diff_ms"), distance.alias("distance_km")
-        )
         return (
-            visits.join(boxes, "slot")
-            .where(promising)
-            .join(candidates, ["slot", "match_label"])
-            .where(time_diff.between(earliest, latest) & (distance <= self.radius_km))
-            .groupBy("id")
-            .agg(F.min(match).alias("match"))
-            .select("id", "match.match_id", "match.time_diff_ms", "match.distance_km")
+            (self.accepts(F.col("label"), F.col("min_label")) | self.accepts(F.col("label"), F.col("max_label")))
+            & (F.col("max_time") >= earliest)
+            & (F.col("min_time") <= latest)
+            & (sum(gap * gap for gap in gaps) <= self._chord**2)
         )
+
+
+def _curve_position() -> Column:
+    """A candidate's place on a Z-order curve, along which neighbours in the order are mostly close on the globe."""
+    cells = [f"bigint((candidate.{axis} + 1) * {2 ** (_CURVE_BITS - 1) - 1})" for axis in _AXES]
+    # Reading binary digits as octal ones puts two zero bits between any two of them.
+    return F.expr(" + ".join(f"bigint(conv(bin({cell}), 8, 10)) * {2**shift}" for shift, cell in enumerate(cells)))
+
+
+def _boxes(ranked: DataFrame, span: int) -> DataFrame:
+    """The bounds of every `span` consecutive candidates, as the `inner_box` of a `box` one level up."""
+    candidate, names = F.col("candidate"), (*_AXES, "time", "label")
+    boxes = ranked.groupBy("slot", F.expr(f"rank div {span}").alias("inner_box")).agg(
+        *[F.min(candidate[name]).alias(f"min_{name}") for name in (*names, "id")],
+        *[F.max(candidate[name]).alias(f"max_{name}") for name in names],
+        F.min_by(candidate, F.struct(candidate["time"], candidate["id"])).alias("first"),
+        F.min_by(candidate, F.struct(F.bitwise_not(candidate["time"]), candidate["id"])).alias("last"),
+    )
+    return boxes.withColumn("box", F.expr(f"inner_box div {FAN_OUT}"))
+
+
+def _may_hold_the_best() -> Column:
+    time, best = F.col("time"), F.col("best")
+    lapse = F.abs(F.greatest(F.col("min_time"), F.least(time, F.col("max_time"))) - time)
+    return (lapse < best["lapse"]) | ((lapse == best["lapse"]) & (F.col("min_id") <= best["match_id"]))

@@ -34,7 +34,7 @@ def drop_empty_columns(
     return batch.drop(*[name for name in batch.columns if not filled[name] and name not in keep])
 
 
-def drop_empty_rows(batch: DataFrame, payload: Sequence[str]) -> DataFrame:
-    """Drop the rows without any value in the `payload` columns; `n_filled` counts the others' values."""
+def drop_empty_rows(batch: DataFrame, payload: Sequence[str], count_as: str = "n_filled") -> DataFrame:
+    """Drop the rows without any value in the `payload` columns; the column `count_as` counts the others' values."""
     n_filled = " + ".join(f"int({missing_as_null(batch.schema[name])} IS NOT NULL)" for name in payload)
-    return batch.withColumn("n_filled", F.expr(n_filled)).where(F.col("n_filled") > 0)
+    return batch.withColumn(count_as, F.expr(n_filled)).where(F.col(count_as) > 0)

@@ -5,7 +5,10 @@ from typing import NamedTuple
 # Only `ok` writes. An `empty` or `failed` dataset changes neither its table nor its cursor.
 OK, EMPTY, FAILED = "ok", "empty", "failed"
 
-OVERWRITE, REPLACE_PARTITIONS, APPEND = "overwrite", "replace_partitions", "append"
+# The kinds of write.
+CREATE, OVERWRITE, REPLACE_PARTITIONS, APPEND = "create", "overwrite", "replace_partitions", "append"
+DELETE_INSERT, MERGE, REWRITE = "delete_insert", "merge", "rewrite"
+COMPACT, REPAIR, DEDUPLICATE = "compact", "repair", "deduplicate"
 
 OUTCOME_SCHEMA = "entity string, run_at bigint, operation string, status string, row_count bigint, last_value bigint"
 

@@ -1,13 +1,16 @@
 """Loading history day by day, with a record that lets a stopped backfill go on where it was."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tremorlake.functions.times import DAY_MS, floor_to, is_instant
-from tremorlake.plans.incremental import IncrementalLoad
+from tremorlake.functions.times import DAY_MS, floor_to
+from tremorlake.plans.incremental import IncrementalLoad, Source
+from tremorlake.scratch import ScratchFolder
 from tremorlake.session import local_frame
 from tremorlake.sources.request import TimeWindow
 from tremorlake.tables.partitions import partitions_of
@@ -18,10 +21,28 @@ _LEDGER_SCHEMA = "day_start bigint, run_at bigint"
 
 def days_with_rows(rows: DataFrame, time_column: str = "time") -> list[int]:
     """The starts of the UTC days in which `rows` have a time, in order."""
-    days = rows.where(is_instant(time_column)).select(floor_to(time_column, DAY_MS).alias("day"))
+    days = rows.dropna(subset=time_column).select(floor_to(time_column, DAY_MS).alias("day"))
     return sorted(int(day) for (day,) in partitions_of(days, ["day"]))
 
 
+@contextmanager
+def source_by_day(rows: DataFrame, time_column: str = "time") -> Iterator[Source]:
+    """Compute dated rows once into a folder per day, as a source from which each window reads only its own days."""
+    folder = ScratchFolder(rows.sparkSession, "days")
+    filed = rows.withColumn("day_start", floor_to(time_column, DAY_MS))
+
+    def read(window: TimeWindow, _run_at: int) -> DataFrame:
+        days = TimeWindow(window.start and max(window.start - window.start % DAY_MS, -(2**63)), window.end)
+        return stored.where(days.holds(F.col("day_start")) & window.holds(time_column)).drop("day_start")
+
+    try:
+        filed.hint("rebalance", "day_start").write.partitionBy("day_start").parquet(folder.path)
+        stored = rows.sparkSession.read.schema(filed.schema).parquet(folder.path)
+        yield read
+    finally:
+        folder.discard()
+
+
 @dataclass(frozen=True)
 class Backfill:
     """Runs `load` over whole UTC days, oldest first, writing `days_per_write` of them at a time.

@@ -13,7 +13,7 @@ from tremorlake.scratch import materialize
 from tremorlake.session import concurrently
 from tremorlake.sources.extract import extract_documents, extract_events
 from tremorlake.sources.features import EVENT_PROPERTIES
-from tremorlake.sources.feed import reaches
+from tremorlake.sources.feed import event_struct, reaches
 from tremorlake.sources.payload_files import read_payload_files
 from tremorlake.sources.request import MIN_MAGNITUDE
 from tremorlake.tables.lake import EVENTS, Lake
@@ -28,9 +28,11 @@ def load_newest_versions(
 ) -> None:
     """Store each event of the responses once, in its newest version, if that reaches `min_magnitude`."""
     with extract_events(responses, schema) as extraction:
-        identified = extraction.events().where(F.col("id").isNotNull())
-        newest = latest_per_key(identified, ["id"], ["updated", "response_id", "feature_index"])
-        write = partial(lake.hourly_table().replace_partitions, newest.where(reaches(min_magnitude)))
+        identified, order = extraction.events().dropna(subset="id"), ["updated", "response_id", "feature_index"]
+        # A version below the magnitude can only outrank others, so it goes through the shuffle without values.
+        event = F.when(reaches(min_magnitude), event_struct(identified.columns)).alias("event")
+        newest = latest_per_key(identified.select("id", *order, event), ["id"], order).dropna(subset="event")
+        write = partial(lake.hourly_table().replace_partitions, newest.select("id", "event.*"))
         concurrently(lake.spark, write, partial(set_aside, lake, extraction))
 
 
@@ -87,6 +89,6 @@ def load_with_time_fallback(lake: Lake, responses: DataFrame, schema: StructType
         routes, *_ = concurrently(
             lake.spark, partial(materialize, report), write, partial(set_aside, lake, extraction, taking(REJECTED))
         )
-    if extraction.last_value is not None:
-        lake.cursors.advance(EVENTS, "time", extraction.last_value)
+    if extraction.cursor is not None:
+        lake.cursors.advance(EVENTS, "time", extraction.cursor)
     return routes

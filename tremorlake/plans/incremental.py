@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import epoch_millis, hour_columns, is_instant, stamp, time_literal
+from tremorlake.functions.times import epoch_millis, hour_columns, stamp, time_literal
 from tremorlake.functions.values import as_column
-from tremorlake.operators.profile import drop_empty_columns, filled_counts
+from tremorlake.operators.profile import drop_empty_columns, drop_empty_rows, filled_counts
 from tremorlake.outcomes import APPEND, EMPTY, FAILED, OK, REPLACE_PARTITIONS, Outcome
 from tremorlake.plans.windows import ResumePolicy
 from tremorlake.scratch import staged
@@ -22,7 +22,8 @@ from tremorlake.tables.partitions import Partition
 log = logging.getLogger(__name__)
 
 # Given a window and the clock of the run, a source returns all rows of that window as flat columns.
-Source = Callable[[TimeWindow, int], DataFrame]
+# One that holds storage for those rows returns them as a context manager.
+Source = Callable[[TimeWindow, int], DataFrame | AbstractContextManager[DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,7 @@ class IncrementalLoad:
     The time column may hold epoch milliseconds or timestamps; rows where it is null go to a quarantine.
     A batch without that column is appended under the hour of the run, where it replaces nothing, and leaves
     the cursor alone. The load holds no state of its own: every run starts from what it finds in the lake.
+    With `drop_empty`, rows without any value are dropped instead of being quarantined or appended.
     """
 
     lake: Lake
@@ -78,6 +80,7 @@ class IncrementalLoad:
     entity: str = EVENTS
     time_column: str = "time"
     policy: ResumePolicy = ResumePolicy()
+    drop_empty: bool = False
 
     def run(self, run_at: int) -> LoadResult:
         """Load what is new at the time `run_at`."""
@@ -89,9 +92,11 @@ class IncrementalLoad:
         return self._load(window, run_at, self.lake.cursors.last_value(self.entity))
 
     def _load(self, window: TimeWindow, run_at: int, cursor: int | None) -> LoadResult:
+        if window.start is not None and window.start > window.end:
+            log.warning("Nothing can be loaded: %s resumes at %d, after its window ends", self.entity, window.start)
         result = LoadResult(Outcome(self.entity, run_at, REPLACE_PARTITIONS, FAILED), window, batch_rows=0)
         try:
-            with self._extract(window, run_at) as batch:
+            with _opened(self.source(window, run_at)) as rows, self._extract(rows, run_at) as batch:
                 result = result._replace(batch_rows=batch.n_rows)
                 outcome, partitions = self._store(batch, run_at, cursor)
                 result = result._replace(outcome=outcome, partitions=partitions)
@@ -103,12 +108,13 @@ class IncrementalLoad:
         return result
 
     @contextmanager
-    def _extract(self, window: TimeWindow, run_at: int) -> Iterator[_Batch]:
+    def _extract(self, rows: DataFrame, run_at: int) -> Iterator[_Batch]:
         """Compute the batch once, and profile it in the same pass."""
-        rows = self.source(window, run_at)
+        if self.drop_empty:
+            rows = drop_empty_rows(rows, rows.columns, count_as="_n_filled").drop("_n_filled")
         dated = self.time_column in rows.columns
         time = epoch_millis(rows, self.time_column) if dated else F.lit(run_at)
-        filed = rows.withColumn("_filed_at", F.when(is_instant(time), time)).withColumns(
+        filed = rows.withColumn("_filed_at", time).withColumns(
             {**hour_columns("_filed_at"), "extracted_at": F.lit(stamp(run_at))}
         )
         seen = Observation()
@@ -137,3 +143,7 @@ class IncrementalLoad:
             cursor = batch.last_value
             self.lake.cursors.advance(self.entity, self.time_column, cursor)
         return Outcome(self.entity, run_at, REPLACE_PARTITIONS, OK, written.rows, cursor), written.partitions
+
+
+def _opened(rows: DataFrame | AbstractContextManager[DataFrame]) -> AbstractContextManager[DataFrame]:
+    return nullcontext(rows) if isinstance(rows, DataFrame) else rows

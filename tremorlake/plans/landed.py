@@ -6,23 +6,25 @@ lookup table with the last good list, so nothing else needs to be written.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import HOUR_COLUMNS, HOUR_SCHEMA
 from tremorlake.outcomes import EMPTY, FAILED, OK, OVERWRITE, REPLACE_PARTITIONS
+from tremorlake.plans.live import extract_fetches, in_own_slice
 from tremorlake.plans.lookups import replace_lookup
 from tremorlake.plans.quarantine import set_aside
 from tremorlake.plans.report import RunReport
 from tremorlake.scratch import materialize
 from tremorlake.session import concurrently, local_frame
-from tremorlake.sources.extract import Extraction, extract_events
+from tremorlake.sources.extract import Extraction, cursor_time, extract_events
 from tremorlake.sources.responses import NAME_LISTS, NameList, decode_responses
 from tremorlake.tables.lake import EVENTS, Lake
+from tremorlake.tables.summary import summarize_table
 from tremorlake.tables.table import Written
 
 log = logging.getLogger(__name__)
@@ -45,7 +47,7 @@ def ingest_landed_runs(lake: Lake, responses: DataFrame) -> RunReport:
             steps = load()
         except Exception:
             log.exception("Loading %s failed", entity)
-            steps = local_frame(lake.spark, [], _STEP_SCHEMA)
+            steps = _starting_point(lake, summarize_table(lake.table(entity)).n_rows or 0)
         return _outcomes(entity, operation, steps.join(runs, "run_at", "full"))
 
     def refresh(names: NameList) -> DataFrame:
@@ -62,13 +64,15 @@ def ingest_landed_runs(lake: Lake, responses: DataFrame) -> RunReport:
 def rebuild_events(lake: Lake, responses: DataFrame, sliced: bool = False) -> DataFrame:
     """Replace the whole events table by what the complete runs loaded, and restore the cursor.
 
-    Pass `sliced` for this library's own responses, where an event at the end of one slice is also in the next.
-    Returns the runs that were skipped because one of their responses failed; the quarantine lists them too.
+    Pass `sliced` for this library's own landing table. There a run may have several fetches, of which each is complete
+    or not by itself, a reply that was cut short makes its fetch incomplete, and two slices share the instant between
+    them. Returns the runs that were skipped, wholly or in part, because of a response; the quarantine lists them too.
     """
-    with extract_events(responses) as extraction:
-        ends = responses.selectExpr("response_id", "window_end AS time")
-        kept = replace(extraction, rows=extraction.rows.join(ends, ends.columns, "left_anti")) if sliced else extraction
-        _store_events(lake, kept, _hours_by_run(kept), lake.hourly_table().overwrite)
+    with extract_fetches(lake, responses) if sliced else extract_events(responses) as extraction:
+        rows, batch = extraction.rows, ["run_at"]
+        if sliced:
+            rows, batch = rows.where(F.isnull("time") | in_own_slice()), ["run_at", "fetch"]
+        _store_events(lake, replace(extraction, rows=rows), batch, lake.hourly_table().overwrite)
         reasons = F.sort_array(F.collect_set("reason")).alias("reasons")
         skipped = lake.quarantine("skipped_runs")
         skipped.overwrite(extraction.failures().groupBy("run_at").agg(F.count("*").alias("n_failed"), reasons))
@@ -124,8 +128,7 @@ def _load_events(lake: Lake, responses: DataFrame) -> DataFrame:
         partial(lake.cursors.last_value, EVENTS),
     )
     with extraction:
-        hours = _hours_by_run(extraction)
-        _store_events(lake, extraction, hours, table.replace_partitions)
+        hours = _store_events(lake, extraction, ["run_at"], table.replace_partitions)
 
     writes = hours.where("loaded").unionByName(stored_hours, allowMissingColumns=True)
     replaced = F.lag("n_rows", default=0).over(Window.partitionBy(*HOUR_COLUMNS).orderBy("run_at"))
@@ -143,26 +146,36 @@ def _load_events(lake: Lake, responses: DataFrame) -> DataFrame:
     return _starting_point(lake, 0, cursor).unionByName(steps)
 
 
-def _hours_by_run(extraction: Extraction) -> DataFrame:
-    """Per run and hour: its rows, whether the run `failed`, whether they are `loaded`, and whether they are `final`."""
-    hours = extraction.rows.groupBy("run_at", *HOUR_COLUMNS).agg(
-        F.count("time").alias("n_rows"), F.max("time").alias("last_value"), F.count("failure_reason").alias("failed")
+def _hours_by_batch(extraction: Extraction, batch: Sequence[str]) -> DataFrame:
+    """Per batch and hour: its rows, whether the batch `failed`, whether they are `loaded`, and whether `final`."""
+    hours = extraction.rows.groupBy(*batch, *HOUR_COLUMNS).agg(
+        F.count("time").alias("n_rows"),
+        F.max(cursor_time()).alias("last_value"),
+        F.count("failure_reason").alias("failed"),
     )
-    failed = F.sum("failed").over(Window.partitionBy("run_at")) > 0
+    failed = F.sum("failed").over(Window.partitionBy(*batch)) > 0
     marked = hours.withColumns({"failed": failed, "loaded": ~failed & (F.col("n_rows") > 0)})
-    last_run = F.max(F.when(F.col("loaded"), F.col("run_at"))).over(Window.partitionBy(*HOUR_COLUMNS))
-    return materialize(marked.withColumn("final", F.col("run_at") == last_run))
+    last_batch = F.max(F.when(F.col("loaded"), F.struct(*batch))).over(Window.partitionBy(*HOUR_COLUMNS))
+    return marked.withColumn("final", F.struct(*batch) == last_batch)
 
 
-def _store_events(lake: Lake, extraction: Extraction, hours: DataFrame, write: Callable[[DataFrame], Written]) -> None:
-    """Write the final rows of each hour and fill the quarantine. The cursor moves only once both are done."""
+def _store_events(
+    lake: Lake, extraction: Extraction, batch: Sequence[str], write: Callable[[DataFrame], Written]
+) -> DataFrame:
+    """Write each hour's final rows and fill the quarantine, then move the cursor. Returns the `_hours_by_batch`.
 
-    def write_last_runs() -> int | None:
-        last_value = hours.where("loaded").agg(F.max("last_value")).first()[0]
-        if last_value is not None:
-            write(extraction.events(extraction.rows.join(hours.where("final"), ["run_at", *HOUR_COLUMNS], "left_semi")))
-        return last_value
-
-    last_value, _ = concurrently(lake.spark, write_last_runs, partial(set_aside, lake, extraction))
-    if last_value is not None:
-        lake.cursors.advance(EVENTS, "time", last_value)
+    The `batch` columns tell which responses are loaded together, and in which order.
+    """
+    seen = Observation()
+    totals = F.bool_or("loaded").alias("any"), F.max(F.when(F.col("loaded"), F.col("last_value"))).alias("cursor")
+    hours = materialize(_hours_by_batch(extraction, batch).observe(seen, *totals))
+    loaded = seen.get
+
+    def write_last_batches() -> None:
+        if loaded["any"]:
+            write(extraction.events(extraction.rows.join(hours.where("final"), [*batch, *HOUR_COLUMNS], "left_semi")))
+
+    concurrently(lake.spark, write_last_batches, partial(set_aside, lake, extraction))
+    if loaded["cursor"] is not None:
+        lake.cursors.advance(EVENTS, "time", loaded["cursor"])
+    return hours

@@ -1,21 +1,25 @@
 """One whole run against the live service: both lookup tables, then the events."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import day_text
+from tremorlake.functions.values import is_true
 from tremorlake.outcomes import FAILED, OUTCOME_SCHEMA, OVERWRITE, Outcome
-from tremorlake.plans.incremental import IncrementalLoad, LoadFailed
+from tremorlake.plans.incremental import IncrementalLoad, LoadFailed, LoadResult
 from tremorlake.plans.lookups import replace_lookup
+from tremorlake.plans.quarantine import set_aside
 from tremorlake.plans.report import RunReport
 from tremorlake.plans.windows import ResumePolicy
 from tremorlake.session import concurrently, local_frame
-from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, has_time_key, unnest_features
-from tremorlake.sources.properties import discover_schema
+from tremorlake.sources.extract import Extraction, extract_documents
 from tremorlake.sources.request import TimeWindow
 from tremorlake.sources.responses import NAME_LISTS, NameList, decode_event_responses, decode_responses, is_cut_short
 from tremorlake.sources.service import Service
@@ -24,16 +28,51 @@ from tremorlake.tables.table import Table
 
 log = logging.getLogger(__name__)
 
+CUT_SHORT = "cut_short"
+
 
 class IncompleteWindow(RuntimeError):
     """Part of a window could not be fetched. Loading the rest would wipe stored events."""
 
 
+class EventLoad(Protocol):
+    """Loads the events that are new at a given time, and logs the outcome."""
+
+    def run(self, run_at: int) -> LoadResult: ...
+
+
 def landing_table(lake: Lake) -> Table:
     """The raw responses of all live runs. A fetch that is repeated replaces its earlier responses."""
     return lake.table("responses", ["run_day", "run_at", "fetch"], layer="landing")
 
 
+def land(lake: Lake, responses: DataFrame, fetch: Column) -> DataFrame:
+    """Write raw responses to the landing table, and return them from there."""
+    table = landing_table(lake)
+    written = table.replace_partitions(responses.withColumns({"run_day": day_text("run_at"), "fetch": fetch}))
+    return table.read_partitions(written.partitions)
+
+
+def extract_fetches(lake: Lake, landed: DataFrame, origin: tuple[str, ...] = ("response_id",)) -> Extraction:
+    """Parse rows of the landing table. A full reply counts as failed unless its fetch went on to the next page."""
+    continued = is_true(F.col("continued")) if "continued" in landed.columns else F.lit(False)
+    reason = F.coalesce("reason", F.when(is_cut_short() & ~continued, CUT_SHORT))
+    features = F.when(reason.isNull(), F.col("features"))
+    decoded = decode_event_responses(landed).withColumns({"reason": reason, "features": features})
+    context = ["fetch", "window_start", "window_end"]
+    return extract_documents(decoded, origin, stored=lake.hourly_table().schema(), context=context)
+
+
+def in_own_slice() -> Column:
+    """Whether a feature belongs to the slice that brought it.
+
+    An event at the instant where two slices meet comes back twice, and belongs to the later one. One that the service
+    sent for the wrong slice stays in the landing table only, since by itself it would replace its whole hour.
+    """
+    time, end, run_at = F.col("time"), F.col("window_end"), F.col("run_at")
+    return time.between(F.col("window_start"), run_at) & ((time < end) | (end == run_at))
+
+
 @dataclass(frozen=True)
 class ServiceSource:
     """Fetches a window from the service, lands the raw responses, and decodes them from there."""
@@ -41,46 +80,55 @@ class ServiceSource:
     lake: Lake
     service: Service
 
-    def __call__(self, window: TimeWindow, run_at: int) -> DataFrame:
+    @contextmanager
+    def __call__(self, window: TimeWindow, run_at: int) -> Iterator[DataFrame]:
         with self.service.fetch_window(self.lake.spark, window, run_at) as responses:
-            decoded = decode_event_responses(_land(self.lake, responses, f"events-from-{window.start}"))
-        checks = F.count("reason"), F.count_if(is_cut_short()), F.bool_or(F.exists("features", has_time_key))
-        n_failed, n_cut, dated = decoded.agg(*checks).first()
-        if n_failed or n_cut:
-            raise IncompleteWindow(f"{n_failed} requests failed and {n_cut} were cut short in {window}.")
-
-        features = unnest_features(decoded, ["window_end"])
-        stored = self.lake.hourly_table().schema()
-        schema = discover_schema(features, stored, EVENT_PROPERTIES)
-        rows = flatten_features(features, schema, ["window_end"], stored.names)
-        # An event at the instant where two slices meet comes back twice, and belongs to the later slice.
-        in_slice = (F.col("time") < F.col("window_end")) & window.holds("time")
-        rows = rows.where(F.col("time").isNull() | in_slice).drop("window_end")
-        return rows if dated else rows.drop("time")
-
-
-def run_ingestion(lake: Lake, service: Service, run_at: int, policy: ResumePolicy = ResumePolicy()) -> RunReport:
-    """Refresh both lookup tables and load the new events. A dataset that fails does not stop the others."""
-    outcomes = concurrently(lake.spark, *[partial(_refresh, lake, service, names, run_at) for names in NAME_LISTS])
-    lake.run_log.record(*outcomes)
+            landed = land(self.lake, responses, F.lit(f"events-from-{window.start}"))
+        with extract_fetches(self.lake, landed) as extraction:
+            if extraction.n_failures:
+                raise IncompleteWindow(f"{extraction.n_failures} requests failed or were cut short in {window}.")
+            if extraction.n_time_keys:
+                set_aside(self.lake, extraction)
+                yield extraction.flatten(extraction.rows.where(in_own_slice() & window.holds("time")))
+            else:
+                yield extraction.flatten(extraction.rows.dropna(subset="feature_index")).drop("time")
+
+
+def run_ingestion(
+    lake: Lake, service: Service, run_at: int, policy: ResumePolicy = ResumePolicy(), load: EventLoad | None = None
+) -> RunReport:
+    """Refresh both lookup tables and load the new events. A dataset that fails does not stop the others.
+
+    Without a `load`, the events are loaded from the service as a whole, under `policy`.
+    """
+    outcomes = _refresh_lookups(lake, service, run_at)
     try:
-        outcomes.append(IncrementalLoad(lake, ServiceSource(lake, service), policy=policy).run(run_at).outcome)
+        lake.run_log.record(*outcomes)
+    except Exception:
+        log.exception("Logging the outcome of the lookup tables failed")
+    load = load or IncrementalLoad(lake, ServiceSource(lake, service), policy=policy)
+    try:
+        result, error = load.run(run_at), None
     except LoadFailed as failure:
         log.exception("Loading the events failed")
-        outcomes.append(failure.result.outcome)
-    return RunReport(local_frame(lake.spark, outcomes, OUTCOME_SCHEMA))
+        result, error = failure.result, failure
+    return RunReport(local_frame(lake.spark, [*outcomes, result.outcome], OUTCOME_SCHEMA), error)
 
 
-def _refresh(lake: Lake, service: Service, names: NameList, run_at: int) -> Outcome:
-    try:
-        responses = _land(lake, service.fetch_list(lake.spark, names, run_at), names.entity)
-        return replace_lookup(lake, names, decode_responses(responses))
-    except Exception:
+def _refresh_lookups(lake: Lake, service: Service, run_at: int) -> list[Outcome]:
+    def failed(names: NameList) -> Outcome:
         log.exception("Refreshing %s failed", names.entity)
         return Outcome(names.entity, run_at, OVERWRITE, FAILED)
 
+    def refresh(names: NameList, responses: DataFrame) -> Outcome:
+        try:
+            return replace_lookup(lake, names, decode_responses(responses))
+        except Exception:
+            return failed(names)
 
-def _land(lake: Lake, responses: DataFrame, fetch: str) -> DataFrame:
-    table = landing_table(lake)
-    written = table.replace_partitions(responses.withColumns({"run_day": day_text("run_at"), "fetch": F.lit(fetch)}))
-    return table.read_partitions(written.partitions)
+    try:
+        # Both lists land in one write, because a table has one writer at a time.
+        landed = land(lake, service.fetch_lists(lake.spark, NAME_LISTS, run_at), F.col("endpoint"))
+    except Exception:
+        return [failed(names) for names in NAME_LISTS]
+    return concurrently(lake.spark, *[partial(refresh, names, landed) for names in NAME_LISTS])

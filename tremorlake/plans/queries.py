@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import DAY_MS, HOUR_COLUMNS, HOUR_SCHEMA, epoch_millis, instant, now
 from tremorlake.functions.values import without_nan
-from tremorlake.inputs import read_input, read_responses, read_versions, working_lake
-from tremorlake.plans.backfill import Backfill, days_with_rows
+from tremorlake.inputs import read_input, read_responses, read_versions, recorded_areas, recorded_service, working_lake
+from tremorlake.plans.areas import AreaLoad
+from tremorlake.plans.backfill import Backfill, days_with_rows, source_by_day
 from tremorlake.plans.documents import load_newest_versions, load_payload_files, load_with_time_fallback
 from tremorlake.plans.drills import LakeWithCursorOutage, LakeWithTableOutage, run_drill
 from tremorlake.plans.incremental import IncrementalLoad, TableSource
 from tremorlake.plans.landed import ingest_landed_runs, rebuild_events
+from tremorlake.plans.live import run_ingestion
 from tremorlake.plans.lookups import refresh_lookup
 from tremorlake.plans.overlap import run_and_compare
 from tremorlake.plans.slices import plan_slices
 from tremorlake.plans.windows import ResumePolicy, plan_catalog_cursors
-from tremorlake.scratch import materialize, staged
+from tremorlake.scratch import materialize
 from tremorlake.session import local_frame
 from tremorlake.sources.feed import FeedSource, current_events, event_versions, payload_columns, reaches
 from tremorlake.sources.payload_files import write_payload_files
-from tremorlake.sources.request import EVENTS_ENDPOINT, ROW_LIMIT
+from tremorlake.sources.request import EVENTS_ENDPOINT, ROW_LIMIT, TimeWindow
 from tremorlake.sources.responses import CATALOGS, CONTRIBUTORS, NameList, succeeded
 from tremorlake.tables.lake import EVENTS, Lake
 
@@ -54,6 +56,17 @@ def bronze_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return renamed.select("run_at", "dataset", "status", "batch_rows", "table_rows", "all_ok")
 
 
+def live_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that one live run loads from the stored cursor on, with recorded replies in place of the network."""
+    lake, service = working_lake(spark, data_dir, "ingest_cursors"), recorded_service(spark, data_dir, RUN_AT)
+    load = AreaLoad(lake, service, recorded_areas(spark, data_dir))
+    report = run_ingestion(lake, service, RUN_AT, load=load)
+    if report.error:
+        raise report.error
+    log.info("Empty, failed or with gaps: %s", report.not_ok)
+    return lake.hourly_table().read_as(f"collector_id bigint, id string, time bigint, mag double, {_FILING}")
+
+
 def catalogs_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogs table after a refresh from the newest good list."""
     return _refreshed(spark, data_dir, CATALOGS)
@@ -112,9 +125,9 @@ def events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole history, stopping half-way and starting again, and total the table per UTC day."""
     lake, feed = Lake.in_scratch(spark), read_input(spark, data_dir, "event_feed")
     history = current_events(event_versions(feed), payload_columns(feed), reaches() & (F.col("time") < RUN_AT))
-    with staged(history) as events:
-        days = days_with_rows(events)
-        backfill = Backfill(IncrementalLoad(lake, TableSource(events)))
+    with source_by_day(history) as source:
+        days = days_with_rows(source(TimeWindow(None, RUN_AT), RUN_AT))
+        backfill = Backfill(IncrementalLoad(lake, source))
         backfill.run(days, RUN_AT, max_days=len(days) // 2)
         backfill.run(days, RUN_AT)
     return (

@@ -11,9 +11,13 @@ from tremorlake.outcomes import OK
 
 @dataclass(frozen=True)
 class RunReport:
-    """`outcomes` has one row per run and dataset, with at least the fields of `Outcome`."""
+    """`outcomes` has one row per run and dataset, with at least the fields of `Outcome`.
+
+    `error` is what stopped the load of the events, if anything did.
+    """
 
     outcomes: DataFrame
+    error: Exception | None = None
 
     @cached_property
     def not_ok(self) -> list[str]:

@@ -33,9 +33,9 @@ def scratch_root(spark: SparkSession) -> str:
 class ScratchFolder:
     """A folder under a fresh name, so that it holds nothing but what its owner puts there."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
-        self._path = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+        self._path = f"{parent or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
     @property
     def path(self) -> str:
@@ -52,18 +52,31 @@ class ScratchFolder:
         file_system.delete(location, True)
 
 
+class Succession:
+    """The results of a loop, of which each is computed from the one before and then takes its place."""
+
+    def __init__(self):
+        self._current: ScratchFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        superseded, self._current = self._current, ScratchFolder(frame.sparkSession, "rows")
+        stored = self._current.store(frame)
+        if superseded:
+            superseded.discard()
+        return stored
+
+    def store_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:
+        """Like `store`, and count the rows on their way."""
+        seen = Observation()
+        stored = self.store(frame.observe(seen, F.count("*").alias("rows")))
+        return stored, seen.get["rows"]
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and keep it, for results that are read after the caller has returned."""
     return ScratchFolder(frame.sparkSession, "rows").store(frame)
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows on their way."""
-    seen = Observation()
-    stored = materialize(frame.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
-
-
 @contextmanager
 def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Compute `frame` once for the length of a block. The rows are read through `spark`, if one is given."""

@@ -3,33 +3,44 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorlake.functions.times import hour_columns, stamp_text
+from tremorlake.functions.json_values import as_integer
+from tremorlake.functions.times import HOUR_COLUMNS, hour_columns, stamp_text
+from tremorlake.functions.values import quoted
 from tremorlake.scratch import ScratchFolder
-from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, has_time_key, unnest_features
-from tremorlake.sources.properties import discover_schema
+from tremorlake.session import session_settings
+from tremorlake.sources.features import flatten_features, unnest_features
+from tremorlake.sources.properties import flatten_discovered
 from tremorlake.sources.responses import decode_event_responses
 
-_BOOKKEEPING = ("run_at", "failure_reason", "rejected_feature", "has_time_key")
+NO_USABLE_TIME, UNREADABLE_FEATURE = "no_usable_time", "unreadable_feature"
+
+# Shredding would store 14 and 14.0 in one typed column, after which they could not be told apart.
+_EXACT_VARIANTS = {"spark.sql.variant.writeShredding.enabled": "false"}
+_TIME = "try_variant_get(feature, '$.properties.time')"
 
 
 @dataclass(frozen=True)
 class Extraction:
-    """The decoded content of some documents, stored once so that no later step parses them again.
+    """The parsed features of some documents, stored once so that no later step parses them again.
 
-    `rows` has one row per feature, and one with a null `feature_index` per document without features.
-    Used as a context manager, it gives its storage back at the end of the block.
+    `rows` has one row per feature, with its `time` and hour, and one with a null `feature_index` per document without
+    features. Used as a context manager, it gives its storage back at the end of the block.
     """
 
     rows: DataFrame
     origin: Sequence[str]
     row_count: int
     last_value: int | None
+    cursor: int | None
+    n_time_keys: int
     n_rejects: int
     n_failures: int
+    _schema: StructType | None
+    _stored: StructType
     _folder: ScratchFolder
 
     @property
@@ -37,15 +48,24 @@ class Extraction:
         """The columns that tell one feature from all others."""
         return [*self.origin, "feature_index"]
 
+    def flatten(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The `keep` columns and the properties of some of the rows. Only these rows count for discovering a schema."""
+        if self._schema is None:
+            return flatten_discovered(rows, keep, self._stored)
+        return flatten_features(rows, self._schema, keep, self._stored.names)
+
     def events(self, rows: DataFrame | None = None) -> DataFrame:
         """The features with a usable time, or those of `rows`, in the columns in which they are stored."""
-        return (self.rows.where(F.col("time").isNotNull()) if rows is None else rows).drop(*_BOOKKEEPING)
+        filing = [*HOUR_COLUMNS, "extracted_at"]
+        rows = self.rows.where(F.col("time").isNotNull()) if rows is None else rows
+        flat = self.flatten(rows.withColumn("extracted_at", stamp_text("run_at")), [*self.position, *filing])
+        return flat.selectExpr(*[quoted(name) for name in flat.columns if name not in filing], *filing)
 
     def rejects(self, rows: DataFrame | None = None) -> DataFrame:
-        """The features without a usable time, or those of `rows`, as JSON text."""
+        """The features without a usable time, or those of `rows`, exactly as they were written."""
         rows = self.rows.where(F.col("rejected_feature").isNotNull()) if rows is None else rows
-        reason = F.lit("no_usable_time").alias("reason")
-        return rows.select(*self.origin, "run_at", "feature_index", reason, F.col("rejected_feature").alias("feature"))
+        details = "rejection AS reason", "rejected_feature AS feature"
+        return rows.selectExpr(*self.origin, "run_at", "feature_index", *details)
 
     def failures(self) -> DataFrame:
         """The documents that could not be used, and why."""
@@ -59,6 +79,11 @@ class Extraction:
         self._folder.discard()
 
 
+def cursor_time() -> Column:
+    """A feature's `time`, unless that lies after its run. A cursor in the future would stop all later loads."""
+    return F.when(F.col("time") <= F.col("run_at"), F.col("time"))
+
+
 def extract_events(
     responses: DataFrame, schema: StructType | None = None, stored: StructType | None = None
 ) -> Extraction:
@@ -67,32 +92,38 @@ def extract_events(
 
 
 def extract_documents(
-    documents: DataFrame, origin: Sequence[str], schema: StructType | None = None, stored: StructType | None = None
+    documents: DataFrame,
+    origin: Sequence[str],
+    schema: StructType | None = None,
+    stored: StructType | None = None,
+    context: Sequence[str] = (),
 ) -> Extraction:
-    """Flatten the features of decoded documents, file them by UTC hour and stamp them with their `run_at`.
+    """Parse the features of decoded documents and file them by UTC hour.
 
-    The `origin` columns say where a row came from. `schema` declares the properties to keep. Without it they
-    are discovered, which costs one more pass; those that the `stored` table already has keep their types.
+    The `origin` columns say where a row came from, and the `context` columns are kept for choosing rows. `schema`
+    declares the properties to keep. Without it they are discovered; those that the `stored` table has keep their types.
     """
-    stored = stored or StructType()
     documents = documents.withColumnRenamed("reason", "failure_reason")
-    features = unnest_features(documents, [*origin, "run_at", "failure_reason"], outer=True)
-    if schema is None:
-        schema = discover_schema(features, stored, EVENT_PROPERTIES)
-    flat = flatten_features(features, schema, features.columns, stored.names)
+    features = unnest_features(documents, [*origin, *context, "run_at", "failure_reason"], outer=True)
+    is_rejected = F.col("time").isNull() & F.col("feature_index").isNotNull()
     derived = {
-        "rejected_feature": F.when(F.col("time").isNull(), F.to_json("feature")),
-        "has_time_key": has_time_key(F.col("feature")),
+        "rejected_feature": F.when(is_rejected, F.col("feature_text")),
+        "rejection": F.when(is_rejected, F.when(F.isnull("feature"), UNREADABLE_FEATURE).otherwise(NO_USABLE_TIME)),
+        "has_time_key": F.expr(f"{_TIME} IS NOT NULL"),
         **hour_columns("time"),
-        "extracted_at": stamp_text("run_at"),
     }
     seen = Observation()
-    rows = flat.withColumns(derived).drop("feature").observe(
+    rows = features.withColumn("time", F.expr(as_integer(_TIME))).withColumns(derived).drop("feature_text")
+    rows = rows.observe(
         seen,
         F.count("time").alias("row_count"),
         F.max("time").alias("last_value"),
+        F.max(cursor_time()).alias("cursor"),
+        F.count_if("has_time_key").alias("n_time_keys"),
         F.count("rejected_feature").alias("n_rejects"),
         F.count("failure_reason").alias("n_failures"),
     )
     folder = ScratchFolder(documents.sparkSession, "extraction")
-    return Extraction(folder.store(rows), origin, **seen.get, _folder=folder)
+    with session_settings(documents.sparkSession, _EXACT_VARIANTS):
+        rows = folder.store(rows)
+    return Extraction(rows, origin, **seen.get, _schema=schema, _stored=stored or StructType(), _folder=folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
 
 from tremorlake.functions.json_values import as_integer, as_json_text, as_text, as_type, has_value
-from tremorlake.functions.times import HOUR_COLUMNS, LATEST_INSTANT_MS
+from tremorlake.functions.times import HOUR_COLUMNS
 
 # The properties that the service is known to send, with the types in which they are stored.
 EVENT_PROPERTIES = StructType(
@@ -28,17 +28,22 @@ RESERVED_KEYS = ("id", "geometry", "extracted_at", *HOUR_COLUMNS)
 # Field metadata of a string column that takes values of any JSON type, as text.
 ANY_JSON = {"any_json": True}
 
-# The column that keeps, as a JSON object, the values that do not fit the type of their own column.
+# The column that keeps, as a JSON object, the values that have no column or do not fit its type.
 MISFITS = "misfit_properties"
 
 
 def unnest_features(documents: DataFrame, keep: Sequence[str], outer: bool = False) -> DataFrame:
-    """One row per item of `features`: the `keep` columns of its document, `feature_index` and `feature`.
+    """One row per item of `features`: the `keep` columns, `feature_index`, `feature_text` and the parsed `feature`.
 
-    With `outer`, a document without features leaves one row in which the last two are null.
+    With `outer`, a document without features leaves one row in which the last three are null. `feature` is also null
+    for a single feature that exceeds the limits of Spark's parser.
     """
     explode = F.posexplode_outer if outer else F.posexplode
-    return documents.select(*keep, explode("features").alias("feature_index", "feature"))
+    texts = F.arrays_zip("features", "respelt_features")
+    items = documents.select(*keep, explode(texts).alias("feature_index", "texts"))
+    # A generator, so that the text is parsed once however the result is used.
+    parsed = F.explode(F.array(F.try_parse_json(F.coalesce("texts.respelt_features", "texts.features"))))
+    return items.select(*keep, "feature_index", F.col("texts.features").alias("feature_text"), parsed.alias("feature"))
 
 
 def all_properties() -> Column:
@@ -46,11 +51,6 @@ def all_properties() -> Column:
     return F.try_variant_get("feature", "$.properties", "map<string, variant>")
 
 
-def has_time_key(feature: Column) -> Column:
-    """Whether a feature's properties have the key `time`, even with a null value."""
-    return F.try_variant_get(feature, "$.properties.time", "variant").isNotNull()
-
-
 def take_apart(features: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
     """Add `id`, `geometry` as JSON text, and one variant column per property key, whose names are returned.
 
@@ -66,24 +66,26 @@ def take_apart(features: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, dic
 
 
 def flatten_features(
-    features: DataFrame, schema: StructType, keep: Sequence[str], stored_columns: Collection[str] = ()
+    features: DataFrame,
+    schema: StructType,
+    keep: Sequence[str],
+    stored_columns: Collection[str] = (),
+    keep_surplus: bool = False,
 ) -> DataFrame:
     """The `keep` columns, `id`, `geometry`, `time`, and one column per key of `schema`.
 
-    `time` is null unless it is an integer that can be placed on the calendar. Any value that does not fit its
-    column is null there and is kept in `misfit_properties`.
+    `time` is null unless it is a 64-bit integer. Any value that does not fit its column is null there and is kept in
+    `misfit_properties`. With `keep_surplus`, so are the values of keys that `schema` lacks.
     """
     fields = [field for field in schema if field.name not in (*RESERVED_KEYS, "time")]
     keys = [field.name for field in fields]
     names = {"time": "time", **column_names(keys, [*keep, *RESERVED_KEYS, "time", MISFITS], stored_columns)}
     parts, raw = take_apart(features, names)
 
-    time = as_integer(raw["time"])
-    typed = {"time": f"if({time} BETWEEN {-LATEST_INSTANT_MS} AND {LATEST_INSTANT_MS}, {time}, NULL)"}
-    typed |= {field.name: _typed(field, raw[field.name]) for field in fields}
+    typed = {"time": as_integer(raw["time"])} | {field.name: _typed(field, raw[field.name]) for field in fields}
     metadata = {field.name: field.metadata for field in fields}
     columns = [F.expr(value).alias(names[key], metadata=metadata.get(key)) for key, value in typed.items()]
-    return parts.select(*keep, "id", "geometry", *columns, _misfits(typed, raw).alias(MISFITS))
+    return parts.select(*keep, "id", "geometry", *columns, _misfits(typed, raw, keep_surplus).alias(MISFITS))
 
 
 def column_names(keys: Iterable[str], reserved: Collection[str], stored: Collection[str] = ()) -> dict[str, str]:
@@ -102,13 +104,17 @@ def column_names(keys: Iterable[str], reserved: Collection[str], stored: Collect
     return {key: name_of(key) for key in keys}
 
 
-def _misfits(typed: Mapping[str, str], raw: Mapping[str, str]) -> Column:
-    any_misfit = " OR ".join(f"{value} IS NULL AND {has_value(raw[key])}" for key, value in typed.items())
+def _misfits(typed: Mapping[str, str], raw: Mapping[str, str], keep_surplus: bool) -> Column:
+    any_misfit = F.expr(" OR ".join(f"{value} IS NULL AND {has_value(raw[key])}" for key, value in typed.items()))
     unconverted = ", ".join(f"if({value} IS NULL, {raw[key]}, NULL)" for key, value in typed.items())
     values = F.map_from_arrays(F.lit(list(typed)), F.expr(f"array({unconverted})"))
+    if keep_surplus:
+        placed = F.lit([*typed, *RESERVED_KEYS])
+        surplus = F.map_filter(all_properties(), lambda key, v: ~F.array_contains(placed, key) & ~F.is_variant_null(v))
+        values, any_misfit = F.map_concat(values, surplus), any_misfit | (F.size(surplus) > 0)
     # The lambda also keeps this wide projection out of whole-stage code generation, which would make of it one
     # method too large for the JVM to compile.
-    return F.when(F.expr(any_misfit), F.to_json(F.map_filter(values, lambda _, v: F.to_json(v) != "null")))
+    return F.when(any_misfit, F.to_json(F.map_filter(values, lambda _, v: F.to_json(v) != "null")))
 
 
 def _typed(field: StructField, value: str) -> str:

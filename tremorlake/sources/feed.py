@@ -92,7 +92,8 @@ class FeedSource:
         versions = event_versions(self.feed).where(F.col("published_at") <= run_at)
         wanted = window.holds("time") & reaches(self.min_magnitude)
         event = event_struct(payload_columns(self.feed))
-        # Two scans: all columns of the window, which the time filter prunes, and a few of everything else.
+        # The time filter prunes the window's scans: two of a few columns for its size and ids, and one of all columns.
+        # The rest of the feed is scanned once, for a few columns.
         candidates = versions.where(wanted).select("id", *VERSION_ORDER, event.alias("event"))
         rivals = versions.where(~is_true(wanted)).select("id", *VERSION_ORDER)
         if candidates.count() <= MAX_BROADCAST_IDS:

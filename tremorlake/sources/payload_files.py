@@ -7,9 +7,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.json_values import with_json_object
+from tremorlake.functions.json_features import split_features
 from tremorlake.session import shuffle_partitions
-from tremorlake.sources.responses import FEATURE_COLLECTION
 from tremorlake.storage import make_folder, qualified_uri
 
 
@@ -41,9 +40,9 @@ def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """One decoded document per non-empty file: its URI as `source_file`, its `features`, and a `reason` if corrupt."""
     # The binary reader costs far less per file than the text reader.
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(folder).selectExpr("path AS source_file", "string(content) AS value")
+    files = reader.load(folder).selectExpr("path AS source_file", "content")
     # Spark packs only a few dozen small files into a task, which would leave as many small files downstream.
     files = files.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
-    reason = F.when(~F.col("well_formed"), "parse_error").when(F.col("document").isNull(), "wrong_format")
-    parsed = with_json_object(files, F.col("value"), FEATURE_COLLECTION)
-    return parsed.select("source_file", reason.alias("reason"), "document.features")
+    reason = F.when(F.isnull("document"), "parse_error").when(F.isnull("document.features"), "wrong_format")
+    documents = files.withColumn("document", split_features(F.col("content")))
+    return documents.select("source_file", reason.alias("reason"), "document.*")

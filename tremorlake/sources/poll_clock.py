@@ -1,4 +1,4 @@
-"""A streaming source whose offsets are points in time. Each batch is one row: the span since the last poll."""
+"""A streaming source whose offsets are points in time. Each batch is one row: the time of a poll."""
 
 import time
 from collections.abc import Iterator
@@ -12,14 +12,14 @@ ship_with_tasks(__name__)
 
 
 class PollClock(DataSource):
-    """Rows of `previous_poll`, which is null at first, and `run_at`. The option `clock` fixes the time."""
+    """Rows of `run_at`. The option `clock` fixes the time."""
 
     @classmethod
     def name(cls) -> str:
         return "poll_clock"
 
     def schema(self) -> str:
-        return "previous_poll bigint, run_at bigint"
+        return "run_at bigint"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return _PollClockReader(self.options.get("clock"))
@@ -36,7 +36,7 @@ class _PollClockReader(DataSourceStreamReader):
         return {"time": int(self._clock) if self._clock else time.time_ns() // 1_000_000}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition((start["time"], end["time"]))]
+        return [InputPartition((end["time"],))]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         yield partition.value

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
 from tremorlake.functions.json_values import as_type, has_value, json_kind
-from tremorlake.sources.features import ANY_JSON, RESERVED_KEYS, all_properties, take_apart
-
-# Keys become columns, and a table with more of them than this is a fault of the source.
-MAX_PROPERTY_KEYS = 10_000
+from tremorlake.sources.features import (
+    ANY_JSON,
+    EVENT_PROPERTIES,
+    RESERVED_KEYS,
+    all_properties,
+    flatten_features,
+    take_apart,
+)
+
+# New keys become columns until a table has so many. The values of further keys are kept as JSON in one column.
+MAX_PROPERTY_COLUMNS = 200
 
 _LARGEST_EXACT_DOUBLE = 2**53
 _COUNTED_KINDS = {
@@ -53,38 +60,45 @@ def resolve_schema(counts: DataFrame, *declared: StructType) -> StructType:
 
     The first of the `declared` schemas that knows a key decides its type. Other numbers are stored as
     doubles where that loses nothing, so that 4 in one batch and 4.5 in the next fit the same column.
+    If there is no room for all new keys, those that are more frequent than any that is left out get a field.
     """
-    typed = resolve_types(counts, F.max("largest_integer").alias("largest_integer")).dropna(subset="column_type")
-    found = {key["property_name"]: key for key in typed.take(MAX_PROPERTY_KEYS + 1)}
-    if len(found) > MAX_PROPERTY_KEYS:
-        raise ValueError(f"The features have more than {MAX_PROPERTY_KEYS} property keys; declare a schema.")
-    fields: dict[str, StructField] = {}
-    for field in (field for schema in declared for field in schema if field.name in found):
-        fields.setdefault(field.name, field)
-    return StructType([*fields.values(), *(_new_field(found[name]) for name in sorted(found.keys() - fields.keys()))])
+    known: dict[str, StructField] = {}
+    for field in (field for schema in declared for field in schema):
+        known.setdefault(field.name, field)
+    room, is_new = max(MAX_PROPERTY_COLUMNS - len(known), 0), ~F.col("property_name").isin(*known)
+    totals = F.max("largest_integer").alias("largest_integer"), F.sum("n_filled").alias("frequency")
+    typed = resolve_types(counts, *totals).dropna(subset="column_type")
+    found = typed.orderBy(is_new, F.desc("frequency")).take(len(known) + room + 1)
+    names, new = {key["property_name"] for key in found}, [key for key in found if key["property_name"] not in known]
+    too_rare = new[room]["frequency"] if len(new) > room else 0
+    added = [_new_field(key) for key in sorted(new) if key["frequency"] > too_rare]
+    return StructType([*(field for name, field in known.items() if name in names), *added])
 
 
-def discover_schema(features: DataFrame, *declared: StructType) -> StructType:
-    """The `resolve_schema` of some features."""
-    return resolve_schema(count_properties(features), *declared)
+def flatten_discovered(features: DataFrame, keep: Sequence[str], stored: StructType) -> DataFrame:
+    """Flatten features with all their values. Properties that the `stored` table already has keep their types."""
+    schema = resolve_schema(count_properties(features), stored, EVENT_PROPERTIES)
+    return flatten_features(features, schema, keep, stored.names, keep_surplus=True)
 
 
-def schema_drift(counts: DataFrame, batch_sizes: DataFrame, schema: StructType) -> DataFrame:
-    """How each run changes the columns of a table that takes the runs in order and ends with `schema`.
+def schema_drift(counts: DataFrame, batch_sizes: DataFrame) -> DataFrame:
+    """How each run changes the properties of a table that takes the runs in order.
 
     `counts` are `count_properties` by `run_at`, and `batch_sizes` has each run's `n_rows`. A key with values is
     `added` the first time and `kept` later. Without values it is `null_filled` once the table has the column,
     and before that `dropped`.
     """
     occurring = _with_filled(counts).select("run_at", F.col("property_name").alias("column_name"), "n_filled")
-    table_columns = F.lit(schema.names).cast("array<string>")
-    cells = batch_sizes.select("run_at", F.explode(table_columns).alias("column_name"))
     has_values = F.col("n_filled") > 0
+    # One number per scheduled run, however much data the runs bring.
+    runs = batch_sizes.agg(F.collect_list("run_at")).scalar()
+    cells = occurring.where(has_values).select("column_name").distinct().withColumn("runs", runs)
     added_at = F.min(F.when(has_values, F.col("run_at"))).over(Window.partitionBy("column_name"))
     in_table = F.col("added_at") < F.col("run_at")
     drift = F.when(has_values & in_table, "kept").when(has_values, "added").when(in_table, "null_filled")
     return (
-        cells.join(occurring, ["run_at", "column_name"], "full")
+        cells.select("column_name", F.explode("runs").alias("run_at"))
+        .join(occurring, ["run_at", "column_name"], "full")
         .where(~F.col("column_name").isin(*RESERVED_KEYS))
         .withColumn("added_at", added_at)
         .where(F.col("n_filled").isNotNull() | in_table)
@@ -98,14 +112,14 @@ def check_types(features: DataFrame, declared: StructType, keep: Sequence[str])
     """The `keep` columns, `id`, `geometry`, the `declared` properties as `typed`, and the `violations`.
 
     A violation is `lossy` for a number that an integer column cannot hold, and otherwise `wrong_type`.
-    For a feature with violations `feature` has its whole content as JSON text; for any other both are null.
+    For a feature with violations `feature` has its text exactly as it was received; for any other both are null.
     """
     parts, raw = take_apart(features, declared.names)
     typed = F.struct(*[F.expr(as_type(raw[field.name], field.dataType)).alias(field.name) for field in declared])
     faults = {field.name: _is_fault(field, raw[field.name]) for field in declared}
     described = [F.when(F.expr(faults[field.name]), _violation(field, raw[field.name])) for field in declared]
     violations = F.when(F.expr(" OR ".join(faults.values())), F.array_compact(F.array(*described)))
-    content = F.when(F.col("violations").isNotNull(), F.to_json("feature")).alias("feature")
+    content = F.when(F.col("violations").isNotNull(), F.col("feature_text")).alias("feature")
     checked = parts.withColumns({"typed": typed, "violations": violations})
     return checked.select(*keep, "id", "geometry", "typed", "violations", content)
 

@@ -84,8 +84,8 @@ def schema_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(count_properties(features, by=["run_at"]))
     schema = resolve_schema(counts, EVENT_PROPERTIES)
     table = Lake.in_scratch(spark).table(EVENTS)
-    table.append(flatten_features(features, schema, ["response_id", "run_at"]))
-    return schema_drift(counts, table.read().groupBy("run_at").agg(F.count("*").alias("n_rows")), schema)
+    table.append(flatten_features(features, schema, ["response_id", "run_at"], keep_surplus=True))
+    return schema_drift(counts, table.read().groupBy("run_at").agg(F.count("*").alias("n_rows")))
 
 
 def lossy_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What a load asks of the service."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -32,17 +33,26 @@ def row_limit() -> Column:
     return F.coalesce("row_limit", F.lit(ROW_LIMIT))
 
 
-def request_target(min_magnitude: float = MIN_MAGNITUDE, order_by: str = ORDER_BY) -> Column:
-    """The path and query of a request row, from `endpoint`, `window_start`, `window_end` and `row_limit`.
+def request_target(
+    min_magnitude: float = MIN_MAGNITUDE, order_by: str = ORDER_BY, paths: Mapping[str, str] | None = None
+) -> Column:
+    """The path and query of a request row, from `endpoint`, its window, `row_limit`, `page_no` and `area_query`.
 
-    The service takes whole seconds, and a null bound is left out. The name lists take no parameters.
+    An endpoint's path is its name unless `paths` gives another. The service takes whole seconds and counts its offset
+    from 1, and whatever is null is left out. The name lists take no parameters.
     """
+    path = F.col("endpoint")
+    for endpoint, other in (paths or {}).items():
+        path = F.when(F.col("endpoint") == endpoint, other).otherwise(path)
+    offset = F.when(F.col("page_no") > 1, (F.col("page_no").cast("bigint") - 1) * row_limit() + 1)
     events_target = F.concat_ws(
         "&",
-        F.lit(f"{EVENTS_ENDPOINT}?format=geojson"),
+        F.concat(path, F.lit("?format=geojson")),
         F.concat(F.lit("starttime="), stamp_text("window_start")),
         F.concat(F.lit("endtime="), stamp_text("window_end")),
         F.lit(f"minmagnitude={min_magnitude}&orderby={order_by}"),
         F.concat(F.lit("limit="), row_limit().cast("string")),
+        F.concat(F.lit("offset="), offset.cast("string")),
+        "area_query",
     )
-    return F.when(F.col("endpoint") == EVENTS_ENDPOINT, events_target).otherwise(F.col("endpoint"))
+    return F.when(F.col("endpoint") == EVENTS_ENDPOINT, events_target).otherwise(path)

@@ -7,7 +7,7 @@ the body by these columns:
 - `reason`: why it failed, as the first of `no_response`, `http_error`, `unknown_format`, `parse_error`
   and `wrong_format` that applies; otherwise null.
 - `status`: `failed` with a reason, else `empty` or `ok` by `n_items`.
-- `features` (the items of an events response) and `entries` (the names of a list), null where it failed.
+- `features` and `respelt_features` (see `split_features`) and `entries` (the names of a list), null where it failed.
 """
 
 from dataclasses import dataclass
@@ -15,13 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.json_values import with_json_object
+from tremorlake.functions.json_features import split_features
 from tremorlake.functions.xml_lists import xml_entries
 from tremorlake.outcomes import EMPTY, FAILED, OK
 from tremorlake.sources.request import EVENTS_ENDPOINT, row_limit
 
-FEATURE_COLLECTION = "struct<features: array<variant>>"
-
 
 @dataclass(frozen=True)
 class NameList:
@@ -51,8 +49,9 @@ def is_cut_short() -> Column:
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Decode responses of any endpoint."""
     tag = F.when(F.col("endpoint") == CATALOGS.entity, CATALOGS.tag).otherwise(CONTRIBUTORS.tag)
-    entries = xml_entries(F.when(F.col("body_format") == "xml", F.col("body")), tag)
-    return _with_verdict(_with_format(responses).withColumn("entries", entries), F.col("entries").isNotNull())
+    json_body, xml_body = (F.when(F.col("body_format") == name, F.col("body")) for name in ("json", "xml"))
+    contents = {"document": split_features(json_body), "entries": xml_entries(xml_body, tag)}
+    return _with_verdict(_with_format(responses).withColumns(contents))
 
 
 def decode_list_responses(responses: DataFrame) -> DataFrame:
@@ -61,13 +60,8 @@ def decode_list_responses(responses: DataFrame) -> DataFrame:
 
 
 def decode_event_responses(responses: DataFrame) -> DataFrame:
-    """Decode the responses of the events endpoint, and leave out the others.
-
-    This stays in the JVM: an XML body is reported as `wrong_format` without being parsed.
-    """
-    events = _with_format(responses.where(F.col("endpoint") == EVENTS_ENDPOINT))
-    no_entries = F.lit(None).cast("array<string>")
-    return _with_verdict(events.withColumn("entries", no_entries), F.col("body").isNotNull()).drop("entries")
+    """Decode the responses of the events endpoint, and leave out the others."""
+    return decode_responses(responses.where(F.col("endpoint") == EVENTS_ENDPOINT)).drop("entries")
 
 
 def _with_format(responses: DataFrame) -> DataFrame:
@@ -77,15 +71,14 @@ def _with_format(responses: DataFrame) -> DataFrame:
     return responses.withColumn("body_format", F.when(succeeded(), detected))
 
 
-def _with_verdict(responses: DataFrame, well_formed_xml: Column) -> DataFrame:
+def _with_verdict(responses: DataFrame) -> DataFrame:
     is_json, wants_events = F.col("body_format") == "json", F.col("endpoint") == EVENTS_ENDPOINT
-    parsed = with_json_object(responses, F.when(is_json, F.col("body")), FEATURE_COLLECTION)
     reason = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(~succeeded(), "http_error")
         .when(F.col("body_format").isNull(), "unknown_format")
-        .when(~F.when(is_json, F.col("well_formed")).otherwise(well_formed_xml), "parse_error")
-        .when(F.when(wants_events, F.col("document").isNull()).otherwise(is_json), "wrong_format")
+        .when(F.col("document").isNull() & F.col("entries").isNull(), "parse_error")
+        .when(F.when(wants_events, F.col("document.features").isNull()).otherwise(is_json), "wrong_format")
     )
     usable = F.col("reason").isNull()
     n_items = F.coalesce(F.array_size("document.features"), F.array_size("entries"), F.lit(0))
@@ -93,6 +86,7 @@ def _with_verdict(responses: DataFrame, well_formed_xml: Column) -> DataFrame:
         "status": F.when(~usable, FAILED).when(n_items == 0, EMPTY).otherwise(OK),
         "n_items": F.when(usable, n_items.cast("bigint")),
         "features": F.when(usable, F.col("document.features")),
+        "respelt_features": F.when(usable, F.col("document.respelt_features")),
         "entries": F.when(usable, F.col("entries")),
     }
-    return parsed.withColumn("reason", reason).withColumns(verdict).drop("body", "well_formed", "document")
+    return responses.withColumn("reason", reason).withColumns(verdict).drop("body", "document")

@@ -1,28 +1,34 @@
 """Scanning the live service: planned requests go out from executors and come back as raw response rows."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, field
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tremorlake.functions.json_features import split_features
 from tremorlake.functions.times import HOUR_MS, SECOND_MS, floor_to
+from tremorlake.functions.values import is_true
 from tremorlake.scratch import staged
 from tremorlake.session import as_schema, local_frame
 from tremorlake.sources.request import EVENTS_ENDPOINT, MIN_MAGNITUDE, ORDER_BY, ROW_LIMIT, TimeWindow, request_target
-from tremorlake.sources.responses import NameList, decode_event_responses, is_cut_short
+from tremorlake.sources.responses import NameList, succeeded
 from tremorlake.sources.transport import TIMEOUT_SECONDS, Transport, send
 
-REQUEST_SCHEMA = "run_at bigint, endpoint string, window_start bigint, window_end bigint, row_limit int"
 REQUEST_COLUMNS = ("response_id", "collector_id", "run_at", "endpoint", "window_start", "window_end", "row_limit")
+# `previous_page` is a hash of the features on the page before.
+_REQUEST_OPTIONS = (
+    "window_start bigint, window_end bigint, row_limit int, area_query string, page_no int, previous_page bigint"
+)
 RESPONSE_SCHEMA = (
-    f"response_id bigint, collector_id bigint, {REQUEST_SCHEMA}, request string, elapsed_ms int, "
-    "http_status int, content_type string, body string, error string"
+    f"response_id bigint, collector_id bigint, run_at bigint, endpoint string, {_REQUEST_OPTIONS}, request string, "
+    "elapsed_ms int, http_status int, content_type string, body string, error string"
 )
+_SLICE = ("collector_id", "endpoint", "row_limit", "area_query")
 
 # Replies are handed to Spark whenever this much text has gathered in a task.
 _FLUSH_CHARACTERS = 16 * 1024 * 1024
@@ -30,7 +36,10 @@ _FLUSH_CHARACTERS = 16 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Service:
-    """How to ask the service. `max_parallel` caps the requests in flight; by default it is one per core."""
+    """How to ask the service. `max_parallel` caps the requests in flight; by default it is one per core.
+
+    `paths` gives the endpoints `query`, `catalogs` and `contributors` other paths below the service's address.
+    """
 
     transport: Transport
     min_magnitude: float = MIN_MAGNITUDE
@@ -40,6 +49,7 @@ class Service:
     timeout_seconds: float = TIMEOUT_SECONDS
     max_parallel: int | None = None
     collector_id: int = 0
+    paths: Mapping[str, str] = field(default_factory=dict)
 
     def scan(self, requests: DataFrame) -> DataFrame:
         """One raw response row per row of `requests`, failed ones too.
@@ -61,56 +71,77 @@ class Service:
             yield pa.RecordBatch.from_pylist(responses, arrow_schema)
 
         tasks = self.max_parallel or requests.sparkSession.sparkContext.defaultParallelism
-        addressed = requests.withColumn("request", request_target(self.min_magnitude, self.order_by))
+        target = request_target(self.min_magnitude, self.order_by, self.paths)
+        addressed = _with_all_options(requests).withColumn("request", target)
         return addressed.repartition(tasks, "response_id").mapInArrow(fetch, schema)
 
-    def fetch_list(self, spark: SparkSession, names: NameList, run_at: int) -> DataFrame:
-        """A scan of one name list."""
-        return self._ask(local_frame(spark, [(run_at, names.entity, None, None, None)], REQUEST_SCHEMA))
+    def identify(self, planned: DataFrame, run_at: int) -> DataFrame:
+        """Complete planned requests with their run, their collector and an id that depends on nothing else."""
+        own = {} if "collector_id" in planned.columns else {"collector_id": F.lit(self.collector_id).cast("bigint")}
+        requests = _with_all_options(planned).withColumns({**own, "run_at": F.lit(run_at).cast("bigint")})
+        return requests.withColumn("response_id", F.shiftrightunsigned(F.xxhash64(*sorted(requests.columns)), 1))
 
-    @contextmanager
-    def fetch_window(self, spark: SparkSession, window: TimeWindow, run_at: int) -> Iterator[DataFrame]:
-        """The responses for a time window, which is requested in slices, stored for the length of a block.
+    def ask(self, planned: DataFrame, run_at: int) -> DataFrame:
+        """A scan of the planned requests of one run."""
+        return self.scan(self.identify(planned, run_at))
 
-        A reply that reaches the row limit is thrown away and its slice is asked for again in two halves, down
-        to single seconds. Neighbouring slices share the instant at which they meet.
-        """
-        slices, complete = self._slices(spark, window), []
-        with ExitStack() as stored:
-            while True:
-                responses = stored.enter_context(staged(self._ask_for_slices(slices, run_at)))
-                cut = stored.enter_context(staged(_cut_slices(responses)))
-                if cut.isEmpty():
-                    break
-                complete.append(responses.join(cut, "response_id", "left_anti"))
-                slices = _halves(cut)
-            yield reduce(DataFrame.unionByName, complete, responses)
-
-    def _slices(self, spark: SparkSession, window: TimeWindow) -> DataFrame:
+    def fetch_lists(self, spark: SparkSession, lists: Sequence[NameList], run_at: int) -> DataFrame:
+        """A scan of some name lists."""
+        return self.ask(local_frame(spark, [(names.entity,) for names in lists], "endpoint string"), run_at)
+
+    def fetch_window(self, spark: SparkSession, window: TimeWindow, run_at: int) -> AbstractContextManager[DataFrame]:
+        """The `fetch_slices` of a time window. Neighbouring slices share the instant at which they meet."""
         if window.start is None:
             raise ValueError("A request to the service needs a start; give the load a lookback.")
         step = self.slice_hours * HOUR_MS
-        start, end = window.start - window.start % SECOND_MS, window.end - window.end % SECOND_MS + SECOND_MS
-        return spark.range(start, end, step).select(
-            F.col("id").alias("window_start"), F.least(F.col("id") + step, F.lit(end)).alias("window_end")
-        )
+        start, end = window.start - window.start % SECOND_MS, window.end + -window.end % SECOND_MS
+        bounds = F.col("id").alias("window_start"), F.least(F.col("id") + step, F.lit(end)).alias("window_end")
+        slices = spark.range(start, end, step).select(*bounds, F.lit(self.row_limit).alias("row_limit"))
+        return self.fetch_slices(slices, run_at)
 
-    def _ask_for_slices(self, slices: DataFrame, run_at: int) -> DataFrame:
-        fixed = {"run_at": F.lit(run_at).cast("bigint"), "endpoint": F.lit(EVENTS_ENDPOINT)}
-        return self._ask(slices.withColumns({**fixed, "row_limit": F.lit(self.row_limit)}))
+    @contextmanager
+    def fetch_slices(self, slices: DataFrame, run_at: int) -> Iterator[DataFrame]:
+        """All responses for rows of `window_start`, `window_end` and `row_limit`, stored for the length of a block.
+
+        A reply that reaches the row limit is thrown away and its slice is asked for again in two halves. A single
+        second cannot be halved, so its full reply is kept, marked as `continued`, and followed by the next page.
+        Paging ends without that mark if the service sends the same page again.
+        """
+        pending, kept = slices.withColumns({"endpoint": F.lit(EVENTS_ENDPOINT), "page_no": F.lit(1)}), []
+        with ExitStack() as stored:
+            while pending is not None:
+                seen, n_open = Observation(), F.count_if(F.col("halved") | F.col("continued")).alias("n_open")
+                judged = _with_next_step(self.ask(pending, run_at)).observe(seen, n_open)
+                responses = stored.enter_context(staged(judged))
+                kept.append(responses.where("NOT halved").drop("halved", "page", "previous_page"))
+                pending = _follow_ups(responses) if seen.get["n_open"] else None
+            yield reduce(DataFrame.unionByName, kept)
 
-    def _ask(self, planned: DataFrame) -> DataFrame:
-        requests = planned.withColumn("collector_id", F.lit(self.collector_id).cast("bigint"))
-        return self.scan(requests.withColumn("response_id", F.shiftrightunsigned(F.xxhash64(*requests.columns), 1)))
 
+def _with_all_options(requests: DataFrame) -> DataFrame:
+    absent = [option for option in as_schema(_REQUEST_OPTIONS) if option.name not in requests.columns]
+    return requests.withColumns({option.name: F.lit(None).cast(option.dataType) for option in absent})
 
-def _cut_slices(responses: DataFrame) -> DataFrame:
-    divisible = F.col("window_end") - F.col("window_start") > SECOND_MS
-    cut = decode_event_responses(responses).where(is_cut_short() & divisible)
-    return cut.select("response_id", "window_start", "window_end")
 
+def _with_next_step(responses: DataFrame) -> DataFrame:
+    is_full = is_true(succeeded() & (F.array_size("features") >= F.col("row_limit")))
+    is_divisible = F.col("window_end") - F.col("window_start") > SECOND_MS
+    steps = {
+        "halved": is_full & is_divisible,
+        "continued": is_full & ~is_divisible & ~F.xxhash64("features").eqNullSafe(F.col("previous_page")),
+        "page": F.xxhash64("features"),
+    }
+    return responses.withColumn("features", split_features(F.col("body")).features).withColumns(steps).drop("features")
 
-def _halves(slices: DataFrame) -> DataFrame:
+
+def _follow_ups(responses: DataFrame) -> DataFrame:
     start, end = F.col("window_start"), F.col("window_end")
     middle = floor_to(start + F.shiftright(end - start, 1), SECOND_MS)
-    return slices.select(F.stack(F.lit(2), start, middle, middle, end).alias("window_start", "window_end"))
+
+    def request(*values: Column) -> Column:
+        names = "window_start", "window_end", "page_no", "previous_page"
+        return F.struct(*[value.alias(name) for value, name in zip(values, names, strict=True)])
+
+    halves = F.array(*[request(*bounds, F.lit(1), F.lit(None)) for bounds in ((start, middle), (middle, end))])
+    next_page = F.array(request(start, end, F.col("page_no") + 1, F.col("page")))
+    return responses.select(*_SLICE, F.inline(F.when(F.col("halved"), halves).when(F.col("continued"), next_page)))

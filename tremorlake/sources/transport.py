@@ -45,7 +45,7 @@ class HttpTransport:
 
 def recorded_transport(request: Mapping[str, Any], timeout: float) -> Reply:
     """Answer with the reply that the request row carries in `recorded`, to rehearse a scan offline."""
-    return Reply(**request["recorded"])
+    return Reply(**request["recorded"]) if request["recorded"] else Reply(error="not recorded")
 
 
 def send(transport: Transport, request: Mapping[str, Any], timeout: float) -> dict[str, Any]:

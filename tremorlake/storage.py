@@ -1,5 +1,8 @@
 """Small metadata operations on any file system that the session's Hadoop configuration can reach."""
 
+import uuid
+
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -36,7 +39,7 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file; empty if it is missing."""
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _without_checksums(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -47,10 +50,26 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Set the content of a small UTF-8 file."""
-    file_system, location = hadoop_path(spark, path)
-    stream = file_system.create(location, True)
+    """Set the content of a small UTF-8 file by a rename, so that it is never seen or left half written."""
+    file_system, location = _without_checksums(spark, path)
+    _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    if not file_system.rename(draft, location):
+        # HDFS and object stores replace a file only through this other interface.
+        choice = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(choice, 1)
+        options[0] = choice.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+
+
+def _without_checksums(spark: SparkSession, path: str):
+    """Like `hadoop_path`. Local files have their checksum in a second file, which one rename cannot take along."""
+    file_system, location = hadoop_path(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        return file_system.getRawFileSystem(), location
+    return file_system, location

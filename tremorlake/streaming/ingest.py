@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tremorlake.functions.times import HOUR_COLUMNS, HOUR_MS, filed_by_hour, floor_to, is_instant, now, stamp_text
+from tremorlake.functions.times import HOUR_COLUMNS, HOUR_MS, filed_by_hour, floor_to, now, stamp_text
 from tremorlake.outcomes import OK
 from tremorlake.plans.quarantine import set_aside
+from tremorlake.scratch import staged
 from tremorlake.session import concurrently
 from tremorlake.sources.extract import extract_events
 from tremorlake.sources.features import EVENT_PROPERTIES
@@ -28,24 +29,32 @@ REJECTED_MESSAGES = "rejected_messages"
 def upsert_events(versions: DataFrame, lake: Lake, columns: Sequence[str], min_magnitude: float = MIN_MAGNITUDE) -> Job:
     """Keep one row per event in the events table: `columns` of its newest version, if that reaches the magnitude.
 
-    The state remembers each event's newest version, also when it is not stored, so an older one never comes back.
-    It also remembers the hours in which the event has been, so a batch reads only those and not the whole table.
+    The state remembers which version of each event is the newest, also when it is not stored, so an older one never
+    comes back. It also remembers the hours in which the event has been, so a batch reads only those and not the whole
+    table. The values are not in the state: they are needed only in the batch in which the newest version arrives.
     """
-    usable = F.col("id").isNotNull() & is_instant("time")
-    qualifies = reaches(min_magnitude)
-    event = F.when(qualifies, event_struct(columns))
-    winners = versions.where(usable).groupBy("id").agg(
-        F.max_by(event, F.struct(*VERSION_ORDER)).alias("event"),
-        F.collect_set(F.when(qualifies, floor_to("time", HOUR_MS))).alias("hours"),
+    usable, qualifies = F.col("id").isNotNull() & F.col("time").isNotNull(), reaches(min_magnitude)
+    arrivals = versions.where(usable).select(
+        "id",
+        F.struct(*VERSION_ORDER).alias("version"),
+        F.when(qualifies, floor_to("time", HOUR_MS)).alias("hour"),
+        F.when(qualifies, event_struct(columns)).alias("event"),
     )
+    states = arrivals.groupBy("id").agg(F.max("version").alias("newest"), F.collect_set("hour").alias("hours"))
 
-    def apply(changes: DataFrame) -> None:
-        hours = partitions_of(filed_by_hour(changes.select(F.explode("hours").alias("time"))), HOUR_COLUMNS)
-        events = filed_by_hour(changes.where(F.col("event").isNotNull()).select("id", "event.*"), now())
-        lake.hourly_table().replace_keys(changes.select("id"), events, within=hours)
+    def apply(batch: DataFrame) -> None:
+        met = batch.groupBy("id").agg(
+            (F.max("version") == F.max("newest")).alias("newest_arrived"),
+            F.max_by("event", "version").alias("event"),
+            F.max("hours").alias("hours"),
+        )
+        with staged(met.where("newest_arrived AND array_size(hours) > 0")) as changes:
+            hours = partitions_of(filed_by_hour(changes.select(F.explode("hours").alias("time"))), HOUR_COLUMNS)
+            events = filed_by_hour(changes.where(F.col("event").isNotNull()).select("id", "event.*"), now())
+            lake.hourly_table().replace_keys(changes.select("id"), events, within=hours)
 
     return {
-        "events": each_batch(winners.where(F.array_size("hours") > 0), apply, "update"),
+        "events": each_batch(states.unionByName(arrivals.drop("hour"), allowMissingColumns=True), apply, "update"),
         "rejects": append_exactly_once(versions.where(~usable), lake.quarantine(REJECTED_MESSAGES)),
     }
 

@@ -3,23 +3,23 @@
 None of them has a watermark: a row counts however late it comes, and the order of arrival does not matter.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import HOUR_MS, MINUTE_MS, day_text, floor_to, is_instant
+from tremorlake.functions.times import HOUR_MS, MINUTE_MS, day_text, floor_to, shifted
 from tremorlake.functions.values import is_true
 from tremorlake.outcomes import OK
+from tremorlake.scratch import materialize
+from tremorlake.sources.features import unnest_features
 from tremorlake.sources.feed import STRONG_MAGNITUDE, VERSION_ORDER, is_withdrawn, reaches
 from tremorlake.sources.responses import CATALOGS, decode_event_responses
 from tremorlake.streaming.repeats import drop_repeats
-from tremorlake.streaming.runner import Job, append_exactly_once, each_batch
+from tremorlake.streaming.runner import Job, each_batch
+from tremorlake.tables.keyed import KeyedTable
 from tremorlake.tables.lake import Lake
 from tremorlake.tables.table import Table
 
-QUIET_MINUTES = 30
-
-# Tables without a natural partition are split by a hash of their key, so a batch rewrites only what it touches.
-BUCKETS = 16
+QUIET_MS = 30 * MINUTE_MS
 
 
 def live_table(lake: Lake, name: str, *partition_by: str) -> Table:
@@ -27,6 +27,24 @@ def live_table(lake: Lake, name: str, *partition_by: str) -> Table:
     return lake.table(name, partition_by, layer="live")
 
 
+def collector_cursors(lake: Lake) -> KeyedTable:
+    """The table that `track_cursors` keeps."""
+    columns = (
+        "collector_id bigint, entity string, last_value bigint, rows_written bigint, "
+        "last_run_seq bigint, last_status string, last_ok_run_seq bigint"
+    )
+    return KeyedTable(live_table(lake, "collector_cursors"), ["collector_id", "entity"], columns)
+
+
+def alert_table(lake: Lake) -> KeyedTable:
+    """The table that `raise_alerts` keeps."""
+    columns = (
+        "id string, catalog_name string, raised_at bigint, raised_mag double, catalog_listed boolean, "
+        "current_mag double, withdrawn boolean"
+    )
+    return KeyedTable(live_table(lake, "alerts"), ["id"], columns)
+
+
 def track_hourly_activity(versions: DataFrame, lake: Lake) -> Job:
     """Keep `hourly_activity`: per catalog and hour of event time the messages, the late ones and the top magnitude."""
     messages = versions.where(F.col("time").isNotNull() & reaches()).select(
@@ -46,7 +64,7 @@ def track_hourly_activity(versions: DataFrame, lake: Lake) -> Job:
     return {"activity": each_batch(figures, lambda rows: table.upsert(rows, ["catalog_name", "hour_start"]), "update")}
 
 
-def track_cursors(entries: DataFrame, lake: Lake, buckets: int = BUCKETS) -> Job:
+def track_cursors(entries: DataFrame, lake: Lake) -> Job:
     """Keep `collector_cursors` from the run log: per collector and entity the cursor, rows written and last run."""
 
     def if_ok(name: str) -> Column:
@@ -63,13 +81,11 @@ def track_cursors(entries: DataFrame, lake: Lake, buckets: int = BUCKETS) -> Job
             F.max_by("status", F.struct("run_seq", "audit_id")).alias("last_status"),
             F.max(if_ok("run_seq")).alias("last_ok_run_seq"),
         )
-        .withColumn("bucket", _bucket("collector_id", buckets))
     )
-    table = live_table(lake, "collector_cursors", "bucket")
-    return {"cursors": each_batch(cursors, lambda rows: table.upsert(rows, keys), "update")}
+    return {"cursors": each_batch(cursors, collector_cursors(lake).update, "update")}
 
 
-def raise_alerts(versions: DataFrame, lake: Lake, magnitude: float = STRONG_MAGNITUDE, buckets: int = BUCKETS) -> Job:
+def raise_alerts(versions: DataFrame, lake: Lake, magnitude: float = STRONG_MAGNITUDE) -> Job:
     """Keep `alerts`: one per event that ever reached `magnitude`, `withdrawn` if its newest version no longer does.
 
     `catalog_listed` is checked against the lake's catalogs table as it is when the alert is raised or revised.
@@ -88,14 +104,13 @@ def raise_alerts(versions: DataFrame, lake: Lake, magnitude: float = STRONG_MAGN
             F.col("trigger.mag").alias("raised_mag"),
             F.col("newest.mag").alias("current_mag"),
             (~F.col("newest.stands")).alias("withdrawn"),
-            _bucket("id", buckets).alias("bucket"),
         )
     )
 
     def publish(changed: DataFrame) -> None:
         listed = lake.table(CATALOGS.entity).read_as("catalog_name string").distinct()
         checked = changed.join(listed.withColumn("catalog_listed", F.lit(True)), "catalog_name", "left")
-        live_table(lake, "alerts", "bucket").upsert(checked.fillna({"catalog_listed": False}), ["id"])
+        alert_table(lake).update(checked.fillna({"catalog_listed": False}))
 
     return {"alerts": each_batch(alerts, publish, "update")}
 
@@ -103,36 +118,36 @@ def raise_alerts(versions: DataFrame, lake: Lake, magnitude: float = STRONG_MAGN
 def track_bursts(versions: DataFrame, lake: Lake) -> Job:
     """Keep each catalog's series of events without a quiet half hour. `read_bursts` gives the result.
 
-    Session windows hold one small row per burst, which late rows extend and join. The ids of a burst can be
-    arbitrarily many, so they go to a table instead of into that state.
+    The state has one small row per event and half hour of a catalog, so a busy catalog spreads over all tasks. A batch
+    appends the rows that it changed. Their ranges only ever widen, so appending one twice does no harm.
     """
-    sightings = versions.where(is_instant("time") & reaches()).dropna(subset=["id", "catalog_name"])
-    spans = (
-        sightings.groupBy("catalog_name", F.session_window(F.timestamp_millis("time"), f"{QUIET_MINUTES} minutes"))
+    sightings = (
+        versions.where(reaches())
+        .dropna(subset=["id", "catalog_name", "time"])
+        .groupBy("catalog_name", floor_to("time", QUIET_MS).alias("slot"), "id")
         .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.max("mag").alias("max_mag"))
-        .drop("session_window")
+        .withColumn("event_day", day_text("slot"))
     )
-    members = sightings.select("catalog_name", _quiet_slot("time").alias("slot"), "id")
-    return {
-        "spans": each_batch(spans, live_table(lake, "burst_spans").overwrite, "complete"),
-        "members": append_exactly_once(members, live_table(lake, "burst_members")),
-    }
+    return {"sightings": each_batch(sightings, live_table(lake, "burst_sightings", "event_day").append, "update")}
 
 
 def read_bursts(lake: Lake, min_events: int = 5) -> DataFrame:
     """The bursts so far that have at least `min_events` distinct events, open ones included."""
-    spans = live_table(lake, "burst_spans").read_as(
-        "catalog_name string, first_time bigint, last_time bigint, max_mag double"
+    sightings = live_table(lake, "burst_sightings").read_as(
+        "catalog_name string, slot bigint, id string, first_time bigint, last_time bigint, max_mag double"
     )
-    members = live_table(lake, "burst_members").read_as("catalog_name string, slot bigint, id string")
-    # Events in one slot are less than the quiet time apart, so a slot belongs to one burst.
-    slots = spans.withColumn("slot", F.explode(F.sequence(_quiet_slot("first_time"), _quiet_slot("last_time"))))
+    span = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    # Events in one slot are less than the quiet time apart, so a burst is a series of slots. There are 48 to a day.
+    in_order = Window.partitionBy("catalog_name").orderBy("slot")
+    after_quiet = F.col("first_time") > shifted(F.lag("last_time").over(in_order), QUIET_MS)
+    slots = sightings.groupBy("catalog_name", "slot").agg(*span).withColumn("after_quiet", after_quiet)
+    numbered = slots.select("catalog_name", "slot", F.count_if("after_quiet").over(in_order).alias("burst"))
     return (
-        members.distinct()
-        .join(slots, ["catalog_name", "slot"])
-        .groupBy("catalog_name", "first_time", "last_time")
-        .agg(F.count_distinct("id").alias("n_events"), F.max("max_mag").alias("max_mag"))
+        sightings.join(materialize(numbered), ["catalog_name", "slot"])
+        .groupBy("catalog_name", "burst")
+        .agg(*span, F.count_distinct("id").alias("n_events"), F.max("max_mag").alias("max_mag"))
         .where(F.col("n_events") >= min_events)
+        .drop("burst")
     )
 
 
@@ -142,7 +157,7 @@ def track_landings(versions: DataFrame, responses: DataFrame, lake: Lake) -> Job
     Both streams meet in one state row per event, so it does not matter which runs ahead, and neither is buffered.
     """
     published = versions.where(reaches()).select("id", "published_at")
-    features = decode_event_responses(responses).select("run_at", F.explode("features").alias("feature"))
+    features = unnest_features(decode_event_responses(responses), ["run_at"])
     landed = features.select(F.try_variant_get("feature", "$.id", "string").alias("id"), "run_at")
     firsts = (
         published.unionByName(landed, allowMissingColumns=True)
@@ -163,11 +178,3 @@ def read_latencies(lake: Lake) -> DataFrame:
         .where(F.col("first_published_at").isNotNull())
         .withColumn("latency_ms", F.col("first_landed_at") - F.col("first_published_at"))
     )
-
-
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _quiet_slot(time: str) -> Column:
-    return F.floor(F.col(time) / (QUIET_MINUTES * MINUTE_MS))

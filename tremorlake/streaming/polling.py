@@ -1,33 +1,34 @@
 """Polling the live service as a restartable stream."""
 
-from pyspark.sql import DataFrame
+import logging
 
-from tremorlake.plans.incremental import IncrementalLoad
-from tremorlake.plans.live import ServiceSource
-from tremorlake.plans.windows import ResumePolicy
+from pyspark.sql import DataFrame, SparkSession
+
+from tremorlake.plans.incremental import LoadFailed
+from tremorlake.plans.live import EventLoad, IncompleteWindow
 from tremorlake.sources.poll_clock import PollClock
-from tremorlake.sources.service import Service
 from tremorlake.streaming.runner import Job
-from tremorlake.tables.lake import Lake
+
+log = logging.getLogger(__name__)
 
 
-def poll_service(lake: Lake, service: Service, policy: ResumePolicy = ResumePolicy(), clock: int | None = None) -> Job:
-    """At every trigger, fetch the hours since the last poll and replace them in the events table.
+def poll_service(spark: SparkSession, load: EventLoad, clock: int | None = None) -> Job:
+    """Run `load` at every trigger. `clock` fixes the time instead of reading it.
 
-    The first poll starts from the stored cursor, or from the lookback if there is none. After that the checkpoint
-    says how far the stream has come, so quiet hours are not asked for again and again. A poll that cannot fetch
-    its whole window fails, and is repeated when the job restarts. `clock` fixes the time instead of reading it.
+    Every poll resumes from the stored cursor, or from the lookback if there is none, so polling leaves the same table
+    as batch runs at the same times. For the same reason a poll that cannot fetch its whole window is only logged: the
+    next one asks for that window again. Any other failure stops the job, which repeats the poll when it restarts.
     """
-    load = IncrementalLoad(lake, ServiceSource(lake, service), policy=policy)
 
     def poll(ticks: DataFrame, _batch_id: int) -> None:
-        tick = ticks.first()
-        if tick["previous_poll"] is None:
-            load.run(tick["run_at"])
-        else:
-            load.run_window(policy.window(tick["previous_poll"], tick["run_at"]), tick["run_at"])
+        try:
+            load.run(ticks.first()["run_at"])
+        except LoadFailed as failure:
+            if not isinstance(failure.__cause__, IncompleteWindow):
+                raise
+            log.warning("%s %s", failure, failure.__cause__)
 
-    lake.spark.dataSource.register(PollClock)
+    spark.dataSource.register(PollClock)
     options = {} if clock is None else {"clock": str(clock)}
-    ticks = lake.spark.readStream.format(PollClock.name()).options(**options).load()
+    ticks = spark.readStream.format(PollClock.name()).options(**options).load()
     return {"polls": ticks.writeStream.foreachBatch(poll)}

@@ -5,14 +5,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import HOUR_COLUMNS, HOUR_SCHEMA
-from tremorlake.inputs import read_input, read_responses, read_versions, working_lake
+from tremorlake.functions.times import HOUR_COLUMNS, HOUR_MS, HOUR_SCHEMA, instant
+from tremorlake.inputs import read_input, read_responses, read_versions, recorded_areas, recorded_service, working_lake
+from tremorlake.plans.areas import AreaLoad
 from tremorlake.sources.feed import event_versions, payload_columns
 from tremorlake.sources.responses import NAME_LISTS
 from tremorlake.streaming import ingest, monitors
+from tremorlake.streaming.polling import poll_service
 from tremorlake.streaming.replay import Replay
+from tremorlake.streaming.runner import drain
 from tremorlake.tables.lake import Lake
 
+POLL_CLOCKS = range(instant("2024-01-04T16:00"), instant("2024-01-06T16:00"), 12 * HOUR_MS)
+
 
 def stream_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events table that the feed builds as a stream, in which revisions win and replays change nothing."""
@@ -77,10 +82,7 @@ def stream_cursor_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(lake)
     entries = replay.stream("run_audit", read_input(spark, data_dir, "run_audit"), "run_seq")
     replay.run(monitors.track_cursors(entries, lake))
-    return monitors.live_table(lake, "collector_cursors").read_as(
-        "collector_id bigint, entity string, last_value bigint, rows_written bigint, "
-        "last_run_seq bigint, last_status string, last_ok_run_seq bigint"
-    )
+    return monitors.collector_cursors(lake).read()
 
 
 def stream_strong_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +91,7 @@ def stream_strong_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(lake)
     versions = _version_stream(replay, spark, data_dir, "id", "catalog_name", "updated", "mag", "status")
     replay.run(monitors.raise_alerts(versions, lake))
-    return monitors.live_table(lake, "alerts").read_as(
-        "id string, raised_at bigint, raised_mag double, catalog_listed boolean, current_mag double, withdrawn boolean"
-    )
+    return monitors.alert_table(lake).read().drop("catalog_name")
 
 
 def stream_activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,16 @@ def stream_landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.read_latencies(lake)
 
 
+def stream_live_polling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that polling every area twice a day loads from the stored cursor on, out of recorded replies."""
+    lake = working_lake(spark, data_dir, "ingest_cursors")
+    load = AreaLoad(lake, recorded_service(spark, data_dir), recorded_areas(spark, data_dir))
+    for clock in POLL_CLOCKS:
+        drain(spark, poll_service(spark, load, clock), lake.path("state", "checkpoints"))
+    columns = f"collector_id bigint, id string, time bigint, mag double, {HOUR_SCHEMA}, extracted_at string"
+    return lake.hourly_table().read_as(columns)
+
+
 def _version_stream(replay: Replay, spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     versions = read_versions(spark, data_dir).select("message_id", "published_at", *columns)
     return replay.stream("event_feed", versions, "published_at")

@@ -1,4 +1,4 @@
-"""A table's schema, partitioning and properties, and how a batch is fitted to them."""
+"""A table's schema, partitioning, properties and version, and how a batch is fitted to them."""
 
 import json
 from collections.abc import Mapping
@@ -24,15 +24,22 @@ class Definition:
     schema: StructType
     partition_by: tuple[str, ...]
     properties: Mapping[str, str]
+    version: int = 0
+    last_operation: str | None = None
 
     def to_json(self) -> str:
         fields = {"partition_by": self.partition_by, "properties": dict(self.properties)}
-        return json.dumps({**fields, "schema": self.schema.jsonValue()})
+        history = {"version": self.version, "last_operation": self.last_operation}
+        return json.dumps({**fields, **history, "schema": self.schema.jsonValue()})
 
     @classmethod
     def from_json(cls, text: str) -> "Definition":
         fields = json.loads(text)
-        return cls(StructType.fromJson(fields["schema"]), tuple(fields["partition_by"]), fields["properties"])
+        return cls(StructType.fromJson(fields.pop("schema")), tuple(fields.pop("partition_by")), **fields)
+
+    def after(self, operation: str) -> "Definition":
+        """The definition once one more write has succeeded."""
+        return replace(self, version=self.version + 1, last_operation=operation)
 
     def merged_with(self, schema: StructType) -> "Definition":
         """This definition plus the columns of `schema` that it lacks. Names match as in Spark, ignoring case."""

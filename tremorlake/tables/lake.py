@@ -1,7 +1,7 @@
 """The layout of the lake: every table lies at `root/layer/api/entity`."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +18,15 @@ class Lake:
     """The tables of one service under `root`, which may be on any file system that Spark can reach.
 
     The layers are `landing` (raw replies), `bronze` (loaded rows), `silver` (curated tables),
-    `quarantine` (what could not be loaded) and `state` (cursors and logs).
+    `quarantine` (what could not be loaded) and `state` (cursors and logs). `folders` gives any layer or entity another
+folder name.
     """
 
     spark: SparkSession
     root: str
     api: str = "seismic_api"
     collector_id: int = 0
+    folders: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Lake":
@@ -32,6 +34,7 @@ class Lake:
         return cls(spark, ScratchFolder(spark, "lake").path)
 
     def path(self, layer: str, entity: str) -> str:
+        layer, entity = (self.folders.get(name, name) for name in (layer, entity))
         return f"{self.root.rstrip('/')}/{layer}/{self.api}/{entity}"
 
     def table(self, entity: str, partition_by: Sequence[str] | None = None, layer: str = "bronze") -> Table:

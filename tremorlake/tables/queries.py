@@ -1,6 +1,7 @@
 """Ready-made queries that write tables and read them back. Each takes a session and a data folder."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from tremorlake.functions.times import HOUR_COLUMNS, filed_by_hour, instant
 from tremorlake.functions.values import without_nan
 from tremorlake.inputs import read_input, read_versions, working_lake
+from tremorlake.maintenance.compaction import compact
+from tremorlake.maintenance.repair import move_misfiled_rows
 from tremorlake.session import local_frame
 from tremorlake.sources.feed import current_events, event_versions, payload_columns, reaches
 from tremorlake.tables.export import export_geojson, read_export
 from tremorlake.tables.lake import EVENTS, Lake
 from tremorlake.tables.preview import preview_replacement, rows_lost_by_replacement
-from tremorlake.tables.summary import summarize_tables
+from tremorlake.tables.summary import SUMMARY_SCHEMA, summarize_table, summarize_tables
 from tremorlake.tables.table import Table
 
 RUN_AT = instant("2024-01-06T06:00:00")
@@ -94,6 +97,34 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_tables(tables, {EVENTS: HOUR_COLUMNS}, read_input(spark, data_dir, "run_audit"))
 
 
+def table_write_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put one table through every kind of write, and a refused one, and summarize it from storage after each step."""
+    stored, feed = read_input(spark, data_dir, "stored_events"), read_input(spark, data_dir, "event_feed")
+    messages = filed_by_hour(event_versions(feed).select(*payload_columns(feed)), RUN_AT)
+    is_recent, table = F.col("time") >= instant("2024-01-04"), Lake.in_scratch(spark).hourly_table()
+
+    def overwrite_without_partition_values() -> None:
+        with suppress(ValueError):
+            table.overwrite(stored.drop(*HOUR_COLUMNS))
+
+    steps = (
+        lambda: table.create_if_absent(stored.schema),
+        lambda: table.append(stored),
+        lambda: move_misfiled_rows(table),
+        lambda: table.replace_partitions(messages.where(is_recent)),
+        lambda: table.delete_then_insert("status = 'automatic'", messages.where(~is_recent)),
+        lambda: compact(table),
+        overwrite_without_partition_values,
+        lambda: table.overwrite(stored),
+    )
+    summaries = []
+    for step_no, step in enumerate(steps, start=1):
+        step()
+        summaries.append((step_no, *summarize_table(Table(spark, table.path))))
+    history = local_frame(spark, summaries, f"step_no int, {SUMMARY_SCHEMA}")
+    return history.select("step_no", "table_version", "last_operation", "n_rows", "n_partitions")
+
+
 def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored events as GeoJSON pages, and describe each page as it reads back."""
     path = Lake.in_scratch(spark).path("export", EVENTS)

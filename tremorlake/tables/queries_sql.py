@@ -85,3 +85,31 @@ FROM (SELECT *, ((row_number() OVER (PARTITION BY {HOURS} ORDER BY time DESC NUL
       FROM stored_events)
 GROUP BY ALL
 """
+
+_SIZES_BY_STATE = " UNION ALL ".join(
+    f"SELECT '{state}' AS state, count(*) AS n_rows, count(DISTINCT ({HOURS})) AS n_partitions FROM {state}"
+    for state in ("stored", "repaired", "replaced", "exchanged")
+)
+
+SIZES_AFTER_EACH_WRITE = f"""
+WITH {VERSIONS},
+messages AS (
+    SELECT status, {hours_of("time")}, time >= {ms("2024-01-04")} AS recent FROM versions WHERE time IS NOT NULL),
+stored AS (SELECT status, {HOURS} FROM stored_events),
+repaired AS (
+    SELECT status, {hours_of("time")} FROM stored_events WHERE time IS NOT NULL
+    UNION ALL SELECT status, {HOURS} FROM stored_events WHERE time IS NULL),
+batch AS (SELECT status, {HOURS} FROM messages WHERE recent),
+replaced AS (SELECT * FROM batch UNION ALL SELECT * FROM repaired ANTI JOIN batch USING ({HOURS})),
+exchanged AS (
+    SELECT * FROM replaced WHERE status IS DISTINCT FROM 'automatic'
+    UNION ALL SELECT status, {HOURS} FROM messages WHERE NOT recent),
+sizes AS ({_SIZES_BY_STATE})
+SELECT step_no, version::BIGINT AS table_version, last_operation,
+       coalesce(n_rows, 0) AS n_rows, coalesce(n_partitions, 0) AS n_partitions
+FROM (VALUES (1, 0, 'create', NULL), (2, 1, 'append', 'stored'), (3, 2, 'repair', 'repaired'),
+             (4, 3, 'replace_partitions', 'replaced'), (5, 4, 'delete_insert', 'exchanged'),
+             (6, 5, 'compact', 'exchanged'), (7, 5, 'compact', 'exchanged'), (8, 6, 'overwrite', 'stored'))
+    AS steps(step_no, version, last_operation, state)
+LEFT JOIN sizes USING (state)
+"""

@@ -1,13 +1,48 @@
-"""One line per table: its size and layout from the rows, and its history from the run log."""
+"""One line per table: its size and layout from the rows, and its history from its definition or a run log."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.outcomes import OK
+from tremorlake.session import local_frame
 from tremorlake.tables.lake import Lake
+from tremorlake.tables.table import Table
+
+log = logging.getLogger(__name__)
+
+SUMMARY_SCHEMA = (
+    "n_rows bigint, partition_columns string, n_partitions bigint, table_version bigint, last_operation string, "
+    "problem string"
+)
+
+
+class TableSummary(NamedTuple):
+    """The state of a table, or the `problem` that kept it from being found out."""
+
+    n_rows: int | None = None
+    partition_columns: str | None = None
+    n_partitions: int | None = None
+    table_version: int | None = None
+    last_operation: str | None = None
+    problem: str | None = None
+
+
+def summarize_table(table: Table) -> TableSummary:
+    """Describe a table from its storage alone. This never raises, so a summary cannot fail the job that asks for it."""
+    try:
+        definition = table.definition()
+        if definition is None:
+            return TableSummary(problem="The table does not exist.")
+        _, *size = _size("", table.read(), definition.partition_by).first()
+        return TableSummary(*size, definition.version, definition.last_operation)
+    except Exception as error:
+        log.exception("Summarizing %s failed", table.path)
+        return TableSummary(problem=f"{type(error).__name__}: {error}".splitlines()[0])
 
 
 def summarize_tables(
@@ -30,16 +65,11 @@ def summarize_tables(
     return reduce(DataFrame.union, sizes).join(history, "entity", "left")
 
 
-def summarize_lake(lake: Lake, entities: Sequence[str]) -> DataFrame | None:
-    """Summarize those of the bronze tables that exist; None if none does."""
-    tables = {entity: table for entity in entities if (table := lake.table(entity)).exists()}
-    if not tables:
-        return None
-    return summarize_tables(
-        {entity: table.read() for entity, table in tables.items()},
-        {entity: table.definition().partition_by for entity, table in tables.items()},
-        lake.run_log.read(),
-    )
+def summarize_lake(lake: Lake, entities: Sequence[str]) -> DataFrame:
+    """The `summarize_table` of each of these bronze tables, with its `entity` and its cursor as `last_value`."""
+    rows = [(entity, *summarize_table(lake.table(entity))) for entity in entities]
+    summaries = local_frame(lake.spark, rows, f"entity string, {SUMMARY_SCHEMA}")
+    return summaries.join(lake.cursors.read().select("entity", "last_value"), "entity", "left")
 
 
 def _size(entity: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -2,9 +2,10 @@
 
 The data files are plain partitioned Parquet that any engine can read. A small `_table.json` beside them
 holds the merged schema, so that reading needs no pass over file footers and partition values stay text.
+It also counts the successful writes and names the last one.
 
 A table has one writer at a time, and every change to its data goes through Spark's own append and
-overwrite. A change that derives from the stored rows is first written to the scratch folder and noted in a
+overwrite. A change that derives from the stored rows is first written beside the table and noted in a
 journal, so a writer that stops half-way loses nothing: the next writer finishes the change.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremorlake.functions.values import as_column, is_true, quoted
+from tremorlake.outcomes import APPEND, CREATE, DELETE_INSERT, MERGE, OVERWRITE, REPLACE_PARTITIONS, REWRITE
 from tremorlake.scratch import ScratchFolder, staged
 from tremorlake.session import as_schema, local_frame, session_settings
 from tremorlake.storage import holds_data, read_text, write_text
@@ -62,11 +64,15 @@ class Table:
         self._definition_file = f"{self.path}/_table.json"
         # Outside the table's folder, which a full overwrite empties.
         parent, separator, name = self.path.rpartition("/")
-        self._journal_file = f"{parent}{separator}_journal/{name}.json"
+        self._journal_folder = f"{parent}{separator}_journal"
+        self._journal_file = f"{self._journal_folder}/{name}.json"
 
     def definition(self) -> Definition | None:
         """The schema, partitioning and properties found at the location, or None if there is no table."""
         text = read_text(self.spark, self._definition_file)
+        if not text and (entry := read_text(self.spark, self._journal_file)):
+            # A full overwrite has emptied the folder and not yet finished.
+            text = json.loads(entry)["definition"]
         return Definition.from_json(text) if text else infer_definition(self.spark, self.path)
 
     def exists(self) -> bool:
@@ -141,12 +147,12 @@ class Table:
         self.recover()
         if self.exists():
             return False
-        self._save(self._blank_definition().merged_with(as_schema(schema)))
+        self._create(as_schema(schema))
         return True
 
     def append(self, batch: DataFrame) -> Written:
         """Add the batch in new files, matching columns by name and adding new ones to the schema."""
-        return self._write(*self._fit(batch), mode="append")
+        return self._append(batch, APPEND)
 
     def append_new(self, batch: DataFrame, keys: Sequence[str]) -> Written:
         """Append the rows whose `keys` are not stored yet, so that delivering a batch twice adds it once."""
@@ -162,39 +168,45 @@ class Table:
 
         Other partitions keep their files. Repeating the call is harmless and repairs an interrupted one.
         """
-        return self._write(*self._fit(batch), mode="overwrite")
+        return self._write(*self._fit(batch, REPLACE_PARTITIONS), mode="overwrite")
 
     def overwrite(self, batch: DataFrame) -> Written:
         """Replace all rows and the schema. If the batch cannot be computed, the old table stays."""
         self.recover()
         old = self.definition()
         if old is None:
-            return self.append(batch)
-        new = replace(self._blank_definition(), properties={**self._properties, **old.properties})
-        if self._partition_by is None:
-            new = replace(new, partition_by=old.partition_by)
+            return self._append(batch, OVERWRITE)
+        new = replace(old.after(OVERWRITE), schema=StructType(), properties={**self._properties, **old.properties})
+        if self._partition_by is not None:
+            new = replace(new, partition_by=tuple(self._partition_by))
         batch = new.conform(batch)
         return self._change(batch, new.merged_with(batch.schema), None)
 
     def rewrite_partitions(
-        self, partitions: Collection[Partition], change: Transform, arrange: Transform | None = None
+        self,
+        partitions: Collection[Partition],
+        change: Transform,
+        arrange: Transform | None = None,
+        operation: str = REWRITE,
     ) -> Written:
         """Replace the rows of `partitions` by `change(rows)`; those left without rows disappear.
 
         `partitions` must also name every partition that gains rows. `arrange` may distribute the new
-        rows over the writing tasks, to control the number of files.
+        rows over the writing tasks, to control the number of files. The write is recorded as `operation`.
         """
         self.recover()
         if not partitions:
+            self._save(self.definition().after(operation))
             return Written(0, frozenset())
-        rows, definition = self._fit(change(self.read_partitions(partitions)))
+        rows, definition = self._fit(change(self.read_partitions(partitions)), operation)
         return self._change(rows, definition, sorted(partitions) if definition.partition_by else None, arrange)
 
     def delete_then_insert(self, predicate: Column | str, batch: DataFrame) -> None:
         """Delete the rows for which `predicate` is true, and add the batch. A missing table is created."""
         predicate = F.expr(predicate) if isinstance(predicate, str) else predicate
-        with staged(batch) as incoming:
-            self._exchange(incoming, lambda rows: rows.where(~is_true(predicate)), lambda rows: rows.where(predicate))
+        survives = ~is_true(predicate)
+        with staged(batch) as new:
+            self._exchange(DELETE_INSERT, new, lambda rows: rows.where(survives), lambda rows: rows.where(predicate))
 
     def replace_keys(self, keys: DataFrame, batch: DataFrame, within: Collection[Partition] | None = None) -> None:
         """Delete the rows that match a row of `keys`, and add the batch. Both frames are read more than once.
@@ -205,7 +217,7 @@ class Table:
         def joined(how: str) -> Transform:
             return lambda rows: rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in keys.columns], how)
 
-        self._exchange(batch, joined("left_anti"), joined("left_semi"), within)
+        self._exchange(MERGE, batch, joined("left_anti"), joined("left_semi"), within)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by `keys`, in a table where a key never changes its partition."""
@@ -213,35 +225,53 @@ class Table:
         self.replace_keys(batch.select(*keys), batch, definition and partitions_of(batch, definition.partition_by))
 
     def _exchange(
-        self, batch: DataFrame, staying: Transform, leaving: Transform, touched: Collection[Partition] | None = None
+        self,
+        operation: str,
+        batch: DataFrame,
+        staying: Transform,
+        leaving: Transform,
+        touched: Collection[Partition] | None = None,
     ) -> None:
         """Swap the `leaving` rows for the batch, rewriting only the partitions that lose or gain rows."""
         self.recover()
         definition = self.definition()
         if definition is None:
-            self.append(batch)
+            self._append(batch, operation)
             return
         batch, columns = definition.conform(batch), definition.partition_by
         if touched is None:
             touched = partitions_of(leaving(self.read()).select(*columns).union(batch.select(*columns)), columns)
+
+        def exchanged(rows: DataFrame) -> DataFrame:
+            return staying(rows).unionByName(batch, allowMissingColumns=True)
+
         if touched:
-            self.rewrite_partitions(touched, lambda rows: staying(rows).unionByName(batch, allowMissingColumns=True))
+            self.rewrite_partitions(touched, exchanged, operation=operation)
         else:
-            self._save(definition.merged_with(batch.schema))
+            self._save(definition.merged_with(batch.schema).after(operation))
 
     def _blank_definition(self) -> Definition:
-        return Definition(StructType(), tuple(self._partition_by or ()), self._properties)
+        return Definition(StructType(), tuple(self._partition_by or ()), self._properties, last_operation=CREATE)
+
+    def _create(self, schema: StructType) -> None:
+        self._save(self._blank_definition().merged_with(schema))
+
+    def _append(self, batch: DataFrame, operation: str) -> Written:
+        return self._write(*self._fit(batch, operation), mode="append")
 
-    def _fit(self, batch: DataFrame) -> tuple[DataFrame, Definition]:
+    def _fit(self, batch: DataFrame, operation: str) -> tuple[DataFrame, Definition]:
         """The batch in the table's types, and the definition that the table has once it holds the batch."""
         self.recover()
-        definition = self.definition() or self._blank_definition()
+        stored = self.definition()
+        definition = stored or self._blank_definition()
         batch = definition.conform(batch)
-        return batch, definition.merged_with(batch.schema)
+        if stored is None:
+            # Before any data, so that a write that stops half-way never leaves types to be guessed from folder names.
+            self._create(batch.schema)
+        return batch, definition.merged_with(batch.schema).after(operation)
 
     def _save(self, definition: Definition) -> None:
-        if read_text(self.spark, self._definition_file) != definition.to_json():
-            write_text(self.spark, self._definition_file, definition.to_json())
+        write_text(self.spark, self._definition_file, definition.to_json())
 
     def _scan(self, definition: Definition, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
@@ -289,8 +319,13 @@ class Table:
         # A change that can never be written must not reach the journal, where it would block all later ones.
         if not set(definition.partition_by) < set(rows.columns):
             raise ValueError(f"Rows for {self.path} need the columns {definition.partition_by} and at least one more.")
-        folder = ScratchFolder(self.spark, "change")
-        rows = folder.store(rows)
+        # On the table's own storage, since after a stop these rows may be the only copy.
+        folder = ScratchFolder(self.spark, "change", parent=self._journal_folder)
+        try:
+            rows = folder.store(rows)
+        except Exception:
+            folder.discard()
+            raise
         entry = {"rows": folder.path, "definition": definition.to_json(), "partitions": partitions}
         write_text(self.spark, self._journal_file, json.dumps(entry))
         written = self._publish(rows, definition, partitions, arrange)
