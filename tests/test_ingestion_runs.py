@@ -8,6 +8,7 @@ from tremorlake import cli
 from tremorlake.functions.times import instant
 from tremorlake.maintenance.replay import replay_quarantine
 from tremorlake.plans import landed
+from tremorlake.plans.areas import AreaLoad, rebuild_areas
 from tremorlake.plans.documents import load_with_time_fallback
 from tremorlake.plans.incremental import IncrementalLoad, LoadFailed
 from tremorlake.plans.landed import ingest_landed_runs, rebuild_events
@@ -15,6 +16,7 @@ from tremorlake.plans.live import ServiceSource, landing_table, run_ingestion
 from tremorlake.plans.lookups import refresh_lookup
 from tremorlake.plans.quarantine import FAILED_DOCUMENTS, REJECTED_FEATURES
 from tremorlake.plans.windows import ResumePolicy
+from tremorlake.session import local_frame
 from tremorlake.sources.request import TimeWindow
 from tremorlake.sources.responses import CONTRIBUTORS
 from tremorlake.sources.service import Service
@@ -160,6 +162,24 @@ def test_a_second_with_more_events_than_a_reply_holds_is_loaded_whole_or_not_at_
     assert values_of(skipped, "reasons") == ([] if takes_offsets else [["cut_short"]])
 
 
+def test_an_area_waits_at_its_gap_while_its_other_hours_and_other_areas_load(spark, lake):
+    areas = [(1, 9, "zone=north"), (2, 8, "zone=south")]
+    areas = local_frame(spark, areas, "collector_id bigint, row_limit int, area_query string")
+
+    def run(*failing):
+        service = Service(CannedTransport(LIVE_EVENTS, failing), max_parallel=1)
+        outcome = AreaLoad(lake, service, areas, ResumePolicy(lookback_hours=2)).run(at("02:00")).outcome
+        return outcome.status, values_of(lake.hourly_table().read(), "collector_id")
+
+    first_hour_in_the_south = "endtime=2024-01-01T01:00:00&minmagnitude=2.5&orderby=time&limit=8&zone=south"
+    assert run(first_hour_in_the_south) == ("failed", [1, 1, 1, 2, 2])
+    assert values_of(lake.cursors.read(), "last_value") == [at("00:00"), at("01:50")]
+    assert run() == ("ok", [1, 1, 1, 2, 2, 2])
+    loaded = rows_of(lake.hourly_table().read())
+    rebuild_areas(lake)
+    assert rows_of(lake.hourly_table().read()) == loaded
+
+
 def test_a_retry_and_a_rebuild_double_nothing(lake):
     load = IncrementalLoad(lake, ServiceSource(lake, Service(CannedTransport(LIVE_EVENTS), max_parallel=1)))
     assert load.run(at("02:00")).window != load.run(at("02:00")).window

@@ -7,13 +7,14 @@ waits at its first gap, so the next run asks for that hour again.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import HOUR_COLUMNS, HOUR_MS, SECOND_MS, floor_to, hour_columns
+from tremorlake.operators.latest import latest_per_key
 from tremorlake.outcomes import EMPTY, FAILED, MERGE, OK, Outcome
 from tremorlake.plans.incremental import LoadFailed, LoadResult
-from tremorlake.plans.live import extract_fetches, in_own_slice, land
+from tremorlake.plans.live import extract_fetches, in_own_slice, land, landing_table
 from tremorlake.plans.quarantine import set_aside
 from tremorlake.plans.windows import ResumePolicy
 from tremorlake.scratch import staged
@@ -23,6 +24,10 @@ from tremorlake.sources.service import Service
 from tremorlake.tables.lake import EVENTS, Lake
 from tremorlake.tables.partitions import partitions_of
 
+AREA_RESPONSES = "area_responses"
+
+_ORIGIN = ("collector_id", "response_id")
+_FETCH = ["run_at", "fetch"]
 _AREA_HOUR = ["collector_id", *HOUR_COLUMNS]
 _AREA_ENTITY = f"concat('{EVENTS}/', collector_id)"
 
@@ -32,7 +37,8 @@ class AreaLoad:
     """Loads the `areas`: one row each, with a `collector_id`, a `row_limit` and optionally an `area_query`.
 
     `area_query` holds the request parameters that select the area. An area without a cursor starts from the cursor of
-    the events table, or else from the lookback. The outcome is `failed` while any area has a gap.
+    the events table, or else from the lookback. The outcome is `failed` while any area has a gap. A table whose
+    rows do not name their area is refused, because its hours could not be replaced area by area.
     """
 
     lake: Lake
@@ -44,9 +50,11 @@ class AreaLoad:
         """Load what is new in every area at the time `run_at`."""
         result = LoadResult(Outcome(EVENTS, run_at, MERGE, FAILED), TimeWindow(None, run_at), batch_rows=0)
         try:
+            if (stored := self.lake.hourly_table().schema().names) and "collector_id" not in stored:
+                raise ValueError("The events table was not loaded by area.")
             with self.service.fetch_slices(self._hourly_slices(run_at), run_at) as responses:
-                landed = land(self.lake, responses, F.lit(f"areas-{self._attempt()}"))
-            with extract_fetches(self.lake, landed, ("collector_id", "response_id")) as extraction:
+                landed = land(landing_table(self.lake, AREA_RESPONSES), responses, F.lit(self._attempt()))
+            with extract_fetches(self.lake, landed, _ORIGIN) as extraction:
                 set_aside(self.lake, extraction)
                 result = self._store(extraction, result)
         except Exception as error:
@@ -69,19 +77,11 @@ class AreaLoad:
         return slices.withColumn("window_end", F.least(F.col("window_start") + HOUR_MS, F.lit(end)))
 
     def _store(self, extraction: Extraction, attempt: LoadResult) -> LoadResult:
-        # An event at the very end of the run starts a new hour, which the next run loads.
-        in_own_hour = in_own_slice() & (F.col("time") < F.col("window_end"))
-        own_time, hour_start = F.when(in_own_hour, F.col("time")), floor_to("window_start", HOUR_MS)
-        figures = extraction.rows.groupBy("collector_id", hour_start.alias("hour_start")).agg(
-            (F.count("failure_reason") == 0).alias("complete"),
-            F.count(own_time).alias("n_rows"),
-            F.max(own_time).alias("latest"),
-        )
-        with staged(figures.withColumns(hour_columns("hour_start"))) as hours:
+        with staged(_hours_of_areas(extraction)) as hours:
             loaded = hours.where("complete AND n_rows > 0").select(*_AREA_HOUR)
             partitions = partitions_of(loaded, HOUR_COLUMNS)
             if partitions:
-                rows = extraction.rows.where(in_own_hour).join(loaded, _AREA_HOUR, "left_semi")
+                rows = extraction.rows.where(_in_own_hour()).join(loaded, _AREA_HOUR, "left_semi")
                 self.lake.hourly_table().replace_keys(loaded, extraction.events(rows), within=partitions)
             reached = F.expr("least(max(if(complete, latest, NULL)), min(if(complete, NULL, hour_start)))")
             cursors = hours.groupBy(F.expr(_AREA_ENTITY).alias("entity")).agg(reached.alias("last_value"))
@@ -89,3 +89,30 @@ class AreaLoad:
             n_rows, n_gaps = hours.selectExpr("sum(if(complete, n_rows, 0))", "count_if(NOT complete)").first()
         outcome = attempt.outcome._replace(status=FAILED if n_gaps else OK if n_rows else EMPTY, row_count=n_rows or 0)
         return attempt._replace(outcome=outcome, batch_rows=outcome.row_count, partitions=partitions)
+
+
+def rebuild_areas(lake: Lake) -> None:
+    """Replace the events table by the last complete fetch of every hour of every area, from the landed responses."""
+    landed = landing_table(lake, AREA_RESPONSES).read()
+    if landed is None:
+        raise ValueError(f"No responses for areas have landed in {lake.root}.")
+    with extract_fetches(lake, landed, _ORIGIN) as extraction:
+        final = latest_per_key(_hours_of_areas(extraction).where("complete AND n_rows > 0"), _AREA_HOUR, _FETCH)
+        rows = extraction.rows.where(_in_own_hour()).join(final, [*_FETCH, *_AREA_HOUR], "left_semi")
+        lake.hourly_table().overwrite(extraction.events(rows))
+
+
+def _in_own_hour() -> Column:
+    """An event at the very end of a run may start a new hour, which is left to the next run."""
+    return in_own_slice() & (F.col("time") < F.col("window_end"))
+
+
+def _hours_of_areas(extraction: Extraction) -> DataFrame:
+    """Per fetch, area and hour: whether it is `complete`, its `n_rows` and their `latest` time."""
+    own_time = F.when(_in_own_hour(), F.col("time"))
+    hours = extraction.rows.groupBy(*_FETCH, "collector_id", floor_to("window_start", HOUR_MS).alias("hour_start")).agg(
+        (F.count("failure_reason") == 0).alias("complete"),
+        F.count(own_time).alias("n_rows"),
+        F.max(own_time).alias("latest"),
+    )
+    return hours.withColumns(hour_columns("hour_start"))

@@ -41,14 +41,13 @@ class EventLoad(Protocol):
     def run(self, run_at: int) -> LoadResult: ...
 
 
-def landing_table(lake: Lake) -> Table:
+def landing_table(lake: Lake, name: str = "responses") -> Table:
     """The raw responses of all live runs. A fetch that is repeated replaces its earlier responses."""
-    return lake.table("responses", ["run_day", "run_at", "fetch"], layer="landing")
+    return lake.table(name, ["run_day", "run_at", "fetch"], layer="landing")
 
 
-def land(lake: Lake, responses: DataFrame, fetch: Column) -> DataFrame:
-    """Write raw responses to the landing table, and return them from there."""
-    table = landing_table(lake)
+def land(table: Table, responses: DataFrame, fetch: Column) -> DataFrame:
+    """Write raw responses to a landing table, and return them from there."""
     written = table.replace_partitions(responses.withColumns({"run_day": day_text("run_at"), "fetch": fetch}))
     return table.read_partitions(written.partitions)
 
@@ -83,7 +82,7 @@ class ServiceSource:
     @contextmanager
     def __call__(self, window: TimeWindow, run_at: int) -> Iterator[DataFrame]:
         with self.service.fetch_window(self.lake.spark, window, run_at) as responses:
-            landed = land(self.lake, responses, F.lit(f"events-from-{window.start}"))
+            landed = land(landing_table(self.lake), responses, F.lit(f"events-from-{window.start}"))
         with extract_fetches(self.lake, landed) as extraction:
             if extraction.n_failures:
                 raise IncompleteWindow(f"{extraction.n_failures} requests failed or were cut short in {window}.")
@@ -128,7 +127,7 @@ def _refresh_lookups(lake: Lake, service: Service, run_at: int) -> list[Outcome]
 
     try:
         # Both lists land in one write, because a table has one writer at a time.
-        landed = land(lake, service.fetch_lists(lake.spark, NAME_LISTS, run_at), F.col("endpoint"))
+        landed = land(landing_table(lake), service.fetch_lists(lake.spark, NAME_LISTS, run_at), F.col("endpoint"))
     except Exception:
         return [failed(names) for names in NAME_LISTS]
     return concurrently(lake.spark, *[partial(refresh, names, landed) for names in NAME_LISTS])
