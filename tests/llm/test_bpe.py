@@ -20,7 +20,8 @@ from tremorlake.llm.bpe_vocabulary import Vocabulary
 from tremorlake.session import local_frame
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-AWKWARD = [*" " * 8, *"\n\t\x1c\x85\xa0\u2003\u3000\u0301\0aeAΣİßé日😀1²!'", "'s", "'LL", "the", "<|endoftext|>", "<|", "|>"]
+AWKWARD = [*" " * 8, *"\n\t\x1c\x85\xa0\u2003\u3000\u0301\0aeAΣİßé日😀1²!'"]
+AWKWARD += ["'s", "'LL", "the", "<|endoftext|>", "<|", "|>"]
 
 
 def path_of(name):

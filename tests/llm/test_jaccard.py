@@ -49,7 +49,8 @@ def varied_texts():
 
 
 @pytest.mark.parametrize("width, percent, group_size", [(5, 75, 8), (2, 50, 512)])
-def test_the_join_equals_a_comparison_of_all_pairs(spark, width, percent, group_size):
+def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, width, percent, group_size):
+    monkeypatch.setattr("tremorlake.llm.buckets.CHUNK_BYTES", 10_000)
     texts = varied_texts()
     documents = with_extras(documents_of(spark, texts), "tokens", "component_id", "chunk")
     joined = jaccard_join(documents, width, percent / 100, group_size)

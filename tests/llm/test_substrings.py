@@ -28,7 +28,8 @@ def by_all_windows(rows, width):
 
 
 @pytest.mark.parametrize("width", [13, 2, 50])
-def test_the_result_equals_a_comparison_of_all_windows(spark, width):
+def test_the_result_equals_a_comparison_of_all_windows(spark, monkeypatch, width):
+    monkeypatch.setattr("tremorlake.llm.buckets.CHUNK_BYTES", 3_000)
     passage, long = prose(70, 1), prose(40_000, 2)
     lists = [
         *([*prose(n % 9, 10 + n), *passage[n : n + 10 + n % 6], *prose(5, 90 + n)] for n in range(50)),

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tremorlake.functions.values import as_column
 from tremorlake.llm.arrays import as_binaries, as_lists, chunks_of, flat_bytes, list_lengths, offsets_of, sums_of
 from tremorlake.llm.bpe_vocabulary import Vocabulary
-from tremorlake.llm.frames import named
 
 Step = Callable[[pa.Array], list[pa.Array]]
 
@@ -70,7 +70,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _with_derived(rows: DataFrame, keep: list[str], source: Column, start: Callable[[], Step], added: str) -> DataFrame:
     """The `keep` columns, and the `added` ones that a step derives from `source`. Each task starts its own step."""
-    inputs = rows.select(*[named(name).alias(f"kept_{at}") for at, name in enumerate(keep)], source.alias("source"))
+    inputs = rows.select(*[as_column(name).alias(f"kept_{at}") for at, name in enumerate(keep)], source.alias("source"))
     schema = StructType([*inputs.drop("source").schema, *StructType.fromDDL(added)])
     names = schema.names
 

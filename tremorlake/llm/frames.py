@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorlake.functions.values import as_column
 from tremorlake.scratch import ScratchFolder
 from tremorlake.session import session_settings
 
@@ -71,9 +72,4 @@ def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     """
     added = F.inline(F.array(fields))
     names = {name.lower() for name in frame.select(added).columns}
-    return frame.select(*[named(name) for name in frame.columns if name.lower() not in names], added)
-
-
-def named(name: str) -> Column:
-    """The column with exactly this name, dots and backticks included."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return frame.select(*[as_column(name) for name in frame.columns if name.lower() not in names], added)

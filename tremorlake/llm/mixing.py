@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.llm.frames import let, named, store
+from tremorlake.llm.frames import let, store
 
 _ADDED = ("copy_index", "shuffle_key")
 
@@ -66,7 +66,7 @@ def mix_sources(documents: DataFrame, weight: Column, epochs: float = 1.0, seed:
         .withColumn("shuffle_key", F.xxhash64("draw", "copy_index"))
     )
     own = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in _ADDED]
-    return copies.orderBy("shuffle_key").select(*own, *map(named, _ADDED))
+    return copies.orderBy("shuffle_key").select(*own, *_ADDED)
 
 
 def poisson_table(mean: Column) -> Column:
