@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tremorlake import storage
 from tremorlake.analytics import queries as analytics
 from tremorlake.functions.times import DAY_MS
 from tremorlake.inputs import read_input
@@ -113,6 +114,16 @@ def test_staged_rows_live_in_the_shared_folder_and_are_removed_afterwards(spark)
     assert not folder.exists()
 
 
+def test_a_small_file_is_replaced_also_where_a_plain_rename_refuses(spark, tmp_path, monkeypatch):
+    path = tmp_path / "note.txt"
+    local, location = storage.hadoop_path(spark, str(path))
+    refusing = SimpleNamespace(create=local.create, getUri=local.getUri, getConf=local.getConf, rename=lambda *_: False)
+    monkeypatch.setattr(storage, "_without_checksums", lambda *_: (refusing, location))
+    for text in ("old", "new"):
+        storage.write_text(spark, str(path), text)
+    assert path.read_text() == "new"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -186,5 +186,5 @@ def test_a_slice_plan_covers_the_range_and_admits_a_second_that_stays_full(spark
 def test_a_load_can_drop_rows_without_any_value(spark, lake):
     rows = local_frame(spark, [("a", 1), (None, None), ("undated", None)], "id string, time bigint")
     IncrementalLoad(lake, TableSource(rows), policy=ResumePolicy(lookback_hours=None), drop_empty=True).run(5)
-    assert stored_ids(lake) == ["a"]
+    assert stored_ids(lake) == "a"
     assert values_of(lake.quarantine("events_without_time").read(), "id") == ["undated"]

@@ -196,7 +196,8 @@ class Table:
         """
         self.recover()
         if not partitions:
-            self._save(self.definition().after(operation))
+            if definition := self.definition():
+                self._save(definition.after(operation))
             return Written(0, frozenset())
         rows, definition = self._fit(change(self.read_partitions(partitions)), operation)
         return self._change(rows, definition, sorted(partitions) if definition.partition_by else None, arrange)
