@@ -2,6 +2,7 @@
 
 import heapq
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 
@@ -33,8 +34,12 @@ class Merges:
             tokens[starts[word] :][: len(merged)], counts[word] = merged, len(merged)
         return tokens[ranges(starts, counts)], counts
 
-    def _rank(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        pairs = np.int64(left) << 32 | right
+    @cached_property
+    def _rank_by_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_MERGE)
 
@@ -84,7 +89,7 @@ class Merges:
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < end:
-                    ranks[left] = int(self._rank(parts[left], parts[after[left]]))
+                    ranks[left] = self._rank_by_pair.get(parts[left] << 32 | parts[after[left]], _NO_MERGE)
                     if ranks[left] != _NO_MERGE:
                         heapq.heappush(heap, (ranks[left], left))
         return [part for part in parts if part is not None]
