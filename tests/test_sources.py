@@ -20,7 +20,7 @@ from tests.builders import (
     versions_of,
 )
 from tests.comparing import rows_of, values_of
-from tremorlake.session import as_schema, local_frame
+from tremorlake.session import as_schema, local_frame, session_settings
 from tremorlake.sources import transport
 from tremorlake.sources.extract import extract_events
 from tremorlake.sources.features import MISFITS, column_names, unnest_features
@@ -134,10 +134,11 @@ def test_quarantined_features_keep_their_spelling_and_a_repeated_key_its_last_va
     features = unnest_features(decode_event_responses(responses), [])
     checked = check_types(features, as_schema("time bigint, nst bigint, tz bigint, felt bigint"), [])
     assert values_of(checked, "feature") == [None, None, lossy]
-    with extract_events(responses) as extraction:
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    with session_settings(spark, {setting: "false"}), extract_events(responses) as extraction:
         assert values_of(extraction.rejects(), "feature") == [undated]
         assert rows_of(extraction.events(), "time", "mag") == [(1, None), (7, 2.5)]
-    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+        assert spark.conf.get(setting) == "false"
 
 
 def test_an_older_version_never_stands_in_for_the_current_one(spark):

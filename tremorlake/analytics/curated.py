@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import is_located
 from tremorlake.functions.geometry_text import COORDINATES
-from tremorlake.functions.times import HOUR_MS, floor_to, as_timestamp
+from tremorlake.functions.times import HOUR_MS, as_timestamp, floor_to
 from tremorlake.operators.latest import latest_per_key
 from tremorlake.operators.ordered import following, previous, rows_before, with_running
 from tremorlake.scratch import staged

@@ -16,8 +16,8 @@ def with_json_object(frame: DataFrame, text: Column, members: str) -> DataFrame:
     """Parse `text` and add two columns.
 
     `well_formed` tells whether it is exactly one JSON value. `document` is that value as the struct or
-    map type `members`, and null unless the value is an object. This is for small values without repeated keys;
-    `json_features` takes whole documents.
+    map type `members`, and null unless the value is an object. This is for small values; `json_features` takes whole
+    documents. A repeated key is well-formed only if the session allows it, as those of `build_session` do.
     """
     # Spark's parser ignores whatever follows the first value, but inside an array it has to read on.
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), "_end_mark", F.lit('"]')))

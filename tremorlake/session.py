@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON allows a repeated key, and its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Scheduled runs build and compile the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
