@@ -1,12 +1,12 @@
 """The live queries over recorded replies, against a plain loop over areas, hours, halves and pages."""
 
 import json
-
-import pytest
+from functools import partial
 
 from tests.comparing import assert_same_rows, duckdb_over, rows_of
 from tremorlake.functions.times import HOUR_MS, stamp
 from tremorlake.plans.queries import RUN_AT, live_ingest_run
+from tremorlake.session import concurrently
 from tremorlake.streaming.queries import POLL_CLOCKS, stream_live_polling
 
 REPLIES = """
@@ -49,8 +49,9 @@ def loaded_by_loops(data_dir, clocks):
     return [row for rows in table.values() for row in rows]
 
 
-@pytest.mark.parametrize("query, clocks", [(live_ingest_run, [RUN_AT]), (stream_live_polling, POLL_CLOCKS)])
-def test_every_hour_of_an_area_that_arrives_complete_is_loaded_once(spark, data_dir, query, clocks):
-    expected = loaded_by_loops(data_dir, clocks)
-    assert len(expected) > 100
-    assert_same_rows(rows_of(query(spark, data_dir), "collector_id", "id", "time", "extracted_at"), expected)
+def test_every_hour_of_an_area_that_arrives_complete_is_loaded_once(spark, data_dir):
+    tables = concurrently(spark, *[partial(query, spark, data_dir) for query in (live_ingest_run, stream_live_polling)])
+    for table, clocks in zip(tables, ([RUN_AT], POLL_CLOCKS), strict=True):
+        expected = loaded_by_loops(data_dir, clocks)
+        assert len(expected) > 100
+        assert_same_rows(rows_of(table, "collector_id", "id", "time", "extracted_at"), expected)

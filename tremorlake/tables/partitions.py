@@ -5,6 +5,7 @@ calendar and not with the rows, and Spark's own writer gathers the same set to c
 """
 
 from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,6 +20,9 @@ Partition = tuple[str, ...]
 # More than a century of hours. A larger set means that the partition columns are badly chosen.
 MAX_PARTITIONS = 1_000_000
 
+# On an object store every listing is a slow request, so those of one level of the tree run side by side.
+_LISTING_THREADS = 16
+
 # The folder name that Spark gives to a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -52,7 +56,7 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> frozenset[Partitio
 def folders_of(spark: SparkSession, root: str, columns: Sequence[str], wanted: Collection[Partition]) -> list[Folder]:
     """The fewest folders below `root` that hold all stored partitions of `wanted`, and no others."""
     prefixes = {partition[:length] for partition in wanted for length in range(1, len(columns) + 1)}
-    return _cover(spark, Folder(root, ()), columns, prefixes.__contains__)
+    return _cover(spark, root, len(columns), prefixes.__contains__)
 
 
 def folders_between(
@@ -63,19 +67,28 @@ def folders_between(
     def in_range(prefix: Partition) -> bool:
         return first[: len(prefix)] <= prefix and prefix[: len(last)] <= last
 
-    return _cover(spark, Folder(root, ()), columns, in_range)
+    return _cover(spark, root, len(columns), in_range)
 
 
-def _cover(
-    spark: SparkSession, folder: Folder, columns: Sequence[str], leads_on: Callable[[Partition], bool]
-) -> list[Folder]:
+def _cover(spark: SparkSession, root: str, depth: int, leads_on: Callable[[Partition], bool]) -> list[Folder]:
     """Walk down only where `leads_on` says so; the rest of a large table is never listed."""
-    if len(folder.prefix) == len(columns):
-        return [folder]
-    children = [
-        Folder(f"{folder.path}/{name}", (*folder.prefix, unquote(name.partition("=")[2])))
-        for name in child_names(spark, folder.path)
-        if "=" in name
-    ]
-    found = [part for child in children if leads_on(child.prefix) for part in _cover(spark, child, columns, leads_on)]
-    return [folder] if folder.prefix and children and found == children else found
+
+    def listed(folder: Folder) -> list[Folder]:
+        names = [name for name in child_names(spark, folder.path) if "=" in name]
+        return [Folder(f"{folder.path}/{name}", (*folder.prefix, unquote(name.partition("=")[2]))) for name in names]
+
+    def wanted_in(folder: Folder) -> list[Folder]:
+        return [child for child in children[folder] if leads_on(child.prefix)]
+
+    def covering(folder: Folder) -> list[Folder]:
+        if len(folder.prefix) == depth:
+            return [folder]
+        found = [part for child in wanted_in(folder) for part in covering(child)]
+        return [folder] if folder.prefix and found and found == children[folder] else found
+
+    children, level = {}, [Folder(root, ())]
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        for _ in range(depth):
+            children.update(zip(level, pool.map(listed, level), strict=True))
+            level = [child for folder in level for child in wanted_in(folder)]
+    return covering(Folder(root, ()))
