@@ -41,6 +41,11 @@ def succeeded() -> Column:
     return F.coalesce(F.col("http_status") < 400, F.lit(False))
 
 
+def declares_json() -> Column:
+    """Whether the content type says that the body is JSON."""
+    return F.col("content_type").contains("application/json")
+
+
 def is_cut_short() -> Column:
     """Whether a decoded events response reached its row limit, so that events may be missing from it."""
     return F.coalesce(F.col("n_items") >= row_limit(), F.lit(False))
@@ -67,7 +72,7 @@ def decode_event_responses(responses: DataFrame) -> DataFrame:
 def _with_format(responses: DataFrame) -> DataFrame:
     content_type = F.coalesce("content_type", F.lit(""))
     looks_like_xml = content_type.contains("xml") | F.col("body").rlike(r"(?U)^\s*<")
-    detected = F.when(content_type.contains("application/json"), "json").when(looks_like_xml, "xml")
+    detected = F.when(declares_json(), "json").when(looks_like_xml, "xml")
     return responses.withColumn("body_format", F.when(succeeded(), detected))
 
 

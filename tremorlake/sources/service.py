@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from tremorlake.functions.values import is_true
 from tremorlake.scratch import staged
 from tremorlake.session import as_schema, local_frame
 from tremorlake.sources.request import EVENTS_ENDPOINT, MIN_MAGNITUDE, ORDER_BY, ROW_LIMIT, TimeWindow, request_target
-from tremorlake.sources.responses import NameList, succeeded
+from tremorlake.sources.responses import NameList, declares_json, succeeded
 from tremorlake.sources.transport import TIMEOUT_SECONDS, Transport, send
 
 REQUEST_COLUMNS = ("response_id", "collector_id", "run_at", "endpoint", "window_start", "window_end", "row_limit")
@@ -70,10 +70,9 @@ class Service:
                     responses, characters = [], 0
             yield pa.RecordBatch.from_pylist(responses, arrow_schema)
 
-        tasks = self.max_parallel or requests.sparkSession.sparkContext.defaultParallelism
         target = request_target(self.min_magnitude, self.order_by, self.paths)
         addressed = _with_all_options(requests).withColumn("request", target)
-        return addressed.repartition(tasks, "response_id").mapInArrow(fetch, schema)
+        return addressed.repartition(self._tasks(requests), "response_id").mapInArrow(fetch, schema)
 
     def identify(self, planned: DataFrame, run_at: int) -> DataFrame:
         """Complete planned requests with their run, their collector and an id that depends on nothing else."""
@@ -109,22 +108,30 @@ class Service:
         """
         pending, kept = slices.withColumns({"endpoint": F.lit(EVENTS_ENDPOINT), "page_no": F.lit(1)}), []
         with ExitStack() as stored:
-            while pending is not None:
+            service = self
+            while True:
                 seen, n_open = Observation(), F.count_if(F.col("halved") | F.col("continued")).alias("n_open")
-                judged = _with_next_step(self.ask(pending, run_at)).observe(seen, n_open)
+                judged = _with_next_step(service.ask(pending, run_at)).observe(seen, n_open)
                 responses = stored.enter_context(staged(judged))
                 kept.append(responses.where("NOT halved").drop("halved", "page", "previous_page"))
-                pending = _follow_ups(responses) if seen.get["n_open"] else None
+                if not seen.get["n_open"]:
+                    break
+                pending = _follow_ups(responses)
+                service = replace(self, max_parallel=min(self._tasks(slices), seen.get["n_open"]))
             yield reduce(DataFrame.unionByName, kept)
 
+    def _tasks(self, requests: DataFrame) -> int:
+        return self.max_parallel or requests.sparkSession.sparkContext.defaultParallelism
+
 
 def _with_all_options(requests: DataFrame) -> DataFrame:
     absent = [option for option in as_schema(_REQUEST_OPTIONS) if option.name not in requests.columns]
-    return requests.withColumns({option.name: F.lit(None).cast(option.dataType) for option in absent})
+    nulls = {option.name: F.lit(None).cast(option.dataType) for option in absent}
+    return requests.withColumns(nulls) if nulls else requests
 
 
 def _with_next_step(responses: DataFrame) -> DataFrame:
-    is_full = is_true(succeeded() & (F.array_size("features") >= F.col("row_limit")))
+    is_full = is_true(succeeded() & declares_json() & (F.array_size("features") >= F.col("row_limit")))
     is_divisible = F.col("window_end") - F.col("window_start") > SECOND_MS
     steps = {
         "halved": is_full & is_divisible,

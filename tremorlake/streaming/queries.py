@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import HOUR_COLUMNS, HOUR_MS, HOUR_SCHEMA, instant
+from tremorlake.functions.times import HOUR_COLUMNS, HOUR_SCHEMA, instant
 from tremorlake.inputs import read_input, read_responses, read_versions, recorded_areas, recorded_service, working_lake
 from tremorlake.plans.areas import AreaLoad
 from tremorlake.sources.feed import event_versions, payload_columns
@@ -16,7 +16,7 @@ from tremorlake.streaming.replay import Replay
 from tremorlake.streaming.runner import drain
 from tremorlake.tables.lake import Lake
 
-POLL_CLOCKS = range(instant("2024-01-04T16:00"), instant("2024-01-06T16:00"), 12 * HOUR_MS)
+POLL_CLOCKS = tuple(map(instant, ("2024-01-04T22:00", "2024-01-05T16:00", "2024-01-06T04:00")))
 
 
 def stream_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def stream_landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_polling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that polling every area twice a day loads from the stored cursor on, out of recorded replies."""
+    """The events that three polls of every area load from the stored cursor on, out of recorded replies."""
     lake = working_lake(spark, data_dir, "ingest_cursors")
     load = AreaLoad(lake, recorded_service(spark, data_dir), recorded_areas(spark, data_dir))
     for clock in POLL_CLOCKS:
