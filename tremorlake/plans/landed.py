@@ -20,7 +20,7 @@ from tremorlake.plans.lookups import replace_lookup
 from tremorlake.plans.quarantine import set_aside
 from tremorlake.plans.report import RunReport
 from tremorlake.scratch import materialize
-from tremorlake.session import concurrently, local_frame
+from tremorlake.session import concurrently, local_frame, meanwhile
 from tremorlake.sources.extract import Extraction, cursor_time, extract_events
 from tremorlake.sources.responses import NAME_LISTS, NameList, decode_responses
 from tremorlake.tables.lake import EVENTS, Lake
@@ -53,8 +53,10 @@ def ingest_landed_runs(lake: Lake, responses: DataFrame) -> RunReport:
     def refresh(names: NameList) -> DataFrame:
         return attempt(names.entity, OVERWRITE, partial(_refresh_lookup, lake, names, responses))
 
-    outcomes = concurrently(lake.spark, *[partial(refresh, names) for names in NAME_LISTS])
-    outcomes.append(attempt(EVENTS, REPLACE_PARTITIONS, partial(_load_events, lake, responses)))
+    # The small lookup jobs leave the cluster idle, so the events are parsed while they run, and written afterwards.
+    with meanwhile(lake.spark, partial(_prepare_events, lake, responses)) as prepared:
+        outcomes = concurrently(lake.spark, *[partial(refresh, names) for names in NAME_LISTS])
+        outcomes.append(attempt(EVENTS, REPLACE_PARTITIONS, lambda: _load_events(lake, *prepared.result())))
     all_ok = F.bool_and(F.col("status") == OK).over(Window.partitionBy("run_at"))
     report = materialize(reduce(DataFrame.unionByName, outcomes).withColumn("all_ok", all_ok))
     lake.run_log.record_all(report)
@@ -117,18 +119,22 @@ def _refresh_lookup(lake: Lake, names: NameList, responses: DataFrame) -> DataFr
     return _starting_point(lake, n_stored).unionByName(steps, allowMissingColumns=True)
 
 
-def _load_events(lake: Lake, responses: DataFrame) -> DataFrame:
+def _prepare_events(lake: Lake, responses: DataFrame) -> list:
+    """The extraction, the size of each stored hour, and the cursor."""
     table = lake.hourly_table()
     table.recover()
     sizes = table.read_as(HOUR_SCHEMA).groupBy(*HOUR_COLUMNS).agg(F.count("*").alias("n_rows"))
-    extraction, stored_hours, cursor = concurrently(
+    return concurrently(
         lake.spark,
         partial(extract_events, responses, stored=table.schema()),
         partial(materialize, sizes),
         partial(lake.cursors.last_value, EVENTS),
     )
+
+
+def _load_events(lake: Lake, extraction: Extraction, stored_hours: DataFrame, cursor: int | None) -> DataFrame:
     with extraction:
-        hours = _store_events(lake, extraction, ["run_at"], table.replace_partitions)
+        hours = _store_events(lake, extraction, ["run_at"], lake.hourly_table().replace_partitions)
 
     writes = hours.where("loaded").unionByName(stored_hours, allowMissingColumns=True)
     replaced = F.lag("n_rows", default=0).over(Window.partitionBy(*HOUR_COLUMNS).orderBy("run_at"))

@@ -4,7 +4,7 @@ import sys
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -65,6 +65,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return [action.result() for action in running]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a Spark action beside a block. Its result, or its error, comes out of the future."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors are on this machine."""
     return spark.sparkContext.master.startswith("local")
