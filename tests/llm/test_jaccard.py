@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import rows_of, values_of
 from tests.llm.corpora import DOCUMENTS, documents_of, edited, prose, with_extras, words_of
-from tremorlake.llm import queries
+from tremorlake.llm import jaccard, queries
 from tremorlake.llm.jaccard import drop_near_duplicates, jaccard_join
 from tremorlake.llm.token_groups import build_groups, open_group
 from tremorlake.session import local_frame
@@ -57,6 +57,28 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, width, pe
     assert rows_of(joined) == by_all_pairs(enumerate(texts), width, percent)
 
 
+def test_links_within_between_and_beside_cliques_are_each_counted_once(spark):
+    first = prose(200, 1)
+    # Each original is near the threshold with the next, so only some of their copies are linked.
+    originals = [[*first[shift:], *prose(200, 2)[:shift]] for shift in range(0, 200, 22)]
+    copies = [edited(words, seed % 6, seed + 40 * at) for at, words in enumerate(originals) for seed in range(40)]
+    texts = [*map(" ".join, copies), *map(" ".join, copies[::7])]
+    assert rows_of(jaccard_join(documents_of(spark, texts), group_size=6)) == by_all_pairs(enumerate(texts))
+
+
+def test_a_large_family_of_close_copies_opens_no_group(spark, monkeypatch):
+    original, n_probes, open_groups = prose(300, 1), [], jaccard._open_groups
+    texts = [" ".join(edited(original, 2, seed)) for seed in range(2000)]
+
+    def counting(probes, *others):
+        n_probes.append(probes.count())
+        return open_groups(probes, *others)
+
+    monkeypatch.setattr(jaccard, "_open_groups", counting)
+    joined = jaccard_join(documents_of(spark, texts), group_size=16)
+    assert rows_of(joined.groupBy("component_id", "n_links").count()) == [(0, 1999, 2000)] and n_probes == [0]
+
+
 def test_ties_link_and_repeated_rows_are_copies(spark):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "a b c d e f"), (7, "p q"), (7, "p q"), (None, "p q")]
     joined = jaccard_join(local_frame(spark, rows, "doc_id bigint, text string"))
@@ -77,7 +99,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_group_stores_its_union_and_a_query_that_the_union_does_not_cover_finds_nothing():
     def sets(*rows):
         names = "set_id", "n_shingles", "copies", "tokens", "weights"
-        return pa.Table.from_pylist([dict(zip(names, row)) for row in rows])
+        table = pa.Table.from_pylist([dict(zip(names, row)) for row in rows])
+        return table.append_column("clique", pa.nulls(len(rows), pa.int64()))
 
     threshold = Fraction(3, 4)
     members = sets((1, 10, 1, [5, 7, 9], [2, 4, 4]), (2, 10, 3, [6, 7, 9], [1, 4, 4]))

@@ -8,6 +8,8 @@
    group's, and unless the whole union covers enough of it. Only groups that pass both bounds are opened.
 4. An opened group reports which sets are connected and how many links each has, and never the pairs themselves.
 
+The close members of a large family are known to be linked beforehand (see `cliques`), so their groups never meet.
+
 The index is that of Li, Yu and Koudas, "LES3: Learning-based exact set similarity search", 2021.
 """
 
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tremorlake.llm.cliques import find_cliques
 from tremorlake.llm.frames import Workspace, store
 from tremorlake.llm.shingles import shared_token_sets
 from tremorlake.llm.token_groups import FINDINGS, GROUPS, build_groups, open_group
@@ -43,8 +46,10 @@ def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.75,
     with Workspace() as work:
         profiles = work.store(shared_token_sets(documents, width).withColumn("token_hash", F.xxhash64("tokens")))
         sets = work.store(_distinct_sets(profiles.where(_reaches(F.col("n_shared"), F.col("n_shingles"), ratio))))
-        groups = work.store(_groups(sets, group_size, ratio))
+        cliques = find_cliques(sets, group_size, ratio, work)
+        groups = work.store(_groups(sets.join(cliques.drop("n_links"), "set_id", "left"), group_size, ratio))
         findings = work.store(_open_groups(work.store(_probe(groups)), sets, groups, group_size, ratio))
+        findings = findings.unionByName(cliques.withColumnRenamed("clique", "connected_to"))
         linked = work.store(_linked_sets(sets, findings, ratio))
         smallest = work.store(linked.groupBy("component").agg(F.min("first_doc_id").alias("component_id")))
         result = profiles.join(linked.join(smallest, "component"), _PROFILE, "left").select(
@@ -81,7 +86,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 
 def _groups(sets: DataFrame, group_size: int, ratio: Fraction) -> DataFrame:
     # The id comes last in the order, so a large family of near copies is cut over as many tasks as it needs.
-    order = ["min_hash", "n_shingles", "set_id"]
+    order = ["clique", "min_hash", "n_shingles", "set_id"]
     neighbours = sets.repartitionByRange(*order).sortWithinPartitions(*order)
     return neighbours.mapInArrow(lambda batches: build_groups(batches, group_size, ratio), from_arrow_schema(GROUPS))
 
@@ -89,9 +94,14 @@ def _groups(sets: DataFrame, group_size: int, ratio: Fraction) -> DataFrame:
 def _probe(groups: DataFrame) -> DataFrame:
     """Per `group_id`, lists of the `queries` that lead with one of its leading tokens. Two groups meet only once."""
     cells = F.inline(F.arrays_zip("leading_tokens", "leading_sets")).alias("token", "queries")
-    matrix = groups.select("group_id", cells)
-    hits = matrix.withColumnRenamed("group_id", "home").join(matrix.drop("queries"), "token")
-    useful = hits.where("home < group_id OR home = group_id AND size(queries) > 1")
+    matrix = groups.select("group_id", "clique", cells)
+    asking, asked = matrix.toDF("home", "home_clique", "token", "queries"), matrix.drop("queries")
+    loose = asking.where("home_clique IS NULL").join(asked, "token")
+    loose = loose.where("clique IS NOT NULL OR home < group_id OR home = group_id AND size(queries) > 1")
+    # A clique's groups first look for other cliques, so that pairs of its own groups are not even formed.
+    cliques = asked.where("clique IS NOT NULL").select("token", "clique").distinct()
+    across = asking.join(cliques, "token").where("home_clique < clique").join(asked, ["token", "clique"])
+    useful = loose.unionByName(across)
     return useful.groupBy("home", "group_id").agg(
         F.array_distinct(F.flatten(F.collect_list("queries"))).alias("queries")
     )

@@ -23,7 +23,7 @@ from tremorlake.llm.buckets import INTS, LONGS
 # `tokens` is the group's union, into which `members` point. `leading_sets` lists who leads with each `leading_tokens`.
 GROUPS = pa.schema(
     {
-        "group_id": pa.int64(),
+        **dict.fromkeys(["group_id", "clique"], pa.int64()),
         **dict.fromkeys(["tokens", "weights", "set_ids", "sizes", "copies", "leading_tokens"], LONGS),
         "members": pa.list_(INTS),
         "leading_sets": pa.list_(LONGS),
@@ -38,10 +38,11 @@ _NO_LABEL = np.iinfo(np.int64).max
 
 
 def build_groups(batches: Iterable[pa.RecordBatch], group_size: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of sets into groups of at most `group_size` neighbours, and give one row for each."""
+    """Cut a stream of sets into groups of at most `group_size` neighbours of one clique or of none; a row for each."""
     for chunk in chunks_of(batches, "tokens", _GROUP_CELLS):
-        for start in range(0, len(chunk), group_size):
-            yield _group(chunk.slice(start, group_size), threshold)
+        for alike in map(chunk.slice, *runs(chunk["clique"].fill_null(_NO_LABEL).to_numpy())):
+            for start in range(0, len(alike), group_size):
+                yield _group(alike.slice(start, group_size), threshold)
 
 
 def open_group(queries: pa.Table, group: pa.Table, threshold: Fraction) -> pa.Table:
@@ -91,7 +92,8 @@ def _group(sets: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
         "members": as_lists(columns, counts),
         "leading_sets": as_lists(set_ids[owners[leading]], n_sets),
     }
-    return pa.record_batch({"group_id": set_ids[:1], **{name: as_one_list(lists[name]) for name in lists}}, GROUPS)
+    labels = {"group_id": set_ids[:1], "clique": sets["clique"][:1]}
+    return pa.record_batch({**labels, **{name: as_one_list(lists[name]) for name in lists}}, GROUPS)
 
 
 def _overlaps(
