@@ -66,6 +66,14 @@ def test_running_values_match_a_plain_loop(spark, monkeypatch, small_group_rows)
         assert_same_rows(rows_of(result), expected)
 
 
+def test_groups_are_measured_without_computing_a_selection(spark):
+    rows = spark.range(10).selectExpr("id % 2 AS key", "id AS step")
+    selection = rows.where(F.assert_true(F.col("step") < 0, "computed").isNull())
+    numbered = ordered.with_running(selection, ["key"], ["step"], drawn_from=rows, position=ordered.rows_before())
+    with pytest.raises(Exception, match="computed"):
+        numbered.collect()
+
+
 def test_components_join_long_chains_hubs_and_cycles(spark):
     chain, star, ring = ([f"{name}{n}" for n in range(size)] for name, size in (("c", 120), ("s", 300), ("r", 5)))
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise([*ring, ring[0]]), ("x", "y"), ("y", "x")]

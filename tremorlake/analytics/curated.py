@@ -55,6 +55,7 @@ def revision_history(versions: DataFrame) -> DataFrame:
         latest_per_key(dated, ["id", "updated"], ["message_id"]),
         ["id"],
         ["updated"],
+        drawn_from=dated,
         n_earlier=rows_before(),
         valid_to=following("updated"),
         before=previous(F.struct("time", "mag")),

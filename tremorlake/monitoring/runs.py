@@ -40,7 +40,7 @@ def streaks_of_failure(entries: DataFrame) -> DataFrame:
     runs = latest_per_key(attempts, [*_SERIES, "run_seq"], ["audit_id"])
     failed = F.col("status") == FAILED
     # A streak and the run that ends it have the same number of unfailed runs before them.
-    numbered = with_running(runs, _SERIES, ["run_seq"], streak=sum_before((~failed).cast("int")))
+    numbered = with_running(runs, _SERIES, ["run_seq"], drawn_from=attempts, streak=sum_before((~failed).cast("int")))
     failed_seq = F.when(failed, F.col("run_seq"))
     return (
         numbered.groupBy(*_SERIES, "streak")
@@ -59,7 +59,9 @@ def streaks_of_failure(entries: DataFrame) -> DataFrame:
 def cursor_faults(entries: DataFrame) -> DataFrame:
     """The entries whose cursor was `reset`, `moved_back`, or raised by a run that did not write."""
     saves = entries.dropna(subset="last_value").select("audit_id", *_SERIES, "run_seq", "status", "last_value")
-    compared = with_running(saves.distinct(), _SERIES, ["run_seq", "audit_id"], previous_high=max_before("last_value"))
+    compared = with_running(
+        saves.distinct(), _SERIES, ["run_seq", "audit_id"], drawn_from=saves, previous_high=max_before("last_value")
+    )
     saved, high = F.col("last_value"), F.col("previous_high")
     fault = (
         F.when((saved == 0) & (high > 0), "reset")

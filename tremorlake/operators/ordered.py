@@ -63,9 +63,15 @@ def following(value: ColumnOrName) -> Running:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def with_running(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add `columns`, computed within each group of `keys` in ascending `order`, which must not tie."""
-    if _has_oversized_group(frame, keys):
+def with_running(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], drawn_from: DataFrame | None = None, **columns: Running
+) -> DataFrame:
+    """Add `columns`, computed within each group of `keys` in ascending `order`, which must not tie.
+
+    The groups are measured first. If `frame` is a costly selection of other rows, pass those as `drawn_from`: their
+    groups are at least as large and are measured instead, so that the selection is not computed for this alone.
+    """
+    if _has_oversized_group(frame if drawn_from is None else drawn_from, keys):
         return _running_by_ranges(frame, keys, order, columns)
     group = Window.partitionBy(*keys).orderBy(*order)
     return frame.withColumns(
