@@ -148,6 +148,14 @@ def test_emptied_partitions_disappear_with_their_empty_parents(spark, table):
     ]
 
 
+def test_partitions_under_many_parents_and_at_several_levels_are_emptied_in_one_change(spark, lake):
+    rows = spark.range(27).selectExpr("id", "string(id div 9) AS a", "string(id div 3 % 3) AS b", "string(id % 3) AS c")
+    table, leaving = Table(spark, lake.path("bronze", "cube"), ["a", "b", "c"]), "a = '0' OR b = '0' OR c != '2'"
+    table.append(rows)
+    table.delete_then_insert(leaving, rows.limit(0))
+    assert rows_of(table.read(), "id") == [(14,), (17,), (23,), (26,)]
+
+
 def test_delete_then_insert_creates_a_missing_table_and_works_without_partitions(lake, events):
     table = lake.table("flat")
     table.delete_then_insert("true", events)

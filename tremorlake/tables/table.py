@@ -11,8 +11,10 @@ journal, so a writer that stops half-way loses nothing: the next writer finishes
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 from tremorlake.functions.values import as_column, is_true, quoted
 from tremorlake.outcomes import APPEND, CREATE, DELETE_INSERT, MERGE, OVERWRITE, REPLACE_PARTITIONS, REWRITE
 from tremorlake.scratch import ScratchFolder, staged
-from tremorlake.session import as_schema, local_frame, session_settings
+from tremorlake.session import as_schema, concurrently, local_frame, session_settings
 from tremorlake.storage import holds_data, read_text, write_text
 from tremorlake.tables.definition import DEFAULT_PROPERTIES, Definition, infer_definition
 from tremorlake.tables.partitions import (
@@ -342,11 +344,23 @@ class Table:
     ) -> Written:
         written = self._write(rows, definition, "overwrite", "static" if partitions is None else "dynamic", arrange)
         if emptied := set(map(tuple, partitions or ())) - written.partitions:
-            for folder in folders_of(self.spark, self.path, definition.partition_by, emptied):
-                self._overwrite_with_no_rows(folder, definition.partition_by)
+            self._publish_empty(emptied, definition.partition_by)
         write_text(self.spark, self._journal_file, "")
         return written
 
+    def _publish_empty(self, partitions: Collection[Partition], partition_by: Sequence[str]) -> None:
+        """A statement lists and commits in its folder's parent, so only different parents of one level run together."""
+        levels = defaultdict(lambda: defaultdict(list))
+        for folder in folders_of(self.spark, self.path, partition_by, partitions):
+            levels[len(folder.prefix)][folder.prefix[:-1]].append(folder)
+
+        def in_turn(siblings: Sequence[Folder]) -> None:
+            for folder in siblings:
+                self._overwrite_with_no_rows(folder, partition_by)
+
+        for parents in levels.values():
+            concurrently(self.spark, *[partial(in_turn, siblings) for siblings in parents.values()])
+
     def _overwrite_with_no_rows(self, folder: Folder, partition_by: Sequence[str]) -> None:
         """A dynamic overwrite skips partitions for which it has no rows, so these are named one by one."""
         fixed, *below = map(quoted, partition_by[len(folder.prefix) - 1 :])
