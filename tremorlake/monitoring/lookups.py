@@ -9,6 +9,7 @@ from tremorlake.functions.values import list_items
 from tremorlake.operators.ordered import previous, with_running
 from tremorlake.outcomes import OK
 from tremorlake.scratch import materialize
+from tremorlake.session import small_batches
 from tremorlake.sources.responses import decode_list_responses
 
 
@@ -16,7 +17,8 @@ def list_changes(responses: DataFrame) -> DataFrame:
     """The names that each good list `added` or `removed`, against the collector's good list before it."""
     series, order = ["collector_id", "endpoint"], ["run_at", "response_id"]
     good = decode_list_responses(responses).where(F.col("status") == OK)
-    lists = materialize(good.select(*series, *order, F.array_compact("entries").alias("names")))
+    with small_batches(responses.sparkSession):
+        lists = materialize(good.select(*series, *order, F.array_compact("entries").alias("names")))
     compared = with_running(lists, series, order, before=previous("names"))
     changes = F.create_map(
         F.lit("added"), F.array_except("names", "before"), F.lit("removed"), F.array_except("before", "names")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.times import day_text
 from tremorlake.operators.ordered import following, sum_before, with_running
 from tremorlake.scratch import materialize
+from tremorlake.session import small_batches
 from tremorlake.sources.responses import decode_event_responses, is_cut_short
 
 
@@ -20,11 +21,12 @@ def coverage_gaps(responses: DataFrame) -> DataFrame:
     covers = (F.col("reason").isNull() & ~is_cut_short()).cast("int")
     steps = ("opened", "covering", "cutting")
     ends = F.stack(F.lit(2), "window_start", covers, covers, cut, "window_end", F.lit(0), -covers, -cut)
-    borders = materialize(
-        decoded.select("collector_id", ends.alias("border", *steps))
-        .groupBy("collector_id", "border")
-        .agg(*[F.sum(step).alias(step) for step in steps])
-    )
+    with small_batches(responses.sparkSession):
+        borders = materialize(
+            decoded.select("collector_id", ends.alias("border", *steps))
+            .groupBy("collector_id", "border")
+            .agg(*[F.sum(step).alias(step) for step in steps])
+        )
     earlier = {f"{step}_before": sum_before(step) for step in steps}
     stretches = with_running(borders, ["collector_id"], ["border"], next_border=following("border"), **earlier)
     return (

@@ -5,7 +5,7 @@ import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +26,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark hands Python up to 10,000 rows or 64 MB at a time, and a worker that decodes documents holds many times its
+# batch. With this, a batch ends with the document that takes it past 1 MB; no document is cut or left out.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1024 * 1024)}
+
 Result = TypeVar("Result")
 
 # One stack per setting, shared by all threads: whichever block ends last puts the original value back.
@@ -58,6 +62,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for actions that pass whole documents through Python, whose memory then depends only on the largest."""
+    return session_settings(spark, SMALL_BATCHES)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small jobs do not leave the cluster idle in turn."""
     with ThreadPoolExecutor() as pool:

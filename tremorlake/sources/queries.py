@@ -10,7 +10,7 @@ from tremorlake.inputs import read_input, read_responses, read_versions
 from tremorlake.operators.profile import drop_empty_columns, drop_empty_rows, profile_columns
 from tremorlake.plans.quarantine import set_aside
 from tremorlake.scratch import materialize, staged
-from tremorlake.session import as_schema, local_frame
+from tremorlake.session import as_schema, local_frame, small_batches
 from tremorlake.sources.extract import extract_events
 from tremorlake.sources.features import EVENT_PROPERTIES, flatten_features, unnest_features
 from tremorlake.sources.feed import current_events, event_versions, newest_events, payload_columns, reaches
@@ -51,7 +51,8 @@ def endpoint_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The format of every response, and whether it is usable, empty or failed, and why."""
     decoded = decode_responses(read_responses(spark, data_dir))
-    return decoded.select("response_id", "endpoint", "body_format", "status", "reason", "n_items")
+    with small_batches(spark):
+        return materialize(decoded.select("response_id", "endpoint", "body_format", "status", "reason", "n_items"))
 
 
 def events_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +76,19 @@ def newest_events_request(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property key of the responses, its JSON types, its column type, and the runs in which it occurs."""
     seen = (F.min("run_at").alias("first_run_at"), F.max("run_at").alias("last_run_at"))
-    return resolve_types(count_properties(_features(spark, data_dir), by=["run_at"]), *seen)
+    with small_batches(spark):
+        counts = materialize(count_properties(_features(spark, data_dir), by=["run_at"]))
+    return resolve_types(counts, *seen)
 
 
 def schema_drift_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the features of all runs into one table, and report how each run changes its columns."""
     features = _features(spark, data_dir)
-    counts = materialize(count_properties(features, by=["run_at"]))
-    schema = resolve_schema(counts, EVENT_PROPERTIES)
     table = Lake.in_scratch(spark).table(EVENTS)
-    table.append(flatten_features(features, schema, ["response_id", "run_at"], keep_surplus=True))
+    with small_batches(spark):
+        counts = materialize(count_properties(features, by=["run_at"]))
+        schema = resolve_schema(counts, EVENT_PROPERTIES)
+        table.append(flatten_features(features, schema, ["response_id", "run_at"], keep_surplus=True))
     return schema_drift(counts, table.read().groupBy("run_at").agg(F.count("*").alias("n_rows")))
 
 

@@ -8,6 +8,8 @@ the body by these columns:
   and `wrong_format` that applies; otherwise null.
 - `status`: `failed` with a reason, else `empty` or `ok` by `n_items`.
 - `features` and `respelt_features` (see `split_features`) and `entries` (the names of a list), null where it failed.
+
+Compute the results within `small_batches`, so that a worker holds only a few bodies at a time.
 """
 
 from dataclasses import dataclass
