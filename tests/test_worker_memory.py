@@ -106,3 +106,8 @@ def test_schema_drift_is_found_in_small_batches(spark, run, n_documents):
 @pytest.mark.parametrize("name", ["response_classification", "property_schema_discovery"])
 def test_responses_are_profiled_in_small_batches(run, n_documents, name):
     assert len(run(name).collect()) == (2 * n_documents if name == "response_classification" else 3)
+
+
+def test_features_are_routed_in_small_batches(run, n_documents):
+    routes = run("ingestion_time_fallback").groupBy("route").count()
+    assert dict(routes.collect()) == {"event_time": n_documents, "rejected": n_documents}

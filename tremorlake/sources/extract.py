@@ -11,7 +11,7 @@ from tremorlake.functions.json_values import as_integer
 from tremorlake.functions.times import HOUR_COLUMNS, hour_columns, stamp_text
 from tremorlake.functions.values import quoted
 from tremorlake.scratch import ScratchFolder
-from tremorlake.session import session_settings
+from tremorlake.session import session_settings, small_batches
 from tremorlake.sources.features import flatten_features, unnest_features
 from tremorlake.sources.properties import flatten_discovered
 from tremorlake.sources.responses import decode_event_responses
@@ -124,6 +124,6 @@ def extract_documents(
         F.count("failure_reason").alias("n_failures"),
     )
     folder = ScratchFolder(documents.sparkSession, "extraction")
-    with session_settings(documents.sparkSession, _EXACT_VARIANTS):
+    with session_settings(documents.sparkSession, _EXACT_VARIANTS), small_batches(documents.sparkSession):
         rows = folder.store(rows)
     return Extraction(rows, origin, **seen.get, _schema=schema, _stored=stored or StructType(), _folder=folder)
