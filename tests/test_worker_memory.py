@@ -111,3 +111,8 @@ def test_responses_are_profiled_in_small_batches(run, n_documents, name):
 def test_features_are_routed_in_small_batches(run, n_documents):
     routes = run("ingestion_time_fallback").groupBy("route").count()
     assert dict(routes.collect()) == {"event_time": n_documents, "rejected": n_documents}
+
+
+def test_the_quarantine_is_replayed_in_small_batches(run, n_documents):
+    outcomes = run("quarantine_replay").groupBy("outcome").count()
+    assert dict(outcomes.collect()) == {"recovered": 1, "superseded": n_documents - 1}

@@ -8,6 +8,7 @@ from tremorlake.functions.json_values import as_text
 from tremorlake.functions.times import HOUR_COLUMNS, HOUR_SCHEMA, hour_columns, millis_of_text, stamp_text
 from tremorlake.plans.quarantine import REJECTED_FEATURES
 from tremorlake.scratch import materialize, staged
+from tremorlake.session import small_batches
 from tremorlake.sources.features import take_apart, unnest_features
 from tremorlake.sources.properties import flatten_discovered
 from tremorlake.tables.lake import Lake
@@ -34,16 +35,17 @@ def replay_quarantine(lake: Lake) -> DataFrame:
     position = [*(name for name in _ORIGINS if name in items.columns), "feature_index"]
     parts, raw = take_apart(_parsed(items, position), ["time"])
     time = millis_of_text(F.expr(as_text(raw["time"]))).alias("time")
-    with staged(parts.select("item", "run_day", "id", time)) as read:
+    with small_batches(lake.spark), staged(parts.select("item", "run_day", "id", time)) as read:
         judged = materialize(_with_outcome(read, table.read_as("id string")))
 
     recovered = judged.where(F.col("outcome") == RECOVERED).selectExpr("item", "time AS _time")
     if not recovered.isEmpty():
         features = _parsed(items.join(recovered, _item(position) == recovered["item"]), position, "_time")
         keep = ["run_at", *position, "_time"]
-        flat = flatten_discovered(features.select("item.*", "_time", "feature"), keep, table.schema())
         filing = {"time": F.col("_time"), **hour_columns("_time"), "extracted_at": stamp_text("run_at")}
-        table.append(flat.withColumns(filing).drop("run_at", "_time"))
+        with small_batches(lake.spark):
+            flat = flatten_discovered(features.select("item.*", "_time", "feature"), keep, table.schema())
+            table.append(flat.withColumns(filing).drop("run_at", "_time"))
     settled = judged.where(F.col("outcome") != UNRESOLVED)
     quarantine.replace_keys(settled.select("item.*"), items.limit(0), partitions_of(settled, ["run_day"]))
 
