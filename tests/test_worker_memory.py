@@ -116,3 +116,7 @@ def test_features_are_routed_in_small_batches(run, n_documents):
 def test_the_quarantine_is_replayed_in_small_batches(run, n_documents):
     outcomes = run("quarantine_replay").groupBy("outcome").count()
     assert dict(outcomes.collect()) == {"recovered": 1, "superseded": n_documents - 1}
+
+
+def test_streamed_responses_are_ingested_in_small_batches(run, n_documents):
+    assert [hour.n_rows for hour in run("stream_response_ingest").collect()] == [n_documents]
