@@ -120,3 +120,7 @@ def test_the_quarantine_is_replayed_in_small_batches(run, n_documents):
 
 def test_streamed_responses_are_ingested_in_small_batches(run, n_documents):
     assert [hour.n_rows for hour in run("stream_response_ingest").collect()] == [n_documents]
+
+
+def test_landings_are_tracked_in_small_batches(run):
+    assert [event.latency_ms for event in run("stream_landing_latency").collect()] == [HOUR_MS]

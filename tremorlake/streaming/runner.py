@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tremorlake.scratch import staged
-from tremorlake.session import is_local, session_settings, shuffle_partitions
+from tremorlake.session import SMALL_BATCHES, is_local, session_settings, shuffle_partitions
 from tremorlake.storage import qualified_uri
 from tremorlake.tables.table import Table
 
@@ -19,6 +19,8 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A stream keeps the settings that it starts with, and may decode responses in any of its batches.
+    **SMALL_BATCHES,
 }
 
 # On local files Spark's default checkpoint writer starts several processes for every rename; this one does not.
