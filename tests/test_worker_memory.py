@@ -124,3 +124,7 @@ def test_streamed_responses_are_ingested_in_small_batches(run, n_documents):
 
 def test_landings_are_tracked_in_small_batches(run):
     assert [event.latency_ms for event in run("stream_landing_latency").collect()] == [HOUR_MS]
+
+
+def test_types_are_checked_in_small_batches(run, n_documents):
+    assert run("lossy_value_quarantine").count() == n_documents

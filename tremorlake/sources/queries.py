@@ -97,7 +97,8 @@ def lossy_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.in_scratch(spark)
     quarantine = lake.quarantine("lossy_features")
     position = ["response_id", "feature_index"]
-    with staged(check_types(_features(spark, data_dir), as_schema(CHECKED_PROPERTIES), position)) as checked:
+    features = check_types(_features(spark, data_dir), as_schema(CHECKED_PROPERTIES), position)
+    with small_batches(spark), staged(features) as checked:
         passes = F.col("feature").isNull()
         lake.table(EVENTS).append(checked.where(passes).select(*position, "id", "geometry", "typed.*"))
         quarantine.append(checked.where(~passes).select(*position, "feature", "violations"))
