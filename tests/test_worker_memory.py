@@ -128,3 +128,7 @@ def test_landings_are_tracked_in_small_batches(run):
 
 def test_types_are_checked_in_small_batches(run, n_documents):
     assert run("lossy_value_quarantine").count() == n_documents
+
+
+def test_hours_are_summarized_in_small_batches(run):
+    assert [(hour.n_events, hour.max_mag) for hour in run("hourly_event_summary").collect()] == [(1, 3.0)]
