@@ -132,3 +132,8 @@ def test_types_are_checked_in_small_batches(run, n_documents):
 
 def test_hours_are_summarized_in_small_batches(run):
     assert [(hour.n_events, hour.max_mag) for hour in run("hourly_event_summary").collect()] == [(1, 3.0)]
+
+
+def test_landed_events_and_lists_are_ingested_in_small_batches(run, n_documents):
+    loaded = run("bronze_ingest_run").where("status = 'ok'").groupBy("dataset").sum("batch_rows")
+    assert dict(loaded.collect()) == {"events": n_documents, "catalogs": n_documents}

@@ -20,7 +20,7 @@ from tremorlake.plans.lookups import replace_lookup
 from tremorlake.plans.quarantine import set_aside
 from tremorlake.plans.report import RunReport
 from tremorlake.scratch import materialize
-from tremorlake.session import concurrently, local_frame, meanwhile
+from tremorlake.session import concurrently, local_frame, meanwhile, small_batches
 from tremorlake.sources.extract import Extraction, cursor_time, extract_events
 from tremorlake.sources.responses import NAME_LISTS, NameList, decode_responses
 from tremorlake.tables.lake import EVENTS, Lake
@@ -107,7 +107,8 @@ def _refresh_lookup(lake: Lake, names: NameList, responses: DataFrame) -> DataFr
     asked = responses.where(F.col("endpoint") == names.entity)
     last_of_run = asked.groupBy("run_at").agg(F.max("response_id").alias("response_id"))
     decoded = decode_responses(asked.join(last_of_run, "response_id", "left_semi"))
-    lists = materialize(decoded.select("response_id", "run_at", "endpoint", "status", "n_items", "entries"))
+    with small_batches(lake.spark):
+        lists = materialize(decoded.select("response_id", "run_at", "endpoint", "status", "n_items", "entries"))
 
     stored = lake.table(names.entity).read_for_update()
     n_stored = 0 if stored is None else stored.count()
