@@ -137,3 +137,8 @@ def test_hours_are_summarized_in_small_batches(run):
 def test_landed_events_and_lists_are_ingested_in_small_batches(run, n_documents):
     loaded = run("bronze_ingest_run").where("status = 'ok'").groupBy("dataset").sum("batch_rows")
     assert dict(loaded.collect()) == {"events": n_documents, "catalogs": n_documents}
+
+
+def test_polls_fetch_and_decode_in_small_batches(run, n_documents, monkeypatch):
+    monkeypatch.setattr("tremorlake.streaming.queries.POLL_CLOCKS", POLL_CLOCKS[:1])
+    assert run("stream_live_polling", POLL_CLOCKS[0]).count() == n_documents

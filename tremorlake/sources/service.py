@@ -14,7 +14,7 @@ from tremorlake.functions.json_features import split_features
 from tremorlake.functions.times import HOUR_MS, SECOND_MS, floor_to
 from tremorlake.functions.values import is_true
 from tremorlake.scratch import staged
-from tremorlake.session import as_schema, local_frame
+from tremorlake.session import as_schema, local_frame, small_batches
 from tremorlake.sources.request import EVENTS_ENDPOINT, MIN_MAGNITUDE, ORDER_BY, ROW_LIMIT, TimeWindow, request_target
 from tremorlake.sources.responses import NameList, declares_json, succeeded
 from tremorlake.sources.transport import TIMEOUT_SECONDS, Transport, send
@@ -31,7 +31,7 @@ RESPONSE_SCHEMA = (
 _SLICE = ("collector_id", "endpoint", "row_limit", "area_query")
 
 # Replies are handed to Spark whenever this much text has gathered in a task.
-_FLUSH_CHARACTERS = 16 * 1024 * 1024
+_FLUSH_CHARACTERS = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,8 @@ class Service:
     def scan(self, requests: DataFrame) -> DataFrame:
         """One raw response row per row of `requests`, failed ones too.
 
-        Every action on the result sends the requests again, so write it somewhere before using it.
+        Every action on the result sends the requests again, so write it somewhere before using it. Requests that carry
+        a recorded reply are as large as documents, and are written within `small_batches`.
         """
         transport, timeout = self.transport, self.timeout_seconds
         schema = as_schema(RESPONSE_SCHEMA)
@@ -112,7 +113,8 @@ class Service:
             while True:
                 seen, n_open = Observation(), F.count_if(F.col("halved") | F.col("continued")).alias("n_open")
                 judged = _with_next_step(service.ask(pending, run_at)).observe(seen, n_open)
-                responses = stored.enter_context(staged(judged))
+                with small_batches(slices.sparkSession):
+                    responses = stored.enter_context(staged(judged))
                 kept.append(responses.where("NOT halved").drop("halved", "page", "previous_page"))
                 if not seen.get["n_open"]:
                     break
