@@ -142,3 +142,7 @@ def test_landed_events_and_lists_are_ingested_in_small_batches(run, n_documents)
 def test_polls_fetch_and_decode_in_small_batches(run, n_documents, monkeypatch):
     monkeypatch.setattr("tremorlake.streaming.queries.POLL_CLOCKS", POLL_CLOCKS[:1])
     assert run("stream_live_polling", POLL_CLOCKS[0]).count() == n_documents
+
+
+def test_a_live_run_fetches_and_decodes_in_small_batches(run, n_documents):
+    assert run("live_ingest_run").count() == n_documents

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.times import now, stamp_text
 from tremorlake.outcomes import FAILED, OK, OVERWRITE, Outcome
 from tremorlake.scratch import staged
+from tremorlake.session import small_batches
 from tremorlake.sources.responses import NameList, decode_responses
 from tremorlake.tables.lake import Lake
 
@@ -21,7 +22,7 @@ def replace_lookup(lake: Lake, names: NameList, decoded: DataFrame) -> Outcome:
     """Overwrite rows and schema with the newest usable response. Without one, the table stays as it is."""
     candidates = decoded.where(F.col("endpoint") == names.entity).select("run_at", "response_id", "status", "entries")
     best = candidates.orderBy(F.desc(F.col("status") == OK), F.desc("run_at"), F.desc("response_id")).limit(1)
-    with staged(best) as chosen:
+    with small_batches(lake.spark), staged(best) as chosen:
         run_at, status = chosen.select("run_at", "status").first() or (now(), FAILED)
         if status != OK:
             return Outcome(names.entity, run_at, OVERWRITE, status)
