@@ -146,3 +146,7 @@ def test_polls_fetch_and_decode_in_small_batches(run, n_documents, monkeypatch):
 
 def test_a_live_run_fetches_and_decodes_in_small_batches(run, n_documents):
     assert run("live_ingest_run").count() == n_documents
+
+
+def test_payload_files_are_written_and_loaded_in_small_batches(run, n_documents):
+    assert run("payload_files_load").where("n_features = 2 AND n_loaded = 1").count() == n_documents

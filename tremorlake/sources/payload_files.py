@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.functions.json_features import split_features
-from tremorlake.session import shuffle_partitions
+from tremorlake.session import shuffle_partitions, small_batches
 from tremorlake.storage import make_folder, qualified_uri
 
 
@@ -33,7 +33,8 @@ def write_payload_files(payloads: DataFrame, folder: str) -> int:
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
     written = payloads.select("file_name", "body").mapInArrow(write, "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+    with small_batches(spark):
+        return written.agg(F.sum("n_files")).first()[0] or 0
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
