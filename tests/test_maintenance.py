@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +153,49 @@ def test_a_large_partition_compacts_into_several_files(spark, lake):
     before = compact(table, target_bytes=120_000).first()
     assert 1 < len(data_files(table)[""]) <= math.ceil(before.n_bytes / 120_000) < before.n_files
     assert table.read().distinct().count() == 20_000
+
+
+@pytest.fixture
+def uneven_table(spark, lake):
+    """Ten hours of about 70 kB and ten of a few rows, each in two files."""
+    table = lake.table("uneven", ["hour"])
+    hour = "lpad(if(id < 20000, id % 10, 10 + id % 10), 2, '0') AS hour"
+    rows = spark.range(20_040).selectExpr("id div 10 % 2 AS batch", "md5(string(id)) AS text", hour)
+    for batch in range(2):
+        table.append(rows.where(F.col("batch") == batch))
+    return table
+
+
+@pytest.mark.parametrize("n_direct", [0, 3, 10])
+def test_large_hours_get_a_task_each_and_the_largest_skip_the_shuffle(uneven_table, monkeypatch, capsys, n_direct):
+    rows, write, large_hours = rows_of(uneven_table.read()), Table._write, []
+
+    def watched(self, batch, definition, mode, overwrite_mode, arrange):
+        arranged = arrange(batch)
+        arranged.explain()
+        placed = set(arranged.select(F.spark_partition_id(), "hour").collect())
+        large_hours.extend(Counter(task for task, hour in placed if hour < "10").values())
+        return write(self, batch, definition, mode, overwrite_mode, arrange)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    monkeypatch.setattr("tremorlake.maintenance.compaction.MAX_DIRECT_MERGES", n_direct, raising=False)
+    compact(uneven_table, target_bytes=100_000)
+    assert large_hours == [1] * 10 and capsys.readouterr().out.count("Coalesce 1") == n_direct
+    assert rows_of(uneven_table.read()) == rows
+    assert [len(files) for files in data_files(uneven_table).values()] == [1] * 20
+
+
+def test_a_stopped_compaction_of_large_hours_can_be_rerun(spark, uneven_table, monkeypatch):
+    rows, write = rows_of(uneven_table.read()), Table._write
+
+    def crash_after_one_row(self, batch, *arguments):
+        write(self, batch.limit(1), *arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_write", crash_after_one_row)
+        compact(uneven_table, target_bytes=100_000)
+    compact(uneven_table, target_bytes=100_000)
+    assert rows_of(uneven_table.read()) == rows
+    assert [len(files) for files in data_files(uneven_table).values()] == [1] * 20
+    assert spark.read.option("mergeSchema", "true").parquet(uneven_table.path).columns == ["batch", "text", "hour"]

@@ -1,17 +1,28 @@
 """Merging the small files that appends leave behind."""
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.outcomes import COMPACT
 from tremorlake.scratch import materialize
+from tremorlake.session import session_settings
 from tremorlake.tables.partitions import partition_key, partitions_of
-from tremorlake.tables.table import Table
+from tremorlake.tables.table import SHELF, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Every partition that is merged without a shuffle adds a scan to the plan. Further large ones are shuffled.
+MAX_DIRECT_MERGES = 64
+
+# Rows take about so many times the bytes in a shuffle that they take in Parquet.
+_SHUFFLE_GROWTH = 4
+
+# Spark would otherwise run a union of one-task frames as a single task.
+_SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
+
 
 def files_per_partition(table: Table) -> DataFrame:
     """`n_files` and `n_bytes` of each partition."""
@@ -22,6 +33,7 @@ def files_per_partition(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have more files than their size calls for; the others keep theirs.
 
+    One task writes each file. For the largest partitions it reads the Parquet itself instead of a far larger shuffle.
     The rewrite goes through the table's journal, so after a stop at any point it can simply be run again.
     Returns `files_per_partition` as it was before.
     """
@@ -31,16 +43,40 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     sized = before.withColumn("_files_wanted", F.ceil(F.col("n_bytes") / target_bytes))
     fragmented = sized.where(F.col("n_files") > F.col("_files_wanted"))
     n_bytes = fragmented.agg(F.sum("n_bytes")).first()[0] or 0
-    tasks = max(table.spark.sparkContext.defaultParallelism, 2 * n_bytes // target_bytes)
+    task_bytes = math.ceil(target_bytes / _SHUFFLE_GROWTH)
+    plan = fragmented.select(partition_key(columns).alias("_partition"), "n_bytes", "_files_wanted")
+    large = plan.where(F.col("n_bytes") > task_bytes).orderBy(F.desc("n_bytes"), "_partition")
+    direct = large.take(MAX_DIRECT_MERGES) if columns else []
+    keys = [partition["_partition"] for partition in direct]
 
     def one_task_per_file(rows: DataFrame) -> DataFrame:
         if not columns:
             return rows.repartition(math.ceil(n_bytes / target_bytes))
-        partition = partition_key(columns).alias("_partition")
-        numbered = rows.select("*", partition, F.monotonically_increasing_id().alias("_row"))
-        planned = numbered.join(fragmented.select(partition, "_files_wanted"), "_partition")
-        file_no = F.pmod(F.xxhash64("_row"), F.col("_files_wanted"))
-        return planned.repartition(tasks, "_partition", file_no).drop("_partition", "_row", "_files_wanted")
+        keyed = rows.withColumn("_partition", partition_key(columns))
+        if not direct:
+            return _packed(keyed, plan, task_bytes)
+        others = _packed(keyed.where(F.col(SHELF) == 0), plan.where(~F.col("_partition").isin(keys)), task_bytes)
+        merged = [rows.where(F.col(SHELF) == at).coalesce(part["_files_wanted"]) for at, part in enumerate(direct, 1)]
+        return reduce(DataFrame.unionByName, [*merged, others]).drop(SHELF)
 
-    table.rewrite_partitions(partitions_of(fragmented, columns), lambda rows: rows, one_task_per_file, COMPACT)
+    shelf = F.array_position(F.lit(keys), partition_key(columns)) if direct else None
+    partitions = partitions_of(fragmented, columns)
+    with session_settings(table.spark, _SEPARATE_TASKS):
+        table.rewrite_partitions(partitions, lambda rows: rows, one_task_per_file, COMPACT, shelf)
     return before
+
+
+def _packed(rows: DataFrame, plan: DataFrame, task_bytes: int) -> DataFrame:
+    """Shuffle the rows so that each task has whole files, which before its last one hold less than `task_bytes`.
+
+    The planned files are laid end to end, and each goes to the task in whose share of the bytes it starts.
+    """
+    n_bytes = plan.agg(F.sum("n_bytes")).first()[0] or 1
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / task_bytes))
+    # The plan has one row per partition, so one window can hold it.
+    start = F.sum("n_bytes").over(Window.orderBy("_partition")) - F.col("n_bytes")
+    placed = plan.withColumn("_start", start).withColumnRenamed("n_bytes", "_bytes")
+    planned = rows.withColumn("_row", F.monotonically_increasing_id()).join(placed, "_partition")
+    file_no = F.pmod(F.xxhash64("_row"), F.col("_files_wanted"))
+    file_start = F.col("_start") + F.col("_bytes") / F.col("_files_wanted") * file_no
+    return planned.repartitionById(tasks, (file_start / n_bytes * tasks).cast("int")).drop("_row", *placed.columns)

@@ -8,7 +8,7 @@ it cannot do while the join would reuse the aggregate's own shuffle.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,9 +41,9 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
-    def store(self, frame: DataFrame) -> DataFrame:
+    def store(self, frame: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Compute `frame` once into this folder and return the stored rows."""
-        frame.write.parquet(self._path)
+        frame.write.parquet(self._path, partitionBy=partition_by)
         return self._spark.read.schema(frame.schema).parquet(self._path)
 
     def discard(self) -> None:

@@ -41,6 +41,9 @@ log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The column that names a row's folder in the journal. It is never stored in the table.
+SHELF = "_journal_shelf"
+
 
 class Written(NamedTuple):
     """What one write put into a table."""
@@ -141,7 +144,7 @@ class Table:
             log.warning("Finishing an interrupted change of %s", self.path)
             entry = json.loads(text)
             definition = Definition.from_json(entry["definition"])
-            rows = self.spark.read.schema(definition.schema).parquet(entry["rows"])
+            rows = self.spark.read.schema(definition.schema).parquet(entry["rows"]).drop(SHELF)
             self._publish(rows, definition, entry["partitions"])
 
     def create_if_absent(self, schema: StructType | str) -> bool:
@@ -190,11 +193,14 @@ class Table:
         change: Transform,
         arrange: Transform | None = None,
         operation: str = REWRITE,
+        shelf: Column | None = None,
     ) -> Written:
         """Replace the rows of `partitions` by `change(rows)`; those left without rows disappear.
 
         `partitions` must also name every partition that gains rows. `arrange` may distribute the new
         rows over the writing tasks, to control the number of files. The write is recorded as `operation`.
+        With `shelf`, the new rows wait in a folder per value of it. `arrange` then gets that value in the
+        column `SHELF`, by which it can read one folder alone, and must drop that column.
         """
         self.recover()
         if not partitions:
@@ -202,7 +208,7 @@ class Table:
                 self._save(definition.after(operation))
             return Written(0, frozenset())
         rows, definition = self._fit(change(self.read_partitions(partitions)), operation)
-        return self._change(rows, definition, sorted(partitions) if definition.partition_by else None, arrange)
+        return self._change(rows, definition, sorted(partitions) if definition.partition_by else None, arrange, shelf)
 
     def delete_then_insert(self, predicate: Column | str, batch: DataFrame) -> None:
         """Delete the rows for which `predicate` is true, and add the batch. A missing table is created."""
@@ -317,6 +323,7 @@ class Table:
         definition: Definition,
         partitions: Sequence[Partition] | None,
         arrange: Transform | None = None,
+        shelf: Column | None = None,
     ) -> Written:
         """Make `rows` the content of `partitions`, or of the whole table for None, by way of the journal."""
         # A change that can never be written must not reach the journal, where it would block all later ones.
@@ -325,7 +332,7 @@ class Table:
         # On the table's own storage, since after a stop these rows may be the only copy.
         folder = ScratchFolder(self.spark, "change", parent=self._journal_folder)
         try:
-            rows = folder.store(rows)
+            rows = folder.store(rows) if shelf is None else folder.store(rows.withColumn(SHELF, shelf), [SHELF])
         except Exception:
             folder.discard()
             raise
