@@ -139,3 +139,22 @@ def test_a_crowd_at_one_millisecond_is_not_paired_with_all_who_seek_it(spark):
     matches = NeighbourSearch(50, -10_000, -1, "kind", operator.lt).nearest(later, crowd)
     within_50_km = int(math.degrees(50 / 6371) * 10_000)
     assert rows_of(matches, "id", "match_id") == [(f"{n:05}", f"{max(n - within_50_km, 0):05}") for n in range(50_000)]
+
+
+@pytest.mark.parametrize(
+    "search",
+    [NeighbourSearch(30, -10_000, 10_000, "kind", operator.ne), NeighbourSearch(50, -100_000, -1, "kind", operator.lt)],
+    ids=["either side", "earlier and greater"],
+)
+def test_trees_in_every_crowded_slot_match_a_search_of_all_pairs(spark, monkeypatch, search):
+    monkeypatch.setattr(neighbours, "DIRECT_PAIRS", 0)
+    test_nearest_neighbours_match_a_search_of_all_pairs(spark, monkeypatch, search)
+
+
+def test_a_dense_swarm_is_settled_within_a_short_time_and_without_trees(spark, monkeypatch):
+    monkeypatch.setattr(NeighbourSearch, "_descend", lambda *_: pytest.fail("The swarm was put into a tree."))
+    swarm = [(f"{n:05}", n, 20.0, 20.0, n % 2) for n in range(10_000)]
+    events = local_frame(spark, [*swarm, ("late", 19_000, 20.0, 20.0, 1), ("far", 5_000, 20.0, 20.5, 1)], POINTS)
+    matches = NeighbourSearch(30, -10_000, 10_000, "kind", operator.ne).nearest(events, events)
+    expected = [*((f"{n:05}", f"{abs(n - 1):05}") for n in range(10_000)), ("late", "09998")]
+    assert rows_of(matches, "id", "match_id") == expected

@@ -1,13 +1,17 @@
 """The nearest neighbour in time among the events close by on the globe.
 
-Events meet only within slots of space and time. The candidates of a small slot are simply all tried. Those of a crowded
-one are sorted by time, place and label and cut into a tree of boxes, which an event descends one level per pass. It
-tries each box's first and last candidate, and follows only the boxes that could still hold a better one. The result
-is exact, and a swarm costs each event a few boxes per level instead of all its members.
+Events meet only within slots of space and time. The candidates of a small slot are simply all tried. Those of crowded
+slots are searched on a finer grid, first within a short time and then within ever longer ones. A match ends an event's
+search, since every candidate not yet tried is further away in time. So the denser a swarm, the sooner it is done.
+
+A slot that even so has too many pairs is sorted by time, place and label and cut into a tree of boxes, which an event
+descends one level per pass. It tries each box's first and last candidate, and follows only the boxes that could still
+hold a better one. The result is exact on every path.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +21,15 @@ from tremorlake.functions.times import shifted
 from tremorlake.operators.ordered import rows_before, with_running
 from tremorlake.scratch import Succession, materialize, staged
 
-# A slot with more candidates than this gets a tree, in which every box has up to so many boxes below it.
+# A slot with more candidates than this is crowded.
 SMALL_SLOT = 512
+# Each search among crowds reaches so many times as far as the one before, and a box has up to so many boxes below it.
 FAN_OUT = 16
+# Up to so many pairs in a crowded slot, trying them all costs less than a tree.
+DIRECT_PAIRS = 16_000_000
+
+# The side of a slot, in radii. An event visits about three coarse slots or seven fine ones.
+_COARSE, _FINE = 8, 3
 
 _AXES = ("x", "y", "z")
 _FIELDS = ("time", "longitude", "latitude", "label")
@@ -49,16 +59,17 @@ class NeighbourSearch:
         """
         # Of candidates that are alike in everything else, only the smallest id can ever be a match.
         distinct = self._points(candidates).groupBy(*_FIELDS, *_AXES).agg(F.min("id").alias("id"))
-        slot = F.xxhash64(*[F.floor(F.col(name) / size) for name, (_, _, size) in self._grid().items()])
-        candidates = materialize(distinct.select(slot.alias("slot"), F.struct("*").alias("candidate")))
-        sizes, visits = candidates.groupBy("slot").count(), self._visits(self._points(events))
-        largest = sizes.agg(F.max("count")).first()[0] or 0
-        if largest <= SMALL_SLOT:
-            return self._best(visits.join(candidates, "slot"))
-        crowded = materialize(sizes.where(F.col("count") > SMALL_SLOT))
-        direct = visits.join(candidates.join(crowded, "slot", "left_anti"), "slot")
-        through_trees = self._descend(visits, candidates.join(crowded, "slot", "left_semi"), largest)
-        return self._best(direct.unionByName(through_trees))
+        candidates = materialize(self._filed(distinct, _COARSE))
+        sizes, visits = candidates.groupBy("slot").count(), self._visits(self._points(events), _COARSE)
+        largest, in_crowds = sizes.agg(F.max("count")).first()[0] or 0, []
+        if largest > SMALL_SLOT:
+            crowded = materialize(sizes.where(F.col("count") > SMALL_SLOT))
+            seekers = visits.join(crowded, "slot", "left_semi").drop("slot").distinct()
+            with staged(candidates.join(crowded, "slot", "left_semi").select("candidate.*")) as crowds:
+                in_crowds = self._search_outwards(seekers, crowds, largest)
+            candidates = candidates.join(crowded, "slot", "left_anti")
+        best = _best(reduce(DataFrame.unionByName, in_crowds, self._matches(visits.join(candidates, "slot"))))
+        return best.select("id", "match.match_id", "match.time_diff_ms", "match.distance_km")
 
     @property
     def _chord(self) -> float:
@@ -69,15 +80,18 @@ class NeighbourSearch:
         points = rows.withColumn("label", F.col(self.label)).select("id", *_FIELDS)
         return points.withColumns(dict(zip(_AXES, unit_vector(), strict=True)))
 
-    def _grid(self) -> dict[str, tuple[Column, Column, float]]:
+    def _grid(self, side: int) -> dict[str, tuple[Column, Column, float]]:
         """For each dimension: the least and the greatest value that an event looks at, and the size of a slot."""
-        # Slots are larger than the search, so that an event visits about three of them instead of sixteen.
-        space = {axis: (F.col(axis) - self._chord, F.col(axis) + self._chord, 8 * self._chord) for axis in _AXES}
+        space = {axis: (F.col(axis) - self._chord, F.col(axis) + self._chord, side * self._chord) for axis in _AXES}
         duration = 2 * (self.latest_ms - self.earliest_ms) + 1
         return {**space, "time": (shifted("time", self.earliest_ms), shifted("time", self.latest_ms), duration)}
 
-    def _visits(self, events: DataFrame) -> DataFrame:
-        visits, grid = events, self._grid()
+    def _filed(self, candidates: DataFrame, side: int) -> DataFrame:
+        slot = F.xxhash64(*[F.floor(F.col(name) / size) for name, (_, _, size) in self._grid(side).items()])
+        return candidates.select(slot.alias("slot"), F.struct("*").alias("candidate"))
+
+    def _visits(self, events: DataFrame, side: int) -> DataFrame:
+        visits, grid = events, self._grid(side)
         for name, (least, greatest, size) in grid.items():
             indices = F.sequence(F.floor(least / size), F.floor(greatest / size))
             visits = visits.withColumn(f"slot_{name}", F.explode(indices))
@@ -90,12 +104,41 @@ class NeighbourSearch:
         fits = time_diff.between(self.earliest_ms, self.latest_ms) & self.accepts(F.col("label"), candidate["label"])
         order = F.abs(time_diff).alias("lapse"), candidate["id"].alias("match_id")
         match = F.struct(*order, time_diff.alias("time_diff_ms"), distance.alias("distance_km"))
-        return F.when(fits & (distance <= self.radius_km), match)
-
-    def _best(self, pairs: DataFrame) -> DataFrame:
-        matches = pairs.select("id", self._match(F.col("candidate")).alias("match")).dropna()
-        best = matches.groupBy("id").agg(F.min("match").alias("match"))
-        return best.select("id", "match.match_id", "match.time_diff_ms", "match.distance_km")
+        # The straight line needs no trigonometry, and rules out nearly all that the distance would.
+        gaps = [candidate[axis] - F.col(axis) for axis in _AXES]
+        return F.when((sum(gap * gap for gap in gaps) <= self._chord**2) & fits & (distance <= self.radius_km), match)
+
+    def _matches(self, pairs: DataFrame) -> DataFrame:
+        return pairs.select("id", self._match(F.col("candidate")).alias("match")).dropna()
+
+    def _search_outwards(self, seekers: DataFrame, crowds: DataFrame, largest: int) -> list[DataFrame]:
+        """Each seeker's best match among the crowds, in one stored frame per search."""
+        found, unmatched = [], Succession()
+        for search in self._widening_searches(largest):
+            seekers = unmatched.store(seekers)
+            found.append(materialize(_best(search._matches(search._pairs(seekers, crowds)))))
+            seekers = seekers.join(found[-1], "id", "left_anti")
+        return found
+
+    def _widening_searches(self, largest: int) -> list["NeighbourSearch"]:
+        """Searches that end with this one. The first is short enough to make a slot of `largest` candidates small."""
+        reach = max(abs(self.earliest_ms), abs(self.latest_ms)) // FAN_OUT
+        shorter = replace(self, earliest_ms=max(self.earliest_ms, -reach), latest_ms=min(self.latest_ms, reach))
+        if largest <= SMALL_SLOT or shorter == self or shorter.earliest_ms > shorter.latest_ms:
+            return [self]
+        return [*shorter._widening_searches(largest // FAN_OUT), self]
+
+    def _pairs(self, seekers: DataFrame, crowds: DataFrame) -> DataFrame:
+        """Pair the seekers with the candidates of their fine slots, through trees where those are too many."""
+        visits, candidates = self._visits(seekers, _FINE), self._filed(crowds, _FINE)
+        sizes = candidates.groupBy("slot").count().where(F.col("count") > SMALL_SLOT)
+        visitors = visits.groupBy("slot").agg(F.count("*").alias("visitors"))
+        costly = materialize(sizes.join(visitors, "slot").where(F.col("count") > DIRECT_PAIRS / F.col("visitors")))
+        largest = costly.agg(F.max("count")).first()[0]
+        if largest is None:
+            return visits.join(candidates, "slot")
+        direct = visits.join(candidates.join(costly, "slot", "left_anti"), "slot")
+        return direct.unionByName(self._descend(visits, candidates.join(costly, "slot", "left_semi"), largest))
 
     def _descend(self, visits: DataFrame, crowds: DataFrame, largest: int) -> DataFrame:
         """Pair the visits with those candidates of crowded slots that can be their match."""
@@ -116,7 +159,7 @@ class NeighbourSearch:
         return frontier.join(leaves, ["slot", "box"]).drop("box")
 
     def _may_hold_a_neighbour(self) -> Column:
-        earliest, latest, _ = self._grid()["time"]
+        earliest, latest, _ = self._grid(_FINE)["time"]
         gaps = [F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in _AXES]
         return (
             (self.accepts(F.col("label"), F.col("min_label")) | self.accepts(F.col("label"), F.col("max_label")))
@@ -126,6 +169,10 @@ class NeighbourSearch:
         )
 
 
+def _best(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("id").agg(F.min("match").alias("match"))
+
+
 def _curve_position() -> Column:
     """A candidate's place on a Z-order curve, along which neighbours in the order are mostly close on the globe."""
     cells = [f"bigint((candidate.{axis} + 1) * {2 ** (_CURVE_BITS - 1) - 1})" for axis in _AXES]
